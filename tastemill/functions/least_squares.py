@@ -27,9 +27,12 @@ def sum_moments(
     """
     starts = run_starts(owners)
     weighted = vectors * counts
-    sums = [np.add.reduceat(weighted[row] * vectors[column], starts) for row, column in triangle(len(vectors))]
-    sums += [np.add.reduceat(element * totals, starts) for element in vectors]
-    return owners[starts], np.stack([*sums, np.add.reduceat(counts, starts)], axis=1)
+    terms = [(weighted[row], vectors[column]) for row, column in triangle(len(vectors))]
+    terms += [(element, totals) for element in vectors] + [(counts, 1.0)]
+    sums, product = np.empty((len(terms), len(starts))), np.empty(len(owners))
+    for total, factors in zip(sums, terms):
+        np.add.reduceat(np.multiply(*factors, out=product), starts, out=total)
+    return owners[starts], sums.T
 
 
 def gram_moments(vectors: np.ndarray) -> np.ndarray:

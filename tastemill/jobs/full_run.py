@@ -62,6 +62,8 @@ def run_recommender(
     run can be repeated and keeps its finished grid cells; a finished one needs ``overwrite``.
     """
     users = as_users(spark, users)
+    if not grid:
+        raise ValueError("the grid is empty")
     files.require_input(spark, rating_files)
     files.require_input(spark, catalog_file)
     require_unfinished(spark, output, OUTPUTS, overwrite)

@@ -21,6 +21,7 @@ from tastemill import settings
 from tastemill.functions.arrays import from_matrices, list_entries, to_matrix, to_numpy
 from tastemill.functions.least_squares import gram_moments, n_moments, solve, sum_moments
 from tastemill.operators.als.params import Track
+from tastemill.operators.frames import task_count
 from tastemill.sources.scratch import materialize
 
 States = list[tuple[Track, np.ndarray]]
@@ -31,10 +32,10 @@ Block = dict[str, np.ndarray]
 BLOCK_ARRAYS = {"user_ids": np.int64, "user": np.int32, "item": np.int32, "by_item": np.int32, "weights": np.float64}
 # Cells per block, unless one user has more: few enough to stay in the processor's cache.
 BLOCK_CELLS = 1 << 16
-# Ratings below which another task costs more than it saves.
-MIN_TASK_RATINGS = 10_000
-# Item sums that one reducing task adds up.
-REDUCER_MOMENTS = 2_000_000
+# Every task sends sums for all items, so it should have at least this many ratings per item.
+MIN_TASK_RATINGS_PER_ITEM = 20
+# The fewest and the most item sums that one reducing task should add up.
+REDUCER_SUMS = (500_000, 16_000_000)
 
 
 class BroadcastSweeps:
@@ -45,10 +46,8 @@ class BroadcastSweeps:
         self._start = start.sort_by("item_id")
         self._background = background
         n_ratings = pc.sum(start["n_ratings"], min_count=0).as_py()
-        self._n_tasks = max(
-            math.ceil(n_ratings / settings.TRAINING_TASK_PAIRS.get(self._spark)),
-            min(self._spark.sparkContext.defaultParallelism, n_ratings // MIN_TASK_RATINGS + 1),
-        )
+        task_ratings = (MIN_TASK_RATINGS_PER_ITEM * start.num_rows + 1, settings.TRAINING_TASK_RATINGS.get(self._spark))
+        self._n_tasks = task_count(self._spark, n_ratings, *task_ratings)
         item_ids = self._spark.sparkContext.broadcast(to_numpy(self._start["item_id"]))
         self._blocks = (
             cells.repartition(self._n_tasks, "user_id")
@@ -64,8 +63,10 @@ class BroadcastSweeps:
 
     def advance(self, states: States) -> list[np.ndarray]:
         tracks, background, n_items = [track for track, _ in states], self._background, self._start.num_rows
+        if not n_items:
+            return [items for _, items in states]
         n_sums = self._n_tasks * n_items * sum(n_moments(track.rank) for track in tracks)
-        n_shards = max(1, min(n_items, math.ceil(n_sums / REDUCER_MOMENTS)))
+        n_shards = min(task_count(self._spark, n_sums, *REDUCER_SUMS), n_items)
         shared = self._spark.sparkContext.broadcast([items for _, items in states])
         solved = (
             self._blocks.mapInArrow(
@@ -73,14 +74,13 @@ class BroadcastSweeps:
                 "shard INT, task INT, moments BINARY",
             )
             .repartitionById(n_shards, "shard")
-            .groupBy("shard")
-            .applyInArrow(lambda sums: _solve_items(sums, tracks), "shard INT, vectors BINARY")
+            .mapInArrow(lambda sums: _solve_items(sums, tracks), "shard INT, vectors BINARY")
             .toArrow()
         )
         shared.destroy()
         ranks = [track.rank for track in tracks]
         vectors = np.frombuffer(b"".join(solved.sort_by("shard")["vectors"].to_pylist())).reshape(n_items, sum(ranks))
-        return np.hsplit(vectors, np.cumsum(ranks)[:-1])
+        return _split_columns(vectors, ranks)
 
     def users(self, states: States) -> DataFrame:
         tracks, background = [track for track, _ in states], self._background
@@ -149,27 +149,29 @@ def _solve_users(block: Block, track: Track, items: np.ndarray, background: floa
 def _sum_for_items(
     blocks: Iterable[pa.RecordBatch], states: States, background: float, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    sums = [np.zeros((len(items), n_moments(track.rank))) for track, items in states]
+    widths = [n_moments(track.rank) for track, _ in states]
+    sums = np.zeros((len(states[0][1]), sum(widths)))
     for block in _unpack(blocks):
-        for total, (track, items) in zip(sums, states):
+        for total, (track, items) in zip(_split_columns(sums, widths), states):
             users = _solve_users(block, track, items, background)
             rated, moments = _block_moments(block, "item", users, track.subset)
             total[rated] += moments
             if background:
                 total += background * gram_moments(users)
-    yield pa.record_batch(
-        {
-            "shard": np.arange(n_shards, dtype=np.int32),
-            "task": np.full(n_shards, TaskContext.get().partitionId(), dtype=np.int32),
-            "moments": [shard.tobytes() for shard in np.array_split(np.hstack(sums), n_shards)],
-        }
-    )
+    task = TaskContext.get().partitionId()
+    for shard, rows in enumerate(np.array_split(sums, n_shards)):
+        yield pa.record_batch({"shard": np.int32([shard]), "task": np.int32([task]), "moments": [rows.tobytes()]})
 
 
-def _solve_items(sums: pa.Table, tracks: list[Track]) -> pa.Table:
+def _solve_items(batches: Iterable[pa.RecordBatch], tracks: list[Track]) -> Iterator[pa.RecordBatch]:
+    sums = pa.Table.from_batches(batches)
     widths = [n_moments(track.rank) for track in tracks]
     # Adding in task order, not in order of arrival, makes a rerun repeat the result bit for bit.
-    total = sum(np.frombuffer(part.as_buffer()) for part in sums.sort_by("task")["moments"])
-    by_track = np.hsplit(total.reshape(-1, sum(widths)), np.cumsum(widths)[:-1])
+    total = sum(np.frombuffer(sums["moments"][row].as_buffer()) for row in np.argsort(to_numpy(sums["task"])))
+    by_track = _split_columns(total.reshape(-1, sum(widths)), widths)
     vectors = np.hstack([solve(moments, track.rank, track.reg_param) for track, moments in zip(tracks, by_track)])
-    return pa.table({"shard": sums["shard"][:1], "vectors": [vectors.tobytes()]})
+    yield pa.record_batch({"shard": to_numpy(sums["shard"])[:1], "vectors": [vectors.tobytes()]})
+
+
+def _split_columns(matrix: np.ndarray, widths: list[int]) -> list[np.ndarray]:
+    return np.hsplit(matrix, np.cumsum(widths)[:-1])

@@ -1,5 +1,6 @@
 """General DataFrame helpers: small literal tables, bounded fetches and task counts."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -22,3 +23,8 @@ def fetch_if_at_most(frame: DataFrame, max_rows: int) -> pa.Table | None:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, work: int, fewest: int, most: int) -> int:
+    """A task per core if each gets about ``fewest`` units of work or more, and enough that none exceeds ``most``."""
+    return max(1, math.ceil(work / most), min(spark.sparkContext.defaultParallelism, math.ceil(work / fewest)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tastemill import settings
 from tastemill.operators.frames import shuffle_partitions
@@ -29,10 +30,10 @@ def measured(aggregate: DataFrame) -> DataFrame:
 
 
 def hot_keys(facts: DataFrame, key: str, fan_out: int = 1) -> list:
-    """The values of ``key`` whose rows, times ``fan_out``, would overload one task."""
+    """The values of ``key``, possibly null, whose rows, times ``fan_out``, would overload one task."""
     hot_rows = max(1, settings.HOT_KEY_ROWS.get(facts.sparkSession) // fan_out)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = facts.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    counts = facts.select(key).sample(fraction, seed=0).groupBy(key).count()
     heavy = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return [row[key] for row in heavy.collect()]
 
@@ -48,21 +49,43 @@ def lookup(
 ) -> DataFrame:
     """Join many ``facts`` to a ``dimension`` with about ``fan_out`` rows per ``key``.
 
-    A small dimension is left to the planner, which broadcasts it. Otherwise the rows of hot and
-    null keys are salted with the input partition that they come from, which also spreads exact
-    copies, and only the hot keys' dimension rows are repeated. Hot keys are looked for in
-    ``profile`` if that is cheaper to scan than ``facts``. ``how`` is an inner or a left join type.
+    A small dimension is left to the planner, which broadcasts it. A large one is first cut down to
+    the facts' keys if those are few, and the join is salted if any key is hot. Keys are looked up
+    in ``profile`` if that is cheaper to scan than ``facts``; it must hold all their keys. ``how``
+    is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     if is_small(dimension):
         return facts.join(dimension, key, how)
-    n_salts = shuffle_partitions(facts.sparkSession)
-    is_hot = F.col(key).isin(hot_keys(facts if profile is None else profile, key, fan_out))
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % n_salts).otherwise(0)
-    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", salts), [key, "_salt"], how)
-    return salted.drop("_salt")
+    keys = (facts if profile is None else profile).select(key)
+    if is_small(keys):
+        dimension = dimension.join(keys, key, "left_semi")
+    if hot := hot_keys(keys, key, fan_out):
+        return _salted_join(facts, dimension, key, how, hot)
+    return facts.join(dimension, key, how)
 
 
 def restrict(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """The ``facts`` whose ``key`` occurs in ``members``."""
     return lookup(facts, members.select(key), key, "left_semi")
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+    """Deal the hot keys' facts out over all tasks, and send their dimension rows to each.
+
+    The salt is the partition that a row comes from. Unlike a hash of the row it also spreads
+    exact copies, and unlike a random number it is the same when a lost task is run again.
+    """
+    if how in ("left_semi", "left_anti"):
+        # As outer joins these keep their placement; the planner would move them ahead of it.
+        members = dimension.select(key, F.lit(True).alias("_member")).distinct()
+        marked = _salted_join(facts, members, key, "left", hot)
+        return marked.where(F.isnull("_member") == (how == "left_anti")).drop("_member")
+    n_tasks = shuffle_partitions(facts.sparkSession)
+    is_hot = F.col(key).isin(hot) | F.isnull(key)
+    same_type = F.col(key).cast("long" if isinstance(facts.schema[key].dataType, IntegralType) else "string")
+    home = F.pmod(F.hash(same_type), F.lit(n_tasks))
+    dealt = facts.withColumn("_task", F.when(is_hot, F.spark_partition_id() % n_tasks).otherwise(home))
+    tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(n_tasks - 1))).otherwise(F.array(home))
+    copied = dimension.where(F.isnotnull(key)).withColumn("_task", F.explode(tasks))
+    left, right = (side.repartitionById(n_tasks, "_task") for side in (dealt, copied))
+    return left.join(right, [key, "_task"], how).drop("_task")

@@ -58,7 +58,7 @@ def top_matches(
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
     query, target = F.col(search.query_id).cast("long"), F.col(search.target_id).cast("long")
-    queries = queries.select(query.alias("query"), "features")
+    queries = queries.select(query.alias("query"), F.col("features").alias("vector"))
     targets = targets.select(target.alias("target"), "features", *([] if allowed_tags is None else ["tag"]))
     if excluded is not None:
         excluded = restrict(excluded.select(query.alias("query"), target.alias("target")), targets, "target")
@@ -138,7 +138,7 @@ def _match(search: Search, batches: Iterable[pa.RecordBatch], targets: pa.Table)
         for offset in range(0, batch.num_rows, step):
             queries = batch.slice(offset, step)
             query, place, target, score = top_products(
-                to_matrix(queries["features"], search.vector_length),
+                to_matrix(queries["vector"], search.vector_length),
                 vectors,
                 _barred(queries, target_ids, tags),
                 search.k,

@@ -19,6 +19,11 @@ from tastemill.operators import als
 from tastemill.operators.als import AlsParams
 from tastemill.operators.frames import local_frame
 
+# The values that a grid search tries by default.
+RANKS = (8, 12)
+REG_PARAMS = (0.1, 10.0)
+MAX_ITERS = (10, 20)
+
 PARAMS_SCHEMA = "model_rank INT, reg_param DOUBLE, max_iter INT"
 GRID_SCHEMA = (
     f"grid_index INT, {PARAMS_SCHEMA}, n_scored BIGINT, validation_rmse DOUBLE, baseline_rmse DOUBLE, is_best BOOLEAN"
@@ -27,7 +32,7 @@ TRIAL_SCHEMA = "n_train BIGINT, n_held_out BIGINT, n_scored BIGINT, rmse DOUBLE,
 
 
 def parameter_grid(
-    ranks: Sequence[int] = (8, 12), reg_params: Sequence[float] = (0.1, 10.0), max_iters: Sequence[int] = (10, 20)
+    ranks: Sequence[int] = RANKS, reg_params: Sequence[float] = REG_PARAMS, max_iters: Sequence[int] = MAX_ITERS
 ) -> tuple[AlsParams, ...]:
     """All combinations, with the iterations changing fastest and the rank slowest."""
     return tuple(itertools.starmap(AlsParams, itertools.product(ranks, reg_params, max_iters)))

@@ -4,3 +4,20 @@ A plan that writes also takes ``output``. Without one it writes to scratch space
 long as the application. Where SQL can state a plan's result, a ``*_SQL`` constant beside the plan
 does so for DuckDB, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tastemill.plans import evaluation, genres, live, loading, modelling, neighbours, profiling, serving
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan by name: the public functions that the plan modules define."""
+    return {
+        name: function
+        for module in (loading, profiling, modelling, evaluation, serving, genres, neighbours, live)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

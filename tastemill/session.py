@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Attach to the cluster that ``spark-submit`` names, or run on ``local_cores`` of this machine."""
-    builder = SparkSession.builder.appName("tastemill").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("tastemill")
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")

@@ -23,8 +23,8 @@ MAX_BROADCAST_VALUES = Setting("spark.tastemill.maxBroadcastValues", 4_000_000)
 # Most running sums (8 bytes each) that a training task may hold for the items.
 MAX_TASK_MOMENTS = Setting("spark.tastemill.maxTaskMoments", 32_000_000)
 
-# Distinct (user, item) pairs per training task, once every core has one.
-TRAINING_TASK_PAIRS = Setting("spark.tastemill.trainingTaskPairs", 20_000_000)
+# Ratings per training task, once every core has one.
+TRAINING_TASK_RATINGS = Setting("spark.tastemill.trainingTaskRatings", 20_000_000)
 
 # Vectors per side of one block when a search is too large to broadcast.
 SEARCH_BLOCK_ROWS = Setting("spark.tastemill.searchBlockRows", 50_000)

@@ -163,6 +163,12 @@ class Table:
         return f"{self.path}/data/{part['name']}"
 
 
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows at ``path``, be it a table that a job wrote or plain Parquet."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
 def _combine(changes: list[DataFrame], keys: list[str]) -> DataFrame:
     """Several changes as one: all rows without keys, and otherwise each key's newest rows."""
     rows = reduce(DataFrame.unionByName, changes)

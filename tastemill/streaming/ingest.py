@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import SPLITS, split_name
+from tastemill.operators.frames import local_frame
 from tastemill.sources import text
 from tastemill.streaming.base import LiveJob
 
@@ -27,7 +28,9 @@ class RatingFileLoader(LiveJob):
 
     def result(self) -> DataFrame:
         """Per file, how many of its lines were written to each split and to quarantine."""
-        rejected = self.rejected.read().select("file_name", F.lit("rejected").alias("split"))
-        lines = self.ratings.read().select("file_name", "split").unionByName(rejected)
+        lines = local_frame(self.spark, [], "file_name STRING, split STRING")
+        if self.ratings.exists():
+            rejected = self.rejected.read().select("file_name", F.lit("rejected").alias("split"))
+            lines = self.ratings.read().select("file_name", "split").unionByName(rejected)
         counts = (F.count_if(F.col("split") == name).alias(f"n_{name}") for name in (*SPLITS, "rejected"))
         return lines.groupBy("file_name").agg(*counts)
