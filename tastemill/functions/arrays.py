@@ -39,3 +39,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     begins = np.ones(len(values), dtype=bool)
     begins[1:] = values[1:] != values[:-1]
     return np.flatnonzero(begins)
+
+
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """Each value's position, from 0, within its run of equal values."""
+    starts = run_starts(values)
+    return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+
+
+def earlier_copies(matrix: np.ndarray) -> np.ndarray:
+    """For each row, the number of rows before it that are identical."""
+    rows = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+    order = np.argsort(rows, kind="stable")
+    copies = np.empty(len(rows), dtype=np.int64)
+    copies[order] = places_in_runs(rows[order])
+    return copies

@@ -35,10 +35,15 @@ def delivery_name(file_uri: Column) -> Column:
     That is the file's own name, unless it is one of the parts in a folder ``file_name=<name>``,
     which is how a delivery too large for one writer arrives.
     """
-    folder = F.regexp_extract(file_uri, r"/file_name=([^/]+)/[^/]+\z", 1)
-    own_name = F.substring_index(file_uri, "/", -1)
-    return F.when(folder != "", _unescape(_unescape(folder))).otherwise(_unescape(own_name))
+    folder = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
+    folder_name = _unescape(_unescape(F.substring_index(folder, "=", -1)))
+    own_name = _unescape(F.substring_index(file_uri, "/", -1))
+    return (
+        F.when(folder == "file_name=__HIVE_DEFAULT_PARTITION__", "")
+        .when(folder.startswith("file_name="), folder_name)
+        .otherwise(own_name)
+    )
 
 
 def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

@@ -2,16 +2,16 @@
 
 import numpy as np
 
-from tastemill.functions.arrays import run_starts
+from tastemill.functions.arrays import places_in_runs
 
 
 def top_products(
-    queries: np.ndarray, targets: np.ndarray, barred: np.ndarray | tuple, k: int, decimals: int | None = None
+    queries: np.ndarray, targets: np.ndarray, barred: np.ndarray, k: int, decimals: int | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` best targets, as query position, rank from 1, target position and score.
 
-    ``barred`` indexes the (query, target) cells to leave out. Earlier targets win ties, which are
-    judged at ``decimals`` if given. A matrix product only draws up a shortlist, since its last
+    ``barred`` marks the (query, target) cells to leave out. Earlier targets win ties, which are
+    compared at ``decimals`` if given. A matrix product only draws up a shortlist, since its last
     bits vary with a row's place in the block. The shortlist is then summed from left to right,
     so equal vectors always tie and scores equal those of the Spark expression bit for bit.
     """
@@ -30,8 +30,7 @@ def top_products(
     for terms in (queries[query] * targets[target]).T:
         score += terms
     order = np.lexsort((-score if decimals is None else -np.rint(score * 10.0**decimals), query))
-    starts = run_starts(query)
-    place = np.arange(len(query)) - np.repeat(starts, np.diff(starts, append=len(query)))
+    place = places_in_runs(query)
     kept = order[place < k]
     return query[kept], (place[place < k] + 1).astype(np.int32), target[kept], score[kept]
 

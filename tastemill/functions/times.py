@@ -9,4 +9,5 @@ DAY_MICROS = 24 * 60 * MINUTE_MICROS
 
 def epoch_micros(timestamp_ntz: str) -> Column:
     """Microseconds since 1970 of a UTC time that is stored without a zone."""
-    return F.expr(f"bigint(CAST(CAST({timestamp_ntz} - TIMESTAMP_NTZ'1970-01-01' AS INTERVAL SECOND) AS DECIMAL(20, 6)) * 1000000)")
+    elapsed = F.col(timestamp_ntz) - F.expr("TIMESTAMP_NTZ'1970-01-01'")
+    return (elapsed.cast("interval second").cast("decimal(20, 6)") * 1_000_000).cast("long")

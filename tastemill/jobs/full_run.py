@@ -20,9 +20,8 @@ from tastemill.sources.table import Table
 
 # What a run writes under its folder, in order.
 OUTPUTS = (
-    "rejected_catalog",
+    "quarantine",
     "catalog",
-    "rejected_ratings",
     "ratings",
     "rating_counts",
     "split_counts",

@@ -4,11 +4,14 @@ Malformed lines always go to a quarantine table, unchanged and with their reason
 then fails, naming one of them, before its target table is touched.
 """
 
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions.fields import delivery_name
 from tastemill.operators.ratings import latest_ratings
 from tastemill.sources import files, text
 from tastemill.sources.scratch import materialize
@@ -24,38 +27,27 @@ class LineFormat:
     strict: bool = False
 
 
-def screen_ratings(spark: SparkSession, source: str, quarantine: str, lines: LineFormat = LineFormat()) -> DataFrame:
-    """The ratings in the well-formed lines of ``source``, once the other lines are quarantined."""
-    files.require_input(spark, source)
-    parsed = text.parse_rating_lines(text.read_lines(spark, source, lines.encoding), lines.separator)
-    _quarantine(parsed, Table(spark, quarantine, keys=["source"]), source, lines.strict)
-    return text.rating_records(parsed)
-
-
-def screen_catalog(spark: SparkSession, source: str, quarantine: str, lines: LineFormat = LineFormat()) -> DataFrame:
-    """Each item's last well-formed entry in ``source``, once the other lines are quarantined."""
-    files.require_input(spark, source)
-    parsed = text.parse_catalog_lines(text.read_lines(spark, source, lines.encoding), lines.separator)
-    _quarantine(parsed, Table(spark, quarantine, keys=["source"]), source, lines.strict)
-    return text.catalog_entries(parsed)
+def quarantine(spark: SparkSession, source: str, output: str) -> Table:
+    """The table of the malformed lines of ``source``. Reading that source again replaces it."""
+    return Table(spark, f"{output}/quarantine/{hashlib.sha256(source.encode()).hexdigest()[:16]}")
 
 
 def load_ratings(
     spark: SparkSession, source: str, output: str, lines: LineFormat = LineFormat(), overwrite: bool = False
 ) -> DataFrame:
-    """Write the tables ``ratings`` and ``rejected_ratings`` under ``output``, and return the first."""
+    """Write the rating of every well-formed line to the table ``ratings`` under ``output``, and return it."""
     files.require_unused(spark, f"{output}/ratings/versions", overwrite)
-    ratings = screen_ratings(spark, source, f"{output}/rejected_ratings", lines)
-    return Table(spark, f"{output}/ratings").replace(ratings).read()
+    parsed = _screen(spark, text.parse_rating_lines, source, output, lines)
+    return Table(spark, f"{output}/ratings").replace(text.rating_records(parsed)).read()
 
 
 def load_catalog(
     spark: SparkSession, source: str, output: str, lines: LineFormat = LineFormat(), overwrite: bool = False
 ) -> DataFrame:
-    """Write the tables ``catalog`` and ``rejected_catalog`` under ``output``, and return the first."""
+    """Write each item's last well-formed entry to the table ``catalog`` under ``output``, and return it."""
     files.require_unused(spark, f"{output}/catalog/versions", overwrite)
-    entries = screen_catalog(spark, source, f"{output}/rejected_catalog", lines)
-    return catalog_table(spark, output).replace(entries).read()
+    parsed = _screen(spark, text.parse_catalog_lines, source, output, lines)
+    return catalog_table(spark, output).replace(text.catalog_entries(parsed)).read()
 
 
 def catalog_table(spark: SparkSession, output: str, initial: DataFrame | None = None) -> Table:
@@ -80,7 +72,7 @@ def merge_ratings(spark: SparkSession, source: str, output: str, lines: LineForm
     Only the winners are written.
     """
     table = latest_ratings_table(spark, output)
-    delivered = screen_ratings(spark, source, f"{output}/rejected_ratings", lines)
+    delivered = text.rating_records(_screen(spark, text.parse_rating_lines, source, output, lines))
     winners = delivered = materialize(latest_ratings(delivered).withColumn("origin", F.lit("file")))
     if table.exists():
         precedence = F.struct("ts", (F.col("origin") == "file").alias("delivered"), "rating")
@@ -97,7 +89,8 @@ def merge_catalog(spark: SparkSession, source: str, output: str, lines: LineForm
     table = catalog_table(spark, output)
     entry = F.struct("title", "genres")
     old = table.read().select("item_id", entry.alias("old"))
-    new = screen_catalog(spark, source, f"{output}/rejected_catalog", lines).select("item_id", entry.alias("new"))
+    parsed = _screen(spark, text.parse_catalog_lines, source, output, lines)
+    new = text.catalog_entries(parsed).select("item_id", entry.alias("new"))
     status = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), "absent")
@@ -109,9 +102,15 @@ def merge_catalog(spark: SparkSession, source: str, output: str, lines: LineForm
     return table.read().join(compared.drop("new"), "item_id")
 
 
-def _quarantine(parsed: DataFrame, table: Table, source: str, strict: bool) -> None:
-    """Keyed by source, the quarantine keeps earlier deliveries' lines and takes a repeated one's only once."""
-    rejected = text.malformed(parsed).select(F.lit(source).alias("source"), "file_name", "reason", "line")
-    table.upsert(rejected)
-    if strict and (line := rejected.first()):
+def _screen(
+    spark: SparkSession, parse: Callable[[DataFrame, str], DataFrame], source: str, output: str, lines: LineFormat
+) -> DataFrame:
+    """The parsed lines of ``source``, once the malformed ones are in quarantine."""
+    files.require_input(spark, source)
+    parsed = parse(text.read_lines(spark, source, lines.encoding), lines.separator)
+    file_name = delivery_name(F.col("file_uri")).alias("file_name")
+    rejected = text.malformed(parsed).select(F.lit(source).alias("source"), file_name, "reason", "line")
+    table = quarantine(spark, source, output).replace(rejected)
+    if lines.strict and (line := table.read().first()):
         raise text.MalformedLineError(f"bad {line['reason']} in {line['file_name']}: {line['line']!r}")
+    return parsed

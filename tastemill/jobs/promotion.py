@@ -18,7 +18,7 @@ def challenge(
 ) -> dict:
     """Fit a new version to ``ratings``, compare it with the one in service on ``recent``, and decide.
 
-    Both are judged on the same rows, those that both can score, and the new one as read back from
+    Both are scored on the same rows, those that both can score, and the new one as read back from
     the registry. Without such a row the model in service stays. Returns the recorded decision.
     """
     previous = registry.version_in_service()

@@ -61,7 +61,7 @@ def train_and_publish(
     export_item_vectors(winner.items, f"{output}/item_vectors", overwrite=True)
     summary = {
         **grid[best].as_row(),
-        **tuning.judge_on_test_split(winner, ratings, inputs["train_mean"]),
+        **tuning.errors_on_test_split(winner, ratings, inputs["train_mean"]),
         "validation_rmse": errors[best]["rmse"],
         "n_users": winner.users.count(),
         "n_items": winner.items.count(),
@@ -98,7 +98,7 @@ def tune_on_sample(
     summary = {
         "n_sample_users": users.count(),
         **params.as_row(),
-        **tuning.judge_on_test_split(model, ratings, tuning.mean_rating(train)),
+        **tuning.errors_on_test_split(model, ratings, tuning.mean_rating(train)),
     }
     schema = f"n_sample_users BIGINT, {tuning.PARAMS_SCHEMA}, n_scored BIGINT, test_rmse DOUBLE, baseline_rmse DOUBLE"
     return Table(spark, f"{output}/summary").replace(local_frame(spark, [summary], schema)).read()

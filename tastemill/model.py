@@ -59,11 +59,13 @@ class ModelSet:
     """Several models in one pair of tables, so that one pair of joins scores them all.
 
     Column ``vectors`` holds one vector per model, null where that model does not know the id.
+    ``items_fit_broadcast`` says that the item vectors have been counted and are within the limit.
     """
 
     users: DataFrame
     items: DataFrame
     ranks: Sequence[int]
+    items_fit_broadcast: bool = False
 
     def model(self, index: int) -> FactorModel:
         users, items = (
@@ -76,7 +78,7 @@ class ModelSet:
         """Each row once per ``model`` that knows its user and its item, with that model's ``score``."""
         by_rank = (F.when(F.size("_u") == rank, dot("_u", "_i", rank)) for rank in sorted(set(self.ranks)))
         return (
-            _with_vectors(pairs, self.users, self.items, "vectors", "inner")
+            _with_vectors(pairs, self.users, self.items, "vectors", "inner", self.items_fit_broadcast)
             .select(*pairs.columns, "_item", F.posexplode("_user").alias("model", "_u"))
             .withColumn("_i", F.col("_item")[F.col("model")])
             .where(F.isnotnull("_u") & F.isnotnull("_i"))
@@ -104,7 +106,12 @@ def elements(vectors: DataFrame, *keys: str, also: Sequence[str] = ()) -> DataFr
     return vectors.select(*keys, F.posexplode("features").alias("factor_index", "factor_value"), *also)
 
 
-def _with_vectors(pairs: DataFrame, users: DataFrame, items: DataFrame, column: str, how: str) -> DataFrame:
+def _with_vectors(
+    pairs: DataFrame, users: DataFrame, items: DataFrame, column: str, how: str, items_fit_broadcast: bool = False
+) -> DataFrame:
     # Users go first: they are the side likely to need a shuffle, and the rows are still narrow.
     with_users = lookup(pairs, users.select("user_id", F.col(column).alias("_user")), "user_id", how)
-    return lookup(with_users, items.select("item_id", F.col(column).alias("_item")), "item_id", how, profile=pairs)
+    items = items.select("item_id", F.col(column).alias("_item"))
+    if items_fit_broadcast:
+        return with_users.join(F.broadcast(items), "item_id", how)
+    return lookup(with_users, items, "item_id", how, profile=pairs)

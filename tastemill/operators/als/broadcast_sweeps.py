@@ -7,8 +7,10 @@ A user has at most one cell per item, so the check on the number of items bounds
 share of a task too. The cache keeps its lineage, and a lost block is rebuilt from the input.
 """
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,9 @@ BLOCK_ARRAYS = {"user_ids": np.int64, "user": np.int32, "item": np.int32, "by_it
 # Cells per block, unless one user has more: few enough to stay in the processor's cache.
 BLOCK_CELLS = 1 << 16
 # Every task sends sums for all items, so it should have at least this many ratings per item.
-MIN_TASK_RATINGS_PER_ITEM = 20
+MIN_TASK_RATINGS_PER_ITEM = 40
 # The fewest and the most item sums that one reducing task should add up.
-REDUCER_SUMS = (500_000, 16_000_000)
+REDUCER_SUMS = (1_000_000, 16_000_000)
 
 
 class BroadcastSweeps:
@@ -65,22 +67,27 @@ class BroadcastSweeps:
         tracks, background, n_items = [track for track, _ in states], self._background, self._start.num_rows
         if not n_items:
             return [items for _, items in states]
-        n_sums = self._n_tasks * n_items * sum(n_moments(track.rank) for track in tracks)
+        n_sums = self._n_tasks * n_items * n_moments(max(track.rank for track in tracks))
         n_shards = min(task_count(self._spark, n_sums, *REDUCER_SUMS), n_items)
         shared = self._spark.sparkContext.broadcast([items for _, items in states])
+
+        def sums_for(numbers: range) -> DataFrame:
+            def add_up(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                return _sum_for_items(blocks, {n: (tracks[n], shared.value[n]) for n in numbers}, background, n_shards)
+
+            return self._blocks.mapInArrow(add_up, "shard INT, task INT, moments BINARY")
+
+        # All tracks share one pass over the blocks, unless that would leave cores idle.
+        n_passes = min(len(tracks), math.ceil(self._spark.sparkContext.defaultParallelism / self._n_tasks))
         solved = (
-            self._blocks.mapInArrow(
-                lambda blocks: _sum_for_items(blocks, list(zip(tracks, shared.value)), background, n_shards),
-                "shard INT, task INT, moments BINARY",
-            )
-            .repartitionById(n_shards, "shard")
-            .mapInArrow(lambda sums: _solve_items(sums, tracks), "shard INT, vectors BINARY")
+            reduce(DataFrame.union, (sums_for(range(first, len(tracks), n_passes)) for first in range(n_passes)))
+            .repartitionById(len(tracks) * n_shards, "shard")
+            .mapInArrow(lambda sums: _solve_items(sums, tracks, n_shards), "shard INT, vectors BINARY")
             .toArrow()
         )
         shared.destroy()
-        ranks = [track.rank for track in tracks]
-        vectors = np.frombuffer(b"".join(solved.sort_by("shard")["vectors"].to_pylist())).reshape(n_items, sum(ranks))
-        return _split_columns(vectors, ranks)
+        by_track = itertools.batched(solved.sort_by("shard")["vectors"].to_pylist(), n_shards)
+        return [np.frombuffer(b"".join(shards)).reshape(n_items, -1) for shards in by_track]
 
     def users(self, states: States) -> DataFrame:
         tracks, background = [track for track, _ in states], self._background
@@ -147,31 +154,29 @@ def _solve_users(block: Block, track: Track, items: np.ndarray, background: floa
 
 
 def _sum_for_items(
-    blocks: Iterable[pa.RecordBatch], states: States, background: float, n_shards: int
+    blocks: Iterable[pa.RecordBatch], states: dict[int, tuple[Track, np.ndarray]], background: float, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    widths = [n_moments(track.rank) for track, _ in states]
-    sums = np.zeros((len(states[0][1]), sum(widths)))
+    """One task's item moments for the numbered tracks. Each track has ``n_shards`` consecutive shards."""
+    sums = {number: np.zeros((len(items), n_moments(track.rank))) for number, (track, items) in states.items()}
     for block in _unpack(blocks):
-        for total, (track, items) in zip(_split_columns(sums, widths), states):
+        for number, (track, items) in states.items():
             users = _solve_users(block, track, items, background)
             rated, moments = _block_moments(block, "item", users, track.subset)
-            total[rated] += moments
+            sums[number][rated] += moments
             if background:
-                total += background * gram_moments(users)
+                sums[number] += background * gram_moments(users)
     task = TaskContext.get().partitionId()
-    for shard, rows in enumerate(np.array_split(sums, n_shards)):
-        yield pa.record_batch({"shard": np.int32([shard]), "task": np.int32([task]), "moments": [rows.tobytes()]})
+    for number, moments in sums.items():
+        for shard, rows in enumerate(np.array_split(moments, n_shards), number * n_shards):
+            yield pa.record_batch({"shard": np.int32([shard]), "task": np.int32([task]), "moments": [rows.tobytes()]})
 
 
-def _solve_items(batches: Iterable[pa.RecordBatch], tracks: list[Track]) -> Iterator[pa.RecordBatch]:
+def _solve_items(batches: Iterable[pa.RecordBatch], tracks: list[Track], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """The vectors of one shard, from every task's moments for it."""
     sums = pa.Table.from_batches(batches)
-    widths = [n_moments(track.rank) for track in tracks]
+    shard = to_numpy(sums["shard"])[:1]
+    track = tracks[shard[0] // n_shards]
     # Adding in task order, not in order of arrival, makes a rerun repeat the result bit for bit.
     total = sum(np.frombuffer(sums["moments"][row].as_buffer()) for row in np.argsort(to_numpy(sums["task"])))
-    by_track = _split_columns(total.reshape(-1, sum(widths)), widths)
-    vectors = np.hstack([solve(moments, track.rank, track.reg_param) for track, moments in zip(tracks, by_track)])
-    yield pa.record_batch({"shard": to_numpy(sums["shard"])[:1], "vectors": [vectors.tobytes()]})
-
-
-def _split_columns(matrix: np.ndarray, widths: list[int]) -> list[np.ndarray]:
-    return np.hsplit(matrix, np.cumsum(widths)[:-1])
+    vectors = solve(total.reshape(-1, n_moments(track.rank)), track.rank, track.reg_param)
+    yield pa.record_batch({"shard": shard, "vectors": [vectors.tobytes()]})

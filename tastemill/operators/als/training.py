@@ -48,8 +48,7 @@ def train_in_waves(
     with closing(_sweeps(_explicit_cells(ratings, [F.lit(True)]), _seeded_items(ratings, grid, seed), stops)) as sweeps:
         for iteration, items in _iterate(sweeps, stops):
             if done := [params for params in grid if params.max_iter == iteration]:
-                states = [(track, items[track]) for track, _ in map(_stop, done)]
-                yield done, ModelSet(sweeps.users(states), sweeps.items(states), [params.rank for params in done])
+                yield done, _models(sweeps, [(track, items[track]) for track, _ in map(_stop, done)])
 
 
 def train_implicit(
@@ -90,8 +89,13 @@ def _fit(cells: DataFrame, start: DataFrame, stops: list[tuple[Track, int]], bac
         reached = {}
         for iteration, items in _iterate(sweeps, stops):
             reached |= {(track, at): items[track] for track, at in stops if at == iteration}
-        states = [(track, reached[track, at]) for track, at in stops]
-        return ModelSet(sweeps.users(states), sweeps.items(states), [track.rank for track, _ in stops])
+        return _models(sweeps, [(track, reached[track, at]) for track, at in stops])
+
+
+def _models(sweeps: Sweeps, states: list) -> ModelSet:
+    """The models with these item vectors, and with users solved against them."""
+    ranks = [track.rank for track, _ in states]
+    return ModelSet(sweeps.users(states), sweeps.items(states), ranks, isinstance(sweeps, BroadcastSweeps))
 
 
 def _iterate(sweeps: Sweeps, stops: list[tuple[Track, int]]) -> Iterator[tuple[int, dict]]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import run_starts, to_matrix, to_numpy
+from tastemill.functions.arrays import earlier_copies, run_starts, to_matrix, to_numpy
 from tastemill.functions.selection import top_products
 from tastemill.functions.vectors import TIE_DECIMALS, best_first
 from tastemill.model import FactorModel
@@ -117,19 +117,10 @@ def _neighbours_along_curves(
                     "ordering", pa.repeat(ordering, batch.num_rows)
                 )
 
-    def compare_with_surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare_along_curves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, vectors = to_numpy(batch["user_id"]), to_matrix(batch["features"], rank)
             for begin, end in itertools.pairwise([*run_starts(to_numpy(batch["ordering"])), batch.num_rows]):
-                for start in range(begin, end, USERS_PER_STEP):
-                    own = np.arange(start, min(end, start + USERS_PER_STEP))
-                    near = np.arange(max(begin, start - reach), min(end, own[-1] + 1 + reach))
-                    near = near[np.argsort(ids[near])]
-                    is_self = own[:, None] == near
-                    query, _, target, score = top_products(vectors[own], vectors[near], is_self, k, TIE_DECIMALS)
-                    yield pa.record_batch(
-                        {"user_id": ids[own[query]], "neighbor_id": ids[near[target]], "similarity": score}
-                    )
+                yield from _compare_with_surroundings(batch[begin:end], rank, k, reach)
 
     n_tasks = max(1, min(shuffle_partitions(users.sparkSession), n_users * len(orderings) // (16 * reach)))
     return (
@@ -139,10 +130,22 @@ def _neighbours_along_curves(
         .repartitionByRange(n_tasks, "ordering", "position", "tie")
         .sortWithinPartitions("ordering", "position", "tie")
         .select("ordering", "user_id", "features")
-        .mapInArrow(compare_with_surroundings, "user_id BIGINT, neighbor_id BIGINT, similarity DOUBLE")
+        .mapInArrow(compare_along_curves, "user_id BIGINT, neighbor_id BIGINT, similarity DOUBLE")
     )
 
 
+def _compare_with_surroundings(stretch: pa.RecordBatch, rank: int, k: int, reach: int) -> Iterator[pa.RecordBatch]:
+    ids, vectors = to_numpy(stretch["user_id"]), to_matrix(stretch["features"], rank)
+    # Of a crowd of equal vectors, k + 1 are all that anyone needs as neighbours.
+    eligible = np.flatnonzero(earlier_copies(vectors) <= k)
+    for own in np.split(np.arange(len(ids)), range(USERS_PER_STEP, len(ids), USERS_PER_STEP)):
+        first, last = np.searchsorted(eligible, [own[0], own[-1] + 1])
+        near = eligible[max(0, first - reach) : last + reach]
+        near = near[np.argsort(ids[near])]
+        query, _, target, score = top_products(vectors[own], vectors[near], own[:, None] == near, k, TIE_DECIMALS)
+        yield pa.record_batch({"user_id": ids[own[query]], "neighbor_id": ids[near[target]], "similarity": score})
+
+
 def _curve_positions(unit_vectors: np.ndarray, ordering: int) -> pa.Array:
     """Z-order keys: the bits of the randomly turned and shifted coordinates, interleaved."""
     n_rows, rank = unit_vectors.shape

@@ -8,6 +8,7 @@ from tastemill.model import FactorModel, stack_sides
 from tastemill.operators.evaluation import fixed_rows
 from tastemill.operators.joins import lookup, measured
 from tastemill.operators.windows import running_totals
+from tastemill.sources.scratch import materialize
 
 # Log2 of the HyperLogLog buckets: a standard error of about 0.8%, for at most 8 KiB per sketch.
 SKETCH_PRECISION = 14
@@ -69,12 +70,36 @@ def item_statistics(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     return catalog.select("item_id", "title").join(rated, "item_id", "full").fillna({"n_ratings": 0, "n_users": 0})
 
 
+def account_influence(ratings: DataFrame) -> DataFrame:
+    """The users who rate items repeatedly, and how much weight that gives them in training.
+
+    ``rating_share`` is their share of all ratings, and ``n_dominated_items`` counts the items
+    that have other raters but owe more than half of their ratings to this user.
+    """
+    pairs = materialize(ratings.groupBy("user_id", "item_id").count())
+    item_totals = measured(pairs.groupBy("item_id").agg(F.sum("count").alias("item_total")))
+    dominates = (2 * F.col("count") > F.col("item_total")) & (F.col("count") < F.col("item_total"))
+    return (
+        lookup(pairs, item_totals, "item_id")
+        .groupBy("user_id")
+        .agg(
+            F.sum("count").alias("n_ratings"),
+            F.count("*").alias("n_items"),
+            F.max("count").alias("max_repeats"),
+            F.count_if(dominates).alias("n_dominated_items"),
+        )
+        .where("max_repeats > 1")
+        .withColumn("rating_share", F.col("n_ratings") / pairs.agg(F.sum("count")).scalar())
+    )
+
+
 def cold_start(ratings: DataFrame) -> DataFrame:
     """Per held-out split, the ratings that no model fitted on the train split can score, by cause."""
     held_out = rows = ratings.where(~in_split("train"))
     for key in ("user_id", "item_id"):
         untrained = ratings.groupBy(key).agg(F.bool_or(in_split("train")).alias("trained")).where("NOT trained")
-        rows = lookup(rows, measured(untrained.select(key, F.col(key).alias(f"cold_{key}"))), key, "left", profile=held_out)
+        cold = measured(untrained.select(key, F.col(key).alias(f"cold_{key}")))
+        rows = lookup(rows, cold, key, "left", profile=held_out)
     cases = rows.groupBy(in_split("test").alias("is_test"), "cold_user_id", "cold_item_id").count()
     user_cold, item_cold = F.isnotnull("cold_user_id"), F.isnotnull("cold_item_id")
     causes = {

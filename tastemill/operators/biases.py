@@ -1,11 +1,12 @@
 """User and item offsets from the mean rating: the baseline that a factor model has to beat."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.model import stack_sides
 from tastemill.operators.fold_in import OTHER_SIDE
-from tastemill.operators.joins import lookup
+from tastemill.operators.frames import shuffle_partitions
+from tastemill.operators.joins import is_small, lookup
 from tastemill.sources.scratch import materialize
 
 
@@ -21,16 +22,45 @@ def fit_biases(ratings: DataFrame, damping: float = 10.0, max_iter: int = 10) ->
     pairs = ratings.groupBy("user_id", "item_id")
     cells = materialize(pairs.agg(F.count("*").alias("count"), F.sum("rating").alias("total")))
     mean = F.lit(cells.agg(F.sum("total") / F.sum("count")).first()[0]).cast("double")
+    cells = cells.withColumn("excess", F.col("total") - F.col("count") * mean).drop("total")
 
-    def solve(owner: str, others: DataFrame | None) -> DataFrame:
-        other = OTHER_SIDE[owner]
-        rows = cells.withColumn("bias", F.lit(0.0)) if others is None else lookup(cells, others.drop("n_ratings"), other)
-        remainder = F.sum(F.col("total") - F.col("count") * (mean + F.col("bias")))
-        bias = remainder / (F.sum("count") + damping)
-        return materialize(rows.groupBy(owner).agg(F.sum("count").alias("n_ratings"), bias.alias("bias")))
-
-    users = None
-    for _ in range(max_iter):
-        items = solve("item_id", users)
-        users = solve("user_id", items)
+    items = _solve("item_id", cells.withColumn("bias", F.lit(0.0)), damping)
+    iterate = _iterate_in_place if is_small(items) else _iterate_with_joins
+    items = iterate(cells, items, damping, max_iter - 1)
+    users = _solve_against("user_id", cells, items, damping)
     return stack_sides(users, items).withColumn("global_mean", mean)
+
+
+def _iterate_in_place(cells: DataFrame, items: DataFrame, damping: float, n_iterations: int) -> DataFrame:
+    """Few items bound each user's cells, so these can stay together and only item sums are shuffled."""
+    n_tasks = shuffle_partitions(cells.sparkSession)
+    by_user = cells.repartition(n_tasks, "user_id").sortWithinPartitions("user_id").persist()
+    user = Window.partitionBy("user_id")
+    user_bias = F.sum(_remainder()).over(user) / (F.sum("count").over(user) + damping)
+    try:
+        for _ in range(n_iterations):
+            with_items = by_user.join(items.drop("n_ratings"), "item_id", "left")
+            items = _solve("item_id", with_items.withColumn("bias", user_bias), damping)
+    finally:
+        by_user.unpersist()
+    return items
+
+
+def _iterate_with_joins(cells: DataFrame, items: DataFrame, damping: float, n_iterations: int) -> DataFrame:
+    for _ in range(n_iterations):
+        items = _solve_against("item_id", cells, _solve_against("user_id", cells, items, damping), damping)
+    return items
+
+
+def _solve_against(owner: str, cells: DataFrame, others: DataFrame, damping: float) -> DataFrame:
+    return _solve(owner, lookup(cells, others.drop("n_ratings"), OTHER_SIDE[owner]), damping)
+
+
+def _solve(owner: str, cells: DataFrame, damping: float) -> DataFrame:
+    """(``owner``, n_ratings, bias), from cells that carry the other side's ``bias``."""
+    bias = F.sum(_remainder()) / (F.sum("count") + damping)
+    return materialize(cells.groupBy(owner).agg(F.sum("count").alias("n_ratings"), bias.alias("bias")))
+
+
+def _remainder() -> Column:
+    return F.col("excess") - F.col("count") * F.col("bias")

@@ -80,7 +80,8 @@ def common_likers(likes: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     )
     tallied = _tally_baskets(baskets, n_tiles, tile_width).groupBy("code_a", "code_b").agg(F.sum("n").alias("tallied"))
     for end in "ab":
-        tallied = lookup(tallied, items.toDF(*(f"{name}_{end}" for name in ("item", "likers", "bits", "code"))), f"code_{end}")
+        one_end = items.toDF(f"item_{end}", f"likers_{end}", f"bits_{end}", f"code_{end}")
+        tallied = tallied.join(one_end, f"code_{end}")
     n_common = F.col("tallied") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
     pairs = tallied.select("item_a", "likers_a", "item_b", "likers_b", n_common.alias("n_common"))
     return pairs.where(F.col("n_common") >= min_common)

@@ -18,7 +18,9 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     links = materialize(anchored.select(F.col("item_id").alias("high"), F.col("anchor").alias("low")).distinct())
     roots = smallest_reachable(links.where("high != low")).toDF("item_id", "root")
 
-    anchors = users.groupBy(F.col("anchor").alias("item_id")).agg(F.count("*").alias("users"), F.sum("count").alias("rows"))
+    anchors = users.groupBy(F.col("anchor").alias("item_id")).agg(
+        F.count("*").alias("users"), F.sum("count").alias("rows")
+    )
     items = links.select(F.col("high").alias("item_id")).distinct()
     return (
         items.join(anchors, "item_id", "left")
@@ -59,4 +61,5 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
-    return ends.groupBy("node").agg(((F.min("end") == 0) & (F.count("*") > 1)).alias("tangled")).where("tangled").isEmpty()
+    is_tangled = (F.min("end") == 0) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_tangled.alias("tangled")).where("tangled").isEmpty()

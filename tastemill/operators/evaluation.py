@@ -42,6 +42,34 @@ def rmse_by_split(model: FactorModel, ratings: DataFrame) -> DataFrame:
     return fixed_rows(model.score(ratings, keep_unscored=True), [figures(split) for split in SPLITS])
 
 
+def rmse_with_interval(model: FactorModel, ratings: DataFrame, z_score: float = 1.96) -> DataFrame:
+    """Per split with a scored rating, its error with a standard error and a confidence interval.
+
+    One user's errors are not independent, so users are the sampling units: the variance is that
+    of a ratio of per-user sums, carried through the square root by the delta method. It is null
+    with a single user or without any error.
+    """
+    per_user = materialize(
+        model.score(ratings)
+        .groupBy(split_name().alias("split"), "user_id")
+        .agg(F.count("*").alias("n"), F.sum(error() * error()).alias("squares"))
+    )
+    splits = per_user.groupBy("split").agg((F.sum("squares") / F.sum("n")).alias("mse"))
+    spread = F.sqrt(F.count("*") * F.var_samp(F.col("squares") - F.col("mse") * F.col("n"))) / F.sum("n")
+    figures = (
+        lookup(per_user, measured(splits), "split")
+        .groupBy("split")
+        .agg(
+            F.count("*").alias("n_users"),
+            F.sum("n").alias("n_scored"),
+            F.sqrt(F.max("mse")).alias("rmse"),
+            F.try_divide(spread, 2 * F.sqrt(F.max("mse"))).alias("standard_error"),
+        )
+    )
+    margin = z_score * F.col("standard_error")
+    return figures.withColumns({"rmse_low": F.col("rmse") - margin, "rmse_high": F.col("rmse") + margin})
+
+
 def error_quantiles(
     model: FactorModel, ratings: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 10_000
 ) -> DataFrame:
@@ -120,8 +148,9 @@ def ranking_quality(
         .where("is_relevant")
         .select("user_id", "item_id")
     )
-    judged = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant")).join(model.users, "user_id", "left_semi")
-    lists = recommend(model, ratings.where(~in_split("test")), catalog, judged, max(cutoffs))
+    per_user = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
+    assessed = per_user.join(model.users, "user_id", "left_semi")
+    lists = recommend(model, ratings.where(~in_split("test")), catalog, assessed, max(cutoffs))
     hits = lists.join(relevant, ["user_id", "item_id"], "left_semi")
     hit_ranks = hits.groupBy("user_id").agg(F.sort_array(F.collect_list("rec_rank")).alias("ranks"))
 
@@ -139,7 +168,7 @@ def ranking_quality(
             F.avg(gain / ideal_gain).alias("ndcg_at_k"),
         ]
 
-    return fixed_rows(judged.join(hit_ranks, "user_id", "left"), [figures(k) for k in cutoffs])
+    return fixed_rows(assessed.join(hit_ranks, "user_id", "left"), [figures(k) for k in cutoffs])
 
 
 def exposure(lists: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -153,7 +182,30 @@ def exposure(lists: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFr
     return with_rater_counts(items, ratings)
 
 
+def list_churn(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
+    """For each user with both lists, how many items stay, enter and leave, and whether the first one stays."""
+    old, new = (
+        lists.select("user_id", "item_id", F.col("rec_rank").alias(name))
+        for name, lists in (("old", old_lists), ("new", new_lists))
+    )
+    return (
+        old.unionByName(new, allowMissingColumns=True)
+        .repartition("user_id")
+        .groupBy("user_id", "item_id")
+        .agg(F.min("old").alias("old"), F.min("new").alias("new"))
+        .groupBy("user_id")
+        .agg(
+            F.count(F.col("old") + F.col("new")).alias("n_kept"),
+            F.count_if(F.isnull("old")).alias("n_entered"),
+            F.count_if(F.isnull("new")).alias("n_left"),
+            (F.count_if((F.col("old") == 1) & (F.col("new") == 1)) > 0).alias("same_first"),
+        )
+        .where("n_kept + n_entered > 0 AND n_kept + n_left > 0")
+    )
+
+
 def flag_hits(lists: DataFrame, later_ratings: DataFrame) -> DataFrame:
     """Add ``is_hit``: whether the user has the recommended item in ``later_ratings``."""
     taken = later_ratings.select("user_id", "item_id", F.lit(True).alias("is_hit")).distinct()
-    return lists.join(taken, ["user_id", "item_id"], "left").select(*lists.columns, F.isnotnull("is_hit").alias("is_hit"))
+    flagged = lists.join(taken, ["user_id", "item_id"], "left")
+    return flagged.select(*lists.columns, F.isnotnull("is_hit").alias("is_hit"))

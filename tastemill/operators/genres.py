@@ -59,6 +59,22 @@ def recommend_in_genres(
     )
 
 
+def diversify(described: DataFrame, k: int = REPORT_LENGTH, per_genre: int = 2) -> DataFrame:
+    """Reorder described lists so that no genres string crowds out the others, and keep the first ``k``.
+
+    Every genres string, null included, places its best ``per_genre`` items before any places more.
+    No item is barred, so a list gets shorter only by the cut. ``model_place`` is the rank before.
+    """
+    in_genre = F.row_number().over(Window.partitionBy("user_id", "genres").orderBy("model_place"))
+    turns = (
+        described.withColumnRenamed("rec_rank", "model_place")
+        .repartition("user_id")
+        .withColumn("turn", F.ceil(in_genre / per_genre))
+    )
+    reordered = top_k(turns, "user_id", ["turn", "model_place"], k, "rec_rank")
+    return reordered.select(*described.columns, "model_place")
+
+
 def genre_affinity(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """How often and how well each user rates each single genre, beside their overall figures."""
     names = catalog.select("item_id", genre_names().alias("names"))
@@ -88,7 +104,8 @@ def genre_charts(ratings: DataFrame, catalog: DataFrame, k: int = REPORT_LENGTH,
     totals = materialize(votes.agg(F.count("*").alias("n_votes"), F.sum("rating").alias("total")))
     overall_mean = totals.agg(F.sum("total") / F.sum("n_votes")).scalar()
     damped = (F.col("total") + prior_votes * overall_mean) / (F.col("n_votes") + prior_votes)
-    entries = totals.withColumn("damped_mean", damped).join(catalog, "item_id").withColumn("genre", F.explode(genre_names()))
+    rated_items = totals.withColumn("damped_mean", damped).join(catalog, "item_id")
+    entries = rated_items.withColumn("genre", F.explode(genre_names()))
     charts = top_k(entries, "genre", [best_first("damped_mean"), "item_id"], k, "chart_rank")
     return charts.select("genre", "chart_rank", "item_id", "title", "n_votes", "damped_mean")
 

@@ -70,6 +70,7 @@ def sample_users(ratings: DataFrame, one_in: int, seed: int) -> DataFrame:
 
     Users are lined up by a hash of their id and every ``one_in``-th is taken.
     """
-    users = ratings.select("user_id").distinct().withColumns({"draw": F.xxhash64("user_id", F.lit(seed)), "n": F.lit(1)})
+    draw = F.xxhash64("user_id", F.lit(seed))
+    users = ratings.select("user_id").distinct().withColumns({"draw": draw, "n": F.lit(1)})
     numbered = running_totals(users, [], "draw", F.shiftright("draw", 48), {"position": "n"})
     return numbered.where((F.col("position") - 1) % one_in == 0).select("user_id")

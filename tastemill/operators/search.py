@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill import settings
-from tastemill.functions.arrays import list_entries, to_matrix, to_numpy
+from tastemill.functions.arrays import earlier_copies, list_entries, to_matrix, to_numpy
 from tastemill.functions.selection import top_products
 from tastemill.functions.vectors import TIE_DECIMALS, best_first
 from tastemill.operators.frames import fetch_if_at_most, shuffle_partitions
@@ -61,7 +61,7 @@ def top_matches(
     queries = queries.select(query.alias("query"), F.col("features").alias("vector"))
     targets = targets.select(target.alias("target"), "features", *([] if allowed_tags is None else ["tag"]))
     if excluded is not None:
-        excluded = restrict(excluded.select(query.alias("query"), target.alias("target")), targets, "target")
+        excluded = excluded.select(query.alias("query"), target.alias("target"))
     if allowed_tags is not None:
         allowed_tags = allowed_tags.select(query.alias("query"), "tag")
 
@@ -69,17 +69,29 @@ def top_matches(
     if fetched is None:
         matches = _search_in_blocks(search, queries, targets, excluded, allowed_tags)
     else:
-        shared = spark.sparkContext.broadcast(fetched)
-        # An explicit partition count keeps this stage, which is small but slow, from being coalesced.
-        queries = queries.repartition(shuffle_partitions(spark), "query")
-        matches = _with_lists(queries, ["query"], excluded, allowed_tags, targets).mapInArrow(
-            lambda batches: _match(search, batches, shared.value), MATCH_SCHEMA
-        )
+        matches = _search_by_broadcast(search, queries, targets, excluded, allowed_tags, fetched)
     return matches.select("query", "place", "target", "score").toDF(
         search.query_id, search.rank_name, search.target_id, "score"
     )
 
 
+def _search_by_broadcast(
+    search: Search,
+    queries: DataFrame,
+    targets: DataFrame,
+    excluded: DataFrame | None,
+    tags: DataFrame | None,
+    checked_targets: pa.Table,
+) -> DataFrame:
+    spark = queries.sparkSession
+    shared = spark.sparkContext.broadcast(checked_targets)
+    if excluded is not None:
+        excluded = excluded.join(F.broadcast(targets.select("target")), "target", "left_semi")
+    # An explicit partition count keeps this stage, which is small but slow, from being coalesced.
+    queries = _with_lists(queries.repartition(shuffle_partitions(spark), "query"), ["query"], excluded, tags, targets)
+    return queries.mapInArrow(lambda batches: _match(search, batches, shared.value), MATCH_SCHEMA)
+
+
 def _search_in_blocks(
     search: Search, queries: DataFrame, targets: DataFrame, excluded: DataFrame | None, tags: DataFrame | None
 ) -> DataFrame:
@@ -88,7 +100,7 @@ def _search_in_blocks(
     n_blocks, n_shards = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, targets))
     targets = targets.withColumn("shard", one_of(n_shards, "target"))
     if excluded is not None:
-        excluded = excluded.withColumn("shard", one_of(n_shards, "target"))
+        excluded = restrict(excluded, targets, "target").withColumn("shard", one_of(n_shards, "target"))
     queries = _with_lists(queries.withColumn("shard", each_of(n_shards)), ["query", "shard"], excluded, tags, targets)
 
     def by_cell(side: DataFrame, block: Column):
@@ -126,36 +138,45 @@ def _with_lists(
     return queries
 
 
-def _match(search: Search, batches: Iterable[pa.RecordBatch], targets: pa.Table) -> Iterator[pa.RecordBatch]:
-    if not targets.num_rows:
+def _match(search: Search, batches: Iterable[pa.RecordBatch], target_rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    if not target_rows.num_rows:
         return
-    targets = targets.sort_by("target")
-    target_ids = to_numpy(targets["target"])
-    vectors = to_matrix(targets["features"], search.vector_length)
-    tags = targets["tag"].combine_chunks().dictionary_encode("encode") if "tag" in targets.column_names else None
-    step = max(8, SCORES_PER_STEP // len(target_ids))
+    targets = _Targets(target_rows.sort_by("target"), search)
+    decimals = TIE_DECIMALS if search.rounded_ties else None
+    step = max(8, SCORES_PER_STEP // target_rows.num_rows)
     for batch in batches:
         for offset in range(0, batch.num_rows, step):
             queries = batch.slice(offset, step)
-            query, place, target, score = top_products(
-                to_matrix(queries["vector"], search.vector_length),
-                vectors,
-                _barred(queries, target_ids, tags),
-                search.k,
-                TIE_DECIMALS if search.rounded_ties else None,
-            )
-            columns = [to_numpy(queries["query"])[query], place, target_ids[target], score]
+            vectors, barred = to_matrix(queries["vector"], search.vector_length), targets.barred_for(queries)
+            query, place, target, score = top_products(vectors, targets.vectors, barred, search.k, decimals)
+            columns = [to_numpy(queries["query"])[query], place, targets.ids[target], score]
             yield pa.record_batch(columns, ["query", "place", "target", "score"])
 
 
-def _barred(queries: pa.RecordBatch, target_ids: np.ndarray, tags: pa.DictionaryArray | None) -> np.ndarray:
-    barred = np.zeros((queries.num_rows, len(target_ids)), dtype=bool)
-    if tags is not None:
-        row, tag = list_entries(queries["tags"])
-        lacks_tag = np.ones((queries.num_rows, len(tags.dictionary)), dtype=bool)
-        lacks_tag[row, to_numpy(pc.index_in(tag, tags.dictionary))] = False
-        barred = lacks_tag.take(to_numpy(tags.indices), axis=1)
-    if "excluded" in queries.column_names:
-        row, target = list_entries(queries["excluded"])
-        barred[row, np.searchsorted(target_ids, to_numpy(target))] = True
-    return barred
+class _Targets:
+    """One shard of targets inside a task, in id order."""
+
+    def __init__(self, rows: pa.Table, search: Search):
+        self.ids = to_numpy(rows["target"])
+        self.vectors = identity = to_matrix(rows["features"], search.vector_length)
+        if "tag" in rows.column_names:
+            self._tags = rows["tag"].combine_chunks().dictionary_encode("encode")
+            identity = np.column_stack([self.vectors, to_numpy(self._tags.indices)])
+        # A target with k or more identical ones before it can win only if the query excludes enough of them.
+        self._exclusions_needed = earlier_copies(identity) - search.k + 1
+
+    def barred_for(self, queries: pa.RecordBatch) -> np.ndarray:
+        """Which targets each query must not get, or cannot get anyway."""
+        row = target = np.empty(0, dtype=np.int64)
+        if "excluded" in queries.column_names:
+            row, target = list_entries(queries["excluded"])
+        barred = np.zeros((queries.num_rows, len(self.ids)), dtype=bool)
+        barred[row, np.searchsorted(self.ids, target)] = True
+        if self._exclusions_needed.max() > 0:
+            barred |= self._exclusions_needed > np.bincount(row, minlength=queries.num_rows)[:, None]
+        if "tags" in queries.column_names:
+            row, tag = list_entries(queries["tags"])
+            lacks_tag = np.ones((queries.num_rows, len(self._tags.dictionary)), dtype=bool)
+            lacks_tag[row, to_numpy(pc.index_in(tag, self._tags.dictionary))] = False
+            barred |= lacks_tag.take(to_numpy(self._tags.indices), axis=1)
+        return barred

@@ -1,4 +1,4 @@
-"""Choosing and judging training parameters on ratings that the model has not seen.
+"""Choosing and assessing training parameters on ratings that the model has not seen.
 
 An error covers the held-out ratings whose user and item both occur in the training ratings, and
 stands beside the error of predicting the mean training rating on the same rows.
@@ -50,7 +50,7 @@ def held_out_errors(
 ) -> list[dict]:
     """Per model, its ``n_scored``, ``rmse`` and ``baseline_rmse``, from one pass over ``ratings``.
 
-    ``held_out`` gives each model a condition on the rows that it is judged by; by default, all.
+    ``held_out`` gives each model a condition on the rows that it is scored on; by default, all.
     """
     flags = F.array(*(held_out or [F.lit(True)] * len(train_means)))
     rows = ratings.select("user_id", "item_id", "rating", flags.alias("flags")).where(F.array_contains("flags", True))
@@ -70,7 +70,7 @@ def held_out_errors(
     return [found.get(index, unscored) for index in range(len(train_means))]
 
 
-def judge_on_test_split(model: FactorModel, ratings: DataFrame, train_mean: float | None) -> dict:
+def errors_on_test_split(model: FactorModel, ratings: DataFrame, train_mean: float | None) -> dict:
     """A single model's ``n_scored``, ``test_rmse`` and ``baseline_rmse``."""
     errors = model.score(ratings.where(in_split("test"))).agg(
         F.count("*").alias("n_scored"),
@@ -82,8 +82,9 @@ def judge_on_test_split(model: FactorModel, ratings: DataFrame, train_mean: floa
 
 def best_index(errors: Sequence[dict]) -> int | None:
     """The position of the first lowest ``rmse``; None if no model has one."""
-    usable = [index for index, error in enumerate(errors) if error["rmse"] is not None and not math.isnan(error["rmse"])]
-    return min(usable, key=lambda index: errors[index]["rmse"], default=None)
+    values = [error["rmse"] for error in errors]
+    usable = [value for value in values if value is not None and not math.isnan(value)]
+    return values.index(min(usable)) if usable else None
 
 
 def grid_report(spark: SparkSession, grid: Sequence[AlsParams], errors: Sequence[dict]) -> DataFrame:
@@ -97,7 +98,7 @@ def grid_report(spark: SparkSession, grid: Sequence[AlsParams], errors: Sequence
 
 
 def validation_errors(ratings: DataFrame, grid: Sequence[AlsParams] = DEFAULT_GRID) -> list[dict]:
-    """Fit every grid cell on the train split and judge it on the validation split."""
+    """Fit every grid cell on the train split and score it on the validation split."""
     train = ratings.where(in_split("train"))
     models = als.train_many(train, grid)
     return held_out_errors(models, ratings.where(in_split("validation")), [mean_rating(train)] * len(grid))
@@ -140,9 +141,9 @@ def convergence_curve(ratings: DataFrame, params: AlsParams = AlsParams(max_iter
     models = als.train_many(train, stops)
 
     is_train, error = F.col("split") == "train", F.col("score") - F.col("rating")
-    judged = ratings.where(~in_split("test")).select("user_id", "item_id", "rating", split_name().alias("split"))
+    assessed = ratings.where(~in_split("test")).select("user_id", "item_id", "rating", split_name().alias("split"))
     errors = (
-        models.score(judged)
+        models.score(assessed)
         .groupBy("model")
         .agg(
             F.count_if(is_train).alias("n_train"),
@@ -173,15 +174,15 @@ def convergence_curve(ratings: DataFrame, params: AlsParams = AlsParams(max_iter
 def _run_trials(
     ratings: DataFrame, params: AlsParams, train: Sequence[Column], held_out: Sequence[Column]
 ) -> list[dict]:
-    """Fit one model per ``train`` condition and judge it on the matching ``held_out`` rows."""
+    """Fit one model per ``train`` condition and score it on the matching ``held_out`` rows."""
     sizes = ratings.agg(
         *(
             F.struct(
                 F.count_if(fitted).alias("n_train"),
-                F.count_if(judged).alias("n_held_out"),
+                F.count_if(assessed).alias("n_held_out"),
                 F.avg(F.when(fitted, F.col("rating"))).alias("mean"),
             )
-            for fitted, judged in zip(train, held_out)
+            for fitted, assessed in zip(train, held_out)
         )
     ).first()
     models = als.train_many(ratings, [params], train)

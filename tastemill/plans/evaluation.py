@@ -1,4 +1,4 @@
-"""Plans that judge the stored model."""
+"""Plans that evaluate the stored model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,26 @@ FROM (VALUES ('train'), ('validation'), ('test')) s(split) LEFT JOIN scored USIN
 """
 
 
+def rmse_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a 95% interval around each split's error, to tell a real improvement from luck."""
+    data = Dataset(spark, data_dir)
+    return evaluation.rmse_with_interval(data.model, data.ratings)
+
+
+RMSE_CONFIDENCE_INTERVAL_SQL = f"""
+WITH {sql.SCORED},
+squares AS (
+    SELECT split, user_id, (score - rating) ** 2 AS square, avg(square) OVER (PARTITION BY split) AS mse
+    FROM scored WHERE score NOTNULL
+),
+per_user AS (SELECT split, mse, user_id, count(*) AS n, sum(square - mse) AS surplus FROM squares GROUP BY ALL)
+SELECT split, count(*) AS n_users, sum(n)::BIGINT AS n_scored, sqrt(mse) AS rmse,
+       sqrt(sum(surplus ** 2) * n_users / nullif(n_users - 1, 0)) / n_scored / nullif(2 * rmse, 0) AS standard_error,
+       rmse - 1.96 * standard_error AS rmse_low, rmse + 1.96 * standard_error AS rmse_high
+FROM per_user GROUP BY split, mse
+"""
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the absolute errors on each split."""
     data = Dataset(spark, data_dir)
@@ -108,7 +128,7 @@ FROM scored WHERE split = 'test' AND score NOTNULL GROUP BY ALL
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the top 20 and top 50 lists against the films that users liked in the test split."""
+    """Measure the top 20 and top 50 lists against the films that users liked in the test split."""
     data = Dataset(spark, data_dir)
     return evaluation.ranking_quality(data.model, data.ratings, data.catalog)
 

@@ -76,6 +76,24 @@ WHERE place <= 20
 """
 
 
+def diverse_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick 20 of each requested user's 50 recommendations so that the genres take turns, two films at a time."""
+    return genres.diversify(_described_lists(Dataset(spark, data_dir), LIST_LENGTH))
+
+
+DIVERSE_RECOMMENDATIONS_SQL = f"""
+WITH {_DESCRIBED},
+turns AS (
+    SELECT * EXCLUDE (rec_rank), rec_rank AS model_place,
+           ceil(row_number() OVER (PARTITION BY user_id, genres ORDER BY rec_rank) / 2) AS turn
+    FROM described WHERE rec_rank <= 50
+)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY turn, model_place)::INT AS rec_rank,
+       item_id, title, genres, score, model_place
+FROM turns QUALIFY rec_rank <= 20
+"""
+
+
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much and how well each user rates every single genre."""
     data = Dataset(spark, data_dir)

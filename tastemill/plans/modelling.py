@@ -11,10 +11,10 @@ from tastemill.jobs.promotion import challenge
 from tastemill.model import elements
 from tastemill.operators import als, tuning
 from tastemill.operators.biases import fit_biases
-from tastemill.operators.evaluation import flag_hits
+from tastemill.operators.evaluation import flag_hits, list_churn
 from tastemill.operators.fold_in import fold_in_items
 from tastemill.operators.ratings import counts_by_side, rated
-from tastemill.operators.recommend import REPORT_LENGTH, recommend
+from tastemill.operators.recommend import REPORT_LENGTH, describe, recommend
 from tastemill.sources import models
 from tastemill.sources.dataset import Dataset
 from tastemill.sources.scratch import materialize, new_path
@@ -26,6 +26,13 @@ def train_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts_by_side(train).join(als.train(train).both_sides(), ["side", "id"])
 
 
+def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one model on the train split and report each requested user's 20 best unseen films: a first look."""
+    data = Dataset(spark, data_dir)
+    model = als.train(data.ratings.where(in_split("train")))
+    return describe(recommend(model, data.ratings, data.catalog, data.requested_users, REPORT_LENGTH), data.catalog)
+
+
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all eight parameter combinations, report each validation error and mark the best."""
     return tuning.grid_search(Dataset(spark, data_dir).ratings)
@@ -63,6 +70,14 @@ def als_warm_start(spark: SparkSession, data_dir: str, output: str | None = None
     return elements(models.load_model(spark, output).both_sides(), "side", "id")
 
 
+def warm_start_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each user's top 20 a warm-started model would change, before it is rolled out."""
+    data = Dataset(spark, data_dir)
+    refreshed = als.continue_training(data.ratings.where(in_split("train")), data.model.items)
+    old, new = (recommend(model, data.ratings, data.catalog, k=REPORT_LENGTH) for model in (data.model, refreshed))
+    return list_churn(old, new)
+
+
 def implicit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from which films people chose to rate, whatever the stars, and predict their next picks."""
     data = Dataset(spark, data_dir)

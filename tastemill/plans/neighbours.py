@@ -47,7 +47,8 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 SIMILAR_ITEMS_SQL = f"""
 WITH {_DIRECTED},
 pairs AS (
-    SELECT a.item_id, b.item_id AS neighbor_id, list_dot_product(a.features, b.features) / a.norm / b.norm AS similarity,
+    SELECT a.item_id, b.item_id AS neighbor_id,
+           list_dot_product(a.features, b.features) / a.norm / b.norm AS similarity,
            row_number() OVER (PARTITION BY a.item_id ORDER BY round(similarity, 9) DESC, b.item_id) AS place
     FROM directed a JOIN directed b ON a.item_id <> b.item_id
 )

@@ -99,6 +99,24 @@ FROM valid FULL JOIN movies USING (item_id) GROUP BY ALL
 """
 
 
+def shared_account_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts that rate the same films over and over, and so outvote others in training."""
+    return audit.account_influence(Dataset(spark, data_dir).ratings)
+
+
+SHARED_ACCOUNT_REPORT_SQL = f"""
+WITH {sql.VALID},
+pairs AS (
+    SELECT user_id, count(*) AS n, sum(count(*)) OVER (PARTITION BY item_id) AS item_total
+    FROM valid GROUP BY user_id, item_id
+)
+SELECT user_id, sum(n)::BIGINT AS n_ratings, count(*) AS n_items, max(n) AS max_repeats,
+       count(*) FILTER (2 * n > item_total AND n < item_total) AS n_dominated_items,
+       sum(n) / (SELECT count(*) FROM valid) AS rating_share
+FROM pairs GROUP BY user_id HAVING max(n) > 1
+"""
+
+
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many held-out ratings no model fitted on the train split can score, and why."""
     return audit.cold_start(Dataset(spark, data_dir).ratings)

@@ -10,6 +10,7 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
+            .config("spark.python.sql.dataFrameDebugging.enabled", False)
             .config("spark.ui.enabled", False)
             .config("spark.ui.showConsoleProgress", False)
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.times import epoch_micros
 from tastemill.sources import scratch
+from tastemill.sources.dataset import stream_rows
 
 
 def restore_rating_files(lines: DataFrame, folder: str | None = None) -> str:
@@ -43,5 +44,5 @@ def replay(n_deliveries: int, **tables: DataFrame) -> Iterator[list[DataFrame]]:
         streams = []
         for column, rows in tables.items():
             rows.where(epoch_micros(column).between(start, start + span - 1)).write.parquet(inboxes[column], "append")
-            streams.append(rows.sparkSession.readStream.schema(rows.schema).parquet(inboxes[column]))
+            streams.append(stream_rows(rows.sparkSession, inboxes[column], rows.schema))
         yield streams

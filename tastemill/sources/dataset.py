@@ -4,7 +4,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tastemill import settings
 from tastemill.model import FactorModel
 from tastemill.operators.ratings import valid_ratings
 
@@ -25,6 +27,12 @@ SCHEMAS = {
 }
 
 
+def stream_rows(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that land in the folder ``inbox``."""
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.MAX_BATCH_BYTES.get(spark))
+    return reader.schema(schema).parquet(inbox)
+
+
 @dataclass
 class Dataset:
     spark: SparkSession

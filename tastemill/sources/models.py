@@ -71,8 +71,8 @@ class ModelRegistry:
     def record(self, decision: dict, batch_id: int | None = None) -> None:
         self._decisions.append(local_frame(self.spark, [decision], DECISION_SCHEMA), batch_id)
 
-    def has_decided(self, batch_id: int) -> bool:
-        return self._decisions.has_batch(batch_id)
+    def last_decided_batch(self) -> int:
+        return self._decisions.last_batch()
 
     def decisions(self) -> DataFrame:
         return self._decisions.read()

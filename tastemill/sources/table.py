@@ -58,9 +58,9 @@ class Table:
         """The values that writers recorded beside the rows."""
         return self._manifest(version)["properties"]
 
-    def has_batch(self, batch_id: int | None) -> bool:
-        """Whether that micro-batch has already been applied."""
-        return batch_id is not None and self.exists() and self.properties().get("batch_id", -1) >= batch_id
+    def last_batch(self) -> int:
+        """The id of the last micro-batch applied, or -1."""
+        return self.properties().get("batch_id", -1) if self.exists() else -1
 
     def folders(self) -> list[str]:
         """The data folders of the current version. Others under ``data/`` are superseded."""
@@ -104,6 +104,10 @@ class Table:
             raise ValueError("an upsert needs a table with keys")
         return self._change(rows, F.lit(False) if delete is None else delete, batch_id)
 
+    def compact(self) -> "Table":
+        """Rewrite the table as one folder, so that reads have no upserts to resolve."""
+        return self.replace(self.read(), **self.properties())
+
     def _change(self, rows: DataFrame, delete: Column, batch_id: int | None) -> "Table":
         version = self.version()
         before = self._manifest(version) if version else {"parts": [], "properties": {}}

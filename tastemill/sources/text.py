@@ -4,12 +4,12 @@ Parsing never fails and never drops a line. Each line gets its typed fields and
 which is null if the line is well-formed and otherwise names its first fault.
 """
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill import settings
 from tastemill.functions import fields
 
 SEPARATOR = "::"
@@ -24,7 +24,7 @@ class MalformedLineError(ValueError):
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The ``line``, ``file_name`` and sortable ``line_id`` of every line of a file, folder or pattern.
+    """The ``line``, ``file_uri`` and sortable ``line_id`` of every line of a file, folder or pattern.
 
     Files are ordered by path. The order holds however Spark splits them among tasks.
     """
@@ -34,9 +34,10 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
     return spark.read.text(path, recursiveFileLookup=True).select(*_line_columns(encoding), position.alias("line_id"))
 
 
-def stream_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8", **options) -> DataFrame:
-    """The ``line`` and ``file_name`` of every line of the files that land in ``folder``."""
-    return spark.readStream.options(**options).text(folder, recursiveFileLookup=True).select(*_line_columns(encoding))
+def stream_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """The ``line`` and ``file_uri`` of every line of the files that land in ``folder``."""
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.MAX_BATCH_BYTES.get(spark))
+    return reader.text(folder, recursiveFileLookup=True).select(*_line_columns(encoding))
 
 
 def parse_rating_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
@@ -64,14 +65,16 @@ def catalog_entries(parsed: DataFrame) -> DataFrame:
 
 def _line_columns(encoding: str) -> list[Column]:
     line = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
-    return [line.alias("line"), fields.delivery_name(F.col("_metadata.file_path")).alias("file_name")]
+    return [line.alias("line"), F.col("_metadata.file_path").alias("file_uri")]
 
 
 def _parse(lines: DataFrame, parsers: dict[str, Callable[[Column], Column]], separator: str) -> DataFrame:
     if not separator:
         raise ValueError("the separator must not be empty")
-    # Exploding a single element keeps the planner from copying the split into every later filter.
-    pieces = F.explode(F.array(F.split("line", re.escape(separator), len(parsers) + 1)))
+    # No line holds a line break, and splitting at one character spares a pattern per line. Exploding
+    # a single element keeps the planner from copying the work into every later filter.
+    broken_up = F.replace("line", F.lit(separator), F.lit("\n"))
+    pieces = F.explode(F.array(F.split(broken_up, "\n", len(parsers) + 1)))
     values = [parse(F.get("_pieces", index)).alias(name) for index, (name, parse) in enumerate(parsers.items())]
     reason = F.when(F.size("_pieces") < len(parsers), "field_count")
     for name in parsers:

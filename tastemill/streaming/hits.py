@@ -46,10 +46,11 @@ class HitTracker(LiveJob):
         self.requests.append(asked.select(*USER_DAY, "time", "request_id"), batch_id)
         self.activity.append(self._daily_activity(batch.where(F.isnull("request_id"))), batch_id)
 
-        # A rating bears on the requests of its own day and of the day before.
+        # A rating bears on the requests of its own day and of the day before. Older files are skipped.
         stale = _with_neighbouring_day(batch, -1, F.isnull("request_id"))
-        requests = materialize(self.requests.read(only=stale))
-        activity = self.activity.read(only=_with_neighbouring_day(requests, 1, F.lit(True)))
+        is_recent = F.col("day") >= F.lit(batch.agg(F.min("day") - 1).first()[0])
+        requests = materialize(self.requests.read(only=stale).where(is_recent))
+        activity = self.activity.read(only=_with_neighbouring_day(requests, 1, F.lit(True))).where(is_recent)
         self.outcomes.upsert(_outcomes(requests, activity), batch_id)
 
     def result(self) -> DataFrame:

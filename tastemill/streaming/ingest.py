@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions.fields import delivery_name
 from tastemill.functions.ratings import SPLITS, split_name
 from tastemill.operators.frames import local_frame
+from tastemill.operators.joins import lookup, measured
 from tastemill.sources import text
 from tastemill.streaming.base import LiveJob
 
 
 class RatingFileLoader(LiveJob):
-    """Appends a stream of (file_name, line) to a ratings table with a folder per split, or to quarantine."""
+    """Appends a stream of (file_uri, line) to a ratings table with a folder per split, or to quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str, separator: str = text.SEPARATOR):
         super().__init__(spark, folder)
@@ -23,6 +25,8 @@ class RatingFileLoader(LiveJob):
         return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        names = batch.select("file_uri").distinct().withColumn("file_name", delivery_name(F.col("file_uri")))
+        batch = lookup(batch, measured(names), "file_uri")
         self.rejected.append(text.malformed(batch).select("file_name", "reason", "line"), batch_id)
         self.ratings.append(text.rating_records(batch, "file_name").withColumn("split", split_name()), batch_id)
 

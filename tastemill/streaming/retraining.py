@@ -17,12 +17,12 @@ RATING = ["user_id", "item_id", "rating"]
 
 
 class Retrainer(LiveJob):
-    """Fits a challenger per batch of the feed, so the trigger interval is the retraining period.
+    """Fits a challenger whenever a batch brings the events since the last one to ``min_events``.
 
     The challenger learns from the history and all events so far, except the last
     ``holdout_share`` of the new ones. Neither it nor the model in service has seen those, so they
-    decide between the two. Then ``server``, which runs as a query of its own, is handed offers
-    from the winner in one step. A batch with fewer than ``min_events`` only refreshes the offers.
+    decide between the two. After every batch ``server``, which runs as a query of its own, is
+    handed fresh offers from the model in service in one step. A registry has one retrainer.
     """
 
     def __init__(
@@ -54,10 +54,11 @@ class Retrainer(LiveJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = self.events.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id).read()
-        received = epoch_micros("received_at")
-        n_new, cut = batch.agg(F.count("*"), F.percentile_approx(received, 1 - self.holdout_share)).first()
-        if n_new >= self.min_events and not self.registry.has_decided(batch_id):
-            is_held_out = (F.col("batch_id") == batch_id) & (received >= cut)
+        received, is_new = epoch_micros("received_at"), F.col("batch_id") > self.registry.last_decided_batch()
+        holdout_start = F.percentile_approx(received, 1 - self.holdout_share)
+        n_new, cut = events.where(is_new).agg(F.count("*"), holdout_start).first()
+        if n_new and n_new >= self.min_events:
+            is_held_out = is_new & (received >= cut)
             known = self.history.select(*RATING).unionByName(events.where(~is_held_out).select(*RATING))
             challenge(self.registry, known, events.where(is_held_out), self.params, batch_id)
         self._publish(events)

@@ -1,11 +1,11 @@
 """Answering a stream of (request_id, user_id, requested_at) with recommendations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemill.model import FactorModel
 from tastemill.operators.frames import shuffle_partitions
-from tastemill.operators.joins import lookup, restrict
+from tastemill.operators.joins import lookup, measured, restrict
 from tastemill.operators.ratings import history_of, rated
 from tastemill.operators.recommend import REPORT_LENGTH, recommend
 from tastemill.operators.windows import top_k
@@ -37,12 +37,23 @@ def standing_offers(
 
 
 def answer(requests: DataFrame, offers: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
-    """(request_id, rec_rank, user_id, item_id, score): the best ``k`` offers that stand at each request."""
-    spread = requests.repartition(shuffle_partitions(requests.sparkSession), "request_id")
-    standing = lookup(spread, offers, "user_id", fan_out=k, profile=requests).where(
-        F.isnull("until") | (F.col("until") > F.col("requested_at"))
+    """(request_id, rec_rank, user_id, item_id, score): the best ``k`` offers that stand at each request.
+
+    A request meets only ``k`` offers that outlast the batch, and better ones that end during it.
+    """
+    first, last = (requests.agg(end("requested_at")).scalar() for end in (F.min, F.max))
+    order = [F.desc("score"), "item_id"]
+    better = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_play = (
+        offers.where(_stands_at(first))
+        .withColumn("outlasts", _stands_at(last))
+        .withColumn("n_ahead", F.count_if("outlasts").over(better))
+        .where(F.col("n_ahead") < k)
     )
-    best = top_k(standing, "request_id", [F.desc("score"), "item_id"], k, "rec_rank")
+    spread = requests.repartition(shuffle_partitions(requests.sparkSession), "request_id")
+    met = lookup(spread, measured(in_play), "user_id", fan_out=k, profile=requests)
+    standing = met.where(_stands_at(F.col("requested_at")))
+    best = top_k(standing, "request_id", order, k, "rec_rank")
     return best.select("request_id", "rec_rank", "user_id", "item_id", "score")
 
 
@@ -68,7 +79,7 @@ class RequestServer(LiveJob):
         return self
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.answers.has_batch(batch_id):
+        if self.answers.last_batch() >= batch_id:
             # The offers may have been switched since, so go by the answers that were really given.
             answers = self.answers.read(only=batch.select("request_id"))
         else:
@@ -82,3 +93,7 @@ class RequestServer(LiveJob):
 
     def result(self) -> DataFrame:
         return self.answers.read()
+
+
+def _stands_at(moment: Column) -> Column:
+    return F.isnull("until") | (F.col("until") > moment)

@@ -33,7 +33,8 @@ class TrendingItems(LiveJob):
         contenders = batch
         if self.charts.exists():
             charted = self.charts.read(only=batch.select("period_start").distinct()).drop("trend_rank")
-            contenders = batch.unionByName(charted).groupBy("period_start", "item_id").agg(F.max("n_users").alias("n_users"))
+            both = batch.unionByName(charted)
+            contenders = both.groupBy("period_start", "item_id").agg(F.max("n_users").alias("n_users"))
         charts = top_k(contenders, "period_start", [F.desc("n_users"), "item_id"], self.k, "trend_rank")
         self.charts.upsert(charts.select("period_start", "trend_rank", "item_id", "n_users"), batch_id)
 

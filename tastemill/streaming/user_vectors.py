@@ -18,7 +18,12 @@ class FreshUserVectors(LiveJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, history: DataFrame, item_factors: DataFrame, reg_param: float = REG_PARAM
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: DataFrame,
+        item_factors: DataFrame,
+        reg_param: float = REG_PARAM,
     ):
         super().__init__(spark, folder)
         self.item_factors = item_factors
@@ -36,7 +41,8 @@ class FreshUserVectors(LiveJob):
         # The vectors go first: if the job stops in between, the moments are still those before the batch.
         before = self.moments.read(only=batch.select("user_id").distinct()).toDF("user_id", "before")
         summed = F.coalesce(F.zip_with("moments", "before", lambda new, old: new + old), "moments")
-        moments = materialize(self._moments_of(batch).join(before, "user_id", "left").select("user_id", summed.alias("moments")))
+        both = self._moments_of(batch).join(before, "user_id", "left")
+        moments = materialize(both.select("user_id", summed.alias("moments")))
         self.vectors.upsert(solve_moments(moments, self.rank, self.reg_param).drop("moments"), batch_id)
         self.moments.upsert(moments, batch_id)
 

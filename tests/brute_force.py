@@ -34,6 +34,10 @@ def alternate(ratings, items, n_iterations, reg_param=0.1):
     return users, items
 
 
+def warm_start(ratings, items, n_iterations):
+    return alternate([row for row in ratings if row[ITEM] in items], items, n_iterations)
+
+
 def fit(ratings, start, params):
     """Users and items after training from the item vectors ``start``, users solved last."""
     start = {item: vector[: params.rank] for item, vector in start.items()}
@@ -49,7 +53,7 @@ def rmse(values):
     return float(np.sqrt(np.mean(np.square(values))))
 
 
-def judge(train, held_out, users, items):
+def held_out_figures(train, held_out, users, items):
     """The number of scorable held-out ratings, the model's error on them, and the train mean's."""
     scorable = [row for row in held_out if row[USER] in users and row[ITEM] in items]
     mean = np.mean([row[2] for row in train])

@@ -132,7 +132,8 @@ def test_monthly_summary(spark, folder):
 
 
 def test_every_fold_beats_the_mean_rating_by_a_tenth(spark, sample_dir):
-    assert all(row.rmse < 0.9 * row.baseline_rmse for row in modelling.als_cross_validation(spark, sample_dir).collect())
+    folds = modelling.als_cross_validation(spark, sample_dir).collect()
+    assert all(row.rmse < 0.9 * row.baseline_rmse for row in folds)
 
 
 def test_implicit_recommendations_hit_more_often_than_popularity(spark, sample_dir):

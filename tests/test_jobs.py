@@ -27,7 +27,12 @@ SMALL_GRID = tuning.parameter_grid([2], [0.1, 10.0], [1, 2])
 def fitted(monkeypatch):
     """The grids that are really fitted during the test."""
     grids, train_in_waves = [], als.train_in_waves
-    monkeypatch.setattr(als, "train_in_waves", lambda ratings, grid: grids.append(grid) or train_in_waves(ratings, grid))
+
+    def recording(ratings, grid):
+        grids.append(grid)
+        return train_in_waves(ratings, grid)
+
+    monkeypatch.setattr(als, "train_in_waves", recording)
     return grids
 
 
@@ -39,7 +44,7 @@ def test_training_publishes_the_winner_without_refitting(spark, world, start, ou
 
     train = world.split("train")
     users, items = brute_force.fit(train, start, AlsParams(*summary[:3]))
-    expected = brute_force.judge(train, world.split("test"), users, items)
+    expected = brute_force.held_out_figures(train, world.split("test"), users, items)
     assert (summary.n_scored, summary.test_rmse, summary.baseline_rmse) == pytest.approx(expected)
     assert (summary.n_users, summary.n_items) == (len(users), len(items))
     assert_same_vectors(vectors(load_model(spark, f"{output}/model").users, "user_id"), users)
@@ -53,7 +58,8 @@ def test_training_resumes_without_refitting_finished_cells(spark, data, output,
         training.train_and_publish(data.ratings, output, SMALL_GRID)
     training.train_and_publish(data.ratings, output, SMALL_GRID)
     assert fitted == [list(SMALL_GRID), [params for params in SMALL_GRID if params.max_iter == 2]]
-    assert_same_rows(Table(spark, f"{output}/grid").read().toArrow(), tuning.grid_search(data.ratings, SMALL_GRID).toArrow())
+    undisturbed = tuning.grid_search(data.ratings, SMALL_GRID)
+    assert_same_rows(Table(spark, f"{output}/grid").read().toArrow(), undisturbed.toArrow())
 
     with pytest.raises(FileExistsError):
         training.train_and_publish(data.ratings, output, SMALL_GRID)
@@ -80,7 +86,7 @@ def test_tuning_on_a_sample_refits_on_all_users(spark, world, start, output):
     assert len(grid) == 8 and [row[1:4] for row in grid if row.is_best] == [summary[1:4]]
     train = world.split("train")
     users, items = brute_force.fit(train, start, AlsParams(*summary[1:4]))
-    assert summary[4:] == pytest.approx(brute_force.judge(train, world.split("test"), users, items))
+    assert summary[4:] == pytest.approx(brute_force.held_out_figures(train, world.split("test"), users, items))
     assert_same_vectors(vectors(load_model(spark, f"{output}/model").items, "item_id"), items)
 
 
@@ -119,8 +125,9 @@ def test_the_full_run_recommends_from_the_model_that_it_saved(spark, world, outp
     ],
 )
 def test_the_full_run_checks_its_arguments_before_any_work(spark, output, mistake, error):
+    sound = {"rating_files": __file__, "catalog_file": __file__, "users": 1, "output": output}
     with pytest.raises(error):
-        run_recommender(spark, **{"rating_files": __file__, "catalog_file": __file__, "users": 1, "output": output} | mistake)
+        run_recommender(spark, **sound | mistake)
     assert not Path(output).exists()
 
 
@@ -155,18 +162,20 @@ def test_a_refresh_rewrites_only_affected_users_and_only_once(spark, data, world
 def test_a_better_model_is_promoted(spark, world, start, output):
     (decision,) = modelling.retrain_and_promote(spark, world.folder, output).collect()
     users, items = brute_force.fit(world.ratings, start, AlsParams())
-    shared = [row for row in world.live if row[0] in users.keys() & world.users and row[1] in items.keys() & world.items]
-    errors = [brute_force.rmse(brute_force.errors(shared, *model)) for model in ((world.users, world.items), (users, items))]
+    known_users, known_items = users.keys() & world.users, items.keys() & world.items
+    shared = [row for row in world.live if row[0] in known_users and row[1] in known_items]
+    models = (world.users, world.items), (users, items)
+    errors = [brute_force.rmse(brute_force.errors(shared, *model)) for model in models]
     assert decision[:3] == pytest.approx((len(shared), *errors)) and decision.promoted
     assert ModelRegistry(spark, output).version_in_service() == 2
 
 
-def test_a_worse_unjudged_or_half_saved_model_is_not_promoted(spark, data, output):
+def test_a_worse_unscored_or_half_saved_model_is_not_promoted(spark, data, output):
     registry = ModelRegistry(spark, output).bootstrap(data.model)
     recent = rated(data.table("rating_feed"))
     assert not challenge(registry, data.ratings, recent, AlsParams(2, 10.0, 2))["promoted"]
-    unjudged = challenge(registry, data.ratings, recent.limit(0), AlsParams(3, 0.1, 1))
-    assert (unjudged["n_scored"], unjudged["new_rmse"], unjudged["promoted"]) == (0, None, False)
+    unscored = challenge(registry, data.ratings, recent.limit(0), AlsParams(3, 0.1, 1))
+    assert (unscored["n_scored"], unscored["new_rmse"], unscored["promoted"]) == (0, None, False)
     with crash_before("models/versions"):
         challenge(registry, data.ratings, recent, AlsParams(3, 0.1, 3))
     registry.bootstrap(replace(data.model, users=data.model.users.where(F.lit(False))))

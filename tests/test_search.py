@@ -53,13 +53,26 @@ def test_long_vectors_and_narrow_ids(spark, strategy):
     assert_same_rows(model.score(lists.drop("score")).toArrow(), expected)
 
 
+def test_a_crowd_of_equal_items_is_cut_by_id_after_exclusions(spark, strategy):
+    users = {user: np.array([1.0, user - 3.0]) for user in range(8)}
+    items = {item: np.array([0.7, 0.1] if item % 10 else [item / 100, 0.1]) for item in range(120)}
+    model = FactorModel.of(
+        frame(spark, "user_id LONG, features ARRAY<DOUBLE>", users.items()),
+        frame(spark, "item_id LONG, features ARRAY<DOUBLE>", items.items()),
+    )
+    seen = [(user, item) for user in users for item in range(user * 16)]
+    lists = recommend(model, frame(spark, "user_id LONG, item_id LONG", seen), model.items, k=7)
+    assert_same_rows(lists.toArrow(), brute_force.lists(users, items, seen, items, 7))
+
+
 def test_k_must_be_positive(data):
     with pytest.raises(ValueError):
         recommend(data.model, data.ratings, data.catalog, k=0)
 
 
 def test_new_users_match_brute_force(spark, world, strategy):
-    users = brute_force.solve_side([row for row in world.ratings if row[0] not in world.users], brute_force.USER, world.items)
+    by_newcomers = [row for row in world.ratings if row[0] not in world.users]
+    users = brute_force.solve_side(by_newcomers, brute_force.USER, world.items)
     expected = brute_force.lists(users, world.items, world.ratings, world.catalog, 20)
     assert expected.num_rows > 0
     assert_same_rows(serving.recommend_for_new_users(spark, world.folder).toArrow(), expected)

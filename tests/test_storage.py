@@ -40,6 +40,7 @@ def test_upserts_replace_and_delete_whole_keys_through_merges(spark, output, mon
         assert tuples(stored.read()) == sorted((key, value) for key in expected for value in expected[key])
     assert len(stored.folders()) == 4
     assert tuples(stored.read(only=frame(spark, "key LONG", [(0,), (2,), (4,)]))) == [(0, "c"), (4, "base")]
+    assert tuples(stored.read()) == tuples(stored.compact().read()) and len(stored.folders()) == 1
 
 
 def test_a_repeated_batch_is_ignored(spark, output, monkeypatch):

@@ -20,7 +20,15 @@ from tastemill.streaming.trending import TrendingItems
 from tastemill.streaming.user_vectors import FreshUserVectors
 from tastemill.streaming.votes import CurrentRatings, ItemTotals
 from tests import brute_force
-from tests.support import assert_same_rows, assert_same_vectors, crash_before, frame, tuples, vectors, vectors_from_elements
+from tests.support import (
+    assert_same_rows,
+    assert_same_vectors,
+    crash_before,
+    frame,
+    tuples,
+    vectors,
+    vectors_from_elements,
+)
 from tests.world import START, query
 
 
@@ -131,7 +139,8 @@ def test_each_file_is_loaded_once(spark, tmp_path, output):
 def test_a_running_server_switches_to_the_better_model(spark, data, world, output, deliver):
     registry = ModelRegistry(spark, f"{output}/registry").bootstrap(data.model)
     server = RequestServer(spark, f"{output}/server")
-    retrainer = Retrainer(spark, f"{output}/trainer", registry, server, data.ratings, data.catalog, AlsParams(3, 0.05, 4))
+    params = AlsParams(3, 0.05, 4)
+    retrainer = Retrainer(spark, f"{output}/trainer", registry, server, data.ratings, data.catalog, params)
     serving = server.start(deliver("rec_requests", [(1, 2, START)]), interval="200 milliseconds")
     try:
         serving.processAllAvailable()
@@ -152,6 +161,16 @@ def test_a_running_server_switches_to_the_better_model(spark, data, world, outpu
     assert_same_rows(server.result().where("request_id = 2").select(*expected.column_names).toArrow(), expected)
 
 
+def test_small_batches_add_up_to_a_retraining(spark, data, output, deliver):
+    registry = ModelRegistry(spark, f"{output}/registry").bootstrap(data.model)
+    inputs = registry, RequestServer(spark, f"{output}/server"), data.ratings, data.catalog
+    retrainer = Retrainer(spark, f"{output}/trainer", *inputs, AlsParams(2, 10.0, 1), min_events=10)
+    for first, n_decisions in ((0, 1), (5, 2)):
+        retrainer.catch_up(deliver("rating_feed", [(n, 2, 1, 4.0, START, START) for n in range(first, first + 5)]))
+        assert registry.decisions().count() == n_decisions
+    assert registry.version_in_service() == 1
+
+
 def test_the_retraining_backfill_answers_with_the_version_that_it_names(spark, world, output):
     answers = live.stream_retrain_and_swap(spark, world.folder, output)
     registry = ModelRegistry(spark, f"{output}/registry")

@@ -7,6 +7,7 @@ import pytest
 from tastemill.jobs import ingest
 from tastemill.jobs.ingest import LineFormat
 from tastemill.sources import text
+from tastemill.sources.dataset import SCHEMAS
 from tastemill.sources.table import Table
 from tests.support import configured, crash_before, frame, tuples
 
@@ -51,7 +52,7 @@ def test_load_reads_a_folder_and_quarantines_lines_unchanged(spark, write, tmp_p
     write("in/b.dat.gz", gzip.compress(b"5|6|1.5|8"))
     loaded = ingest.load_ratings(spark, str(tmp_path / "in"), output, LineFormat(separator="|"))
     assert tuples(loaded) == [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, 6, 1.5, 8)]
-    rejected = Table(spark, f"{output}/rejected_ratings").read()
+    rejected = ingest.quarantine(spark, str(tmp_path / "in"), output).read()
     assert tuples(rejected.drop("source")) == [("a b+c.dat", "field_count", " bad|line ")]
 
 
@@ -87,7 +88,7 @@ def test_latin_1_catalog(spark, write, output):
 
 def test_rating_merge_survives_a_crash_and_repeats(spark, write, output):
     stored = [(1, 1, 5.0, 10), (1, 2, 5.0, 10), (1, 3, 2.0, 10)]
-    table = ingest.latest_ratings_table(spark, output, frame(spark, "user_id LONG, item_id LONG, rating DOUBLE, ts LONG", stored))
+    table = ingest.latest_ratings_table(spark, output, frame(spark, SCHEMAS["ratings"], stored))
     first = write("first.dat", "1::1::1::10\n1::2::1::9\n2::1::4::5\nbroken\n")
     second = write("second.dat", "2::1::3::5\n1::3::0.5::11\nalso broken\n")
 
@@ -99,7 +100,8 @@ def test_rating_merge_survives_a_crash_and_repeats(spark, write, output):
         ingest.merge_ratings(spark, source, output)
     expected = [(1, 1, 1.0, 10, "file"), (1, 2, 5.0, 10, "stored"), (1, 3, 0.5, 11, "file"), (2, 1, 4.0, 5, "file")]
     assert tuples(table.read()) == expected
-    assert tuples(Table(spark, f"{output}/rejected_ratings").read().select("line")) == [("also broken",), ("broken",)]
+    for source, line in ((first, "broken"), (second, "also broken")):
+        assert tuples(ingest.quarantine(spark, source, output).read().select("line")) == [(line,)]
 
 
 def test_merging_a_catalog_twice_changes_nothing(spark, write, output):

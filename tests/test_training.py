@@ -18,7 +18,15 @@ from tastemill.plans import modelling
 from tastemill.sources.models import load_model
 from tests import brute_force
 from tests.brute_force import ITEM, USER
-from tests.support import NO_BROADCASTS, assert_same_vectors, configured, tuples, vectors, vectors_from_elements
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    assert_same_vectors,
+    configured,
+    tuples,
+    vectors,
+    vectors_from_elements,
+)
 
 QUICK = AlsParams(rank=3, reg_param=0.1, max_iter=2)
 
@@ -54,8 +62,8 @@ def test_the_training_plan_is_right_and_repeats_exactly(spark, world, start):
 
 def test_rank_one_reaches_the_same_optimum_as_mllib(data):
     ratings = data.ratings.where("user_id BETWEEN 0 AND 99 AND item_id BETWEEN 0 AND 99")
-    estimator = ALS(rank=1, regParam=1.0, maxIter=15, numUserBlocks=1, numItemBlocks=1, userCol="user_id", itemCol="item_id")
-    models = FactorModel.from_mllib(estimator.setNonnegative(True).fit(ratings)), als.train(ratings, AlsParams(1, 1.0, 15))
+    estimator = ALS(rank=1, regParam=1.0, maxIter=15, nonnegative=True, userCol="user_id", itemCol="item_id")
+    models = FactorModel.from_mllib(estimator.setNumBlocks(1).fit(ratings)), als.train(ratings, AlsParams(1, 1.0, 15))
     theirs, ours = ([row[-1] for row in tuples(model.score(ratings))] for model in models)
     assert ours == pytest.approx(theirs, abs=1e-3)
 
@@ -79,16 +87,37 @@ def test_implicit_training_matches_the_dense_equations(data, world, start, strat
 
 def test_warm_start_matches_brute_force_and_is_saved(spark, world, output):
     result = modelling.als_warm_start(spark, world.folder, output).toPandas()
-    users, items = brute_force.alternate([row for row in world.split("train") if row[ITEM] in world.items], world.items, 10)
+    users, items = brute_force.warm_start(world.split("train"), world.items, 10)
     assert_same_vectors(vectors_from_elements(result[result.side == "user"], "id"), users)
     assert_same_vectors(vectors_from_elements(result[result.side == "item"], "id"), items)
     assert_model(load_model(spark, output), users, items)
 
 
+def test_training_then_recommending_leaves_out_every_split(spark, world, start):
+    users, items = brute_force.fit(world.split("train"), start, AlsParams())
+    requested = {user: users[user] for _, user, _ in world.tables["rec_requests"] if user in users}
+    result = modelling.train_and_recommend(spark, world.folder).drop("title", "genres")
+    assert_same_rows(result.toArrow(), brute_force.lists(requested, items, world.ratings, world.catalog, 20))
+
+
+def test_list_churn_matches_brute_force(spark, world):
+    refreshed = brute_force.warm_start(world.split("train"), world.items, 10)
+    old, new = (
+        brute_force.lists(*model, world.ratings, world.catalog, 20).to_pandas().groupby("user_id").item_id.agg(list)
+        for model in ((world.users, world.items), refreshed)
+    )
+    expected = [
+        (user, len({*before} & {*after}), len({*after} - {*before}), len({*before} - {*after}), before[0] == after[0])
+        for user, before in old.items()
+        if (after := new.get(user))
+    ]
+    assert tuples(modelling.warm_start_list_churn(spark, world.folder)) == expected
+
+
 def test_warm_start_without_broadcasts(spark, data, world):
     with configured(spark, NO_BROADCASTS):
         model = als.continue_training(data.ratings, data.model.items, max_iter=2)
-    assert_model(model, *brute_force.alternate([row for row in world.ratings if row[ITEM] in world.items], world.items, 2))
+    assert_model(model, *brute_force.warm_start(world.ratings, world.items, 2))
 
 
 def test_new_items_are_folded_in_and_old_vectors_stay(spark, world, output, strategy):
@@ -104,7 +133,8 @@ def brute_force_biases(train, n_iterations):
     mean, biases = np.mean([row[2] for row in train]), [Counter(), Counter()]
     for side in [ITEM, USER] * n_iterations:
         for owner, rows in brute_force.grouped(train, side).items():
-            biases[side][owner] = sum(row[2] - mean - biases[1 - side][row[1 - side]] for row in rows) / (len(rows) + 10)
+            remainder = sum(row[2] - mean - biases[1 - side][row[1 - side]] for row in rows)
+            biases[side][owner] = remainder / (len(rows) + 10)
     return sorted(
         (name, owner, len(rows), pytest.approx(biases[side][owner], abs=1e-9), pytest.approx(mean, abs=1e-9))
         for name, side in (("user", USER), ("item", ITEM))
@@ -122,7 +152,7 @@ def test_biases_without_broadcasts(spark, data, world):
 
 
 def expected_trial(train, held_out, start):
-    figures = brute_force.judge(train, held_out, *brute_force.fit(train, start, AlsParams()))
+    figures = brute_force.held_out_figures(train, held_out, *brute_force.fit(train, start, AlsParams()))
     return pytest.approx((len(train), len(held_out), *figures), abs=1e-8)
 
 
@@ -148,7 +178,7 @@ def test_the_grid_matches_separate_fits(spark, world, start):
     assert [row[1:4] for row in result] == [(r, reg, n) for r in (8, 12) for reg in (0.1, 10.0) for n in (10, 20)]
     train, validation = world.split("train"), world.split("validation")
     for row in result:
-        expected = brute_force.judge(train, validation, *brute_force.fit(train, start, AlsParams(*row[1:4])))
+        expected = brute_force.held_out_figures(train, validation, *brute_force.fit(train, start, AlsParams(*row[1:4])))
         assert row[4:7] == pytest.approx(expected, abs=1e-8)
     assert [row[0] for row in result if row[7]] == [np.argmin([row[5] for row in result])]
 
@@ -167,7 +197,7 @@ def test_the_convergence_curve_follows_one_fit(spark, world, start):
         users, items = brute_force.fit(train, start, AlsParams(max_iter=iteration))
         train_rmse = brute_force.rmse(brute_force.errors(train, users, items))
         penalty = 0.1 * np.mean([users[u] @ users[u] + items[i] @ items[i] for u, i, *_ in train])
-        held_out = brute_force.judge(train, world.split("validation"), users, items)
+        held_out = brute_force.held_out_figures(train, world.split("validation"), users, items)
         expected = (len(train), train_rmse**2 + penalty, train_rmse, *held_out)
         assert tuple(curve.loc[iteration]) == pytest.approx(expected, abs=1e-8)
 

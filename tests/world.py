@@ -37,9 +37,20 @@ COLUMNS = {
 
 USERS = [SHARED_ACCOUNT, 2**40, -7, 2**63 - 1, -(2**63), *range(2, 47)]
 ITEMS = [2**35, -3, *range(1, 89)]
-GENRES = ["Drama", "Comedy", "Action|Comedy", "Comedy|Action", "drama", "Drama ", "Drama||Drama", "Horror|Drama", "", None]
+GENRES = [
+    "Drama",
+    "Comedy",
+    "Action|Comedy",
+    "Comedy|Action",
+    "drama",
+    "Drama ",
+    "Drama||Drama",
+    "Horror|Drama",
+    "",
+    None,
+]
 TITLES = ["Twin (1990)", "Twin (1990)", "", ' "Quoted", The\t', "Café: 名前", "Café: 名前", "Long " * 300]
-FILE_NAMES = ["a.dat", "b 100%+.dat", "_hidden=1.dat", "nested/é.dat"]
+FILE_NAMES = ["a.dat", "b 100%+.dat", "_hidden=1.dat", "nested/é.dat", ""]
 ODD_RATING_LINES = [
     "user::item::rating::time",
     "",
@@ -122,7 +133,8 @@ class World:
             self._random.shuffle(rows)
         self.folder = write_tables(folder, self.tables)
         self.ratings = [row for row in self.tables["ratings"] if None not in row and math.isfinite(row[2])]
-        self.live = [row[1:4] for row in set(self.tables["rating_feed"]) if row[3] is not None and math.isfinite(row[3])]
+        events = set(self.tables["rating_feed"])
+        self.live = [row[1:4] for row in events if row[3] is not None and math.isfinite(row[3])]
 
     def split(self, name):
         digits = {"train": range(-9, 6), "validation": (6, 7), "test": (8, 9)}[name]
@@ -170,7 +182,8 @@ class World:
             user, item, stars = self._opinion()
             stars = self._pick([None, None, math.nan, math.inf]) if self._random.random() < 0.15 else stars
             moment = self._moment()
-            rows.append((event_id, user, item, stars, moment, moment + dt.timedelta(hours=self._pick([0, 0, -2, 24, 25]))))
+            delay = dt.timedelta(hours=self._pick([0, 0, -2, 24, 25]))
+            rows.append((event_id, user, item, stars, moment, moment + delay))
         rows += [(500, 999, 1, 4.0, START, START), (501, 2, 999, None, START, START)]
         return rows + rows[:40] + [(502, 999, 998, 4.0, START - dt.timedelta(days=400), START)]
 
