@@ -17,12 +17,30 @@ from tastemill.operators.recommend import REPORT_LENGTH
 from tastemill.plans import all_plans
 from tastemill.session import build_session
 from tastemill.sources import files
+from tastemill.sources.dataset import SCHEMAS, Dataset, stream_rows
+from tastemill.sources.scratch import materialize
 from tastemill.sources.table import IncompleteTableError, read_rows
-from tastemill.sources.text import SEPARATOR
+from tastemill.sources.text import SEPARATOR, stream_lines
+from tastemill.streaming.base import LiveJob
+from tastemill.streaming.ingest import RatingFileLoader
+from tastemill.streaming.monitoring import ErrorMonitor
+from tastemill.streaming.serving import RequestServer
+from tastemill.streaming.trending import TrendingItems
+from tastemill.streaming.user_vectors import FreshUserVectors
+from tastemill.streaming.votes import CurrentRatings, ItemTotals
 
 # Mistakes in the request or the input, which deserve a message and not a stack trace.
 USER_ERRORS = (FileExistsError, FileNotFoundError, IncompleteTableError, NoUsableModelError, ValueError)
 
+# The live jobs that read the rating feed, built from the tables at rest and an output folder.
+FEED_JOBS: dict[str, Callable[[Dataset, str], LiveJob]] = {
+    "current-ratings": lambda data, output: CurrentRatings(data.spark, output),
+    "item-totals": lambda data, output: ItemTotals(data.spark, output, data.catalog),
+    "trending": lambda data, output: TrendingItems(data.spark, output),
+    "model-error": lambda data, output: ErrorMonitor(data.spark, output, data.model),
+    "user-vectors": lambda data, output: FreshUserVectors(data.spark, output, data.ratings, data.model.items),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
@@ -77,11 +95,26 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]
     return {"Recommendations": report.orderBy("user_id", "rec_rank")}
 
 
+def live(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Run a live job on the files that land in a folder, resuming where it last stopped."""
+    data, inbox = Dataset(spark, args.data), args.inbox
+    files.require_input(spark, inbox)
+    if args.job == "rating-files":
+        job, stream = RatingFileLoader(spark, args.output), stream_lines(spark, inbox)
+    elif args.job == "requests":
+        job, stream = RequestServer(spark, args.output), stream_rows(spark, inbox, SCHEMAS["rec_requests"])
+        job.publish(data.model, data.ratings, data.table("rating_feed"), data.catalog)
+    else:
+        job, stream = FEED_JOBS[args.job](data, args.output), stream_rows(spark, inbox, SCHEMAS["rating_feed"])
+    job.start(stream, args.interval).awaitTermination()
+    return {args.job: job.result()} if job.has_result() else {}
+
+
 def plan(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Run a ready-made plan over a data folder."""
     function = all_plans()[args.name]
     if not args.output:
-        return {args.name: function(spark, args.data)}
+        return {args.name: materialize(function(spark, args.data))}
     files.require_unused(spark, f"{args.output}/result", overwrite=False)
     options = {"output": f"{args.output}/job"} if "output" in inspect.signature(function).parameters else {}
     function(spark, args.data, **options).write.parquet(f"{args.output}/result")
@@ -114,6 +147,10 @@ def build_parser() -> argparse.ArgumentParser:
     serving = add(serve, _user_options, _overwrite_option, model="saved model", **tables, output="report table")
     serving.add_argument("-k", type=int, default=REPORT_LENGTH, help="films per user")
 
+    streaming = add(live, inbox="folder in which files land", data="folder of input tables", output=output)
+    streaming.add_argument("job", choices=["rating-files", "requests", *FEED_JOBS])
+    streaming.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
+
     planning = add(plan, data="folder of input tables")
     planning.add_argument("name", choices=all_plans(), metavar="NAME", help="one of the plans below")
     planning.add_argument("--output", metavar="PATH", help="folder for the result and for all that the plan writes")

@@ -69,10 +69,11 @@ def merge_ratings(spark: SparkSession, source: str, output: str, lines: LineForm
 
     The greatest ``ts`` wins; at equal ``ts`` a delivered line beats a stored row, and then the
     greater rating wins. That order is total, so files can be merged in any order or twice.
-    Only the winners are written.
+    Only the winners are written. A first merge starts from what ``load_ratings`` wrote, if anything.
     """
-    table = latest_ratings_table(spark, output)
     delivered = text.rating_records(_screen(spark, text.parse_rating_lines, source, output, lines))
+    loaded = Table(spark, f"{output}/ratings")
+    table = latest_ratings_table(spark, output, initial=loaded.read() if loaded.exists() else None)
     winners = delivered = materialize(latest_ratings(delivered).withColumn("origin", F.lit("file")))
     if table.exists():
         precedence = F.struct("ts", (F.col("origin") == "file").alias("delivered"), "rating")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.model import stack_sides
 from tastemill.operators.fold_in import OTHER_SIDE
-from tastemill.operators.frames import shuffle_partitions
+from tastemill.operators.frames import partitions_for
 from tastemill.operators.joins import is_small, lookup
 from tastemill.sources.scratch import materialize
 
@@ -33,8 +33,7 @@ def fit_biases(ratings: DataFrame, damping: float = 10.0, max_iter: int = 10) ->
 
 def _iterate_in_place(cells: DataFrame, items: DataFrame, damping: float, n_iterations: int) -> DataFrame:
     """Few items bound each user's cells, so these can stay together and only item sums are shuffled."""
-    n_tasks = shuffle_partitions(cells.sparkSession)
-    by_user = cells.repartition(n_tasks, "user_id").sortWithinPartitions("user_id").persist()
+    by_user = cells.repartition(partitions_for(cells), "user_id").sortWithinPartitions("user_id").persist()
     user = Window.partitionBy("user_id")
     user_bias = F.sum(_remainder()).over(user) / (F.sum("count").over(user) + damping)
     try:

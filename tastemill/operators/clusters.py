@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot
 from tastemill.operators.als import SEED
-from tastemill.operators.frames import shuffle_partitions
+from tastemill.operators.frames import partitions_for
 from tastemill.operators.joins import lookup
 from tastemill.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ def taste_clusters(user_factors: DataFrame, rank: int, k: int = 10, max_iter: in
     There are ``k`` clusters unless there are fewer distinct vectors, and equal vectors share one.
     """
     # K-means seeds itself by position, so a fixed arrangement of the rows makes it repeatable.
-    arranged = user_factors.repartition(shuffle_partitions(user_factors.sparkSession), "user_id")
+    arranged = user_factors.repartition(partitions_for(user_factors), "user_id")
     points = arranged.sortWithinPartitions("user_id").withColumn("point", array_to_vector(F.col("features")))
     if user_factors.isEmpty():
         labelled = points.withColumn("label", F.lit(0))

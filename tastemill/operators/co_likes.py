@@ -13,7 +13,7 @@ from tastemill import settings
 from tastemill.functions.arrays import to_numpy
 from tastemill.functions.ratings import is_liked
 from tastemill.functions.vectors import best_first
-from tastemill.operators.frames import shuffle_partitions
+from tastemill.operators.frames import partitions_for
 from tastemill.operators.joins import lookup, restrict
 from tastemill.operators.ratings import history_of
 from tastemill.operators.recommend import REPORT_LENGTH
@@ -104,7 +104,7 @@ def _tiled_items(likes: DataFrame, set_aside: list[int], min_common: int) -> tup
 
 def _tally_baskets(baskets: DataFrame, n_tiles: int, tile_width: int) -> DataFrame:
     """Partial counts (code_a, code_b, n). Each square of counters is shared out among several tasks."""
-    n_tasks = shuffle_partitions(baskets.sparkSession)
+    n_tasks = partitions_for(baskets)
     n_lanes = max(1, n_tasks // (n_tiles * (n_tiles + 1) // 2))
     square = F.expr("tile_b * (tile_b + 1) DIV 2 + tile_a")
     task = (square * n_lanes + one_of(n_lanes, "user_id")) % n_tasks

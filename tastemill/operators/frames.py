@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The fewest and the most input bytes for a task that does a lot of work per row.
+TASK_INPUT_BYTES = (32 << 10, 32 << 20)
+
 
 def local_frame(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """A few literal rows, such as a parameter grid. Sent as Arrow, so they need no Python task."""
@@ -28,3 +31,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, work: int, fewest: int, most: int) -> int:
     """A task per core if each gets about ``fewest`` units of work or more, and enough that none exceeds ``most``."""
     return max(1, math.ceil(work / most), min(spark.sparkContext.defaultParallelism, math.ceil(work / fewest)))
+
+
+def partitions_for(frame: DataFrame) -> int:
+    """A partition count that suits the size of the tables behind ``frame``, at most the session's."""
+    spark = frame.sparkSession
+    return min(shuffle_partitions(spark), task_count(spark, _input_bytes(frame), *TASK_INPUT_BYTES))
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are few but slow to process, which Spark would leave to a single task.
+
+    Large inputs occupy every core anyway and are not shuffled again.
+    """
+    is_large = _input_bytes(frame) > frame.sparkSession.sparkContext.defaultParallelism * TASK_INPUT_BYTES[1]
+    return frame if is_large else frame.repartition(partitions_for(frame), *keys)
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    scans = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))

@@ -58,7 +58,7 @@ def lookup(
         return facts.join(dimension, key, how)
     keys = (facts if profile is None else profile).select(key)
     if is_small(keys):
-        dimension = dimension.join(keys, key, "left_semi")
+        dimension = dimension.join(keys.distinct(), key, "left_semi")
     if hot := hot_keys(keys, key, fan_out):
         return _salted_join(facts, dimension, key, how, hot)
     return facts.join(dimension, key, how)

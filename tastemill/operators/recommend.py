@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill import settings
 from tastemill.model import FactorModel
-from tastemill.operators.frames import shuffle_partitions
+from tastemill.operators.frames import spread
 from tastemill.operators.joins import lookup, measured, restrict
 from tastemill.operators.ratings import history_of, with_rater_counts
 from tastemill.operators.search import Search, each_of, one_of, top_matches
@@ -96,24 +96,13 @@ def unseen_items(users: DataFrame, catalog: DataFrame, ratings: DataFrame) -> Da
     The result is nearly users × catalog, so it is never joined or shuffled. Each shard of the
     catalog is one array, from which the user's rated items are subtracted just before exploding.
     """
-    spark = users.sparkSession
-    n_shards = max(1, math.ceil(catalog.count() / settings.SEARCH_BLOCK_ROWS.get(spark)))
+    shard_size = settings.SEARCH_BLOCK_ROWS.get(users.sparkSession)
+    n_shards = max(1, math.ceil(catalog.count() / shard_size))
     shard = one_of(n_shards, "item_id").alias("shard")
     shelves = catalog.groupBy(shard).agg(F.collect_set("item_id").alias("items"))
     rated = restrict(history_of(ratings, users), catalog, "item_id")
     seen = rated.groupBy("user_id", shard).agg(F.collect_set("item_id").alias("seen"))
-    visits = (
-        users.select("user_id")
-        .dropna()
-        .distinct()
-        .withColumn("shard", each_of(n_shards))
-        .repartition(shuffle_partitions(spark), "user_id", "shard")
-    )
-    offers = lookup(
-        visits.join(seen, ["user_id", "shard"], "left"),
-        measured(shelves),
-        "shard",
-        fan_out=settings.SEARCH_BLOCK_ROWS.get(spark),
-        profile=visits,
-    )
+    visits = users.select("user_id").dropna().distinct().withColumn("shard", each_of(n_shards))
+    with_seen = spread(visits.join(seen, ["user_id", "shard"], "left"), "user_id", "shard")
+    offers = lookup(with_seen, measured(shelves), "shard", fan_out=shard_size, profile=visits)
     return offers.select("user_id", F.explode(F.array_except("items", F.coalesce("seen", F.array()))).alias("item_id"))

@@ -13,14 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill import settings
 from tastemill.functions.arrays import earlier_copies, list_entries, to_matrix, to_numpy
 from tastemill.functions.selection import top_products
 from tastemill.functions.vectors import TIE_DECIMALS, best_first
-from tastemill.operators.frames import fetch_if_at_most, shuffle_partitions
+from tastemill.operators.frames import fetch_if_at_most, shuffle_partitions, spread
 from tastemill.operators.joins import lookup, measured, restrict
 from tastemill.operators.windows import top_k
 
@@ -87,8 +87,7 @@ def _search_by_broadcast(
     shared = spark.sparkContext.broadcast(checked_targets)
     if excluded is not None:
         excluded = excluded.join(F.broadcast(targets.select("target")), "target", "left_semi")
-    # An explicit partition count keeps this stage, which is small but slow, from being coalesced.
-    queries = _with_lists(queries.repartition(shuffle_partitions(spark), "query"), ["query"], excluded, tags, targets)
+    queries = spread(_with_lists(queries, ["query"], excluded, tags, targets), "query")
     return queries.mapInArrow(lambda batches: _match(search, batches, shared.value), MATCH_SCHEMA)
 
 
@@ -103,9 +102,11 @@ def _search_in_blocks(
         excluded = restrict(excluded, targets, "target").withColumn("shard", one_of(n_shards, "target"))
     queries = _with_lists(queries.withColumn("shard", each_of(n_shards)), ["query", "shard"], excluded, tags, targets)
 
-    def by_cell(side: DataFrame, block: Column):
-        cells = side.withColumn("block", block).withColumn("cell", F.col("block") * n_shards + F.col("shard"))
-        return cells.repartition(shuffle_partitions(spark), "cell").groupBy("cell")
+    def by_cell(side: DataFrame, block: Column) -> GroupedData:
+        n_tasks = min(n_blocks * n_shards, shuffle_partitions(spark))
+        cell = F.col("block") * n_shards + F.col("shard")
+        placed = side.withColumn("block", block).withColumns({"cell": cell, "task": (cell % n_tasks).cast("int")})
+        return placed.repartitionById(n_tasks, "task").groupBy("task", "cell")
 
     def match_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = list(_match(search, block.to_batches(), shard))

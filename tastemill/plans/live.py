@@ -5,11 +5,14 @@ for each delivery, resumes from its checkpoint and stops again, as it would unde
 ``output`` must be new, since the checkpoint belongs to this one replay.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs.serving import publish_lists
 from tastemill.model import elements
+from tastemill.operators.frames import partitions_for
 from tastemill.operators.recommend import REPORT_LENGTH
 from tastemill.plans import sql
 from tastemill.sources import files
@@ -193,7 +196,7 @@ def stream_retrain_and_swap(
     retrainer = Retrainer(spark, f"{output}/retrainer", registry, server, data.ratings, data.catalog)
     for requests, events in _replay_both(data, n_deliveries):
         server.catch_up(requests)
-        retrainer.catch_up(events)
+        retrainer.catch_up(events, partitions_for(data.table("rating_feed")))
     return server.result()
 
 
@@ -204,10 +207,11 @@ def _new_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def _backfill(job: LiveJob, data: Dataset, n_deliveries: int) -> DataFrame:
-    for (events,) in replay(n_deliveries, received_at=data.table("rating_feed")):
-        job.catch_up(events)
+    feed = data.table("rating_feed")
+    for (events,) in replay(n_deliveries, received_at=feed):
+        job.catch_up(events, partitions_for(feed))
     return job.result()
 
 
-def _replay_both(data: Dataset, n_deliveries: int):
+def _replay_both(data: Dataset, n_deliveries: int) -> Iterator[list[DataFrame]]:
     return replay(n_deliveries, requested_at=data.table("rec_requests"), received_at=data.table("rating_feed"))

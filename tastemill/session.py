@@ -1,5 +1,8 @@
 """A Spark session for the command line and for tests. Library functions accept any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -15,3 +18,19 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
             .config("spark.ui.showConsoleProgress", False)
         )
     return builder.config(map=settings or {}).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, values: dict[str, str | int | bool]) -> Iterator[None]:
+    """Apply settings for the length of a block. A streaming query started inside it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

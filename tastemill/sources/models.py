@@ -25,7 +25,10 @@ def load_model(spark: SparkSession, path: str, version: int | None = None) -> Fa
     """Load a saved model, by default its latest version. An unfinished or damaged one is refused."""
     table = Table(spark, path)
     version = version or table.version()
-    return FactorModel.from_sides(table.read(version), table.properties(version)["rank"])
+    rank = table.properties(version).get("rank")
+    if rank is None:
+        raise ValueError(f"{path} holds a table that is not a model")
+    return FactorModel.from_sides(table.read(version), rank)
 
 
 def export_item_vectors(item_factors: DataFrame, path: str, overwrite: bool = False) -> str:

@@ -170,7 +170,10 @@ class Table:
 def read_rows(spark: SparkSession, path: str) -> DataFrame:
     """The rows at ``path``, be it a table that a job wrote or plain Parquet."""
     table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+    if table.exists():
+        return table.read()
+    files.require_input(spark, path)
+    return spark.read.parquet(path)
 
 
 def _combine(changes: list[DataFrame], keys: list[str]) -> DataFrame:

@@ -5,14 +5,15 @@ again; each table remembers the last batch that it took and ignores a repeat.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.sources import scratch
+from tastemill.operators.frames import shuffle_partitions
+from tastemill.session import configured
+from tastemill.sources import files, scratch
 from tastemill.sources.table import Table
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -40,16 +41,28 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result so far."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process ``stream`` every ``interval``, such as '1 minute', or without one until it is drained."""
+    def has_result(self) -> bool:
+        """Whether any batch has been finished yet."""
+        return bool(files.children(self.spark, f"{self.folder}/checkpoint/commits"))
+
+    def start(self, stream: DataFrame, interval: str | None = None, n_partitions: int | None = None) -> StreamingQuery:
+        """Process ``stream`` every ``interval``, such as '1 minute', or without one until it is drained.
+
+        The first start fixes the ``n_partitions`` of the state, by default the session's. State that
+        never expires outgrows the heap, so it is kept in RocksDB unless the session names a store.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _state_on_disk(self.spark):
+        state = {
+            STATE_STORE_SETTING: self.spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE),
+            "spark.sql.shuffle.partitions": n_partitions or shuffle_partitions(self.spark),
+        }
+        with configured(self.spark, state):
             return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, n_partitions: int | None = None) -> None:
         """Resume from the checkpoint, process all that has arrived, and stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, n_partitions=n_partitions).awaitTermination()
 
     def table(self, name: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", keys, partition_by)
@@ -68,16 +81,3 @@ def add_to_sums(table: Table, increments: DataFrame, key: str, batch_id: int) ->
         increments = increments.unionByName(table.read(only=increments.select(key)))
     sums = (F.sum(column).alias(column) for column in increments.columns if column != key)
     table.upsert(increments.groupBy(key).agg(*sums), batch_id)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so use RocksDB unless the session has chosen a store."""
-    is_chosen = spark.conf.get(STATE_STORE_SETTING, None) is not None
-    if not is_chosen:
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
-        yield
-    finally:
-        if not is_chosen:
-            spark.conf.unset(STATE_STORE_SETTING)

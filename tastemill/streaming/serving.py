@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastemill.functions.times import epoch_micros
 from tastemill.model import FactorModel
-from tastemill.operators.frames import shuffle_partitions
+from tastemill.operators.frames import spread
 from tastemill.operators.joins import lookup, measured, restrict
 from tastemill.operators.ratings import history_of, rated
 from tastemill.operators.recommend import REPORT_LENGTH, recommend
@@ -22,8 +23,9 @@ def standing_offers(
 
     These are the best ``k`` items that the user never rates, which stand for ever, and those
     better ones that the user rates in ``events``, which stand until that rating is received.
+    ``until`` is in microseconds.
     """
-    received = rated(events).groupBy(*PAIR).agg(F.min("received_at").alias("until"))
+    received = rated(events).groupBy(*PAIR).agg(F.min(epoch_micros("received_at")).alias("until"))
     received = materialize(restrict(received, catalog, "item_id"))
     lasting = materialize(recommend(model, ratings.select(*PAIR).unionByName(received.select(*PAIR)), catalog, k=k))
     bars = lasting.where(F.col("rec_rank") == k).select("user_id", F.col("score").alias("bar"))
@@ -41,18 +43,18 @@ def answer(requests: DataFrame, offers: DataFrame, k: int = REPORT_LENGTH) -> Da
 
     A request meets only ``k`` offers that outlast the batch, and better ones that end during it.
     """
-    first, last = (requests.agg(end("requested_at")).scalar() for end in (F.min, F.max))
+    asked_at = epoch_micros("requested_at")
+    first, last = requests.agg(F.min(asked_at), F.max(asked_at)).first()
     order = [F.desc("score"), "item_id"]
     better = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     in_play = (
-        offers.where(_stands_at(first))
-        .withColumn("outlasts", _stands_at(last))
+        offers.where(_stands_at(F.lit(first)))
+        .withColumn("outlasts", _stands_at(F.lit(last)))
         .withColumn("n_ahead", F.count_if("outlasts").over(better))
         .where(F.col("n_ahead") < k)
     )
-    spread = requests.repartition(shuffle_partitions(requests.sparkSession), "request_id")
-    met = lookup(spread, measured(in_play), "user_id", fan_out=k, profile=requests)
-    standing = met.where(_stands_at(F.col("requested_at")))
+    met = lookup(spread(requests, "request_id"), measured(in_play), "user_id", fan_out=k, profile=requests)
+    standing = met.where(_stands_at(asked_at))
     best = top_k(standing, "request_id", order, k, "rec_rank")
     return best.select("request_id", "rec_rank", "user_id", "item_id", "score")
 

@@ -4,16 +4,21 @@ import pytest
 
 from tastemill.functions.vectors import seeded_vector
 from tastemill.operators.als import SEED
-from tastemill.session import build_session
+from tastemill.session import build_session, configured
 from tastemill.sources.dataset import Dataset
-from tests.support import NO_BROADCASTS, configured, vectors
+from tests.support import NO_BROADCASTS, vectors
 from tests.world import World
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving and an odd offset shows up any dependence on the session's zone.
-    session = build_session(4, {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "America/St_Johns"})
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.buffer.pageSize": "2m",
+        # A zone with daylight saving and an odd offset shows up any dependence on the session's zone.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = build_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

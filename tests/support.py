@@ -25,21 +25,6 @@ class SimulatedCrash(Exception):
     pass
 
 
-@contextmanager
-def configured(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def crash_before(version_file):
     """Expect the block to stop just before it finishes a table version whose path contains ``version_file``."""

@@ -1,10 +1,14 @@
 """The command line, from text files to printed recommendations."""
 
+import shutil
+
 import pytest
 
 from tastemill.cli import main
+from tastemill.plans.live import STREAM_TRENDING_ITEMS_SQL
 from tastemill.sources.table import Table
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
+from tests.world import query
 
 QUICK_GRID = "--ranks 2 --reg-params 0.1 --max-iters 2"
 
@@ -38,6 +42,13 @@ def test_a_plan_writes_its_result(spark, world, output):
     assert spark.read.parquet(f"{output}/result").first().n_ratings == len(world.ratings)
 
 
+def test_a_live_job_drains_its_inbox(spark, world, tmp_path, output):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{world.folder}/rating_feed.parquet", tmp_path / "inbox")
+    main(f"live trending --inbox {tmp_path}/inbox --data {world.folder} --output {output}".split())
+    assert_same_rows(Table(spark, f"{output}/charts").read().toArrow(), query(world.folder, STREAM_TRENDING_ITEMS_SQL))
+
+
 def test_a_mistake_ends_with_a_message(spark, output, capsys):
     with pytest.raises(SystemExit) as stop:
         main(f"load ratings --source /no/such/file --output {output}".split())

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tastemill.operators.joins import hot_keys, lookup
 from tastemill.operators.windows import running_totals
 from tastemill.plans import genres, profiling, serving
-from tests.support import NO_BROADCASTS, configured, frame, physical_plan, tuples
+from tastemill.session import configured
+from tests.support import NO_BROADCASTS, frame, physical_plan, tuples
 
 
 @pytest.fixture

@@ -6,10 +6,11 @@ import pytest
 
 from tastemill.jobs import ingest
 from tastemill.jobs.ingest import LineFormat
+from tastemill.session import configured
 from tastemill.sources import text
 from tastemill.sources.dataset import SCHEMAS
 from tastemill.sources.table import Table
-from tests.support import configured, crash_before, frame, tuples
+from tests.support import crash_before, frame, tuples
 
 RATING_LINES = {
     "1::10::5::1000": (1, 10, 5.0, 1000),
@@ -104,6 +105,12 @@ def test_rating_merge_survives_a_crash_and_repeats(spark, write, output):
         assert tuples(ingest.quarantine(spark, source, output).read().select("line")) == [(line,)]
 
 
+def test_a_first_merge_starts_from_the_loaded_ratings(spark, write, output):
+    ingest.load_ratings(spark, write("old.dat", "1::1::2::10\n1::1::3::11\n1::2::3::11\n"), output)
+    merged = ingest.merge_ratings(spark, write("new.dat", "1::2::5::12\n"), output)
+    assert tuples(merged) == [(1, 1, 3.0, 11, "stored"), (1, 2, 5.0, 12, "file")]
+
+
 def test_merging_a_catalog_twice_changes_nothing(spark, write, output):
     old = frame(spark, "item_id LONG, title STRING, genres STRING", [(1, "A", None), (2, "B", "War"), (3, "C", "War")])
     ingest.catalog_table(spark, output, old)

@@ -15,6 +15,7 @@ from tastemill.operators.als import AlsParams, broadcast_sweeps
 from tastemill.operators.biases import fit_biases
 from tastemill.operators.ratings import sample_users
 from tastemill.plans import modelling
+from tastemill.session import configured
 from tastemill.sources.models import load_model
 from tests import brute_force
 from tests.brute_force import ITEM, USER
@@ -22,7 +23,6 @@ from tests.support import (
     NO_BROADCASTS,
     assert_same_rows,
     assert_same_vectors,
-    configured,
     tuples,
     vectors,
     vectors_from_elements,
