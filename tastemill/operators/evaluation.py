@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import SPLITS, in_split, is_liked, rmse, split_name
 from tastemill.model import FactorModel
 from tastemill.operators.joins import lookup, measured, restrict
-from tastemill.operators.ratings import with_rater_counts
+from tastemill.operators.ratings import by_side, counts_by_side, with_rater_counts
 from tastemill.operators.recommend import in_catalog, recommend
 from tastemill.sources.scratch import materialize
 
@@ -105,21 +105,29 @@ def compare_to_means(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
 
 def errors_by_segment(model: FactorModel, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Test errors by genres string, and by powers of two of the user's and the item's train ratings."""
-    train = ratings.where(in_split("train"))
-    test = ratings.where(in_split("test")).select("user_id", "item_id", "rating")
-    power_of_two = F.expr("string(shiftleft(1L, length(bin(count(*))) - 1))")
-    rows = model.score(test)
-    for key, name in (("user_id", "user_activity"), ("item_id", "item_popularity")):
-        bands = measured(train.groupBy(key).agg(power_of_two.alias(name)))
-        rows = lookup(rows, bands, key, "left", profile=test).fillna({name: "0"})
+    """Test errors by genres string, and by powers of two of the user's and the item's train ratings.
+
+    Errors are summed per user and per item first, so only those sums are joined to their segments.
+    """
+    sums = by_side(model.score(ratings.where(in_split("test")))).agg(
+        F.count("*").alias("n"), F.sum(error()).alias("errors"), F.sum(error() * error()).alias("squares")
+    )
+    genres = catalog.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "genres")
+    band = F.expr("string(coalesce(shiftleft(1L, length(bin(n_ratings)) - 1), 0))")
+    is_user = F.col("side") == "user"
+    bands = {"user_activity": F.when(is_user, band), "item_popularity": F.when(~is_user, band)}
     return (
-        lookup(rows, catalog.select("item_id", "genres"), "item_id", "left", profile=test)
-        .withColumn("error", error())
-        .unpivot("error", ["genres", "user_activity", "item_popularity"], "dimension", "segment")
+        sums.join(counts_by_side(ratings.where(in_split("train"))), ["side", "id"], "left")
+        .join(genres, ["side", "id"], "left")
+        .withColumns(bands)
+        .unpivot(["n", "errors", "squares"], ["genres", *bands], "dimension", "segment")
         .where(F.isnotnull("segment"))
         .groupBy("dimension", "segment")
-        .agg(F.count("*").alias("n_scored"), rmse(F.col("error")).alias("rmse"), F.avg("error").alias("mean_error"))
+        .agg(
+            F.sum("n").alias("n_scored"),
+            F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse"),
+            (F.sum("errors") / F.sum("n")).alias("mean_error"),
+        )
     )
 
 

@@ -4,7 +4,7 @@ A ``genres`` string is compared whole and exactly: 'Action|Comedy' does not incl
 null matches nothing. Only the operators that speak of single genres cut it into names.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.genres import genre_names
@@ -114,7 +114,7 @@ def _rated_genres(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup(ratings, catalog.select("item_id", "genres").dropna(), "item_id").select("user_id", "genres")
 
 
-def _by_genre(described: DataFrame):
+def _by_genre(described: DataFrame) -> GroupedData:
     return described.where(F.isnotnull("genres")).groupBy("user_id", "genres")
 
 

@@ -1,6 +1,6 @@
 """Cleaning, splitting and counting a rating history of (user_id, item_id, rating, ts)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import SPLIT_CUTS, SPLITS, bucket, is_finite, is_valid, split_name
@@ -23,10 +23,15 @@ def rated(events: DataFrame) -> DataFrame:
     return events.where(is_finite("rating"))
 
 
+def by_side(ratings: DataFrame) -> GroupedData:
+    """The rows grouped by (side, id): once under their user and once under their item, in one scan."""
+    sides = "stack(2, 'user', bigint(user_id), 'item', bigint(item_id)) AS (side, id)"
+    return ratings.selectExpr(sides, "*").groupBy("side", "id")
+
+
 def counts_by_side(ratings: DataFrame) -> DataFrame:
-    """(side, id, n_ratings) for every user and every item, from one scan."""
-    ids = ratings.selectExpr("stack(2, 'user', bigint(user_id), 'item', bigint(item_id)) AS (side, id)")
-    return ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
+    """(side, id, n_ratings) for every user and every item."""
+    return by_side(ratings).agg(F.count("*").alias("n_ratings"))
 
 
 def summarize(ratings: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ again; each table remembers the last batch that it took and ignores a repeat.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.operators.frames import shuffle_partitions
+from tastemill.operators.ratings import rated
 from tastemill.session import configured
 from tastemill.sources import files, scratch
 from tastemill.sources.table import Table
@@ -74,6 +76,24 @@ class LiveJob(ABC):
             self.apply(scratch.materialize(batch, self.spark), batch_id)
 
 
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop most exact copies without state or shuffle.
+
+    Streaming deduplication has no partial step, and would send a flood of copies to one task.
+    """
+
+    def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_batch, stream.schema)
+
+
+def new_ratings(events: DataFrame) -> DataFrame:
+    """The feed events that give a rating, each only the first time that it arrives."""
+    return thin_copies(rated(events)).dropDuplicates(["event_id"])
+
+
 def add_to_sums(table: Table, increments: DataFrame, key: str, batch_id: int) -> None:
     """Add ``increments`` to the sums stored under their ``key``. All other columns are sums."""
     if table.exists():

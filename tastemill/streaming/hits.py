@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import is_liked
 from tastemill.functions.times import DAY_MICROS, MINUTE_MICROS, epoch_micros
-from tastemill.operators.joins import restrict
+from tastemill.operators.joins import measured, restrict
 from tastemill.operators.ratings import rated
 from tastemill.operators.windows import running_totals
 from tastemill.sources.scratch import materialize
@@ -71,7 +71,7 @@ class HitTracker(LiveJob):
 
 def _with_neighbouring_day(rows: DataFrame, offset: int, condition: Column) -> DataFrame:
     days = F.array("day", F.col("day") + F.when(condition, offset).otherwise(0))
-    return rows.select("user_id", F.explode(days).alias("day")).distinct()
+    return measured(rows.select("user_id", F.explode(days).alias("day")).distinct())
 
 
 def _outcomes(requests: DataFrame, activity: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.model import FactorModel
 from tastemill.operators.evaluation import error
-from tastemill.operators.ratings import rated
-from tastemill.streaming.base import LiveJob, add_to_sums
+from tastemill.streaming.base import LiveJob, add_to_sums, new_ratings
 
 
 class ErrorMonitor(LiveJob):
@@ -19,7 +18,7 @@ class ErrorMonitor(LiveJob):
         self.days = self.table("days", ["rated_day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rated(stream).dropDuplicates(["event_id"])
+        return new_ratings(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("received_at") > F.col("rated_at") + F.expr(f"INTERVAL {self.late_after}")

@@ -7,9 +7,8 @@ from tastemill.functions.times import epoch_micros
 from tastemill.jobs.promotion import challenge
 from tastemill.operators.als import AlsParams
 from tastemill.operators.frames import local_frame
-from tastemill.operators.ratings import rated
 from tastemill.sources.models import ModelRegistry
-from tastemill.streaming.base import LiveJob
+from tastemill.streaming.base import LiveJob, new_ratings
 from tastemill.streaming.serving import RequestServer
 
 EVENT_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, received_at TIMESTAMP_NTZ"
@@ -50,7 +49,7 @@ class Retrainer(LiveJob):
             self._publish(local_frame(spark, [], EVENT_SCHEMA))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rated(stream).dropDuplicates(["event_id"])
+        return new_ratings(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = self.events.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id).read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.ratings import rated
 from tastemill.operators.recommend import REPORT_LENGTH
 from tastemill.operators.windows import top_k
-from tastemill.streaming.base import LiveJob
+from tastemill.streaming.base import LiveJob, thin_copies
 
 
 class TrendingItems(LiveJob):
@@ -25,8 +25,9 @@ class TrendingItems(LiveJob):
         self.charts = self.table("charts", ["period_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        periods = F.array(*(F.date_sub(F.col("rated_at").cast("date"), days) for days in range(self.period_days)))
-        visits = rated(stream).select(F.explode(periods).alias("period_start"), "item_id", "user_id")
+        days = thin_copies(rated(stream).select(F.col("rated_at").cast("date").alias("day"), "item_id", "user_id"))
+        periods = F.array(*(F.date_sub("day", back) for back in range(self.period_days)))
+        visits = days.select(F.explode(periods).alias("period_start"), "item_id", "user_id")
         return visits.dropDuplicates().groupBy("period_start", "item_id").agg(F.count("*").alias("n_users"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tastemill.model import vector_length
 from tastemill.operators.fold_in import REG_PARAM, as_cells, moments_by, solve_moments
-from tastemill.operators.ratings import rated
 from tastemill.sources.scratch import materialize
-from tastemill.streaming.base import LiveJob
+from tastemill.streaming.base import LiveJob, new_ratings
 
 
 class FreshUserVectors(LiveJob):
@@ -35,7 +34,7 @@ class FreshUserVectors(LiveJob):
             self.moments.replace(self._moments_of(history))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rated(stream).select("event_id", "user_id", "item_id", "rating").dropDuplicates(["event_id"])
+        return new_ratings(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The vectors go first: if the job stops in between, the moments are still those before the batch.

@@ -8,6 +8,7 @@ from tastemill.operators.joins import hot_keys, lookup
 from tastemill.operators.windows import running_totals
 from tastemill.plans import genres, profiling, serving
 from tastemill.session import configured
+from tastemill.streaming.base import thin_copies
 from tests.support import NO_BROADCASTS, frame, physical_plan, tuples
 
 
@@ -33,6 +34,12 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed):
     assert sizes.max() < 1.2 * 6000 / 8
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(skewed):
+    thinned = thin_copies(skewed)
+    assert "Exchange" not in physical_plan(thinned)
+    assert thinned.where("key = 0").count() == 8 and tuples(thinned.distinct()) == tuples(skewed.distinct())
+
+
 def test_running_totals_carry_over_stretches_and_include_ties(spark):
     rows = [tuple(map(int, row)) for row in np.random.default_rng(0).integers([0, -40, -5], [3, 40, 9], (200, 3))]
     numbers = frame(spark, "owner LONG, at LONG, value LONG", rows)

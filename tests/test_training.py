@@ -51,6 +51,25 @@ def test_many_tasks_blocks_and_shards_give_the_same_model(spark, data, world, st
         assert_model(als.train(data.ratings, QUICK), *brute_force.fit(world.ratings, start, QUICK))
 
 
+def test_training_survives_the_loss_of_its_cache(spark, data, world, start, monkeypatch):
+    advance = broadcast_sweeps.BroadcastSweeps.advance
+
+    def advance_after_loss(sweeps, states):
+        spark.catalog.clearCache()
+        return advance(sweeps, states)
+
+    monkeypatch.setattr(broadcast_sweeps.BroadcastSweeps, "advance", advance_after_loss)
+    assert_model(als.train(data.ratings, QUICK), *brute_force.fit(world.ratings, start, QUICK))
+
+
+def test_an_empty_subset_does_not_disturb_the_others(data, world, start):
+    models = als.train_many(data.ratings, [QUICK], [in_split("train") & in_split("test"), in_split("train")])
+    assert_model(models.model(0), {}, {})
+    assert_model(models.model(1), *brute_force.fit(world.split("train"), start, QUICK))
+    unfitted, fitted = tuning.held_out_errors(models, data.ratings, [None, 3.0])
+    assert unfitted["rmse"] is None and fitted["rmse"] > 0
+
+
 def test_the_training_plan_is_right_and_repeats_exactly(spark, world, start):
     first, second = (tuples(modelling.train_als(spark, world.folder)) for _ in range(2))
     assert first == second
