@@ -96,10 +96,11 @@ def rmse_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 RMSE_BY_SEGMENT_SQL = f"""
 WITH {sql.SCORED},
 counted AS (
-    SELECT *, score - rating AS miss,
-           count(*) FILTER (split = 'train') OVER (PARTITION BY user_id) AS n_user,
-           count(*) FILTER (split = 'train') OVER (PARTITION BY item_id) AS n_item
-    FROM scored QUALIFY split = 'test' AND score NOTNULL
+    SELECT item_id, score - rating AS miss, n_user, n_item
+    FROM scored
+    JOIN (SELECT user_id, count_if(split = 'train') AS n_user FROM valid GROUP BY ALL) USING (user_id)
+    JOIN (SELECT item_id, count_if(split = 'train') AS n_item FROM valid GROUP BY ALL) USING (item_id)
+    WHERE split = 'test' AND score NOTNULL
 ),
 segmented AS (
     SELECT 'genres' AS dimension, genres AS segment, miss FROM counted JOIN movies USING (item_id) WHERE genres NOTNULL

@@ -12,6 +12,7 @@ from tastemill.operators.recommend import recommend
 from tastemill.plans import serving
 from tests import brute_force
 from tests.support import assert_same_rows, frame, tuples
+from tests.world import RANK
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -85,7 +86,7 @@ def test_cold_items_match_brute_force(spark, world, strategy):
     design = {item: np.array([1.0, *(name in names[item] for name in vocabulary)]) for item in names}
     weights = np.linalg.lstsq(
         np.vstack([[design[item] for item in known], np.eye(len(vocabulary) + 1)[1:]]),
-        np.vstack([[world.items[item] for item in known], np.zeros((len(vocabulary), 3))]),
+        np.vstack([[world.items[item] for item in known], np.zeros((len(vocabulary), RANK))]),
     )[0]
     cold = {item: design[item] @ weights for item in names if item not in world.items}
     expected = brute_force.lists(world.users, cold, world.ratings, world.catalog, 20)
