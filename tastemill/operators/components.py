@@ -36,12 +36,12 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star steps (Kiveris et al., 2014) keep the components, never
     add to the number of edges, and roughly halve every chain each time.
     """
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    while not only_stars(edges):
+        edges = materialize(_small_star(materialize(large_star(edges))))
     return edges.select("high", "low")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour."""
     onward = lookup(edges, _smallest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
     return onward.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
@@ -58,7 +58,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return measured(edges.groupBy("high").agg(F.min("low").alias("smallest")))
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def only_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
     is_tangled = (F.min("end") == 0) & (F.count("*") > 1)

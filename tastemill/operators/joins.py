@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -8,8 +10,6 @@ from tastemill import settings
 from tastemill.operators.frames import shuffle_partitions
 from tastemill.sources.scratch import materialize
 
-# Any key beyond the heaviest this many holds under 0.2% of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 512
 # The sample that finds hot keys is sized to hold about this many rows of the smallest one.
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
@@ -29,13 +29,12 @@ def measured(aggregate: DataFrame) -> DataFrame:
     return aggregate if is_small(aggregate) else materialize(aggregate)
 
 
-def hot_keys(facts: DataFrame, key: str, fan_out: int = 1) -> list:
-    """The values of ``key``, possibly null, whose rows, times ``fan_out``, would overload one task."""
+def hot_keys(facts: DataFrame, key: str, fan_out: int = 1) -> DataFrame:
+    """A table of all values of ``key``, possibly null, whose rows, times ``fan_out``, would overload one task."""
     hot_rows = max(1, settings.HOT_KEY_ROWS.get(facts.sparkSession) // fan_out)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = facts.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heavy = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row[key] for row in heavy.collect()]
+    return materialize(counts.where(F.col("count") >= hot_rows * fraction).select(key))
 
 
 def lookup(
@@ -59,9 +58,24 @@ def lookup(
     keys = (facts if profile is None else profile).select(key)
     if is_small(keys):
         dimension = dimension.join(keys.distinct(), key, "left_semi")
-    if hot := hot_keys(keys, key, fan_out):
-        return _salted_join(facts, dimension, key, how, hot)
-    return facts.join(dimension, key, how)
+    hot = hot_keys(keys, key, fan_out).withColumn("_hot", F.lit(True))
+    if not (n_hot := hot.count()):
+        return facts.join(dimension, key, how)
+    if n_hot <= settings.MAX_BROADCAST_VALUES.get(facts.sparkSession):
+        hot = F.broadcast(hot)
+        marked = facts.join(hot, key, "left")
+    else:
+        marked = _salted_join(facts, hot, key, "left", F.lit(True))
+    is_hot = F.col("_hot").isNotNull()
+    return _salted_join(marked, dimension.join(hot, key, "left"), key, how, is_hot, spent=["_hot"])
+
+
+def lookup_summary(facts: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup`` for facts that are costly to move: the ``summary`` is counted, and broadcast whenever it fits."""
+    summary = materialize(summary)
+    if summary.count() * len(summary.columns) <= settings.MAX_BROADCAST_VALUES.get(facts.sparkSession):
+        return facts.join(F.broadcast(summary), key, how)
+    return lookup(facts, summary, key, how)
 
 
 def restrict(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -69,23 +83,26 @@ def restrict(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return lookup(facts, members.select(key), key, "left_semi")
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, is_hot: Column, spent: Sequence[str] = ()
+) -> DataFrame:
     """Deal the hot keys' facts out over all tasks, and send their dimension rows to each.
 
     The salt is the partition that a row comes from. Unlike a hash of the row it also spreads
     exact copies, and unlike a random number it is the same when a lost task is run again.
+    ``spent`` are the columns of both sides that only ``is_hot`` needs.
     """
-    if how in ("left_semi", "left_anti"):
-        # As outer joins these keep their placement; the planner would move them ahead of it.
-        members = dimension.select(key, F.lit(True).alias("_member")).distinct()
-        marked = _salted_join(facts, members, key, "left", hot)
-        return marked.where(F.isnull("_member") == (how == "left_anti")).drop("_member")
     n_tasks = shuffle_partitions(facts.sparkSession)
-    is_hot = F.col(key).isin(hot) | F.isnull(key)
+    is_hot = is_hot | F.isnull(key)
     same_type = F.col(key).cast("long" if isinstance(facts.schema[key].dataType, IntegralType) else "string")
     home = F.pmod(F.hash(same_type), F.lit(n_tasks))
     dealt = facts.withColumn("_task", F.when(is_hot, F.spark_partition_id() % n_tasks).otherwise(home))
     tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(n_tasks - 1))).otherwise(F.array(home))
     copied = dimension.where(F.isnotnull(key)).withColumn("_task", F.explode(tasks))
-    left, right = (side.repartitionById(n_tasks, "_task") for side in (dealt, copied))
+    left, right = (side.drop(*spent).repartitionById(n_tasks, "_task") for side in (dealt, copied))
+    if how in ("left_semi", "left_anti"):
+        # As outer joins these keep their placement; the planner would move them ahead of it.
+        members = right.select(key, "_task").distinct().withColumn("_member", F.lit(True))
+        marked = left.join(members, [key, "_task"], "left")
+        return marked.where(F.isnull("_member") == (how == "left_anti")).drop("_task", "_member")
     return left.join(right, [key, "_task"], how).drop("_task")

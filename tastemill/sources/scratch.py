@@ -20,15 +20,14 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session without separate executors may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemill-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def new_path(spark: SparkSession, label: str) -> str:
@@ -36,11 +35,11 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once and return a scan of the result, in session ``reader`` if given."""
     spark = reader or frame.sparkSession
     path = new_path(spark, "rows")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(files.literal(path))
 
 

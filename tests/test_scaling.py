@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill import settings
 from tastemill.operators.joins import hot_keys, lookup
 from tastemill.operators.windows import running_totals
 from tastemill.plans import genres, profiling, serving
@@ -28,12 +29,23 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
 def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed):
     eight_tasks = {"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.enabled": False}
     with configured(spark, NO_BROADCASTS | eight_tasks):
-        assert set(hot_keys(skewed, "key")) == {0, None}
+        assert tuples(hot_keys(skewed, "key")) == [(None,), (0,)]
         joined = lookup(skewed, spark.range(6000).toDF("key").withColumn("value", F.col("key") * 2), "key", "left")
         sizes = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
     assert sizes.max() < 1.2 * 6000 / 8
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_any_number_of_hot_keys_is_spread(spark, max_broadcast):
+    facts = spark.range(0, 600 * 40, 1, 4).selectExpr("id % 600 AS key")
+    four_tasks = {"spark.sql.shuffle.partitions": 4, settings.MAX_BROADCAST_VALUES.name: max_broadcast}
+    with configured(spark, NO_BROADCASTS | four_tasks):
+        joined = lookup(facts, spark.range(600).selectExpr("id AS key", "-id AS value"), "key")
+        placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 600 * 40 and (placed.value == -placed.key).all()
+    assert placed.groupby("key").task.nunique().tolist() == [4] * 600
+
+
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(skewed):
     thinned = thin_copies(skewed)
     assert "Exchange" not in physical_plan(thinned)
