@@ -9,7 +9,7 @@ every text where it lies. No text is shuffled.
 import random
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +35,14 @@ def _is_address(match: "regex.Match") -> bool:
     return all((len(part), part) <= (3, "255") for part in parts)
 
 
+def _has_card_length(match: "regex.Match") -> bool:
+    return 13 <= len(_digits(match)) <= 19
+
+
 def _is_card(match: "regex.Match") -> bool:
     digits = _digits(match)[::-1]
     luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return _has_card_length(match) and luhn_sum % 10 == 0
 
 
 # (*SKIP) changes no match. It keeps a long run that leads to none from being tried at each of its characters.
@@ -49,6 +53,8 @@ RULES = (
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda match: 9 <= len(_digits(match)) <= 15),
 )
 BASE_KINDS = tuple(rule.kind for rule in RULES)
+# The tagger does not tell digits apart, so a checksum in its labels would be noise.
+LABEL_RULES = tuple(replace(rule, accepts=_has_card_length) if rule.kind == "card" else rule for rule in RULES)
 TAGGED_PREFIX = "likely_"
 
 # Notations in which made-up values are pasted into training windows, so that the tagger learns more than the
@@ -84,12 +90,12 @@ class Training:
 DEFAULT_TRAINING = Training()
 
 
-def personal_spans(text: Column, tagger: Tagger | None = None) -> Column:
-    """The spans of the ``RULES``, and those of ``tagger`` that they do not cover, as 'likely_' kinds; by start."""
+def personal_spans(text: Column, tagger: Tagger | None = None, rules: Sequence[Rule] = RULES) -> Column:
+    """The spans of the ``rules``, and those of ``tagger`` that they do not cover, as 'likely_' kinds; by start."""
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches, 2 * SLICE_BYTES):
-            found = [span for rule in RULES for span in rule.find(texts)]
+            found = [span for rule in rules for span in rule.find(texts)]
             if tagger:
                 found += _added_spans(tagger, to_numpy(texts), found)
             yield span_lists(found, len(texts))
@@ -103,12 +109,13 @@ def train_tagger(
     kinds: Sequence[str] = BASE_KINDS,
     training: Training = DEFAULT_TRAINING,
 ) -> Tagger:
-    """Fit a tagger to ``labels``, each text's spans (kind, start, end); by default those of the ``RULES``.
+    """Fit a tagger to ``labels``, each text's spans (kind, start, end); by default those of the ``LABEL_RULES``.
 
     The same rows give the same tagger. Null labels are none, and spans of other ``kinds`` are
     ignored. Without any text the tagger learns from the ``NOTATIONS`` alone.
     """
-    excerpts = _excerpts(docs, personal_spans(whole_text()) if labels is None else labels, kinds, training)
+    labels = personal_spans(whole_text(), rules=LABEL_RULES) if labels is None else labels
+    excerpts = _excerpts(docs, labels, kinds, training)
     words = [word for text, spans in excerpts if not spans for word in re.findall(r"\w+", text)] or ["name"]
     tagger, chance = Tagger.untrained(kinds, np.random.default_rng(training.seed)), random.Random(training.seed)
     pasted_kinds = [kind for kind in kinds if kind in NOTATIONS] + [None] * 4
@@ -184,7 +191,7 @@ def _excerpts(docs: DataFrame, labels: Column, kinds: Sequence[str], training: T
 
 
 def _made_up(notation: str, words: Sequence[str], chance: random.Random) -> str:
-    """The tagger does not tell digits apart, so zeros serve for all."""
+    """A value in ``notation``. To the tagger, zeros are as good as any digits."""
     fillers = {
         "#": lambda: "0",
         "%": lambda: "0" * chance.randint(1, 3),
