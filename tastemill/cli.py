@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.functions.ratings import DEFAULT_SPLIT, SplitRule
 from tastemill.jobs import ingest
+from tastemill.jobs.closing_report import sections_of, write_closing_report
 from tastemill.jobs.full_run import run_recommender
 from tastemill.jobs.serving import Users, write_report
 from tastemill.jobs.training import NoUsableModelError, train_and_publish
@@ -50,16 +52,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         for title, rows in args.command(spark, args).items():
             print(f"{title}:")
-            rows.show(args.show, truncate=60)
+            rows.show(args.show, truncate=args.width)
     except USER_ERRORS as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Go from text files to a tuned, saved model and each given user's recommendations."""
-    report = run_recommender(
-        spark, args.ratings, args.catalog, _users(spark, args), args.output, _lines(args), _grid(args), args.overwrite
-    )
+    options = _lines(args), _grid(args), args.overwrite, _split(args)
+    report = run_recommender(spark, args.ratings, args.catalog, _users(spark, args), args.output, *options)
     return {
         "Ratings": report.rating_counts,
         "Splits": report.split_counts,
@@ -85,7 +86,14 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]
 def train(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Tune on a ratings table, test the winner, save it and export its item vectors."""
     ratings = valid_ratings(read_rows(spark, args.ratings))
-    return {"Winner": train_and_publish(ratings, args.output, _grid(args), args.overwrite)}
+    return {"Winner": train_and_publish(ratings, args.output, _grid(args), args.overwrite, _split(args))}
+
+
+def curve(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Train on growing shares of a ratings table, and show what each buys in accuracy and coverage."""
+    ratings = valid_ratings(read_rows(spark, args.ratings))
+    rows = tuning.learning_curve(ratings, args.modulus, args.train_cuts, args.test_cut)
+    return {"Learning curve": rows.orderBy("train_cut")}
 
 
 def serve(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
@@ -95,6 +103,21 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]
     return {"Recommendations": report.orderBy("user_id", "rec_rank")}
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Write the given users' whole closing reports from a saved model, as plain text files."""
+    ratings, catalog = valid_ratings(read_rows(spark, args.ratings)), read_rows(spark, args.catalog)
+    write_closing_report(args.model, _users(spark, args), ratings, catalog, args.output, args.overwrite)
+    return {}
+
+
+def show(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Print one user's whole closing report from an export, with nothing cut."""
+    if not (sections := sections_of(spark, args.report, args.user)):
+        raise ValueError(f"{args.report} holds no report for user {args.user}")
+    print(*sections, sep="\n\n")
+    return {}
+
+
 def live(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Run a live job on the files that land in a folder, resuming where it last stopped."""
     data, inbox = Dataset(spark, args.data), args.inbox
@@ -125,6 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastemill", description="A collaborative-filtering recommender on Spark.")
     parser.add_argument("--local-cores", type=int, help="run on this many local cores instead of a cluster")
     parser.add_argument("--show", type=int, default=REPORT_LENGTH, help="rows of each result to print")
+    parser.add_argument("--width", type=int, default=60, help="characters of each value to print; 0 for all")
     parser.add_argument("--log-level", default="ERROR", help="Spark's log level")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -140,12 +164,20 @@ def build_parser() -> argparse.ArgumentParser:
     output = "folder for the job's tables"
     text_inputs = {"ratings": "rating file, folder or pattern", "catalog": "catalog file"}
     tables = {"ratings": "ratings table", "catalog": "catalog table"}
-    add(run, _user_options, _line_options, _grid_options, _overwrite_option, **text_inputs, output=output)
+    training = (_grid_options, _split_options, _overwrite_option)
+    add(run, _user_options, _line_options, *training, **text_inputs, output=output)
     add(load, _kind_option, _line_options, _overwrite_option, source="text file, folder or pattern", output=output)
     add(merge, _kind_option, _line_options, source="text file, folder or pattern", output=output)
-    add(train, _grid_options, _overwrite_option, ratings=tables["ratings"], output=output)
+    add(train, *training, ratings=tables["ratings"], output=output)
     serving = add(serve, _user_options, _overwrite_option, model="saved model", **tables, output="report table")
     serving.add_argument("-k", type=int, default=REPORT_LENGTH, help="films per user")
+    add(export, _user_options, _overwrite_option, model="saved model", **tables, output="folder for the text files")
+    add(show, report="folder that export wrote").add_argument("--user", type=int, required=True, metavar="ID")
+
+    growing = add(curve, ratings=tables["ratings"])
+    growing.add_argument("--modulus", type=int, default=100, help="a rating's bucket is ts remainder this")
+    growing.add_argument("--train-cuts", type=int, nargs="+", default=(20, 40, 60, 80), metavar="BUCKET")
+    growing.add_argument("--test-cut", type=int, default=80, metavar="BUCKET", help="the first held-out bucket")
 
     streaming = add(live, inbox="folder in which files land", data="folder of input tables", output=output)
     streaming.add_argument("job", choices=["rating-files", "requests", *FEED_JOBS])
@@ -195,3 +227,12 @@ def _grid_options(options: argparse.ArgumentParser) -> None:
 
 def _grid(args: argparse.Namespace) -> Sequence[AlsParams]:
     return tuning.parameter_grid(args.ranks, args.reg_params, args.max_iters)
+
+
+def _split_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--modulus", type=int, default=DEFAULT_SPLIT.modulus, help="a bucket is ts remainder this")
+    options.add_argument("--cuts", type=int, nargs=2, default=DEFAULT_SPLIT.cuts, metavar=("VALIDATION", "TEST"))
+
+
+def _split(args: argparse.Namespace) -> SplitRule:
+    return SplitRule(args.modulus, tuple(args.cuts))

@@ -34,6 +34,27 @@ def list_entries(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(lists)), sizes), pc.list_flatten(lists)
 
 
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of consecutive stretches begins, and where the last ends."""
+    bounds = np.zeros(len(lengths) + 1, dtype=np.int64)
+    np.cumsum(lengths, out=bounds[1:])
+    return bounds
+
+
+def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all ranges (start, length), end to end."""
+    bounds = bounds_of(lengths)
+    positions = np.repeat(starts - bounds[:-1], lengths)
+    positions += np.arange(bounds[-1])
+    return positions
+
+
+def portions(costs: np.ndarray, budget: int) -> list[slice]:
+    """Consecutive ranges of positions that each cost about ``budget``, or one position if that costs more."""
+    starts = run_starts(bounds_of(costs)[:-1] // budget).tolist()
+    return list(map(slice, starts, [*starts[1:], len(costs)]))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a new run of equal values begins."""
     begins = np.ones(len(values), dtype=bool)

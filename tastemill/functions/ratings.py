@@ -1,18 +1,32 @@
 """What makes a rating usable, liked, or part of a split."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPLITS = ("train", "validation", "test")
-# The first last digit of the timestamp that goes to validation, and the first that goes to test.
-SPLIT_CUTS = (6, 8)
 LIKED_FROM = 4.0
 RATING_SCALE = (0.5, 5.0)
 INT32_RANGE = (-(2**31), 2**31 - 1)
 
 
+@dataclass(frozen=True)
+class SplitRule:
+    """A rating's bucket is ``ts`` remainder ``modulus``. ``cuts`` are the first buckets of validation and of test."""
+
+    modulus: int = 10
+    cuts: tuple[int, int] = (6, 8)
+
+    def __post_init__(self):
+        if not 0 < self.cuts[0] <= self.cuts[1] <= self.modulus <= INT32_RANGE[1]:
+            raise ValueError(f"the cuts must be in order, above 0 and within the modulus: {self}")
+
+
+DEFAULT_SPLIT = SplitRule()
+
+
 def is_finite(value: Column | str) -> Column:
     """False for infinities and for NaN, which Spark sorts above them; null for null."""
     return F.abs(value) < math.inf
@@ -35,17 +49,18 @@ def has_plausible_time() -> Column:
     return F.col("ts").between(1, INT32_RANGE[1])
 
 
-def bucket() -> Column:
-    """The timestamp's last digit with its sign, so negative timestamps fall into train."""
-    return (F.col("ts") % 10).cast("int")
+def bucket(split: SplitRule = DEFAULT_SPLIT) -> Column:
+    """The timestamp's remainder with its sign, so negative timestamps fall into train."""
+    return (F.col("ts") % split.modulus).cast("int")
 
 
-def split_name(cuts: tuple[int, int] = SPLIT_CUTS) -> Column:
-    return F.when(bucket() < cuts[0], "train").when(bucket() < cuts[1], "validation").otherwise("test")
+def split_name(split: SplitRule = DEFAULT_SPLIT) -> Column:
+    own, (validation, test) = bucket(split), split.cuts
+    return F.when(own < validation, "train").when(own < test, "validation").otherwise("test")
 
 
-def in_split(name: str) -> Column:
-    return split_name() == name
+def in_split(name: str, split: SplitRule = DEFAULT_SPLIT) -> Column:
+    return split_name(split) == name
 
 
 def fold(n_folds: int) -> Column:

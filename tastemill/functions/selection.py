@@ -4,11 +4,17 @@ import numpy as np
 
 from tastemill.functions.arrays import places_in_runs
 
+# Scores computed at a time: few enough to stay in the processor's cache.
+SCORES_PER_STEP = 1 << 19
+
+# Query position, rank from 1, target position and score.
+Winners = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 def top_products(
     queries: np.ndarray, targets: np.ndarray, barred: np.ndarray, k: int, decimals: int | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` best targets, as query position, rank from 1, target position and score.
+) -> Winners:
+    """Each query's ``k`` best targets.
 
     ``barred`` marks the (query, target) cells to leave out. Earlier targets win ties, which are
     compared at ``decimals`` if given. A matrix product only draws up a shortlist, since its last
@@ -25,7 +31,13 @@ def top_products(
         slack += 10.0**-decimals
     cutoff = np.maximum(_kth_best_bound(rough, k) - slack, np.finfo(float).min)
     query, target = np.divmod(np.flatnonzero(rough >= cutoff[:, None]), max(n_targets, 1))
+    return exact_winners(queries, targets, query, target, k, decimals)
+
 
+def exact_winners(
+    queries: np.ndarray, targets: np.ndarray, query: np.ndarray, target: np.ndarray, k: int, decimals: int | None = None
+) -> Winners:
+    """Each query's ``k`` best of the shortlisted (query, target) positions, which are in ascending order."""
     score = np.zeros(len(query))
     for terms in (queries[query] * targets[target]).T:
         score += terms

@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions.ratings import DEFAULT_SPLIT, SplitRule
 from tastemill.jobs.ingest import LineFormat, load_catalog, load_ratings
 from tastemill.jobs.serving import Users, as_users
 from tastemill.jobs.training import require_unfinished, train_and_publish
 from tastemill.operators.als import AlsParams
-from tastemill.operators.genres import flag_user_genres, genre_profile, labels_by_genre, titles_by_genre
-from tastemill.operators.ratings import count_splits, history_of, summarize
-from tastemill.operators.recommend import REPORT_LENGTH, describe, recommend
+from tastemill.operators.frames import local_frame
+from tastemill.operators.genres import labels_by_genre, recommend_and_flag, titles_by_genre
+from tastemill.operators.ratings import census
+from tastemill.operators.recommend import REPORT_LENGTH
 from tastemill.operators.tuning import DEFAULT_GRID
 from tastemill.sources import files
 from tastemill.sources.models import load_model
@@ -54,6 +56,7 @@ def run_recommender(
     lines: LineFormat = LineFormat(),
     grid: Sequence[AlsParams] = DEFAULT_GRID,
     overwrite: bool = False,
+    split: SplitRule = DEFAULT_SPLIT,
 ) -> RunReport:
     """Load, count, tune, test, save, export, reload, recommend and group by genre.
 
@@ -70,16 +73,19 @@ def run_recommender(
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return Table(spark, f"{output}/{name}").replace(rows).read()
 
+    def publish_counts(name: str, *columns: str) -> DataFrame:
+        return publish(name, local_frame(spark, [inputs], ", ".join(f"{column} BIGINT" for column in columns)))
+
     catalog = load_catalog(spark, catalog_file, output, lines, overwrite=True)
     ratings = load_ratings(spark, rating_files, output, lines, overwrite=True)
-    rating_counts = publish("rating_counts", summarize(ratings))
-    split_counts = publish("split_counts", count_splits(ratings))
-    winner = train_and_publish(ratings, f"{output}/training", grid, overwrite=True)
+    inputs = census(ratings, split)
+    rating_counts = publish_counts("rating_counts", "n_ratings", "n_users", "n_items")
+    split_counts = publish_counts("split_counts", "n_train", "n_validation", "n_test")
+    winner = train_and_publish(ratings, f"{output}/training", grid, overwrite=True, split=split, inputs=inputs)
 
-    model = load_model(spark, f"{output}/training/model")
-    described = describe(recommend(model, ratings, catalog, users), catalog)
-    described = described.withColumn("in_top_20", F.col("rec_rank") <= REPORT_LENGTH)
-    lists = publish("recommendations", flag_user_genres(described, genre_profile(history_of(ratings, users), catalog)))
+    flagged = recommend_and_flag(load_model(spark, f"{output}/training/model"), ratings, catalog, users)
+    in_top_20 = (F.col("rec_rank") <= REPORT_LENGTH).alias("in_top_20")
+    lists = publish("recommendations", flagged.select(*flagged.columns[:-1], in_top_20, "in_user_genres"))
     return RunReport(
         rating_counts=rating_counts,
         split_counts=split_counts,

@@ -1,20 +1,22 @@
 """Loading delimited files into typed tables, and merging later deliveries into them.
 
-Malformed lines always go to a quarantine table, unchanged and with their reason. A strict load
-then fails, naming one of them, before its target table is touched.
+Malformed lines always go to a quarantine table, unchanged and with their reason. So do the names of
+files that Spark will not read, because they begin with '_' or '.'. A strict load then fails, naming
+one of them, before its target table is touched.
 """
 
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.fields import delivery_name
+from tastemill.operators.frames import local_frame
 from tastemill.operators.ratings import latest_ratings
 from tastemill.sources import files, text
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, release
 from tastemill.sources.table import Table
 
 PAIR = ["user_id", "item_id"]
@@ -28,7 +30,7 @@ class LineFormat:
 
 
 def quarantine(spark: SparkSession, source: str, output: str) -> Table:
-    """The table of the malformed lines of ``source``. Reading that source again replaces it."""
+    """The table of what was rejected from ``source``, once for each different ``delivery`` that was read there."""
     return Table(spark, f"{output}/quarantine/{hashlib.sha256(source.encode()).hexdigest()[:16]}")
 
 
@@ -36,18 +38,20 @@ def load_ratings(
     spark: SparkSession, source: str, output: str, lines: LineFormat = LineFormat(), overwrite: bool = False
 ) -> DataFrame:
     """Write the rating of every well-formed line to the table ``ratings`` under ``output``, and return it."""
-    files.require_unused(spark, f"{output}/ratings/versions", overwrite)
-    parsed = _screen(spark, text.parse_rating_lines, source, output, lines)
-    return Table(spark, f"{output}/ratings").replace(text.rating_records(parsed)).read()
+    table = Table(spark, f"{output}/ratings").require_unpublished(overwrite)
+    parsed = _screen(spark, _parse_ratings, source, output, lines)
+    table.replace(text.rating_records(parsed))
+    release(parsed)
+    return table.read()
 
 
 def load_catalog(
     spark: SparkSession, source: str, output: str, lines: LineFormat = LineFormat(), overwrite: bool = False
 ) -> DataFrame:
     """Write each item's last well-formed entry to the table ``catalog`` under ``output``, and return it."""
-    files.require_unused(spark, f"{output}/catalog/versions", overwrite)
+    table = catalog_table(spark, output).require_unpublished(overwrite)
     parsed = _screen(spark, text.parse_catalog_lines, source, output, lines)
-    return catalog_table(spark, output).replace(text.catalog_entries(parsed)).read()
+    return table.replace(text.catalog_entries(parsed)).read()
 
 
 def catalog_table(spark: SparkSession, output: str, initial: DataFrame | None = None) -> Table:
@@ -69,17 +73,19 @@ def merge_ratings(spark: SparkSession, source: str, output: str, lines: LineForm
 
     The greatest ``ts`` wins; at equal ``ts`` a delivered line beats a stored row, and then the
     greater rating wins. That order is total, so files can be merged in any order or twice.
-    Only the winners are written. A first merge starts from what ``load_ratings`` wrote, if anything.
+    Only the buckets of users with a winner are rewritten. A first merge starts from what
+    ``load_ratings`` wrote, if anything.
     """
-    delivered = text.rating_records(_screen(spark, text.parse_rating_lines, source, output, lines))
+    delivered = text.rating_records(_screen(spark, _parse_ratings, source, output, lines))
     loaded = Table(spark, f"{output}/ratings")
     table = latest_ratings_table(spark, output, initial=loaded.read() if loaded.exists() else None)
     winners = delivered = materialize(latest_ratings(delivered).withColumn("origin", F.lit("file")))
     if table.exists():
         precedence = F.struct("ts", (F.col("origin") == "file").alias("delivered"), "rating")
         held = table.read(only=delivered.select(*PAIR)).select(*PAIR, precedence.alias("held"))
-        winners = delivered.join(held, PAIR, "left").where(F.isnull("held") | (precedence > F.col("held"))).drop("held")
-    return table.upsert(winners).read()
+        contested = delivered.join(held, PAIR, "left")
+        winners = materialize(contested.where(F.isnull("held") | (precedence > F.col("held"))).drop("held"))
+    return table.merge(winners).read()
 
 
 def merge_catalog(spark: SparkSession, source: str, output: str, lines: LineFormat = LineFormat()) -> DataFrame:
@@ -99,19 +105,37 @@ def merge_catalog(spark: SparkSession, source: str, output: str, lines: LineForm
         .otherwise("updated")
     )
     compared = materialize(old.join(new, "item_id", "full").select("item_id", "new", status.alias("status")))
-    table.upsert(compared.where(F.col("status").isin("inserted", "updated")).select("item_id", "new.*"))
+    table.merge(compared.where(F.col("status").isin("inserted", "updated")).select("item_id", "new.*"))
     return table.read().join(compared.drop("new"), "item_id")
 
 
+def _parse_ratings(lines: DataFrame, separator: str) -> DataFrame:
+    return text.parse_rating_lines(lines.drop("line_id"), separator)
+
+
 def _screen(
     spark: SparkSession, parse: Callable[[DataFrame, str], DataFrame], source: str, output: str, lines: LineFormat
 ) -> DataFrame:
-    """The parsed lines of ``source``, once the malformed ones are in quarantine."""
+    """The lines of ``source``, parsed in a single pass, once the malformed ones are in quarantine.
+
+    A delivery is known by a checksum of its content, so reading it again adds nothing to the quarantine.
+    """
     files.require_input(spark, source)
-    parsed = parse(text.read_lines(spark, source, lines.encoding), lines.separator)
-    file_name = delivery_name(F.col("file_uri")).alias("file_name")
-    rejected = text.malformed(parsed).select(F.lit(source).alias("source"), file_name, "reason", "line")
-    table = quarantine(spark, source, output).replace(rejected)
-    if lines.strict and (line := table.read().first()):
+    content, is_malformed = Observation(), F.isnotnull("reason")
+    checksum = F.sum(F.shiftright(F.xxhash64("line"), 40)).alias("checksum")
+    read = text.read_lines(spark, source, lines.encoding).observe(content, checksum, F.count("*").alias("n_lines"))
+    evidence = {name: F.when(is_malformed, F.col(name)) for name in ("line", "file_uri")}
+    parsed = materialize(parse(read, lines.separator).withColumns(evidence))
+
+    rejected = text.malformed(parsed).select(delivery_name(F.col("file_uri")).alias("file_name"), "reason", "line")
+    if skipped := [{"file_name": path, "reason": "hidden_file"} for path in files.hidden_inputs(spark, source)]:
+        rejected = rejected.unionByName(local_frame(spark, skipped, "file_name STRING, reason STRING, line STRING"))
+    delivery = hashlib.sha256(repr((sorted(content.get.items()), skipped)).encode()).hexdigest()[:16]
+    table = quarantine(spark, source, output)
+    if not table.exists() or table.read().where(F.col("delivery") == delivery).isEmpty():
+        table.append(rejected.select(F.lit(source).alias("source"), F.lit(delivery).alias("delivery"), "*"))
+    if lines.strict and skipped:
+        raise text.MalformedLineError(f"{skipped[0]['file_name']} cannot be read under that name")
+    if lines.strict and (line := rejected.first()):
         raise text.MalformedLineError(f"bad {line['reason']} in {line['file_name']}: {line['line']!r}")
     return parsed

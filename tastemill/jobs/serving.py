@@ -9,7 +9,6 @@ from pyspark.sql.types import IntegralType
 from tastemill.model import FactorModel
 from tastemill.operators.frames import local_frame
 from tastemill.operators.recommend import LIST_LENGTH, REPORT_LENGTH, describe, recommend
-from tastemill.sources import files
 from tastemill.sources.models import load_model
 from tastemill.sources.scratch import materialize
 from tastemill.sources.table import Table
@@ -41,9 +40,9 @@ def write_report(
     """Load a saved model, write the best unseen items of ``users`` with titles, and return them."""
     spark = ratings.sparkSession
     users = as_users(spark, users)
-    files.require_unused(spark, output, overwrite)
+    table = Table(spark, output).require_unpublished(overwrite)
     lists = recommend(load_model(spark, model_folder), ratings, catalog, users, k)
-    return Table(spark, output).replace(describe(lists, catalog)).read()
+    return table.replace(describe(lists, catalog)).read()
 
 
 def publish_lists(

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import in_split
+from tastemill.functions.ratings import DEFAULT_SPLIT, SplitRule, in_split
 from tastemill.model import FactorModel, ModelSet, stack_sides
 from tastemill.operators import als, tuning
 from tastemill.operators.als import AlsParams
 from tastemill.operators.frames import local_frame
 from tastemill.operators.joins import restrict
-from tastemill.operators.ratings import sample_users
+from tastemill.operators.ratings import census, sample_users
 from tastemill.sources import files
 from tastemill.sources.models import export_item_vectors, load_model, save_model
 from tastemill.sources.scratch import materialize
@@ -26,29 +26,31 @@ class NoUsableModelError(RuntimeError):
 
 
 def train_and_publish(
-    ratings: DataFrame, output: str, grid: Sequence[AlsParams] = tuning.DEFAULT_GRID, overwrite: bool = False
+    ratings: DataFrame,
+    output: str,
+    grid: Sequence[AlsParams] = tuning.DEFAULT_GRID,
+    overwrite: bool = False,
+    split: SplitRule = DEFAULT_SPLIT,
+    inputs: dict | None = None,
 ) -> DataFrame:
     """Run the modelling phase on valid ``ratings``, and return its one-row summary.
 
     The cell with the first lowest validation error wins and is not refitted. A stopped run goes
     on where it was when called again. A finished run, or a folder with anything else in it, is
-    refused unless ``overwrite`` is set.
+    refused unless ``overwrite`` is set. ``inputs`` is the ratings' ``census``, if it is already taken.
     """
     spark = ratings.sparkSession
     if not grid:
         raise ValueError("the grid is empty")
     require_unfinished(spark, output, OUTPUTS, overwrite)
-    train = ratings.where(in_split("train"))
-    inputs = ratings.agg(
-        F.avg(F.when(in_split("train"), F.col("rating"))).alias("train_mean"),
-        F.sum(F.xxhash64("user_id", "item_id", "rating", "ts").cast("decimal(28)")).alias("checksum"),
-    ).first()
-    cells = FinishedCells(spark, f"{output}/cells", str(inputs["checksum"]))
+    train, validation = (ratings.where(in_split(name, split)) for name in ("train", "validation"))
+    inputs = inputs or census(ratings, split)
+    cells = FinishedCells(spark, f"{output}/cells", f"{inputs['checksum']} {split}")
 
     if pending := [params for params in dict.fromkeys(grid) if params not in cells.errors]:
         for done, models in als.train_in_waves(train, pending):
             means = [inputs["train_mean"]] * len(done)
-            cells.add(done, models, tuning.held_out_errors(models, ratings.where(in_split("validation")), means))
+            cells.add(done, models, tuning.held_out_errors(models, validation, means))
 
     errors = [cells.errors[params] for params in grid]
     Table(spark, f"{output}/grid").replace(tuning.grid_report(spark, grid, errors))
@@ -61,10 +63,10 @@ def train_and_publish(
     export_item_vectors(winner.items, f"{output}/item_vectors", overwrite=True)
     summary = {
         **grid[best].as_row(),
-        **tuning.errors_on_test_split(winner, ratings, inputs["train_mean"]),
+        **tuning.errors_on_test_split(winner, ratings, inputs["train_mean"], split),
         "validation_rmse": errors[best]["rmse"],
-        "n_users": winner.users.count(),
-        "n_items": winner.items.count(),
+        "n_users": inputs["n_train_users"],
+        "n_items": inputs["n_train_items"],
     }
     schema = (
         f"{tuning.PARAMS_SCHEMA}, validation_rmse DOUBLE, test_rmse DOUBLE, n_users BIGINT, n_items BIGINT, "
@@ -79,6 +81,7 @@ def tune_on_sample(
     grid: Sequence[AlsParams] = tuning.DEFAULT_GRID,
     one_in: int = 10,
     overwrite: bool = False,
+    split: SplitRule = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Search the grid on all ratings of one in ``one_in`` users, then fit the winner on the whole train split.
 
@@ -88,17 +91,17 @@ def tune_on_sample(
     spark = ratings.sparkSession
     require_unfinished(spark, output, OUTPUTS, overwrite)
     users = materialize(sample_users(ratings, one_in, als.SEED))
-    errors = tuning.validation_errors(materialize(restrict(ratings, users, "user_id")), grid)
+    errors = tuning.validation_errors(materialize(restrict(ratings, users, "user_id")), grid, split)
     Table(spark, f"{output}/grid").replace(tuning.grid_report(spark, grid, errors))
 
     params = grid[tuning.best_index(errors) or 0]
-    train = ratings.where(in_split("train"))
+    train = ratings.where(in_split("train", split))
     model = als.train(train, params)
     save_model(model, f"{output}/model", overwrite=True)
     summary = {
         "n_sample_users": users.count(),
         **params.as_row(),
-        **tuning.errors_on_test_split(model, ratings, tuning.mean_rating(train)),
+        **tuning.errors_on_test_split(model, ratings, tuning.mean_rating(train), split),
     }
     schema = f"n_sample_users BIGINT, {tuning.PARAMS_SCHEMA}, n_scored BIGINT, test_rmse DOUBLE, baseline_rmse DOUBLE"
     return Table(spark, f"{output}/summary").replace(local_frame(spark, [summary], schema)).read()

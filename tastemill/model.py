@@ -41,6 +41,10 @@ class FactorModel:
         )
         return cls(users, items, model.rank)
 
+    def for_users(self, users: DataFrame) -> "FactorModel":
+        """The model without the vectors of any other users."""
+        return FactorModel(self.users.join(users.select("user_id"), "user_id", "left_semi"), self.items, self.rank)
+
     def score(self, pairs: DataFrame, keep_unscored: bool = False) -> DataFrame:
         """Add the unclipped ``score`` to each row with a ``user_id`` and an ``item_id``.
 

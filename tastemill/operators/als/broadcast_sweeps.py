@@ -81,6 +81,9 @@ class BroadcastSweeps:
         vectors = np.frombuffer(b"".join(solved.sort_by("shard")["vectors"].to_pylist())).reshape(n_items, sum(ranks))
         return _split_columns(vectors, ranks)
 
+    def discard(self, items: np.ndarray) -> None:
+        """A matrix takes no scratch space."""
+
     def users(self, states: States) -> DataFrame:
         tracks, background = [track for track, _ in states], self._background
         shared = self._spark.sparkContext.broadcast([items for _, items in states])

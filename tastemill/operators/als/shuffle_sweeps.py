@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.als.params import Track
-from tastemill.operators.fold_in import moment_sums, moments_by, solve_moments
-from tastemill.sources.scratch import materialize
+from tastemill.operators.fold_in import OTHER_SIDE, moment_sums, moments_by, solve_moments
+from tastemill.operators.joins import hot_keys
+from tastemill.sources.scratch import materialize, release
 
 States = list[tuple[Track, DataFrame]]
 
@@ -19,12 +20,21 @@ class ShuffleSweeps:
         self._cells = materialize(cells)
         self._start = materialize(start)
         self._background = background
+        self._hot = {owner: hot_keys(self._cells, other) for owner, other in OTHER_SIDE.items()}
 
     def start(self, track: Track) -> DataFrame:
         return self._start.select("item_id", F.slice("features", 1, track.rank).alias("features"))
 
     def advance(self, states: States) -> list[DataFrame]:
-        return [self._solve("item_id", track, self._solve("user_id", track, items)) for track, items in states]
+        solved = []
+        for track, items in states:
+            users = self._solve("user_id", track, items)
+            solved.append(self._solve("item_id", track, users))
+            release(users)
+        return solved
+
+    def discard(self, items: DataFrame) -> None:
+        release(items)
 
     def users(self, states: States) -> DataFrame:
         return _side_by_side("user_id", [self._solve("user_id", track, items) for track, items in states])
@@ -33,12 +43,12 @@ class ShuffleSweeps:
         return _side_by_side("item_id", [items for _, items in states])
 
     def close(self) -> None:
-        """Nothing is cached, so there is nothing to release."""
+        release(self._cells)
 
     def _solve(self, owner: str, track: Track, fixed: DataFrame) -> DataFrame:
         count, total = (F.col("weights")[2 * track.subset + offset] for offset in (0, 1))
         cells = self._cells.select("user_id", "item_id", count.alias("count"), total.alias("total")).where("count > 0")
-        moments = moments_by(owner, cells, fixed, track.rank)
+        moments = moments_by(owner, cells, fixed, track.rank, self._hot[owner])
         if self._background:
             zeros = fixed.withColumns({"count": F.lit(self._background), "total": F.lit(0.0)})
             uncounted = F.slice("sums", 1, F.size("sums") - 1)

@@ -99,7 +99,10 @@ def _models(sweeps: Sweeps, states: list) -> ModelSet:
 
 
 def _iterate(sweeps: Sweeps, stops: list[tuple[Track, int]]) -> Iterator[tuple[int, dict]]:
-    """The item vectors of the tracks that are still running, after 0, 1, 2, ... iterations."""
+    """The item vectors of the tracks that are still running, after 0, 1, 2, ... iterations.
+
+    Only those at a stop, and one iteration before it, stay readable.
+    """
     items = {track: sweeps.start(track) for track, _ in stops}
     for iteration in itertools.count():
         yield iteration, items
@@ -107,6 +110,9 @@ def _iterate(sweeps: Sweeps, stops: list[tuple[Track, int]]) -> Iterator[tuple[i
         if not running:
             return
         items = dict(zip(running, sweeps.advance(list(running.items()))))
+        for track, earlier in running.items():
+            if (track, iteration) not in stops and (track, iteration + 1) not in stops:
+                sweeps.discard(earlier)
 
 
 def _sweeps(cells: DataFrame, start: DataFrame, stops: list[tuple[Track, int]], background: float = 0.0) -> Sweeps:

@@ -1,12 +1,9 @@
-"""Searches that trade a measured share of the best answers for much less work.
+"""Searches that trade a small share of the best answers for much less work.
 
-Both operators check themselves against the exact search on a fixed number of probe users, so
-their quality does not rest on an assumption about how the vectors are distributed. All scores
-that they return are exact.
+All scores that they return are exact, and no result depends on how the rows are partitioned or batched.
 """
 
 import itertools
-import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,52 +11,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import earlier_copies, run_starts, to_matrix, to_numpy
+from tastemill.functions.arrays import earlier_copies, to_matrix, to_numpy
 from tastemill.functions.selection import top_products
 from tastemill.functions.vectors import TIE_DECIMALS, best_first
 from tastemill.model import FactorModel
 from tastemill.operators.als import SEED
 from tastemill.operators.frames import shuffle_partitions
-from tastemill.operators.recommend import REPORT_LENGTH, recommend
+from tastemill.operators.recommend import REPORT_LENGTH, in_catalog
+from tastemill.operators.search import Search, top_matches
 from tastemill.operators.similarity import directions, nearest_others
-from tastemill.operators.windows import top_k
+from tastemill.operators.windows import numbered, top_k
 from tastemill.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
+# Users fall into at most 2 ** TASTE_BITS taste buckets.
+TASTE_BITS = 6
 # Orderings tried before recall is measured again, and users compared with their surroundings at a time.
 ORDERINGS_PER_STEP = 4
 USERS_PER_STEP = 128
+# A task takes a stretch of the curve that is this many times the reach, and one reach more on either side.
+REACHES_PER_STRETCH = 8
+
+
+class RecallNotReachedError(RuntimeError):
+    """The search cannot find the requested share of the true neighbours within its limits."""
 
 
-def recommend_from_shortlist(
-    model: FactorModel,
-    ratings: DataFrame,
-    catalog: DataFrame,
-    k: int = REPORT_LENGTH,
-    max_miss_rate: float = 0.04,
-    n_probes: int = 500,
+def recommend_from_shortlists(
+    model: FactorModel, ratings: DataFrame, catalog: DataFrame, k: int = REPORT_LENGTH
 ) -> DataFrame:
-    """Lists for all users from only those items that some probe user's exact list holds.
+    """Lists for all users, each from a shortlist of the items that the user's taste bucket likes best.
+
+    The whole catalog is eligible for everyone: a user's shortlist doubles for as long as that still
+    changes their list, so a rare taste gets its own items. The saving grows with the catalog.
+    """
+    search = Search("user_id", "item_id", "rec_rank", k, model.rank, tastes=taste_buckets(model.users, model.rank))
+    return top_matches(search, model.users, in_catalog(model.items, catalog), excluded=ratings)
+
 
-    Few items are anybody's best, so the shortlist is a small part of a large catalog, and ratings
-    of other items are not even shuffled. The share of the probes' rows whose item no other probe
-    got predicts the share that other users will miss (Good, 1953), and the probes are multiplied
-    until it is at most ``max_miss_rate``. Users who exhaust the shortlist get the exact search.
+def taste_buckets(user_factors: DataFrame, rank: int) -> np.ndarray:
+    """The mean directions of all users, grouped by their side of the overall mean in the most varied elements.
+
+    The means are rounded, so that the order of summation cannot show in them.
     """
-    while True:
-        lists = recommend(model, ratings, catalog, materialize(_probes(model.users, n_probes)), k)
-        shortlist = materialize(lists.groupBy("item_id").count())
-        miss_rate = shortlist.agg(F.count_if(F.col("count") == 1) / F.sum("count")).first()[0]
-        if (miss_rate or 0) <= max_miss_rate or n_probes >= model.users.count():
-            break
-        n_probes *= 4
-    quick = materialize(recommend(model, ratings, shortlist, k=k))
-    served = quick.where(F.col("rec_rank") == k)
-    left_short = materialize(model.users.select("user_id").join(served, "user_id", "left_anti"))
-    if left_short.isEmpty():
-        return quick
-    return quick.join(left_short, "user_id", "left_anti").unionByName(recommend(model, ratings, catalog, left_short, k))
+    users = directions(user_factors, "user_id")
+    elements = [F.col("features")[index] for index in range(rank)]
+    mean, variance = (F.array(*(F.round(figure(one), 6) for one in elements)) for figure in (F.avg, F.var_pop))
+    n_users, centre, spread = users.agg(F.count("*"), mean, variance).first()
+    if not n_users:
+        return np.ones((1, rank))
+    sides = (elements[index] > centre[index] for index in np.argsort(spread, kind="stable")[-TASTE_BITS:])
+    means = np.array(sorted(row[-1] for row in users.groupBy(*sides).agg(mean).collect()))
+    return means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-6)
 
 
 def like_minded_users(
@@ -69,46 +71,44 @@ def like_minded_users(
     min_recall: float = 0.9,
     reach: int = 512,
     n_probes: int = 200,
-    max_orderings: int = 256,
+    max_reach: int = 1 << 16,
 ) -> DataFrame:
     """(user_id, neighbor_rank, neighbor_id, similarity): ``k`` users of nearly the highest cosine.
 
     Users are sorted along a Z-order curve through a randomly turned space, and each is compared
-    with the ``reach`` users on either side. Such orderings are added until the probes' recall
-    is ``min_recall``. The work per user is constant, and since the sort is by range, a crowd of
+    with at least the ``reach`` users on either side. Recall is measured against the exact search for
+    about ``n_probes`` users. Until it is ``min_recall``, more orderings are added with twice the
+    reach; needing more than ``max_reach``, which bounds a task's memory, is an error. A crowd of
     equal vectors is split like any other stretch of the curve.
     """
     users = materialize(directions(user_factors, "user_id"))
-    n_users = users.count()
-    exact = nearest_others(_probes(users, n_probes), users, "user_id", rank, k)
+    n_users, reach = users.count(), max(reach, k)
+    is_probe = F.xxhash64(F.col("user_id").cast("long"), F.lit(SEED)) % max(1, n_users // n_probes) == 0
+    exact = nearest_others(users.where(is_probe), users, "user_id", rank, k, few_queries=True)
     bars = materialize(exact.groupBy("user_id").agg(F.min("similarity").alias("bar")))
     found = None
     for first in itertools.count(0, ORDERINGS_PER_STEP):
-        orderings = range(first, first + ORDERINGS_PER_STEP)
-        candidates = _neighbours_along_curves(users, n_users, rank, orderings, k, max(reach, k))
+        candidates = _neighbours_along_curves(users, n_users, rank, range(first, first + ORDERINGS_PER_STEP), k, reach)
         if found is not None:
             candidates = candidates.unionByName(found.drop("neighbor_rank"))
         order = [best_first("similarity"), "neighbor_id"]
         found = materialize(top_k(candidates.repartition("user_id").distinct(), "user_id", order, k, "neighbor_rank"))
         is_good = F.col("similarity") >= F.col("bar") - 10.0**-TIE_DECIMALS
-        n_found, recall = found.join(bars, "user_id", "left").agg(F.count("*"), F.avg(is_good.cast("double"))).first()
-        if n_found < n_users * min(k, n_users - 1):
-            continue
+        recall = found.where(is_probe).join(bars, "user_id").agg(F.avg(is_good.cast("double"))).first()[0]
         if recall is None or recall >= min_recall:
-            break
-        if orderings.stop >= max_orderings:
-            logger.warning("recall is only %.2f after %d orderings; consider a larger reach", recall, orderings.stop)
-            break
-    return found.select("user_id", "neighbor_rank", "neighbor_id", "similarity")
-
-
-def _probes(users: DataFrame, n_probes: int) -> DataFrame:
-    return users.orderBy(F.xxhash64("user_id", F.lit(SEED)), "user_id").limit(n_probes)
+            return found.select("user_id", "neighbor_rank", "neighbor_id", "similarity")
+        if 2 * reach > max_reach or reach >= n_users:
+            raise RecallNotReachedError(f"recall is {recall:.2f}, not {min_recall}, at a reach of {reach}")
+        reach *= 2
 
 
 def _neighbours_along_curves(
     users: DataFrame, n_users: int, rank: int, orderings: range, k: int, reach: int
 ) -> DataFrame:
+    """The stretches are ranges of the users' numbers along a curve, and overlap by ``reach``."""
+    length = REACHES_PER_STRETCH * reach
+    last_stretch = max(0, n_users - 1) // length
+
     def place_on_curves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ordering in orderings:
@@ -117,28 +117,34 @@ def _neighbours_along_curves(
                     "ordering", pa.repeat(ordering, batch.num_rows)
                 )
 
-    def compare_along_curves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, end in itertools.pairwise([*run_starts(to_numpy(batch["ordering"])), batch.num_rows]):
-                yield from _compare_with_surroundings(batch[begin:end], rank, k, reach)
+    def compare(stretch: pa.Table) -> pa.Table:
+        stretch = stretch.sort_by("number")
+        own = np.flatnonzero(to_numpy(stretch["number"]) // length == to_numpy(stretch["stretch"]))
+        return pa.Table.from_batches(_compare_with_surroundings(stretch, own, rank, k, reach))
 
-    n_tasks = max(1, min(shuffle_partitions(users.sparkSession), n_users * len(orderings) // (16 * reach)))
+    placed = users.select(F.col("user_id").cast("long"), "features").mapInArrow(
+        place_on_curves, "user_id BIGINT, features ARRAY<DOUBLE>, position BINARY, ordering BIGINT"
+    )
+    order = ["ordering", "position", F.xxhash64("user_id", "ordering"), "user_id"]
+    lowest, highest = f"greatest(number - {reach}, 0) DIV {length}", f"(number + {reach}) DIV {length}"
+    n_tasks = min(shuffle_partitions(users.sparkSession), len(orderings) * (last_stretch + 1))
     return (
-        users.select(F.col("user_id").cast("long"), "features")
-        .mapInArrow(place_on_curves, "user_id BIGINT, features ARRAY<DOUBLE>, position BINARY, ordering BIGINT")
-        .withColumn("tie", F.xxhash64("user_id", "ordering"))
-        .repartitionByRange(n_tasks, "ordering", "position", "tie")
-        .sortWithinPartitions("ordering", "position", "tie")
-        .select("ordering", "user_id", "features")
-        .mapInArrow(compare_along_curves, "user_id BIGINT, neighbor_id BIGINT, similarity DOUBLE")
+        numbered(placed, order, "number")
+        .selectExpr("ordering", "user_id", "features", f"number % {max(1, n_users)} AS number")
+        .withColumn("stretch", F.explode(F.expr(f"sequence({lowest}, least({highest}, {last_stretch}))")))
+        .repartition(n_tasks, "ordering", "stretch")
+        .groupBy("ordering", "stretch")
+        .applyInArrow(compare, "user_id BIGINT, neighbor_id BIGINT, similarity DOUBLE")
     )
 
 
-def _compare_with_surroundings(stretch: pa.RecordBatch, rank: int, k: int, reach: int) -> Iterator[pa.RecordBatch]:
+def _compare_with_surroundings(
+    stretch: pa.Table, own_rows: np.ndarray, rank: int, k: int, reach: int
+) -> Iterator[pa.RecordBatch]:
     ids, vectors = to_numpy(stretch["user_id"]), to_matrix(stretch["features"], rank)
     # Of a crowd of equal vectors, k + 1 are all that anyone needs as neighbours.
     eligible = np.flatnonzero(earlier_copies(vectors) <= k)
-    for own in np.split(np.arange(len(ids)), range(USERS_PER_STEP, len(ids), USERS_PER_STEP)):
+    for own in np.split(own_rows, range(USERS_PER_STEP, len(own_rows), USERS_PER_STEP)):
         first, last = np.searchsorted(eligible, [own[0], own[-1] + 1])
         near = eligible[max(0, first - reach) : last + reach]
         near = near[np.argsort(ids[near])]

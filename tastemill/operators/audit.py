@@ -93,6 +93,13 @@ def account_influence(ratings: DataFrame) -> DataFrame:
     )
 
 
+def shared_accounts(ratings: DataFrame, min_items: int = 10, min_times: int = 3) -> DataFrame:
+    """The user_id of every account that rated ``min_items`` items at ``min_times`` different times each."""
+    pairs = ratings.groupBy("user_id", "item_id").agg(F.count_distinct("ts").alias("n_times"))
+    repeated = pairs.where(F.col("n_times") >= min_times).groupBy("user_id").count()
+    return repeated.where(F.col("count") >= min_items).select("user_id")
+
+
 def cold_start(ratings: DataFrame) -> DataFrame:
     """Per held-out split, the ratings that no model fitted on the train split can score, by cause."""
     held_out = rows = ratings.where(~in_split("train"))

@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot
 from tastemill.operators.als import SEED
-from tastemill.operators.frames import partitions_for
 from tastemill.operators.joins import lookup
 from tastemill.sources.scratch import materialize
 
+# The fewest tasks that the users are dealt into, and the most users in one.
+MIN_TASKS, TASK_USERS = 4, 250_000
+
 
 def taste_clusters(user_factors: DataFrame, rank: int, k: int = 10, max_iter: int = 30, seed: int = SEED) -> DataFrame:
     """(user_id, cluster_id, sq_distance), where a cluster is named after its smallest user.
 
     There are ``k`` clusters unless there are fewer distinct vectors, and equal vectors share one.
     """
-    # K-means seeds itself by position, so a fixed arrangement of the rows makes it repeatable.
-    arranged = user_factors.repartition(partitions_for(user_factors), "user_id")
+    # K-means seeds itself by position, so the arrangement must depend on the rows alone and not on the cluster.
+    n_users = user_factors.count()
+    arranged = user_factors.repartition(max(MIN_TASKS, -(-n_users // TASK_USERS)), "user_id")
     points = arranged.sortWithinPartitions("user_id").withColumn("point", array_to_vector(F.col("features")))
-    if user_factors.isEmpty():
+    if not n_users:
         labelled = points.withColumn("label", F.lit(0))
     else:
         estimator = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="point", predictionCol="label")

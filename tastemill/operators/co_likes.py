@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill import settings
-from tastemill.functions.arrays import to_numpy
+from tastemill.functions.arrays import bounds_of, expand_ranges, list_entries, portions, run_starts, to_numpy
 from tastemill.functions.ratings import is_liked
 from tastemill.functions.vectors import best_first
 from tastemill.operators.frames import partitions_for
 from tastemill.operators.joins import lookup, restrict
-from tastemill.operators.ratings import history_of
+from tastemill.operators.ratings import rated_pairs
 from tastemill.operators.recommend import REPORT_LENGTH
 from tastemill.operators.search import one_of
 from tastemill.operators.windows import top_k
@@ -24,6 +24,8 @@ from tastemill.sources.scratch import materialize
 MIN_COMMON = 3
 # Users that can be set aside, as one bit each of a BIGINT.
 MAX_SET_ASIDE = 62
+# Counters that a task increments at a time.
+INCREMENTS_PER_STEP = 1 << 20
 
 
 def likes_of(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -46,12 +48,12 @@ def recommend_by_neighbours(
 ) -> DataFrame:
     """Each user's unseen items by their summed similarity to the user's liked items. Needs no model."""
     neighbours = materialize(co_liked(likes_of(ratings, catalog), n_neighbours))
-    history = history_of(ratings, users)
+    history = materialize(rated_pairs(ratings, users, is_liked().alias("liked")))
     candidates = (
-        lookup(likes_of(history, catalog), neighbours, "item_id", fan_out=n_neighbours)
+        lookup(history.where("liked"), neighbours, "item_id", fan_out=n_neighbours)
         .groupBy("user_id", F.col("neighbor_id").alias("item_id"))
         .agg(F.sum("similarity").alias("score"))
-        .join(history.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
+        .join(history, ["user_id", "item_id"], "left_anti")
     )
     best = top_k(candidates, "user_id", [best_first("score"), "item_id"], k, "rec_rank")
     return best.select("user_id", "rec_rank", "item_id", "score")
@@ -110,11 +112,10 @@ def _tally_baskets(baskets: DataFrame, n_tiles: int, tile_width: int) -> DataFra
     task = (square * n_lanes + one_of(n_lanes, "user_id")) % n_tasks
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*map(to_numpy, batch.columns)))
-        for (tile_a, tile_b), in_square in groupby(rows, key=lambda row: row[:2]):
+        for (tile_a, tile_b), in_square in groupby(_by_square(batches, n_tiles), key=lambda part: part[0]):
             counters = np.zeros(tile_width * tile_width, dtype=np.int64)
-            for *_, slots_a, slots_b in in_square:
-                counters[np.add.outer(slots_a.astype(np.int64) * tile_width, slots_b)] += 1
+            for _, users in in_square:
+                _add_product(counters, users["slots_a"], users["slots_b"], tile_width)
             cells = np.flatnonzero(counters)
             slot_a, slot_b = np.divmod(cells, tile_width)
             counts = {"code_a": slot_a * n_tiles + tile_a, "code_b": slot_b * n_tiles + tile_b, "n": counters[cells]}
@@ -129,3 +130,21 @@ def _tally_baskets(baskets: DataFrame, n_tiles: int, tile_width: int) -> DataFra
         .sortWithinPartitions("tile_a", "tile_b")
         .mapInArrow(tally, "code_a BIGINT, code_b BIGINT, n BIGINT")
     )
+
+
+def _by_square(batches: Iterable[pa.RecordBatch], n_tiles: int) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    for batch in batches:
+        squares = to_numpy(batch["tile_a"]) * n_tiles + to_numpy(batch["tile_b"])
+        for start, stop in pairwise([*run_starts(squares), len(squares)]):
+            yield divmod(int(squares[start]), n_tiles), batch[start:stop]
+
+
+def _add_product(counters: np.ndarray, baskets_a: pa.Array, baskets_b: pa.Array, tile_width: int) -> None:
+    """Add AᵀB, where the baskets are the rows of the 0/1 matrices A and B. Only their ones cost any work."""
+    (users, slots_a), (owners, slots_b) = list_entries(baskets_a), list_entries(baskets_b)
+    row_starts, columns = to_numpy(slots_a).astype(np.int64) * tile_width, to_numpy(slots_b)
+    sizes = np.bincount(owners, minlength=len(baskets_b))
+    firsts, sizes = bounds_of(sizes)[users], sizes[users]
+    for some in portions(sizes, INCREMENTS_PER_STEP):
+        partners = columns[expand_ranges(firsts[some], sizes[some])]
+        np.add.at(counters, np.repeat(row_starts[some], sizes[some]) + partners, 1)

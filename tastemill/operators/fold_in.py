@@ -30,10 +30,11 @@ def moment_sums(rank: int) -> Column:
     return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
 
 
-def moments_by(owner: str, cells: DataFrame, fixed: DataFrame, rank: int) -> DataFrame:
+def moments_by(owner: str, cells: DataFrame, fixed: DataFrame, rank: int, hot: DataFrame | None = None) -> DataFrame:
     """(``owner``, moments), over the cells whose other id has a vector in ``fixed``."""
     other = OTHER_SIDE[owner]
-    return lookup(cells, fixed.select(other, "features"), other).groupBy(owner).agg(moment_sums(rank).alias("moments"))
+    with_vectors = lookup(cells, fixed.select(other, "features"), other, hot=hot)
+    return with_vectors.groupBy(owner).agg(moment_sums(rank).alias("moments"))
 
 
 def solve_moments(rows: DataFrame, rank: int, reg_param: float) -> DataFrame:

@@ -36,7 +36,7 @@ def task_count(spark: SparkSession, work: int, fewest: int, most: int) -> int:
 def partitions_for(frame: DataFrame) -> int:
     """A partition count that suits the size of the tables behind ``frame``, at most the session's."""
     spark = frame.sparkSession
-    return min(shuffle_partitions(spark), task_count(spark, _input_bytes(frame), *TASK_INPUT_BYTES))
+    return min(shuffle_partitions(spark), task_count(spark, input_bytes(frame), *TASK_INPUT_BYTES))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -44,10 +44,11 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Large inputs occupy every core anyway and are not shuffled again.
     """
-    is_large = _input_bytes(frame) > frame.sparkSession.sparkContext.defaultParallelism * TASK_INPUT_BYTES[1]
+    is_large = input_bytes(frame) > frame.sparkSession.sparkContext.defaultParallelism * TASK_INPUT_BYTES[1]
     return frame if is_large else frame.repartition(partitions_for(frame), *keys)
 
 
-def _input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the tables behind ``frame``."""
     scans = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))

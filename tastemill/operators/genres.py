@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tastemill.functions.genres import genre_names
 from tastemill.functions.vectors import best_first
 from tastemill.model import FactorModel
-from tastemill.operators.joins import lookup, restrict
-from tastemill.operators.ratings import history_of, latest_ratings
-from tastemill.operators.recommend import REPORT_LENGTH
+from tastemill.operators.joins import lookup
+from tastemill.operators.ratings import latest_ratings, rated_pairs
+from tastemill.operators.recommend import REPORT_LENGTH, describe, recommend
 from tastemill.operators.search import Search, top_matches
 from tastemill.operators.windows import top_k
 from tastemill.sources.scratch import materialize
@@ -23,9 +23,11 @@ def genre_profile(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     return _rated_genres(ratings, catalog).distinct()
 
 
-def keep_user_genres(described: DataFrame, profile: DataFrame) -> DataFrame:
-    """The described recommendations whose genres are in the user's profile. Ranks keep their gaps."""
-    return described.join(profile, ["user_id", "genres"], "left_semi").select(*described.columns)
+def recommend_and_flag(model: FactorModel, ratings: DataFrame, catalog: DataFrame, users: DataFrame) -> DataFrame:
+    """The described lists of ``users`` with ``in_user_genres``. One scan of the ratings serves lists and profiles."""
+    seen = materialize(rated_pairs(ratings, users))
+    described = describe(recommend(model.for_users(users), seen, catalog), catalog)
+    return flag_user_genres(described, genre_profile(seen, catalog))
 
 
 def flag_user_genres(described: DataFrame, profile: DataFrame) -> DataFrame:
@@ -49,10 +51,10 @@ def recommend_in_genres(
     model: FactorModel, ratings: DataFrame, catalog: DataFrame, users: DataFrame, k: int = REPORT_LENGTH
 ) -> DataFrame:
     """Each user's best unseen items among the genres that they rated, restricted before ranking."""
-    history = history_of(ratings, users)
+    history = materialize(rated_pairs(ratings, users))
     return top_matches(
         Search("user_id", "item_id", "rec_rank", k, model.rank),
-        restrict(model.users, users, "user_id"),
+        model.for_users(users).users,
         model.items.join(catalog.select("item_id", F.col("genres").alias("tag")).dropna(), "item_id"),
         excluded=history,
         allowed_tags=_rated_genres(history, catalog).withColumnRenamed("genres", "tag"),

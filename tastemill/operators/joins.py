@@ -45,20 +45,22 @@ def lookup(
     *,
     fan_out: int = 1,
     profile: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to a ``dimension`` with about ``fan_out`` rows per ``key``.
 
     A small dimension is left to the planner, which broadcasts it. A large one is first cut down to
     the facts' keys if those are few, and the join is salted if any key is hot. Keys are looked up
-    in ``profile`` if that is cheaper to scan than ``facts``; it must hold all their keys. ``how``
-    is 'inner', 'left', 'left_semi' or 'left_anti'.
+    in ``profile`` if that is cheaper to scan than ``facts``; it must hold all their keys. A caller
+    that joins the same facts again and again passes their ``hot_keys`` as ``hot``. ``how`` is 'inner',
+    'left', 'left_semi' or 'left_anti'.
     """
     if is_small(dimension):
         return facts.join(dimension, key, how)
     keys = (facts if profile is None else profile).select(key)
     if is_small(keys):
         dimension = dimension.join(keys.distinct(), key, "left_semi")
-    hot = hot_keys(keys, key, fan_out).withColumn("_hot", F.lit(True))
+    hot = (hot_keys(keys, key, fan_out) if hot is None else hot).withColumn("_hot", F.lit(True))
     if not (n_hot := hot.count()):
         return facts.join(dimension, key, how)
     if n_hot <= settings.MAX_BROADCAST_VALUES.get(facts.sparkSession):

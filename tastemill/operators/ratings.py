@@ -1,10 +1,19 @@
 """Cleaning, splitting and counting a rating history of (user_id, item_id, rating, ts)."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import SPLIT_CUTS, SPLITS, bucket, is_finite, is_valid, split_name
-from tastemill.operators.joins import restrict
+from tastemill.functions.ratings import (
+    DEFAULT_SPLIT,
+    SPLITS,
+    SplitRule,
+    bucket,
+    in_split,
+    is_finite,
+    is_valid,
+    split_name,
+)
+from tastemill.operators.joins import is_small, restrict
 from tastemill.operators.windows import running_totals
 
 
@@ -13,9 +22,9 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_valid())
 
 
-def split_ratings(ratings: DataFrame, cuts: tuple[int, int] = SPLIT_CUTS) -> DataFrame:
+def split_ratings(ratings: DataFrame, split: SplitRule = DEFAULT_SPLIT) -> DataFrame:
     """Add ``bucket`` and ``split``. Both depend only on ``ts``, so a row never changes sides."""
-    return ratings.withColumns({"bucket": bucket(), "split": split_name(cuts)})
+    return ratings.withColumns({"bucket": bucket(split), "split": split_name(split)})
 
 
 def rated(events: DataFrame) -> DataFrame:
@@ -44,9 +53,35 @@ def summarize(ratings: DataFrame) -> DataFrame:
     )
 
 
-def count_splits(ratings: DataFrame, cuts: tuple[int, int] = SPLIT_CUTS) -> DataFrame:
+def count_splits(ratings: DataFrame, split: SplitRule = DEFAULT_SPLIT) -> DataFrame:
     """One row with the size of each split, 0 for an empty one."""
-    return ratings.agg(*(F.count_if(split_name(cuts) == name).alias(f"n_{name}") for name in SPLITS))
+    return ratings.agg(*(F.count_if(split_name(split) == name).alias(f"n_{name}") for name in SPLITS))
+
+
+def census(ratings: DataFrame, split: SplitRule = DEFAULT_SPLIT) -> dict:
+    """All that a training run needs to know of its ratings beforehand, from one pass.
+
+    That is the figures of ``summarize`` and ``count_splits``, the train split's mean, users and
+    items, and a checksum of all rows.
+    """
+    per_id = by_side(ratings).agg(
+        F.count("*").alias("n_ratings"),
+        *(F.count_if(in_split(name, split)).alias(f"n_{name}") for name in SPLITS),
+        F.sum(F.when(in_split("train", split), F.col("rating"))).alias("train_total"),
+        F.sum(F.shiftright(F.xxhash64("user_id", "item_id", "rating", "ts"), 40)).alias("checksum"),
+    )
+    is_user, is_trained = F.col("side") == "user", F.col("n_train") > 0
+    counts = ["n_ratings", *(f"n_{name}" for name in SPLITS)]
+    figures = per_id.agg(
+        *(F.zeroifnull(F.sum(F.when(is_user, F.col(name)))).alias(name) for name in counts),
+        F.count_if(is_user).alias("n_users"),
+        F.count_if(~is_user).alias("n_items"),
+        F.count_if(is_user & is_trained).alias("n_train_users"),
+        F.count_if(~is_user & is_trained).alias("n_train_items"),
+        F.try_divide(F.sum("train_total"), F.sum("n_train")).alias("train_mean"),
+        F.bit_xor(F.xxhash64("side", "id", "checksum", *counts)).alias("checksum"),
+    )
+    return figures.first().asDict()
 
 
 def history_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -54,6 +89,19 @@ def history_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return restrict(ratings, users, "user_id")
 
 
+def rated_pairs(ratings: DataFrame, users: DataFrame, *flags: Column) -> DataFrame:
+    """The distinct (user_id, item_id) of ``users``, with any ``flags`` of their ratings, from a single scan.
+
+    If the users are too many to broadcast, each task first reduces its ratings to a set per user.
+    So an account with a third of all ratings costs the one shuffle no more than its distinct items.
+    """
+    users, entry = users.select("user_id"), F.struct("item_id", *flags)
+    if is_small(users):
+        return ratings.join(users, "user_id", "left_semi").select("user_id", "item_id", *flags).distinct()
+    sets = ratings.groupBy("user_id").agg(F.collect_set(entry).alias("entries"))
+    return sets.join(users, "user_id", "left_semi").select("user_id", F.inline("entries"))
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One rating per user and item: that with the greatest ``ts``, and then the greatest value."""
     latest = ratings.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating")).alias("latest"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tastemill import settings
 from tastemill.model import FactorModel
 from tastemill.operators.frames import spread
-from tastemill.operators.joins import lookup, measured, restrict
-from tastemill.operators.ratings import history_of, with_rater_counts
+from tastemill.operators.joins import is_small, lookup, measured, restrict
+from tastemill.operators.ratings import rated_pairs, with_rater_counts
 from tastemill.operators.search import Search, each_of, one_of, top_matches
 from tastemill.operators.windows import top_k
 from tastemill.sources.scratch import materialize
@@ -35,11 +35,10 @@ def recommend(
 
     ``rounded_ties`` is for vectors that were just computed and so carry rounding noise.
     """
-    vectors = model.users
     if users is not None:
-        vectors, ratings = restrict(vectors, users, "user_id"), history_of(ratings, users)
+        model, ratings = model.for_users(users), rated_pairs(ratings, users)
     search = Search("user_id", "item_id", "rec_rank", k, model.rank, rounded_ties)
-    return top_matches(search, vectors, in_catalog(model.items, catalog), excluded=ratings)
+    return top_matches(search, model.users, in_catalog(model.items, catalog), excluded=ratings)
 
 
 def in_catalog(items: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -49,7 +48,9 @@ def in_catalog(items: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def describe(recommendations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Put the catalog's title and genres beside each recommendation."""
-    described = lookup(recommendations, catalog.select("item_id", "title", "genres"), "item_id")
+    entries = catalog.select("item_id", "title", "genres")
+    # Looking for hot items must not run the search a second time.
+    described = lookup(recommendations if is_small(entries) else materialize(recommendations), entries, "item_id")
     return described.select("user_id", "rec_rank", "item_id", "title", "genres", "score")
 
 
@@ -62,22 +63,18 @@ def rank_pairs(model: FactorModel, pairs: DataFrame, k: int = LIST_LENGTH) -> Da
 
 def audiences(model: FactorModel, ratings: DataFrame, catalog: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """(item_id, user_rank, user_id, score): who has not rated a catalog item and would like it most."""
-    search = Search("item_id", "user_id", "user_rank", k, model.rank)
+    search = Search("item_id", "user_id", "user_rank", k, model.rank, few_queries=True)
     return top_matches(search, in_catalog(model.items, catalog), model.users, excluded=ratings)
 
 
-def recommend_popular(ratings: DataFrame, catalog: DataFrame, users: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
-    """The unseen catalog items with the most distinct raters; that number is the score.
-
-    Popularity is a model of rank 1 in which every user's vector is [1].
-    """
+def popularity_model(ratings: DataFrame, catalog: DataFrame, users: DataFrame) -> FactorModel:
+    """A model of rank 1 in which each of ``users`` scores a catalog item by its number of distinct raters."""
     counts = with_rater_counts(catalog.select("item_id"), ratings)
-    popularity = FactorModel(
+    return FactorModel(
         users.select("user_id", F.array(F.lit(1.0)).alias("features")),
         materialize(counts.select("item_id", F.array(F.col("n_raters").cast("double")).alias("features"))),
         rank=1,
     )
-    return recommend(popularity, ratings, catalog, users, k)
 
 
 def recommend_or_popular(
@@ -85,8 +82,11 @@ def recommend_or_popular(
 ) -> DataFrame:
     """A list for each of ``users``, with its ``source``: the model if it knows the user, else popularity."""
     strangers = users.select("user_id").dropna().distinct().join(model.users, "user_id", "left_anti")
-    personal = recommend(model, ratings, catalog, users, k).withColumn("source", F.lit("model"))
-    popular = recommend_popular(ratings, catalog, strangers, k).withColumn("source", F.lit("popular"))
+    models = {"model": model.for_users(users), "popular": popularity_model(ratings, catalog, strangers)}
+    seen = materialize(rated_pairs(ratings, users))
+    personal, popular = (
+        recommend(scorer, seen, catalog, k=k).withColumn("source", F.lit(name)) for name, scorer in models.items()
+    )
     return personal.unionByName(popular).select("user_id", "rec_rank", "item_id", "source", "score")
 
 
@@ -100,7 +100,7 @@ def unseen_items(users: DataFrame, catalog: DataFrame, ratings: DataFrame) -> Da
     n_shards = max(1, math.ceil(catalog.count() / shard_size))
     shard = one_of(n_shards, "item_id").alias("shard")
     shelves = catalog.groupBy(shard).agg(F.collect_set("item_id").alias("items"))
-    rated = restrict(history_of(ratings, users), catalog, "item_id")
+    rated = restrict(measured(rated_pairs(ratings, users)), catalog, "item_id")
     seen = rated.groupBy("user_id", shard).agg(F.collect_set("item_id").alias("seen"))
     visits = users.select("user_id").dropna().distinct().withColumn("shard", each_of(n_shards))
     with_seen = spread(visits.join(seen, ["user_id", "shard"], "left"), "user_id", "shard")

@@ -1,9 +1,9 @@
 """Exact top-k search by dot product, without ever forming the pairs as rows.
 
 Tasks multiply a block of query vectors by a block of target vectors and emit only each query's
-winners. Targets that pass a size check are broadcast. Otherwise both sides are hashed into blocks
-of bounded size, every block of queries meets every shard of targets once, and a group limit
-merges the shards' winners.
+winners. The side that does not grow is broadcast if it passes a size check. Otherwise both sides
+are hashed into blocks of bounded size, every block of queries meets every shard of targets once,
+and a group limit merges the shards' winners.
 """
 
 import math
@@ -17,21 +17,24 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill import settings
-from tastemill.functions.arrays import earlier_copies, list_entries, to_matrix, to_numpy
-from tastemill.functions.selection import top_products
+from tastemill.functions.arrays import bounds_of, earlier_copies, list_entries, places_in_runs, to_matrix, to_numpy
+from tastemill.functions.selection import SCORES_PER_STEP, Winners, top_products
+from tastemill.functions.shortlists import shortlisted_products
 from tastemill.functions.vectors import TIE_DECIMALS, best_first
 from tastemill.operators.frames import fetch_if_at_most, shuffle_partitions, spread
 from tastemill.operators.joins import lookup, measured, restrict
 from tastemill.operators.windows import top_k
 
 MATCH_SCHEMA = "query BIGINT, place INT, target BIGINT, score DOUBLE"
-# Scores computed at a time: few enough to stay in the processor's cache.
-SCORES_PER_STEP = 1 << 19
 
 
 @dataclass(frozen=True)
 class Search:
-    """What to search for, and the names of the id and rank columns on the way in and out."""
+    """What to search for, and the names of the id and rank columns on the way in and out.
+
+    ``few_queries`` says that the targets are the side that grows. With ``tastes``, a few unit vectors,
+    the search is not exact: each query scores only a shortlist that suits the nearest of them.
+    """
 
     query_id: str
     target_id: str
@@ -39,6 +42,13 @@ class Search:
     k: int
     vector_length: int
     rounded_ties: bool = False
+    few_queries: bool = False
+    tastes: np.ndarray | None = None
+
+    def merge(self, winners: DataFrame) -> DataFrame:
+        """Each query's best among the winners that several tasks found."""
+        order = [best_first("score") if self.rounded_ties else F.desc("score"), "target"]
+        return top_k(winners, "query", order, self.k, "place")
 
 
 def top_matches(
@@ -56,6 +66,8 @@ def top_matches(
     """
     if search.k < 1:
         raise ValueError("k must be at least 1")
+    if allowed_tags is not None and (search.few_queries or search.tastes is not None):
+        raise ValueError("tags need an exact search in which the targets are the smaller side")
     spark = queries.sparkSession
     query, target = F.col(search.query_id).cast("long"), F.col(search.target_id).cast("long")
     queries = queries.select(query.alias("query"), F.col("features").alias("vector"))
@@ -65,9 +77,12 @@ def top_matches(
     if allowed_tags is not None:
         allowed_tags = allowed_tags.select(query.alias("query"), "tag")
 
-    fetched = fetch_if_at_most(targets, settings.MAX_BROADCAST_VALUES.get(spark) // max(search.vector_length, 1))
+    max_rows = settings.MAX_BROADCAST_VALUES.get(spark) // max(search.vector_length, search.k * search.few_queries, 1)
+    fetched = fetch_if_at_most(queries if search.few_queries else targets, max_rows)
     if fetched is None:
         matches = _search_in_blocks(search, queries, targets, excluded, allowed_tags)
+    elif search.few_queries:
+        matches = _scan_targets(search, queries, targets, excluded, fetched)
     else:
         matches = _search_by_broadcast(search, queries, targets, excluded, allowed_tags, fetched)
     return matches.select("query", "place", "target", "score").toDF(
@@ -91,6 +106,42 @@ def _search_by_broadcast(
     return queries.mapInArrow(lambda batches: _match(search, batches, shared.value), MATCH_SCHEMA)
 
 
+def _scan_targets(
+    search: Search, queries: DataFrame, targets: DataFrame, excluded: DataFrame | None, checked_queries: pa.Table
+) -> DataFrame:
+    """Every task holds all queries and their best targets so far, while its share of the targets streams past."""
+    shared = queries.sparkSession.sparkContext.broadcast(checked_queries.sort_by("query"))
+    if excluded is not None:
+        excluded = excluded.join(F.broadcast(queries.select("query")), "query", "left_semi")
+        barred = excluded.groupBy("target").agg(F.collect_set("query").alias("barred_for"))
+        targets = targets.join(barred, "target", "left")
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
+        for batch in batches:
+            asking = shared.value
+            if "barred_for" in batch.column_names:
+                asking = asking.append_column("excluded", _exclusions_by_query(to_numpy(asking["query"]), batch))
+            if contenders := [*best, *_match(search, asking.to_batches(), pa.table(batch))]:
+                best = [_keep_best(search, pa.concat_batches(contenders))]
+        return iter(best)
+
+    return search.merge(targets.mapInArrow(scan, MATCH_SCHEMA))
+
+
+def _exclusions_by_query(query_ids: np.ndarray, targets: pa.RecordBatch) -> pa.ListArray:
+    rows, barred_for = list_entries(targets["barred_for"])
+    places = np.searchsorted(query_ids, to_numpy(barred_for))
+    bounds = bounds_of(np.bincount(places, minlength=len(query_ids))).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, targets["target"].take(rows[np.argsort(places)]))
+
+
+def _keep_best(search: Search, matches: pa.RecordBatch) -> pa.RecordBatch:
+    query, target, score = (to_numpy(matches[name]) for name in ("query", "target", "score"))
+    order = np.lexsort((target, -np.rint(score * 10.0**TIE_DECIMALS) if search.rounded_ties else -score, query))
+    return matches.take(order[places_in_runs(query[order]) < search.k])
+
+
 def _search_in_blocks(
     search: Search, queries: DataFrame, targets: DataFrame, excluded: DataFrame | None, tags: DataFrame | None
 ) -> DataFrame:
@@ -113,8 +164,7 @@ def _search_in_blocks(
         return pa.Table.from_batches(found) if found else pa.table({})
 
     cells = by_cell(queries, one_of(n_blocks, "query")).cogroup(by_cell(targets, each_of(n_blocks)))
-    order = [best_first("score") if search.rounded_ties else F.desc("score"), "target"]
-    return top_k(cells.applyInArrow(match_cell, MATCH_SCHEMA), "query", order, search.k, "place")
+    return search.merge(cells.applyInArrow(match_cell, MATCH_SCHEMA))
 
 
 def one_of(n_groups: int, id_column: str) -> Column:
@@ -143,15 +193,13 @@ def _match(search: Search, batches: Iterable[pa.RecordBatch], target_rows: pa.Ta
     if not target_rows.num_rows:
         return
     targets = _Targets(target_rows.sort_by("target"), search)
-    decimals = TIE_DECIMALS if search.rounded_ties else None
-    step = max(8, SCORES_PER_STEP // target_rows.num_rows)
     for batch in batches:
+        step = max(8, SCORES_PER_STEP // target_rows.num_rows if search.tastes is None else batch.num_rows)
         for offset in range(0, batch.num_rows, step):
             queries = batch.slice(offset, step)
-            vectors, barred = to_matrix(queries["vector"], search.vector_length), targets.barred_for(queries)
-            query, place, target, score = top_products(vectors, targets.vectors, barred, search.k, decimals)
-            columns = [to_numpy(queries["query"])[query], place, targets.ids[target], score]
-            yield pa.record_batch(columns, ["query", "place", "target", "score"])
+            for query, place, target, score in targets.best_for(queries):
+                columns = [to_numpy(queries["query"])[query], place, targets.ids[target], score]
+                yield pa.record_batch(columns, ["query", "place", "target", "score"])
 
 
 class _Targets:
@@ -165,14 +213,23 @@ class _Targets:
             identity = np.column_stack([self.vectors, to_numpy(self._tags.indices)])
         # A target with k or more identical ones before it can win only if the query excludes enough of them.
         self._exclusions_needed = earlier_copies(identity) - search.k + 1
+        self._search = search
 
-    def barred_for(self, queries: pa.RecordBatch) -> np.ndarray:
-        """Which targets each query must not get, or cannot get anyway."""
+    def best_for(self, queries: pa.RecordBatch) -> Iterable[Winners]:
+        vectors, k = to_matrix(queries["vector"], self._search.vector_length), self._search.k
         row = target = np.empty(0, dtype=np.int64)
         if "excluded" in queries.column_names:
-            row, target = list_entries(queries["excluded"])
+            row, ids = list_entries(queries["excluded"])
+            target = np.searchsorted(self.ids, ids)
+        if self._search.tastes is not None:
+            return shortlisted_products(vectors, self.vectors, (row, target), k, self._search.tastes)
+        decimals = TIE_DECIMALS if self._search.rounded_ties else None
+        return [top_products(vectors, self.vectors, self._barred_for(queries, row, target), k, decimals)]
+
+    def _barred_for(self, queries: pa.RecordBatch, row: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Which targets each query must not get, or cannot get anyway."""
         barred = np.zeros((queries.num_rows, len(self.ids)), dtype=bool)
-        barred[row, np.searchsorted(self.ids, target)] = True
+        barred[row, target] = True
         if self._exclusions_needed.max() > 0:
             barred |= self._exclusions_needed > np.bincount(row, minlength=queries.num_rows)[:, None]
         if "tags" in queries.column_names:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import TIE_DECIMALS, dot, length
 from tastemill.model import FactorModel
-from tastemill.operators.co_likes import likes_of
 from tastemill.operators.joins import lookup
 from tastemill.operators.recommend import REPORT_LENGTH, in_catalog
 from tastemill.operators.search import Search, top_matches
@@ -18,10 +17,12 @@ def directions(factors: DataFrame, key: str) -> DataFrame:
     return sized.select(key, F.transform("features", lambda element: element / F.col("_length")).alias("features"))
 
 
-def nearest_others(queries: DataFrame, targets: DataFrame, key: str, rank: int, k: int) -> DataFrame:
+def nearest_others(
+    queries: DataFrame, targets: DataFrame, key: str, rank: int, k: int, few_queries: bool = False
+) -> DataFrame:
     """(``key``, neighbor_rank, neighbor_id, similarity) among directions; nothing is its own neighbour."""
     matches = top_matches(
-        Search(key, "neighbor_id", "neighbor_rank", k, rank, rounded_ties=True),
+        Search(key, "neighbor_id", "neighbor_rank", k, rank, rounded_ties=True, few_queries=few_queries),
         queries,
         targets.withColumnRenamed(key, "neighbor_id"),
         excluded=queries.select(key, F.col(key).alias("neighbor_id")),
@@ -37,14 +38,14 @@ def nearest_items(item_factors: DataFrame, catalog: DataFrame, rank: int, k: int
     return titled.select("item_id", "neighbor_rank", "neighbor_id", "neighbor_title", "similarity")
 
 
-def explain(lists: DataFrame, model: FactorModel, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+def explain(lists: DataFrame, model: FactorModel, likes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Beside each recommendation, the most similar item that the user liked, or nulls without one.
 
-    Each like meets only its own user's list, so the work is linear in the number of likes.
+    ``likes`` are distinct (user_id, item_id). Each meets only its own user's list, so the work is linear in them.
     """
     items = directions(in_catalog(model.items, catalog), "item_id")
     shown = materialize(lookup(lists.select("user_id", "rec_rank", "item_id"), items, "item_id", "left"))
-    liked = lookup(likes_of(ratings, catalog), items, "item_id").toDF("because_item_id", "user_id", "liked")
+    liked = lookup(likes.select("user_id", "item_id"), items, "item_id").toDF("because_item_id", "user_id", "liked")
     distance = -F.rint(F.col("similarity") * 10.0**TIE_DECIMALS)
     reasons = (
         lookup(liked, shown.dropna(subset="features"), "user_id", fan_out=REPORT_LENGTH)

@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import fold, in_split, rmse, split_name
+from tastemill.functions.ratings import DEFAULT_SPLIT, SplitRule, fold, in_split, rmse, split_name
 from tastemill.functions.vectors import dot
 from tastemill.model import FactorModel, ModelSet
 from tastemill.operators import als
 from tastemill.operators.als import AlsParams
 from tastemill.operators.frames import local_frame
+from tastemill.operators.joins import lookup
+from tastemill.sources.scratch import materialize
 
 # The values that a grid search tries by default.
 RANKS = (8, 12)
@@ -70,9 +72,11 @@ def held_out_errors(
     return [found.get(index, unscored) for index in range(len(train_means))]
 
 
-def errors_on_test_split(model: FactorModel, ratings: DataFrame, train_mean: float | None) -> dict:
+def errors_on_test_split(
+    model: FactorModel, ratings: DataFrame, train_mean: float | None, split: SplitRule = DEFAULT_SPLIT
+) -> dict:
     """A single model's ``n_scored``, ``test_rmse`` and ``baseline_rmse``."""
-    errors = model.score(ratings.where(in_split("test"))).agg(
+    errors = model.score(ratings.where(in_split("test", split))).agg(
         F.count("*").alias("n_scored"),
         rmse(F.col("score") - F.col("rating")).alias("test_rmse"),
         rmse(F.col("rating") - F.lit(train_mean)).alias("baseline_rmse"),
@@ -97,16 +101,20 @@ def grid_report(spark: SparkSession, grid: Sequence[AlsParams], errors: Sequence
     return local_frame(spark, rows, GRID_SCHEMA)
 
 
-def validation_errors(ratings: DataFrame, grid: Sequence[AlsParams] = DEFAULT_GRID) -> list[dict]:
+def validation_errors(
+    ratings: DataFrame, grid: Sequence[AlsParams] = DEFAULT_GRID, split: SplitRule = DEFAULT_SPLIT
+) -> list[dict]:
     """Fit every grid cell on the train split and score it on the validation split."""
-    train = ratings.where(in_split("train"))
+    train = ratings.where(in_split("train", split))
     models = als.train_many(train, grid)
-    return held_out_errors(models, ratings.where(in_split("validation")), [mean_rating(train)] * len(grid))
+    return held_out_errors(models, ratings.where(in_split("validation", split)), [mean_rating(train)] * len(grid))
 
 
-def grid_search(ratings: DataFrame, grid: Sequence[AlsParams] = DEFAULT_GRID) -> DataFrame:
+def grid_search(
+    ratings: DataFrame, grid: Sequence[AlsParams] = DEFAULT_GRID, split: SplitRule = DEFAULT_SPLIT
+) -> DataFrame:
     """The report of fitting and validating every grid cell."""
-    return grid_report(ratings.sparkSession, grid, validation_errors(ratings, grid))
+    return grid_report(ratings.sparkSession, grid, validation_errors(ratings, grid, split))
 
 
 def cross_validate(ratings: DataFrame, params: AlsParams = AlsParams(), n_folds: int = 5) -> DataFrame:
@@ -171,6 +179,75 @@ def convergence_curve(ratings: DataFrame, params: AlsParams = AlsParams(max_iter
     )
 
 
+def learning_curve(
+    ratings: DataFrame,
+    modulus: int = 100,
+    train_cuts: Sequence[int] = (20, 40, 60, 80),
+    test_cut: int = 80,
+    params: AlsParams = AlsParams(),
+) -> DataFrame:
+    """One row per ``train_cut``, for a model of the buckets below it, tested on the buckets from ``test_cut`` up.
+
+    ``n_covered`` counts the test ratings that the model can score. All errors are taken on the same
+    ``n_scored`` of them, those that the smallest model covers, so that they can be compared.
+    """
+    splits = [SplitRule(modulus, (cut, test_cut)) for cut in sorted(set(train_cuts))]
+    if not splits:
+        raise ValueError("a learning curve needs at least one train cut")
+    subsets = [in_split("train", split) for split in splits]
+    sizes = ratings.agg(*(F.struct(F.count_if(rows), F.avg(F.when(rows, F.col("rating")))) for rows in subsets)).first()
+    models = als.train_many(ratings, [params], subsets)
+
+    test = models.model(0).score(ratings.where(in_split("test", splits[0])), keep_unscored=True)
+    common_rating = F.when(F.isnotnull("score"), F.col("rating")).alias("rating")
+    baseline = F.lit([mean for _, mean in sizes]).cast("array<double>")[F.col("model")]
+    errors = (
+        models.score(materialize(test.select("user_id", "item_id", common_rating)))
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("n_covered"),
+            F.count("rating").alias("n_scored"),
+            rmse(F.col("score") - F.col("rating")).alias("rmse"),
+            rmse(baseline - F.col("rating")).alias("baseline_rmse"),
+        )
+    )
+    rows = [{"model": n, "train_cut": split.cuts[0], "n_train": sizes[n][0]} for n, split in enumerate(splits)]
+    cuts = local_frame(ratings.sparkSession, rows, "model INT, train_cut INT, n_train BIGINT")
+    return cuts.join(errors, "model", "left").fillna(0, ["n_covered", "n_scored"]).drop("model")
+
+
+def effect_of_accounts(ratings: DataFrame, accounts: DataFrame, params: AlsParams = AlsParams()) -> DataFrame:
+    """One row on how everybody else's test error changes if the distinct ``accounts`` are left out of training.
+
+    Both fits share their passes over the data and their start. ``n_lost`` counts the test ratings
+    that only the fit with the accounts can score; the errors are taken on the others.
+    """
+    accounts = materialize(accounts.select("user_id", F.lit(True).alias("left_out")))
+    marked = lookup(ratings, accounts, "user_id", "left")
+    train, stays = marked.where(in_split("train")), F.isnull("left_out")
+    n_dropped, mean = train.agg(F.count("left_out"), F.avg(F.when(stays, F.col("rating")))).first()
+    models = als.train_many(train, [params], [F.lit(True), stays])
+
+    test = marked.where(in_split("test") & stays).select("user_id", "item_id", "rating")
+    scored = materialize(models.model(0).score(test).withColumnRenamed("score", "score_with"))
+    rating = F.when(F.isnotnull("score"), F.col("rating"))
+    with_them, without_them = rmse(F.col("score_with") - rating), rmse(F.col("score") - rating)
+    return (
+        models.model(1)
+        .score(scored, keep_unscored=True)
+        .agg(
+            F.lit(accounts.count()).cast("long").alias("n_accounts"),
+            F.lit(n_dropped).cast("long").alias("n_dropped"),
+            F.count("score").alias("n_scored"),
+            F.count_if(F.isnull("score")).alias("n_lost"),
+            with_them.alias("rmse_with"),
+            without_them.alias("rmse_without"),
+            rmse(rating - F.lit(mean)).alias("baseline_rmse"),
+            (with_them - without_them).alias("rmse_gain"),
+        )
+    )
+
+
 def _run_trials(
     ratings: DataFrame, params: AlsParams, train: Sequence[Column], held_out: Sequence[Column]
 ) -> list[dict]:

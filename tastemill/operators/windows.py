@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.operators.joins import lookup_summary
+from tastemill.sources.scratch import materialize
+
 
 def top_k(rows: DataFrame, group: str, order: Sequence[Column | str], k: int, rank_name: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in column ``rank_name``.
@@ -15,6 +18,20 @@ def top_k(rows: DataFrame, group: str, order: Sequence[Column | str], k: int, ra
     return rows.withColumn(rank_name, place).where(F.col(rank_name) <= k)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 by ``order``, in which none may tie, in column ``name``.
+
+    Each sorted range is numbered in a task of its own. Only their sizes, one row each, meet in one place.
+    """
+    ranges = materialize(
+        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("size") - F.col("first")
+    shifted = lookup_summary(ranges, sizes.select("_range", shift.alias("_shift")), "_range")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: str, stretch: Column, totals: dict[str, str]
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import genres
-from tastemill.operators.ratings import history_of
 from tastemill.operators.recommend import LIST_LENGTH, REPORT_LENGTH, describe, recommend
 from tastemill.plans import sql
 from tastemill.sources.dataset import Dataset
@@ -37,8 +36,8 @@ FROM described WHERE rec_rank <= 20 AND genres NOTNULL GROUP BY ALL
 def recommendations_in_user_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of each requested user's 50 recommendations, keep those in genres that the user has rated."""
     data = Dataset(spark, data_dir)
-    profile = genres.genre_profile(history_of(data.ratings, data.requested_users), data.catalog)
-    return genres.keep_user_genres(_described_lists(data, LIST_LENGTH), profile)
+    lists = genres.recommend_and_flag(data.model, data.ratings, data.catalog, data.requested_users)
+    return lists.where("in_user_genres").drop("in_user_genres")
 
 
 RECOMMENDATIONS_IN_USER_GENRES_SQL = f"""

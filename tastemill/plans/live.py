@@ -5,28 +5,25 @@ for each delivery, resumes from its checkpoint and stops again, as it would unde
 ``output`` must be new, since the checkpoint belongs to this one replay.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.jobs.serving import publish_lists
 from tastemill.model import elements
 from tastemill.operators.frames import partitions_for
-from tastemill.operators.recommend import REPORT_LENGTH
+from tastemill.operators.recommend import REPORT_LENGTH, recommend
 from tastemill.plans import sql
 from tastemill.sources import files
-from tastemill.sources.archive import replay, restore_rating_files
+from tastemill.sources.archive import Replay, restore_rating_files
 from tastemill.sources.dataset import Dataset
 from tastemill.sources.models import ModelRegistry
 from tastemill.sources.scratch import new_path
 from tastemill.sources.text import stream_lines
-from tastemill.streaming.base import LiveJob
+from tastemill.streaming.base import LiveJob, wait_for_arrivals
 from tastemill.streaming.hits import HitTracker, requests_and_ratings
 from tastemill.streaming.ingest import RatingFileLoader
 from tastemill.streaming.monitoring import ErrorMonitor
 from tastemill.streaming.retraining import Retrainer
-from tastemill.streaming.serving import RequestServer
+from tastemill.streaming.serving import LiveServer, RequestServer, requests_and_events
 from tastemill.streaming.trending import TrendingItems
 from tastemill.streaming.user_vectors import FreshUserVectors
 from tastemill.streaming.votes import CurrentRatings, ItemTotals
@@ -142,7 +139,7 @@ def stream_serve_requests(
     data = Dataset(spark, data_dir)
     server = RequestServer(spark, _new_folder(spark, output))
     server.publish(data.model, data.ratings, data.table("rating_feed"), data.catalog)
-    for (requests,) in replay(n_deliveries, requested_at=data.table("rec_requests")):
+    for (requests,) in Replay(n_deliveries, requested_at=data.table("rec_requests")):
         server.catch_up(requests)
     return server.result().drop("model_version")
 
@@ -164,8 +161,8 @@ def stream_recommendation_hits(
 ) -> DataFrame:
     """Measure whether users rate the films recommended to them within a day of each request."""
     data, output = Dataset(spark, data_dir), _new_folder(spark, output)
-    lists = publish_lists(data.model, data.ratings, data.catalog, f"{output}/lists", REPORT_LENGTH)
-    job = HitTracker(spark, output, lists.read(), data.model.users)
+    lists = recommend(data.model, data.ratings, data.catalog, k=REPORT_LENGTH)
+    job = HitTracker(spark, output, lists, data.model.users)
     for requests, events in _replay_both(data, n_deliveries):
         job.catch_up(requests_and_ratings(requests, events))
     return job.result()
@@ -184,19 +181,30 @@ GROUP BY ALL
 
 
 def stream_retrain_and_swap(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, n_deliveries: int = DELIVERIES + 1
 ) -> DataFrame:
     """Answer requests while retraining on live ratings; each answer names the model version that gave it.
 
-    A delivery's requests are answered before its ratings are trained on, so no answer knows the future.
+    The server runs from start to end. Between two deliveries the retrainer learns from all ratings so
+    far and may switch it to a better model, so no answer knows the future and every winner serves.
     """
     data, output = Dataset(spark, data_dir), _new_folder(spark, output)
     registry = ModelRegistry(spark, f"{output}/registry").bootstrap(data.model)
-    server = RequestServer(spark, f"{output}/server")
-    retrainer = Retrainer(spark, f"{output}/retrainer", registry, server, data.ratings, data.catalog)
-    for requests, events in _replay_both(data, n_deliveries):
-        server.catch_up(requests)
-        retrainer.catch_up(events, partitions_for(data.table("rating_feed")))
+    server = LiveServer(spark, f"{output}/server", registry, data.ratings, data.catalog)
+    retrainer = Retrainer(spark, f"{output}/retrainer", server, data.ratings)
+    archive = _replay_both(data, n_deliveries)
+    requests, events = archive.streams
+    serving = server.start(requests_and_events(requests, events), interval="200 milliseconds")
+    try:
+        for delivery in range(n_deliveries):
+            if delivery:
+                retrainer.catch_up(events, partitions_for(data.table("rating_feed")))
+            # As in life, a rating reaches the server before any request that was made after it.
+            for arrival_time in ("received_at", "requested_at"):
+                archive.land(delivery, arrival_time)
+                wait_for_arrivals(serving)
+    finally:
+        serving.stop()
     return server.result()
 
 
@@ -208,10 +216,10 @@ def _new_folder(spark: SparkSession, output: str | None) -> str:
 
 def _backfill(job: LiveJob, data: Dataset, n_deliveries: int) -> DataFrame:
     feed = data.table("rating_feed")
-    for (events,) in replay(n_deliveries, received_at=feed):
+    for (events,) in Replay(n_deliveries, received_at=feed):
         job.catch_up(events, partitions_for(feed))
     return job.result()
 
 
-def _replay_both(data: Dataset, n_deliveries: int) -> Iterator[list[DataFrame]]:
-    return replay(n_deliveries, requested_at=data.table("rec_requests"), received_at=data.table("rating_feed"))
+def _replay_both(data: Dataset, n_deliveries: int) -> Replay:
+    return Replay(n_deliveries, requested_at=data.table("rec_requests"), received_at=data.table("rating_feed"))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs import ingest
+from tastemill.operators.pruning import dense_core
 from tastemill.operators.ratings import split_ratings, with_rater_counts
 from tastemill.plans import sql
 from tastemill.sources import text
 from tastemill.sources.archive import restore_catalog_file, restore_rating_files
 from tastemill.sources.dataset import Dataset
+from tastemill.sources.exports import read_export, require_no_export, write_export
 from tastemill.sources.scratch import new_path
 from tastemill.sources.table import Table
 
@@ -53,14 +55,23 @@ SELECT 'movie_lines', line_id, reason, line FROM parsed_catalog WHERE reason IS
 
 
 def write_rating_splits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the train, validation and test splits, each in a folder that can be read alone."""
-    table = Table(spark, output or new_path(spark, "splits"), partition_by=["split"])
-    return table.replace(split_ratings(Dataset(spark, data_dir).ratings)).read()
+    """Store the train, validation and test splits, each in a plain folder that can be read alone."""
+    splits, output = split_ratings(Dataset(spark, data_dir).ratings), output or new_path(spark, "splits")
+    write_export(splits, output, "parquet", partitionBy="split")
+    return read_export(spark, output, "parquet", schema=splits.schema)
 
 
 WRITE_RATING_SPLITS_SQL = f"WITH {sql.VALID} SELECT user_id, item_id, rating, ts, bucket, split FROM valid"
 
 
+def prune_sparse_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Drop users and films with under ten partners until none is left, and store the remaining ratings."""
+    output = output or new_path(spark, "pruned")
+    require_no_export(spark, output, overwrite=False)
+    write_export(dense_core(Dataset(spark, data_dir).ratings), output, "parquet")
+    return read_export(spark, output, "parquet")
+
+
 def merge_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the delivered files into the stored ratings, keeping each user's latest rating of each film."""
     data, output = Dataset(spark, data_dir), output or new_path(spark, "merge")

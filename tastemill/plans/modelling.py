@@ -10,6 +10,7 @@ from tastemill.jobs import training
 from tastemill.jobs.promotion import challenge
 from tastemill.model import elements
 from tastemill.operators import als, tuning
+from tastemill.operators.audit import shared_accounts
 from tastemill.operators.biases import fit_biases
 from tastemill.operators.evaluation import flag_hits, list_churn
 from tastemill.operators.fold_in import fold_in_items
@@ -63,6 +64,17 @@ def als_convergence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.convergence_curve(Dataset(spark, data_dir).ratings)
 
 
+def als_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on 20, 40, 60 and 80% of the ratings, to see what more of them buy in accuracy and coverage."""
+    return tuning.learning_curve(Dataset(spark, data_dir).ratings)
+
+
+def train_without_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train with and without the shared accounts, and measure what leaving them out does for everyone else."""
+    ratings = Dataset(spark, data_dir).ratings
+    return tuning.effect_of_accounts(ratings, shared_accounts(ratings))
+
+
 def als_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on from the stored film vectors, so that the saved result stays comparable with them."""
     data, output = Dataset(spark, data_dir), output or new_path(spark, "model")

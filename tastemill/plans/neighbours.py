@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.functions.ratings import is_liked
 from tastemill.model import vector_length
 from tastemill.operators.approximate import like_minded_users
 from tastemill.operators.clusters import taste_clusters
 from tastemill.operators.co_likes import co_liked, likes_of, recommend_by_neighbours
-from tastemill.operators.ratings import history_of
+from tastemill.operators.ratings import rated_pairs
 from tastemill.operators.recommend import REPORT_LENGTH, recommend
 from tastemill.operators.similarity import explain, nearest_items
 from tastemill.plans import sql
 from tastemill.sources.dataset import Dataset
+from tastemill.sources.scratch import materialize
 
 _DIRECTED = """
 directed AS (
@@ -60,8 +62,9 @@ FROM pairs JOIN movies ON movies.item_id = neighbor_id WHERE place <= 20
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each requested user's 20 recommendations a reason: the most similar film that they liked."""
     data = Dataset(spark, data_dir)
-    lists = recommend(data.model, data.ratings, data.catalog, data.requested_users, REPORT_LENGTH)
-    return explain(lists, data.model, history_of(data.ratings, data.requested_users), data.catalog)
+    history = materialize(rated_pairs(data.ratings, data.requested_users, is_liked().alias("liked")))
+    lists = recommend(data.model.for_users(data.requested_users), history, data.catalog, k=REPORT_LENGTH)
+    return explain(lists, data.model, history.where("liked"), data.catalog)
 
 
 EXPLAIN_RECOMMENDATIONS_SQL = f"""

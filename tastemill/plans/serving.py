@@ -4,9 +4,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.functions.ratings import in_split
 from tastemill.jobs import serving
+from tastemill.jobs.closing_report import read_closing_report, write_closing_report
 from tastemill.jobs.full_run import run_recommender
-from tastemill.operators.approximate import recommend_from_shortlist
+from tastemill.operators.approximate import recommend_from_shortlists
 from tastemill.operators.content import vectors_from_genres
 from tastemill.operators.fold_in import fold_in_users
 from tastemill.operators.ratings import rated
@@ -18,11 +20,13 @@ from tastemill.operators.recommend import (
     recommend_or_popular,
     unseen_items,
 )
+from tastemill.operators.reranking import Blend
 from tastemill.plans import sql
 from tastemill.sources.archive import restore_catalog_file, restore_rating_files
 from tastemill.sources.dataset import Dataset
 from tastemill.sources.models import save_model
 from tastemill.sources.scratch import materialize, new_path
+from tastemill.sources.table import Table
 
 
 def recommender_full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,6 +54,48 @@ SELECT user_id, rec_rank, item_id, title, genres, score FROM ranked JOIN movies
 """
 
 
+def export_closing_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each requested user's whole closing report as plain text files, and read its lines back."""
+    data, model_folder, output = Dataset(spark, data_dir), new_path(spark, "model"), output or new_path(spark, "report")
+    save_model(data.model, model_folder)
+    write_closing_report(model_folder, data.requested_users, data.ratings, data.catalog, output)
+    return read_closing_report(spark, output)
+
+
+EXPORT_CLOSING_REPORT_SQL = f"""
+WITH {sql.VALID}, {sql.ranked(sql.REQUESTED_USERS)},
+listed AS (
+    SELECT user_id, rec_rank, title, genres,
+           concat(item_id, ' ', title, '::', genres, ' Rating:', round(score, 4)::DECIMAL(18, 4)) AS entry
+    FROM ranked JOIN movies USING (item_id) WHERE rec_rank <= 50
+),
+own AS (
+    SELECT *, min(rec_rank) OVER (PARTITION BY user_id, genres) AS group_rank
+    FROM listed SEMI JOIN (FROM valid JOIN movies USING (item_id)) USING (user_id, genres)
+),
+lines AS (
+    SELECT user_id, 'top' AS section, 0 AS major, rec_rank AS minor, entry AS line FROM listed WHERE rec_rank <= 20
+    UNION ALL SELECT user_id, 'own_genres', 0, rec_rank, entry FROM own
+    UNION ALL SELECT DISTINCT user_id, 'by_genre', group_rank, 0, 'Genre recommended :' || genres FROM own
+    UNION ALL SELECT user_id, 'by_genre', group_rank, rec_rank, title FROM own
+)
+SELECT user_id, section, row_number() OVER (PARTITION BY user_id, section ORDER BY major, minor)::INT AS line_no,
+       translate(line, chr(13) || chr(10), '  ') AS line
+FROM lines
+"""
+
+
+def rerank_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pick 20 of each requested user's 50 films by a learnt blend of the score and current mean ratings.
+
+    The fitted constant and weights are written to the table ``output``.
+    """
+    data = Dataset(spark, data_dir)
+    blend = Blend.fit(data.model, *(data.ratings.where(in_split(name)) for name in ("train", "validation")))
+    Table(spark, output or new_path(spark, "blend")).replace(blend.report())
+    return blend.rerank(recommend(data.model, data.ratings, data.catalog, data.requested_users))
+
+
 def recommend_all_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every user's 50 best unseen films as a serving table, in one step."""
     data = Dataset(spark, data_dir)
@@ -170,6 +216,6 @@ def recommend_cold_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend 20 unseen films to every user from a shortlist, missing a few of the very best."""
+    """Recommend 20 unseen films to every user from a shortlist for their taste, missing a few of the very best."""
     data = Dataset(spark, data_dir)
-    return recommend_from_shortlist(data.model, data.ratings, data.catalog)
+    return recommend_from_shortlists(data.model, data.ratings, data.catalog)

@@ -35,5 +35,8 @@ CO_LIKE_TILE_ITEMS = Setting("spark.tastemill.coLikeTileItems", 2_048)
 # A join key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.tastemill.hotKeyRows", 1_000_000)
 
+# The size that a bucket of a stored table is meant to have. A lookup reads one bucket per key.
+TABLE_BUCKET_BYTES = Setting("spark.tastemill.tableBucketBytes", 16 << 20)
+
 # Most input bytes in one batch of a live job, so that a backlog is worked off in bounded steps.
 MAX_BATCH_BYTES = Setting("spark.tastemill.maxBatchBytes", 8 << 30)

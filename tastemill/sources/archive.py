@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.times import epoch_micros
-from tastemill.sources import scratch
+from tastemill.sources import files, scratch
 from tastemill.sources.dataset import stream_rows
 
 
@@ -31,18 +31,32 @@ def restore_catalog_file(lines: DataFrame) -> str:
     return folder
 
 
-def replay(n_deliveries: int, **tables: DataFrame) -> Iterator[list[DataFrame]]:
-    """Land the tables in inbox folders, one equal span of time after another, yielding their streams each time.
+class Replay:
+    """Lands tables in inbox folders, one equal span of time after another, for their ``streams`` to pick up.
 
     Each keyword names its table's arrival time column, which is never null.
     """
-    times = [rows.select(epoch_micros(column).alias("at")) for column, rows in tables.items()]
-    first, last = reduce(DataFrame.union, times).agg(F.min("at"), F.max("at")).fillna(0).first()
-    span = (last - first) // n_deliveries + 1
-    inboxes = {column: scratch.new_path(rows.sparkSession, "inbox") for column, rows in tables.items()}
-    for start in range(first, first + n_deliveries * span, span):
-        streams = []
+
+    def __init__(self, n_deliveries: int, **tables: DataFrame):
+        times = [rows.select(epoch_micros(column).alias("at")) for column, rows in tables.items()]
+        self._first, last = reduce(DataFrame.union, times).agg(F.min("at"), F.max("at")).fillna(0).first()
+        self._span = (last - self._first) // n_deliveries + 1
+        self._n_deliveries, self._tables = n_deliveries, tables
+        self._inboxes, self.streams = {}, []
         for column, rows in tables.items():
-            rows.where(epoch_micros(column).between(start, start + span - 1)).write.parquet(inboxes[column], "append")
-            streams.append(stream_rows(rows.sparkSession, inboxes[column], rows.schema))
-        yield streams
+            inbox = self._inboxes[column] = scratch.new_path(rows.sparkSession, "inbox")
+            system, location = files.resolve(rows.sparkSession, inbox)
+            system.mkdirs(location)
+            self.streams.append(stream_rows(rows.sparkSession, inbox, rows.schema))
+
+    def land(self, delivery: int, column: str) -> None:
+        start = self._first + delivery * self._span
+        is_due = epoch_micros(column).between(start, start + self._span - 1)
+        self._tables[column].where(is_due).write.parquet(self._inboxes[column], "append")
+
+    def __iter__(self) -> Iterator[list[DataFrame]]:
+        """Land each delivery of all tables in turn, and yield the streams."""
+        for delivery in range(self._n_deliveries):
+            for column in self._tables:
+                self.land(delivery, column)
+            yield self.streams

@@ -2,9 +2,13 @@
 
 import re
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
+# Hidden names that writers and file browsers leave beside the data.
+BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_superseded|_(common_|spark_)?metadata|\..*\.crc|\.DS_Store")
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in Hadoop's form."""
@@ -17,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``; none if it does not exist."""
     system, location = resolve(spark, folder)
@@ -37,12 +46,38 @@ def require_input(spark: SparkSession, pattern: str) -> None:
         raise FileNotFoundError(f"no input at {pattern}")
 
 
+def hidden_inputs(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders at or under ``pattern`` that hold data, but that Spark skips for their names."""
+    system, location = resolve(spark, pattern)
+    beside = system.globStatus(location.getParent().suffix("/[_.]*")) if location.getParent() else None
+    found = [status for status in beside or [] if fnmatchcase(status.getPath().getName(), location.getName())]
+    while system.globStatus(location.suffix("/*")):
+        found += system.globStatus(location.suffix("/[_.]*"))
+        location = location.suffix("/*")
+    skipped = []
+    for path in (status.getPath() for status in found):
+        name = path.getName()
+        is_read = name.startswith("_") and "=" in name
+        if not is_read and not any(path.toString().startswith(f"{above}/") for above, _ in skipped):
+            has_data = not BOOKKEEPING.fullmatch(name) and system.getContentSummary(path).getLength() > 0
+            skipped.append((path.toString(), has_data))
+    return [path for path, has_data in skipped if has_data]
+
+
 def require_unused(spark: SparkSession, path: str, overwrite: bool) -> None:
     """Fail if ``path`` exists, unless the caller has asked to supersede what it holds."""
     if not overwrite and exists(spark, path):
         raise FileExistsError(f"{path} already exists; request overwrite to supersede it")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, which must be unused."""
+    (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = resolve(spark, path)
     stream = system.open(location)

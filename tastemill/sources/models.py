@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.model import FactorModel
 from tastemill.operators.frames import local_frame
-from tastemill.sources import files
+from tastemill.sources.exports import read_export, write_export
 from tastemill.sources.table import Table
 
 DECISION_SCHEMA = (
@@ -16,9 +16,8 @@ DECISION_SCHEMA = (
 
 def save_model(model: FactorModel, path: str, overwrite: bool = False) -> int:
     """Save the rank and both sets of vectors in one step, and return the version they became."""
-    spark = model.items.sparkSession
-    files.require_unused(spark, path, overwrite)
-    return Table(spark, path, partition_by=["side"]).replace(model.both_sides(), rank=model.rank).version()
+    table = Table(model.items.sparkSession, path, partition_by=["side"]).require_unpublished(overwrite)
+    return table.replace(model.both_sides(), rank=model.rank).version()
 
 
 def load_model(spark: SparkSession, path: str, version: int | None = None) -> FactorModel:
@@ -31,18 +30,15 @@ def load_model(spark: SparkSession, path: str, version: int | None = None) -> Fa
     return FactorModel.from_sides(table.read(version), rank)
 
 
-def export_item_vectors(item_factors: DataFrame, path: str, overwrite: bool = False) -> str:
-    """Write one JSON line per item vector, and return the folder that holds the text files."""
-    spark = item_factors.sparkSession
-    files.require_unused(spark, path, overwrite)
-    records = item_factors.select(F.to_json(F.struct("item_id", "features")).alias("value"))
-    return Table(spark, path, file_format="text").replace(records).folders()[0]
+def export_item_vectors(item_factors: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Write one JSON line per item vector, to text files directly in the folder ``path``."""
+    write_export(item_factors.select(F.to_json(F.struct("item_id", "features"))), path, "text", overwrite)
 
 
 def read_item_export(spark: SparkSession, path: str) -> DataFrame:
     """Each exported ``record`` beside the id and vector parsed from it."""
     parsed = F.from_json("value", "item_id BIGINT, features ARRAY<DOUBLE>", {"mode": "FAILFAST"})
-    records = Table(spark, path).read().withColumn("parsed", parsed)
+    records = read_export(spark, path, "text").withColumn("parsed", parsed)
     return records.select("parsed.item_id", F.col("value").alias("record"), "parsed.features")
 
 

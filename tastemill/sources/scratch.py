@@ -10,12 +10,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.sources import files
 
 _application_folders: dict[str, str] = {}
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -40,7 +42,16 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None, compressio
     spark = reader or frame.sparkSession
     path = new_path(spark, "rows")
     frame.write.parquet(path, compression=compression)
-    return spark.read.schema(frame.schema).parquet(files.literal(path))
+    scan = spark.read.schema(frame.schema).parquet(files.literal(path))
+    _own_tables[scan] = path
+    return scan
+
+
+def release(scan: DataFrame) -> None:
+    """Free a table that ``materialize`` returned and that nothing reads any more. Other frames are left alone."""
+    if own_folder := _own_tables.pop(scan, None):
+        system, location = files.resolve(scan.sparkSession, own_folder)
+        system.delete(location, True)
 
 
 @contextmanager

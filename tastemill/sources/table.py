@@ -4,22 +4,33 @@ Spark writes each change to a new folder under ``data/``. A small numbered file
 ``versions/`` then lists the folders that make up the table. A job that stops before that file
 exists has changed nothing, and nothing that a reader may be using is altered or removed.
 A table has one writer at a time.
+
+A table with keys is partitioned by a hash bucket of its first key and sorted within each bucket.
+A lookup reads only the buckets of its keys, and the buckets multiply as the table grows.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastemill import settings
+from tastemill.operators.frames import input_bytes, partitions_for
+from tastemill.operators.joins import restrict
 from tastemill.sources import files
 
 # This many changes of one generation are rewritten as one folder of the next, so that the number
 # of folders to read, and of rewrites per row, grows only with the logarithm of the changes made.
 CHANGES_PER_MERGE = 8
+# A table is dealt into new buckets once they hold this many times their intended size.
+BUCKET_GROWTH = 4
 
 
 class IncompleteTableError(RuntimeError):
@@ -27,7 +38,10 @@ class IncompleteTableError(RuntimeError):
 
 
 class Table:
-    """A table at ``path``. ``keys`` are the columns, never null, by which ``upsert`` replaces rows."""
+    """A table at ``path``. ``keys`` are the columns, never null, by which ``upsert`` and ``merge`` replace rows.
+
+    ``bucket_by`` names the column that lookups use in a table without keys.
+    """
 
     def __init__(
         self,
@@ -35,11 +49,13 @@ class Table:
         path: str,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
+        bucket_by: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._layout = {"keys": list(keys), "partition_by": list(partition_by), "format": file_format}
+        self.keys = list(keys)
+        bucket_by = keys[0] if keys else bucket_by
+        self._layout = {"keys": self.keys, "partition_by": list(partition_by), "bucket_by": bucket_by}
 
     def version(self) -> int:
         """The current version, counted from 1, or 0 if none is finished. Found without a listing."""
@@ -54,6 +70,13 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self._version_path(1))
 
+    def require_unpublished(self, overwrite: bool) -> "Table":
+        """Unless ``overwrite`` is set, accept only a new folder or what a stopped first write left."""
+        names = set(files.children(self.spark, self.path))
+        if self.exists() or not {"data"} <= names <= {"data", "versions"}:
+            files.require_unused(self.spark, self.path, overwrite)
+        return self
+
     def properties(self, version: int | None = None) -> dict:
         """The values that writers recorded beside the rows."""
         return self._manifest(version)["properties"]
@@ -63,96 +86,139 @@ class Table:
         return self.properties().get("batch_id", -1) if self.exists() else -1
 
     def folders(self) -> list[str]:
-        """The data folders of the current version. Others under ``data/`` are superseded."""
+        """The data folders that the current version uses. Others under ``data/`` are superseded."""
         return [self._part_path(part) for part in self._manifest()["parts"]]
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows of a version, by default the current one.
 
         ``only`` holds some of the key columns and limits the read to the matching rows, before
-        any work is spent on resolving upserts.
+        any work is spent on resolving upserts. With the first key, it also limits the files read.
         """
         manifest = self._manifest(version)
-        keys = manifest["keys"]
-        oldest, *newer = [self._scan(manifest, part, only) for part in manifest["parts"]]
-        if not keys:
-            return reduce(DataFrame.unionByName, newer, oldest)
-        if newer:
-            changed = reduce(DataFrame.unionByName, newer).select(*keys)
-            oldest = oldest.join(changed, keys, "left_anti").unionByName(_combine(newer, keys))
-        return oldest.where(~F.col("_deleted")).select(*StructType.fromJson(manifest["schema"]).names)
+        if only is None:
+            return _current(manifest, *self._scans(manifest))
+        is_prunable = manifest["bucket_by"] in only.columns
+        counts = dict(only.groupBy(_bucket(manifest) if is_prunable else F.lit("")).count().collect())
+        scans = self._scans(manifest, counts if is_prunable else None)
+        if sum(counts.values()) * len(only.columns) <= settings.MAX_BROADCAST_VALUES.get(self.spark):
+            return _current(manifest, *(rows.join(F.broadcast(only), only.columns, "left_semi") for rows in scans))
+        key = F.struct(*only.columns).alias("_key")
+        return _current(manifest, *(restrict(rows.select("*", key), only.select(key), "_key") for rows in scans))
 
     def replace(self, rows: DataFrame, **properties) -> "Table":
         """Make ``rows`` the whole content."""
-        version = self.version() + 1
-        part = self._write(self._stamp(rows, version, F.lit(False)), generation=None)
-        self._commit(version, rows.schema, [part], properties)
-        return self
+        manifest = self._new_manifest(rows) | {"properties": properties}
+        return self._commit(manifest, [self._write(manifest, _stamp(manifest, rows))])
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Add rows to a table without keys. A ``batch_id`` seen before changes nothing."""
-        if self._layout["keys"]:
+        if self.keys:
             raise ValueError("a table with keys takes upserts, not appends")
-        return self._change(rows, F.lit(False), batch_id)
+        return self._change(rows, None, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, delete: Column | None = None) -> "Table":
-        """Put ``rows`` in place of all stored rows with the same keys; the rest is not rewritten.
+        """Put ``rows`` in place of all stored rows with the same keys, for frequent changes: nothing else is written.
 
         A row for which ``delete`` holds only removes. A ``batch_id`` seen before changes nothing.
         """
-        if not self._layout["keys"]:
+        if not self.keys:
             raise ValueError("an upsert needs a table with keys")
-        return self._change(rows, F.lit(False) if delete is None else delete, batch_id)
+        return self._change(rows, delete, batch_id)
+
+    def merge(self, rows: DataFrame) -> "Table":
+        """As ``upsert``, for frequent reads: the buckets of ``rows`` are rewritten, so a read stays a plain scan."""
+        if not self.exists():
+            return self.replace(rows)
+        manifest = self._next_manifest()
+        touched = {bucket for (bucket,) in rows.select(_bucket(manifest)).distinct().collect()}
+        unchanged = _current(manifest, *self._scans(manifest, touched)).join(rows, self.keys, "left_anti")
+        merged = self._write(manifest, _stamp(manifest, rows.unionByName(unchanged)))
+        rest = (_without(part, touched) for part in manifest["parts"])
+        return self._commit(manifest, [*(part for part in rest if part["files"]), merged])._grow()
 
     def compact(self) -> "Table":
-        """Rewrite the table as one folder, so that reads have no upserts to resolve."""
-        return self.replace(self.read(), **self.properties())
+        """Rewrite the table as one folder, with no upserts left to resolve and as many buckets as its size needs."""
+        manifest, rows = self._next_manifest(), self.read()
+        manifest["n_buckets"] = max(manifest["n_buckets"], self._buckets_needed(manifest))
+        return self._commit(manifest, [self._write(manifest, _stamp(manifest, rows))])
 
-    def _change(self, rows: DataFrame, delete: Column, batch_id: int | None) -> "Table":
-        version = self.version()
-        before = self._manifest(version) if version else {"parts": [], "properties": {}}
-        properties = before["properties"]
+    def _change(self, rows: DataFrame, delete: Column | None, batch_id: int | None) -> "Table":
+        manifest = self._next_manifest() if self.exists() else self._new_manifest(rows)
         if batch_id is not None:
-            if properties.get("batch_id", -1) >= batch_id:
+            if manifest["properties"].get("batch_id", -1) >= batch_id:
                 return self
-            properties["batch_id"] = batch_id
-        parts = [*before["parts"], self._write(self._stamp(rows, version + 1, delete), generation=0)]
-        while len(parts) >= CHANGES_PER_MERGE and parts[-CHANGES_PER_MERGE]["generation"] == parts[-1]["generation"]:
-            scans = [self._scan(before, part) for part in parts[-CHANGES_PER_MERGE:]]
-            merged = self._write(_combine(scans, before["keys"]), parts[-1]["generation"] + 1)
-            parts[-CHANGES_PER_MERGE:] = [merged]
-        self._commit(version + 1, rows.schema, parts, properties)
-        return self
-
-    def _stamp(self, rows: DataFrame, version: int, delete: Column) -> DataFrame:
-        if not self._layout["keys"]:
-            return rows
-        return rows.withColumns({"_version": F.lit(version).cast("long"), "_deleted": delete.eqNullSafe(True)})
-
-    def _write(self, rows: DataFrame, generation: int | None) -> dict:
+            manifest["properties"]["batch_id"] = batch_id
+        change = self._write(manifest, _stamp(manifest, rows, delete), 0 if manifest["parts"] else None)
+        parts = [*manifest["parts"], change]
+        while [part["generation"] for part in parts[-CHANGES_PER_MERGE:]] == [change["generation"]] * CHANGES_PER_MERGE:
+            combined = _newest(self._scan(manifest, parts[-CHANGES_PER_MERGE:]), self.keys)
+            change = self._write(manifest, combined, change["generation"] + 1)
+            parts[-CHANGES_PER_MERGE:] = [change]
+        return self._commit(manifest, parts)._grow()
+
+    def _grow(self) -> "Table":
+        manifest = self._manifest()
+        is_crowded = self._buckets_needed(manifest) > BUCKET_GROWTH * manifest["n_buckets"]
+        return self.compact() if manifest["bucket_by"] and is_crowded else self
+
+    def _buckets_needed(self, manifest: dict) -> int:
+        size = sum(part["file_bytes"] * sum(part["files"].values()) for part in manifest["parts"])
+        return math.ceil(size / settings.TABLE_BUCKET_BYTES.get(self.spark))
+
+    def _write(self, manifest: dict, rows: DataFrame, generation: int | None = None) -> dict:
+        """Write a folder of changes of some ``generation`` or, without one, of rows that replace no others."""
         part = {"name": uuid.uuid4().hex, "generation": generation}
-        path, file_format = self._part_path(part), self._layout["format"]
-        rows.write.save(path, file_format, partitionBy=self._layout["partition_by"] or None)
-        part["files"] = len(self.spark.read.load(files.literal(path), file_format, rows.schema).inputFiles())
-        return part
-
-    def _scan(self, manifest: dict, part: dict, only: DataFrame | None = None) -> DataFrame:
+        path, folders = self._part_path(part), manifest["partition_by"]
+        if manifest["bucket_by"]:
+            folders = ["_bucket", *folders]
+            dealt = rows.withColumn("_bucket", _bucket(manifest)).hint("rebalance", "_bucket")
+            rows = dealt.sortWithinPartitions(*folders, *(manifest["keys"] or [manifest["bucket_by"]]))
+        rows.write.parquet(path, partitionBy=folders or None)
+        written = self.spark.read.schema(rows.schema).parquet(files.literal(path))
+        names = [name.rpartition(f"{part['name']}/")[2] for name in written.inputFiles()]
+        buckets = (name.split("/")[0].removeprefix("_bucket=") if manifest["bucket_by"] else "" for name in names)
+        return part | {"files": Counter(buckets), "file_bytes": input_bytes(written) // max(1, len(names))}
+
+    def _scans(self, manifest: dict, buckets: Collection[str] | None = None) -> list[DataFrame]:
+        """The settled rows of ``buckets``, by default all, and then their upserts if there are any."""
+        parts = [part for part in manifest["parts"] if buckets is None or part["files"].keys() & buckets]
+        upserts = [part for part in parts if manifest["keys"] and part["generation"] is not None]
+        settled = self._scan(manifest, [part for part in parts if part not in upserts], buckets)
+        return [settled, self._scan(manifest, upserts, buckets)] if upserts else [settled]
+
+    def _scan(self, manifest: dict, parts: list[dict], buckets: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
         if manifest["keys"]:
             schema = schema.add("_version", "long").add("_deleted", "boolean")
-        path = self._part_path(part)
-        if not files.exists(self.spark, path):
-            raise IncompleteTableError(f"{path} is missing")
-        rows = self.spark.read.load(files.literal(path), manifest["format"], schema)
-        if len(rows.inputFiles()) != part["files"]:
-            raise IncompleteTableError(f"{path} should hold {part['files']} data files")
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+        expected = {
+            files.literal(self._part_path(part) + (bucket and f"/_bucket={bucket}")): n_files
+            for part in parts
+            for bucket, n_files in part["files"].items()
+            if buckets is None or bucket in buckets
+        }
+        # Spark finds partition columns under one folder at a time.
+        reads = [[path] for path in expected] if manifest["partition_by"] and expected else [list(expected)]
+        try:
+            rows = reduce(DataFrame.unionByName, (self.spark.read.schema(schema).parquet(*paths) for paths in reads))
+        except AnalysisException as error:
+            raise IncompleteTableError(f"{self.path} cannot be read: {error}") from error
+        if len(rows.inputFiles()) != sum(expected.values()):
+            raise IncompleteTableError(f"{self.path} should hold {sum(expected.values())} data files here")
         return rows.select(*schema.names)
 
-    def _commit(self, version: int, schema: StructType, parts: list[dict], properties: dict) -> None:
-        manifest = {**self._layout, "parts": parts, "properties": properties, "schema": schema.jsonValue()}
-        files.create_text(self.spark, self._version_path(version), json.dumps(manifest, indent=1))
+    def _new_manifest(self, rows: DataFrame) -> dict:
+        n_buckets = partitions_for(rows) if self._layout["bucket_by"] else 1
+        content = {"n_buckets": n_buckets, "parts": [], "properties": {}, "schema": rows.schema.jsonValue()}
+        return {**self._layout, **content, "version": self.version() + 1}
+
+    def _next_manifest(self) -> dict:
+        manifest = self._manifest()
+        return manifest | {"version": manifest["version"] + 1}
+
+    def _commit(self, manifest: dict, parts: list[dict]) -> "Table":
+        files.create_text(self.spark, self._version_path(manifest["version"]), json.dumps(manifest | {"parts": parts}))
+        return self
 
     def _manifest(self, version: int | None = None) -> dict:
         path = self._version_path(version or self.version())
@@ -176,10 +242,32 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _combine(changes: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Several changes as one: all rows without keys, and otherwise each key's newest rows."""
-    rows = reduce(DataFrame.unionByName, changes)
-    if not keys or len(changes) == 1:
+def _bucket(manifest: dict) -> Column:
+    key = StructType.fromJson(manifest["schema"])[manifest["bucket_by"]]
+    return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(manifest["n_buckets"])).cast("string")
+
+
+def _without(part: dict, buckets: Collection[str]) -> dict:
+    return part | {"files": {bucket: n_files for bucket, n_files in part["files"].items() if bucket not in buckets}}
+
+
+def _stamp(manifest: dict, rows: DataFrame, delete: Column | None = None) -> DataFrame:
+    if not manifest["keys"]:
         return rows
+    is_deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
+    return rows.withColumns({"_version": F.lit(manifest["version"]).cast("long"), "_deleted": is_deleted})
+
+
+def _current(manifest: dict, settled: DataFrame, upserts: DataFrame | None = None) -> DataFrame:
+    keys, names = manifest["keys"], StructType.fromJson(manifest["schema"]).names
+    if upserts is not None:
+        settled = settled.join(upserts.select(*keys), keys, "left_anti").unionByName(_newest(upserts, keys))
+    return (settled.where(~F.col("_deleted")) if keys else settled).select(*names)
+
+
+def _newest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Several changes as one: all rows without keys, and otherwise each key's newest rows."""
+    if not keys:
+        return changes
     age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
-    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")

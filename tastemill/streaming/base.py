@@ -5,9 +5,8 @@ again; each table remembers the last batch that it took and ignores a repeat.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,14 +24,12 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 class LiveJob(ABC):
     """A streaming job that keeps its tables and its checkpoint together under ``folder``."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose state Spark keeps."""
+        """The streaming part of the job, whose state Spark keeps. An aggregate hands on the groups that changed."""
         return stream
 
     @abstractmethod
@@ -54,7 +51,7 @@ class LiveJob(ABC):
         never expires outgrows the heap, so it is kept in RocksDB unless the session names a store.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
         state = {
             STATE_STORE_SETTING: self.spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE),
             "spark.sql.shuffle.partitions": n_partitions or shuffle_partitions(self.spark),
@@ -66,8 +63,8 @@ class LiveJob(ABC):
         """Resume from the checkpoint, process all that has arrived, and stop."""
         self.start(stream, n_partitions=n_partitions).awaitTermination()
 
-    def table(self, name: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", keys, partition_by)
+    def table(self, name: str, keys: Sequence[str] = (), **layout) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", keys, **layout)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch first runs the stateful operators exactly once, and hands the rest of the
@@ -76,28 +73,33 @@ class LiveJob(ABC):
             self.apply(scratch.materialize(batch, self.spark), batch_id)
 
 
-def thin_copies(stream: DataFrame) -> DataFrame:
-    """Drop most exact copies without state or shuffle.
+def wait_for_arrivals(query: StreamingQuery) -> None:
+    """Wait until a running job has processed all that has landed."""
+    # The first wait can be ended by a look at the inbox that began before the files landed.
+    query.processAllAvailable()
+    query.processAllAvailable()
 
-    Streaming deduplication has no partial step, and would send a flood of copies to one task.
-    """
 
-    def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row, only in the batch in which it first arrives.
 
-    return stream.mapInArrow(distinct_per_batch, stream.schema)
+    Streaming deduplication has no partial step, and would send a flood of copies to one task. An
+    aggregate has one. A batch's timestamp is in the checkpoint, so a replay sees the same rows.
+    """
+    copies = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    seen = copies.agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 def new_ratings(events: DataFrame) -> DataFrame:
     """The feed events that give a rating, each only the first time that it arrives."""
-    return thin_copies(rated(events)).dropDuplicates(["event_id"])
+    return first_arrivals(rated(events))
 
 
-def add_to_sums(table: Table, increments: DataFrame, key: str, batch_id: int) -> None:
-    """Add ``increments`` to the sums stored under their ``key``. All other columns are sums."""
+def add_to_sums(table: Table, increments: DataFrame, batch_id: int) -> None:
+    """Add ``increments`` to the sums stored under their keys. All other columns are sums."""
     if table.exists():
         increments = scratch.materialize(increments)
-        increments = increments.unionByName(table.read(only=increments.select(key)))
-    sums = (F.sum(column).alias(column) for column in increments.columns if column != key)
-    table.upsert(increments.groupBy(key).agg(*sums), batch_id)
+        increments = increments.unionByName(table.read(only=increments.select(*table.keys)))
+    sums = (F.sum(column).alias(column) for column in increments.columns if column not in table.keys)
+    table.upsert(increments.groupBy(*table.keys).agg(*sums), batch_id)

@@ -35,16 +35,23 @@ class HitTracker(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, lists: DataFrame, served_users: DataFrame):
         super().__init__(spark, folder)
-        self.lists = lists
-        self.served_users = served_users
-        self.requests = self.table("requests")
-        self.activity = self.table("activity")
+        self.lists = self.table("served", ["user_id"])
+        if not self.lists.exists():
+            self.switch_to(lists, served_users)
+        self.requests = self.table("requests", bucket_by="user_id")
+        self.activity = self.table("activity", bucket_by="user_id")
         self.outcomes = self.table("outcomes", ["request_id"])
 
+    def switch_to(self, lists: DataFrame, served_users: DataFrame) -> None:
+        """From the next batch on, follow the requests of ``served_users`` and hold their ratings against ``lists``."""
+        items = lists.groupBy("user_id").agg(F.collect_set("item_id").alias("items"))
+        self.lists.replace(served_users.select("user_id").join(items, "user_id", "left"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        asked = restrict(batch.where(F.isnotnull("request_id")), self.served_users, "user_id")
+        lists = materialize(self.lists.read(only=batch.select("user_id").distinct()))
+        asked = restrict(batch.where(F.isnotnull("request_id")), lists, "user_id")
         self.requests.append(asked.select(*USER_DAY, "time", "request_id"), batch_id)
-        self.activity.append(self._daily_activity(batch.where(F.isnull("request_id"))), batch_id)
+        self.activity.append(_daily_activity(batch.where(F.isnull("request_id")), lists), batch_id)
 
         # A rating bears on the requests of its own day and of the day before. Older files are skipped.
         stale = _with_neighbouring_day(batch, -1, F.isnull("request_id"))
@@ -56,17 +63,17 @@ class HitTracker(LiveJob):
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
-    def _daily_activity(self, ratings: DataFrame) -> DataFrame:
-        liked_time = F.when(F.col("liked"), F.col("time"))
-        days = ratings.groupBy(*USER_DAY, "item_id").agg(
-            F.min("time").alias("first"),
-            F.max("time").alias("last"),
-            F.min(liked_time).alias("first_liked"),
-            F.max(liked_time).alias("last_liked"),
-        )
-        listed = restrict(self.lists, ratings.select("user_id").distinct(), "user_id")
-        listed = listed.select("user_id", "item_id", F.lit(True).alias("listed"))
-        return days.join(listed, ["user_id", "item_id"], "left").fillna({"listed": False})
+
+def _daily_activity(ratings: DataFrame, lists: DataFrame) -> DataFrame:
+    liked_time = F.when(F.col("liked"), F.col("time"))
+    days = ratings.groupBy(*USER_DAY, "item_id").agg(
+        F.min("time").alias("first"),
+        F.max("time").alias("last"),
+        F.min(liked_time).alias("first_liked"),
+        F.max(liked_time).alias("last_liked"),
+    )
+    listed = lists.select("user_id", F.explode("items").alias("item_id"), F.lit(True).alias("listed"))
+    return days.join(listed, ["user_id", "item_id"], "left").fillna({"listed": False})
 
 
 def _with_neighbouring_day(rows: DataFrame, offset: int, condition: Column) -> DataFrame:

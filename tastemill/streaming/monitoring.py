@@ -33,7 +33,7 @@ class ErrorMonitor(LiveJob):
                 F.sum(error()).alias("error"),
             )
         )
-        add_to_sums(self.days, increments, "rated_day", batch_id)
+        add_to_sums(self.days, increments, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read().select(

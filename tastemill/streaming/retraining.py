@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from tastemill.functions.times import epoch_micros
 from tastemill.jobs.promotion import challenge
 from tastemill.operators.als import AlsParams
-from tastemill.operators.frames import local_frame
-from tastemill.sources.models import ModelRegistry
 from tastemill.streaming.base import LiveJob, new_ratings
-from tastemill.streaming.serving import RequestServer
+from tastemill.streaming.serving import LiveServer
 
-EVENT_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, received_at TIMESTAMP_NTZ"
 RATING = ["user_id", "item_id", "rating"]
 
 
@@ -20,33 +17,28 @@ class Retrainer(LiveJob):
 
     The challenger learns from the history and all events so far, except the last
     ``holdout_share`` of the new ones. Neither it nor the model in service has seen those, so they
-    decide between the two. After every batch ``server``, which runs as a query of its own, is
-    handed fresh offers from the model in service in one step. A registry has one retrainer.
+    decide between the two. ``server``, which runs as a query of its own, is switched to a winner
+    in one step, and is left alone otherwise. A server has one retrainer.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        registry: ModelRegistry,
-        server: RequestServer,
+        server: LiveServer,
         history: DataFrame,
-        catalog: DataFrame,
         params: AlsParams = AlsParams(),
         holdout_share: float = 0.2,
         min_events: int = 100,
     ):
         super().__init__(spark, folder)
-        self.registry = registry
+        self.registry = server.registry
         self.server = server
         self.history = history
-        self.catalog = catalog
         self.params = params
         self.holdout_share = holdout_share
         self.min_events = min_events
         self.events = self.table("events")
-        if not server.offers.exists():
-            self._publish(local_frame(spark, [], EVENT_SCHEMA))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return new_ratings(stream)
@@ -60,12 +52,8 @@ class Retrainer(LiveJob):
             is_held_out = is_new & (received >= cut)
             known = self.history.select(*RATING).unionByName(events.where(~is_held_out).select(*RATING))
             challenge(self.registry, known, events.where(is_held_out), self.params, batch_id)
-        self._publish(events)
+        self.server.follow_registry()
 
     def result(self) -> DataFrame:
         """The decisions made so far."""
         return self.registry.decisions()
-
-    def _publish(self, events: DataFrame) -> None:
-        version = self.registry.version_in_service()
-        self.server.publish(self.registry.load(version), self.history, events, self.catalog, version)

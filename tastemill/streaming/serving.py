@@ -1,19 +1,25 @@
 """Answering a stream of (request_id, user_id, requested_at) with recommendations."""
 
+from abc import abstractmethod
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.times import epoch_micros
 from tastemill.model import FactorModel
-from tastemill.operators.frames import spread
+from tastemill.operators.frames import local_frame, spread
 from tastemill.operators.joins import lookup, measured, restrict
-from tastemill.operators.ratings import history_of, rated
+from tastemill.operators.ratings import rated, rated_pairs
 from tastemill.operators.recommend import REPORT_LENGTH, recommend
 from tastemill.operators.windows import top_k
+from tastemill.sources.models import ModelRegistry
 from tastemill.sources.scratch import materialize
 from tastemill.streaming.base import LiveJob
 
 PAIR = ["user_id", "item_id"]
+EVENT = [*PAIR, "rating", "received_at"]
+ANSWER_SCHEMA = "request_id BIGINT, rec_rank INT, user_id BIGINT, item_id BIGINT, score DOUBLE, model_version INT"
 
 
 def standing_offers(
@@ -29,7 +35,7 @@ def standing_offers(
     received = materialize(restrict(received, catalog, "item_id"))
     lasting = materialize(recommend(model, ratings.select(*PAIR).unionByName(received.select(*PAIR)), catalog, k=k))
     bars = lasting.where(F.col("rec_rank") == k).select("user_id", F.col("score").alias("bar"))
-    rated_before = history_of(ratings, received.select("user_id").distinct()).select(*PAIR).distinct()
+    rated_before = rated_pairs(ratings, received.select("user_id").distinct())
     passing = (
         lookup(model.score(received), bars, "user_id", "left", profile=received)
         .where(F.isnull("bar") | (F.col("score") >= F.col("bar")))
@@ -59,42 +65,107 @@ def answer(requests: DataFrame, offers: DataFrame, k: int = REPORT_LENGTH) -> Da
     return best.select("request_id", "rec_rank", "user_id", "item_id", "score")
 
 
-class RequestServer(LiveJob):
-    """Appends each request's answer, or the fact that it has none, exactly once.
+def requests_and_events(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Both streams as one. Only requests have a ``request_id``."""
+    return requests.unionByName(rated(events).select(*EVENT), allowMissingColumns=True)
 
-    All scoring happens in ``publish``, so a batch reads neither ratings nor vectors. Publishing
-    again switches the running server to the new offers from its next batch on.
-    """
+
+class Server(LiveJob):
+    """Appends each request's answer, or the fact that it has none, exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str, k: int = REPORT_LENGTH):
         super().__init__(spark, folder)
         self.k = k
-        self.offers = self.table("offers")
         self.answers = self.table("answers")
         self.unanswered = self.table("unanswered")
 
-    def publish(
-        self, model: FactorModel, ratings: DataFrame, events: DataFrame, catalog: DataFrame, model_version: int = 1
-    ) -> "RequestServer":
-        """Serve from ``model``, leaving out ``ratings`` and, once they are received, ``events``."""
-        self.offers.replace(standing_offers(model, ratings, events, catalog, self.k), model_version=model_version)
-        return self
+    @abstractmethod
+    def offers_for(self, users: DataFrame) -> tuple[DataFrame, int]:
+        """The ``standing_offers`` of ``users``, and the version of the model behind them."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.answers.last_batch() >= batch_id:
-            # The offers may have been switched since, so go by the answers that were really given.
+            # The model may have been switched since, so go by the answers that were really given.
             answers = self.answers.read(only=batch.select("request_id"))
         else:
-            version = self.offers.version()
-            offers = self.offers.read(version, only=batch.select("user_id").distinct())
-            model_version = F.lit(self.offers.properties(version)["model_version"])
-            answers = materialize(answer(batch, offers, self.k).withColumn("model_version", model_version))
+            offers, model_version = self.offers_for(batch.select("user_id").distinct())
+            answers = materialize(answer(batch, offers, self.k).withColumn("model_version", F.lit(model_version)))
             self.answers.append(answers, batch_id)
         reason = F.when(F.isnull("user_id"), "no_user").otherwise("nothing_to_offer")
         self.unanswered.append(batch.join(answers, "request_id", "left_anti").withColumn("reason", reason), batch_id)
 
     def result(self) -> DataFrame:
-        return self.answers.read()
+        return self.answers.read() if self.answers.exists() else local_frame(self.spark, [], ANSWER_SCHEMA)
+
+
+class RequestServer(Server):
+    """Answers a stream of requests from offers that were worked out beforehand.
+
+    All scoring happens in ``publish``, so a batch reads only its users' buckets of offers. Publishing
+    again switches the running server to the new offers from its next batch on.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, k: int = REPORT_LENGTH):
+        super().__init__(spark, folder, k)
+        self.offers = self.table("offers", bucket_by="user_id")
+
+    def publish(
+        self, model: FactorModel, ratings: DataFrame, events: DataFrame, catalog: DataFrame, model_version: int = 1
+    ) -> "RequestServer":
+        """Serve from ``model``, leaving out ``ratings`` and, once they are received, ``events``."""
+        self.offers.replace(standing_offers(model, ratings, events, catalog, self.k), model_version=model_version)
+        return self
+
+    def offers_for(self, users: DataFrame) -> tuple[DataFrame, int]:
+        version = self.offers.version()
+        return self.offers.read(version, only=users), self.offers.properties(version)["model_version"]
+
+
+class LiveServer(Server):
+    """Answers ``requests_and_events`` by scoring just the users who ask, with the model that is in service.
+
+    It keeps its own record of what everyone has rated, so an answer leaves out every rating that was
+    received by the time of the request, whether or not a model has learnt from it yet. A batch reads
+    only its users' buckets of that record and of the user vectors.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        registry: ModelRegistry,
+        history: DataFrame,
+        catalog: DataFrame,
+        k: int = REPORT_LENGTH,
+    ):
+        super().__init__(spark, folder, k)
+        self.registry = registry
+        self.catalog = catalog
+        self.history, self.events, self.vectors = (
+            self.table(name, bucket_by="user_id") for name in ("history", "events", "vectors")
+        )
+        if not self.history.exists():
+            self.history.replace(history.select(*PAIR).distinct())
+        self.follow_registry()
+
+    def follow_registry(self) -> None:
+        """Switch to the version in service, if that is another. A running server uses it from its next batch on."""
+        version = self.registry.version_in_service()
+        if not self.vectors.exists() or self.vectors.properties()["model_version"] != version:
+            self.vectors.replace(self.registry.load(version).users, model_version=version)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.events.append(batch.where(F.isnull("request_id")).select(*EVENT), batch_id)
+        requests = batch.where(F.isnotnull("request_id")).select("request_id", "user_id", "requested_at")
+        if not requests.isEmpty():
+            super().apply(requests, batch_id)
+
+    def offers_for(self, users: DataFrame) -> tuple[DataFrame, int]:
+        version = self.vectors.version()
+        model_version = self.vectors.properties(version)["model_version"]
+        model = replace(self.registry.load(model_version), users=materialize(self.vectors.read(version, only=users)))
+        history, events = materialize(self.history.read(only=users)), self.events.read(only=users)
+        return standing_offers(model, history, events, self.catalog, self.k), model_version
 
 
 def _stands_at(moment: Column) -> Column:

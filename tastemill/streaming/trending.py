@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tastemill.operators.ratings import rated
 from tastemill.operators.recommend import REPORT_LENGTH
 from tastemill.operators.windows import top_k
-from tastemill.streaming.base import LiveJob, thin_copies
+from tastemill.sources.scratch import materialize
+from tastemill.streaming.base import LiveJob, add_to_sums, first_arrivals
 
 
 class TrendingItems(LiveJob):
@@ -16,25 +17,25 @@ class TrendingItems(LiveJob):
     counts that just changed, and no batch has to rank all items again.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, period_days: int = 7, k: int = REPORT_LENGTH):
         super().__init__(spark, folder)
         self.period_days = period_days
         self.k = k
+        self.counts = self.table("counts", ["period_start", "item_id"])
         self.charts = self.table("charts", ["period_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        days = thin_copies(rated(stream).select(F.col("rated_at").cast("date").alias("day"), "item_id", "user_id"))
+        days = rated(stream).select(F.col("rated_at").cast("date").alias("day"), "item_id", "user_id")
         periods = F.array(*(F.date_sub("day", back) for back in range(self.period_days)))
-        visits = days.select(F.explode(periods).alias("period_start"), "item_id", "user_id")
-        return visits.dropDuplicates().groupBy("period_start", "item_id").agg(F.count("*").alias("n_users"))
+        return first_arrivals(days.select(F.explode(periods).alias("period_start"), "item_id", "user_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        contenders = batch
+        newcomers = materialize(batch.groupBy(*self.counts.keys).agg(F.count("*").alias("n_users")))
+        add_to_sums(self.counts, newcomers, batch_id)
+        contenders = self.counts.read(only=newcomers.drop("n_users"))
         if self.charts.exists():
-            charted = self.charts.read(only=batch.select("period_start").distinct()).drop("trend_rank")
-            both = batch.unionByName(charted)
+            charted = self.charts.read(only=newcomers.select("period_start").distinct()).drop("trend_rank")
+            both = contenders.unionByName(charted)
             contenders = both.groupBy("period_start", "item_id").agg(F.max("n_users").alias("n_users"))
         charts = top_k(contenders, "period_start", [F.desc("n_users"), "item_id"], self.k, "trend_rank")
         self.charts.upsert(charts.select("period_start", "trend_rank", "item_id", "n_users"), batch_id)

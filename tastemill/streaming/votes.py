@@ -17,8 +17,6 @@ PAIR = ["user_id", "item_id"]
 class CurrentRatings(LiveJob):
     """Keeps (user_id, item_id, rating, event_id); a withdrawn vote has no row."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.votes = self.table("votes", PAIR)
@@ -36,26 +34,27 @@ class CurrentRatings(LiveJob):
 
 
 class ItemTotals(CurrentRatings):
-    """Also keeps each item's number of votes and their sum, by retracting every vote that is replaced."""
+    """Also keeps each item's number of votes per rating value, by retracting every vote that is replaced.
+
+    Unlike a running sum of ratings, whole counts forget a retracted vote exactly, however large it was.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
         self.catalog = catalog
-        self.totals = self.table("totals", ["item_id"])
+        self.totals = self.table("totals", ["item_id", "rating"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The totals go first: if the job stops in between, the old votes are no longer needed.
-        changes = batch.where(F.isnotnull("rating")).withColumn("sign", F.lit(1))
+        changes = batch.withColumn("sign", F.isnotnull("rating").cast("int")).fillna({"rating": 0.0})
         if self.votes.exists():
             changes = changes.unionByName(self.votes.read(only=batch.select(*PAIR)).withColumn("sign", F.lit(-1)))
-        touched = changes.unionByName(batch.where(F.isnull("rating")).withColumn("sign", F.lit(0)))
-        increments = touched.groupBy("item_id").agg(
-            F.sum("sign").alias("n_votes"), F.sum(F.col("sign") * F.col("rating")).alias("total")
-        )
-        add_to_sums(self.totals, increments, "item_id", batch_id)
+        add_to_sums(self.totals, changes.groupBy(*self.totals.keys).agg(F.sum("sign").alias("n_votes")), batch_id)
         super().apply(batch, batch_id)
 
     def result(self) -> DataFrame:
         """(item_id, title, n_votes, mean_rating) for every item with an event."""
-        titled = self.totals.read().join(self.catalog, "item_id", "left")
+        total = F.sum(F.col("n_votes") * F.col("rating")).alias("total")
+        per_item = self.totals.read().groupBy("item_id").agg(F.sum("n_votes").alias("n_votes"), total)
+        titled = per_item.join(self.catalog, "item_id", "left")
         return titled.select("item_id", "title", "n_votes", F.try_divide("total", "n_votes").alias("mean_rating"))

@@ -26,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic data folder of about 60,000 ratings, for tests of model quality."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,6 +1,9 @@
 """The command line, from text files to printed recommendations."""
 
+import math
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -36,6 +39,24 @@ def test_the_separate_commands_agree_with_the_full_run(spark, inputs, output, ca
     full_run = Table(spark, f"{output}/run/recommendations").read().where("in_top_20").select(*report.columns)
     assert tuples(report) == tuples(full_run) and report.count() == 40
 
+    main(f"export {tables} --user 2 5 --output {output}/text".split())
+    main(f"export {tables} --user 5 --output {output}/text --overwrite".split())
+    capsys.readouterr()
+    main(f"show --report {output}/text --user 5".split())
+    printed = capsys.readouterr().out
+    assert printed + "\n" == "".join(part.read_text() for part in Path(output, "text").glob("*.txt"))
+    assert re.findall("^User.*", printed, re.M) == ["User 5: top", "User 5: own_genres", "User 5: by_genre"]
+
+
+def test_the_split_can_be_chosen(spark, world, inputs, output):
+    sources = f"--ratings {inputs}/ratings.dat --catalog {inputs}/movies.dat"
+    main(f"run {sources} --user 2 --output {output} {QUICK_GRID} --modulus 7 --cuts 3 6".split())
+    buckets = [math.fmod(row[3], 7) for row in world.ratings]
+    sizes = [sum(low <= bucket < high for bucket in buckets) for low, high in ((-7, 3), (3, 6), (6, 7))]
+    assert list(Table(spark, f"{output}/split_counts").read().first()) == sizes
+    for table, size in (("grid", sizes[1]), ("summary", sizes[2])):
+        assert size - 5 <= Table(spark, f"{output}/training/{table}").read().first().n_scored <= size
+
 
 def test_a_plan_writes_its_result(spark, world, output):
     main(["plan", "rating_summary", "--data", world.folder, "--output", output])

@@ -15,6 +15,8 @@ FIXED_ROW_COUNTS = {
     "als_cross_validation": 5,
     "als_time_backtest": 4,
     "als_convergence_curve": 20,
+    "als_learning_curve": 4,
+    "train_without_shared_accounts": 1,
     "tune_on_sample_and_refit": 1,
     "retrain_and_promote": 1,
 }

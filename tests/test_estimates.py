@@ -7,16 +7,22 @@ import pandas as pd
 import pytest
 
 from tastemill.model import FactorModel
-from tastemill.operators.approximate import like_minded_users, recommend_from_shortlist
+from tastemill.operators.approximate import RecallNotReachedError, like_minded_users, recommend_from_shortlists
 from tastemill.operators.clusters import taste_clusters
 from tastemill.operators.recommend import recommend
 from tastemill.plans import evaluation, modelling, neighbours, profiling, serving, sql
+from tastemill.session import configured
 from tastemill.sources.dataset import Dataset
 from tests import brute_force
 from tests.support import frame, tuples, vectors
 from tests.world import query
 
 USER_FACTORS = "user_id LONG, features ARRAY<DOUBLE>"
+OTHER_LAYOUT = {
+    "spark.sql.shuffle.partitions": 7,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 100,
+}
 
 
 @pytest.fixture(params=["odd rows", "sample"])
@@ -62,7 +68,39 @@ def test_the_shortlist_widens_for_varied_tastes_and_yields_to_a_user_who_has_see
         frame(spark, "item_id LONG, features ARRAY<DOUBLE>", enumerate(items)),
     )
     seen = frame(spark, "user_id LONG, item_id LONG", [(0, item) for item in range(400)])
-    check_lists(recommend_from_shortlist(model, seen, model.items, n_probes=5), model, seen, model.items)
+    check_lists(recommend_from_shortlists(model, seen, model.items), model, seen, model.items)
+
+
+def test_a_taste_minority_gets_its_own_films_in_any_layout(spark):
+    random = np.random.default_rng(0)
+    users, items = random.normal([3, 0, 0, 0], 0.3, (2000, 4)), random.normal([1, 0, 0, 0], 0.3, (3000, 4))
+    users[:20], items[:30] = random.normal([0, 0, 0, 3], 0.3, (20, 4)), random.normal([-1, 0, 0, 3], 0.1, (30, 4))
+    model = FactorModel.of(
+        frame(spark, USER_FACTORS, enumerate(users)),
+        frame(spark, "item_id LONG, features ARRAY<DOUBLE>", enumerate(items)),
+    )
+    seen = frame(spark, "user_id LONG, item_id LONG", [])
+    lists = tuples(recommend_from_shortlists(model, seen, model.items))
+    assert [item < 30 for _, _, item, _ in lists] == [True] * 20 * 20 + [False] * 1980 * 20
+    with configured(spark, OTHER_LAYOUT):
+        assert tuples(recommend_from_shortlists(model, seen, model.items)) == lists
+
+
+def test_similar_users_and_clusters_do_not_depend_on_the_layout(spark):
+    users = frame(spark, USER_FACTORS, enumerate(np.random.default_rng(1).normal(size=(2000, 4))))
+    expected = tuples(like_minded_users(users, 4, reach=16)), tuples(taste_clusters(users, 4).drop("sq_distance"))
+    with configured(spark, OTHER_LAYOUT):
+        users = users.repartition(3)
+        assert tuples(like_minded_users(users, 4, reach=16)) == expected[0]
+        assert tuples(taste_clusters(users, 4).drop("sq_distance")) == expected[1]
+
+
+def test_a_hard_search_reaches_its_recall_or_fails(spark):
+    users = dict(enumerate(np.random.default_rng(2).normal(size=(1500, 40))))
+    rows = frame(spark, USER_FACTORS, users.items())
+    with pytest.raises(RecallNotReachedError):
+        like_minded_users(rows, 40, reach=16, max_reach=16)
+    check_neighbours(like_minded_users(rows, 40, reach=64), users)
 
 
 def test_similar_users(spark, folder):
@@ -131,6 +169,17 @@ def test_monthly_summary(spark, folder):
         assert found[:2] == expected[:2] and found[2:] == pytest.approx(expected[2:], rel=0.05, abs=2)
 
 
+def test_a_fit_explains_much_of_its_train_split(spark, sample_dir):
+    model = FactorModel.from_sides(modelling.train_als(spark, sample_dir), 8)
+    scored = model.score(Dataset(spark, sample_dir).ratings.where("ts % 10 < 6")).toPandas()
+    assert brute_force.rmse(scored.score - scored.rating) <= 0.75 * scored.rating.std(ddof=0)
+
+
+def test_more_ratings_buy_accuracy(spark, sample_dir):
+    fewest, *_, most = modelling.als_learning_curve(spark, sample_dir).orderBy("train_cut").collect()
+    assert most.rmse < 0.9 * most.baseline_rmse and most.rmse < 0.95 * fewest.rmse
+
+
 def test_every_fold_beats_the_mean_rating_by_a_tenth(spark, sample_dir):
     folds = modelling.als_cross_validation(spark, sample_dir).collect()
     assert all(row.rmse < 0.9 * row.baseline_rmse for row in folds)

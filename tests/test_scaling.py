@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from tastemill import settings
 from tastemill.operators.joins import hot_keys, lookup
-from tastemill.operators.windows import running_totals
-from tastemill.plans import genres, profiling, serving
+from tastemill.operators.windows import numbered, running_totals
+from tastemill.plans import genres, neighbours, profiling, serving
 from tastemill.session import configured
-from tastemill.streaming.base import thin_copies
-from tests.support import NO_BROADCASTS, frame, physical_plan, tuples
+from tastemill.streaming.base import first_arrivals
+from tests.support import NO_BROADCASTS, frame, physical_plan, tuples, written_plans
 
 
 @pytest.fixture
@@ -47,9 +47,35 @@ def test_any_number_of_hot_keys_is_spread(spark, max_broadcast):
 
 
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(skewed):
-    thinned = thin_copies(skewed)
-    assert "Exchange" not in physical_plan(thinned)
-    assert thinned.where("key = 0").count() == 8 and tuples(thinned.distinct()) == tuples(skewed.distinct())
+    thinned = first_arrivals(skewed)
+    plan = physical_plan(thinned)
+    assert plan.index("Exchange") < plan.rindex("HashAggregate") and plan.count("Exchange") == 1 and "Arrow" not in plan
+    assert tuples(thinned) == tuples(skewed.distinct())
+
+
+@pytest.mark.parametrize(
+    ("plan", "n_scans"),
+    [
+        (genres.recommendations_in_user_genres, 1),
+        (genres.recommendations_by_genre, 1),
+        (genres.recommend_within_genres, 1),
+        (neighbours.explain_recommendations, 1),
+        (serving.recommend_with_fallback, 2),
+    ],
+)
+def test_the_history_is_scanned_once_and_reduced_before_its_shuffle(spark, world, plan, n_scans):
+    """The fallback's second scan counts the raters of every film."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}):
+        with written_plans() as plans:
+            plans.append(physical_plan(plan(spark, world.folder)))
+    *before_scans, _ = "".join(plans).split("/ratings.parquet")
+    assert len(before_scans) == n_scans
+    assert all("Aggregate" in above[above.rindex("Exchange") :] for above in before_scans)
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.enabled": False}):
+        assert tuples(numbered(spark.range(500), [F.desc("id")], "n")) == [(n, 499 - n) for n in range(500)]
 
 
 def test_running_totals_carry_over_stretches_and_include_ties(spark):

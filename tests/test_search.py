@@ -7,12 +7,15 @@ from hypothesis import strategies as st
 
 from tastemill.functions.selection import top_products
 from tastemill.model import FactorModel
+from tastemill.operators import search
 from tastemill.operators.content import vectors_from_genres
-from tastemill.operators.recommend import recommend
+from tastemill.operators.recommend import audiences, recommend
 from tastemill.plans import serving
+from tastemill.session import configured
+from tastemill.sources.table import Table
 from tests import brute_force
 from tests.support import assert_same_rows, frame, tuples
-from tests.world import RANK
+from tests.world import RANK, query
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -98,3 +101,36 @@ def test_an_unseen_genre_weighs_nothing(spark):
     factors = frame(spark, "item_id LONG, features ARRAY<DOUBLE>", [(1, [1.0]), (2, [3.0])])
     predicted = dict(tuples(vectors_from_genres(factors, catalog, rank=1)))
     assert predicted == {3: [pytest.approx(2.0)], 4: [pytest.approx(2.0)], 5: [pytest.approx(1.5)]}
+
+
+def test_audiences_fetch_no_user_and_merge_any_number_of_batches(spark, data, world, monkeypatch):
+    fetched, fetch = [], search.fetch_if_at_most
+    monkeypatch.setattr(search, "fetch_if_at_most", lambda *arguments: fetched.append(fetch(*arguments)) or fetched[-1])
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        found = audiences(data.model, data.ratings, data.catalog, k=6).toArrow()
+    assert_same_rows(found, query(world.folder, f"FROM ({serving.AUDIENCE_FOR_ITEMS_SQL}) WHERE user_rank <= 6"))
+    assert [set(rows[0].to_pylist()) for rows in fetched] == [world.items.keys() & world.catalog]
+
+
+def test_reranking_equals_a_plain_ridge_regression(spark, world, output, strategy):
+    train = world.split("train")
+    overall, sides = np.mean([row[2] for row in train]), [brute_force.grouped(train, side) for side in (0, 1)]
+
+    def signals(*pair):
+        own = ([row[2] for row in side.get(key, [])] for side, key in zip(sides, pair))
+        return [1, world.users[pair[0]] @ world.items[pair[1]], *(np.mean(stars + [overall] * 20) for stars in own)]
+
+    fitted = [row for row in world.split("validation") if row[0] in world.users and row[1] in world.items]
+    design = np.vstack([[signals(*row[:2]) for row in fitted], np.eye(4)[1:]])
+    weights = np.linalg.lstsq(design, [row[2] for row in fitted] + [0] * 3)[0]
+    expected = []
+    for user in sorted({row[1] for row in world.tables["rec_requests"]} & world.users.keys()):
+        first_stage = brute_force.lists({user: world.users[user]}, world.items, world.ratings, world.catalog, 50)
+        blended = {item: signals(user, item) @ weights for item in first_stage["item_id"].to_pylist()}
+        best = sorted(blended, key=lambda item: (-round(blended[item], 9), item))[:20]
+        expected += [(user, place, item, blended[item]) for place, item in enumerate(best, 1)]
+
+    found = tuples(serving.rerank_recommendations(spark, world.folder, output))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected], abs=1e-9)
+    assert list(Table(spark, output).read().first()) == pytest.approx([len(fitted), *weights])

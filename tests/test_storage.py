@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill import settings
 from tastemill.plans import loading, modelling
+from tastemill.session import configured
 from tastemill.sources import files, models, scratch, table
 from tastemill.sources.table import IncompleteTableError, Table
-from tests.support import assert_same_vectors, crash_before, frame, tuples, vectors
+from tests.support import assert_same_vectors, crash_before, frame, physical_plan, tuples, vectors
 
 SCHEMA = "key LONG, value STRING"
 
@@ -43,6 +45,31 @@ def test_upserts_replace_and_delete_whole_keys_through_merges(spark, output, mon
     assert tuples(stored.read()) == tuples(stored.compact().read()) and len(stored.folders()) == 1
 
 
+def buckets_read(rows):
+    return {name.split("/")[-2] for name in rows.inputFiles()}
+
+
+def test_buckets_multiply_with_the_table_and_a_lookup_reads_one(spark, output, strategy):
+    stored = Table(spark, output, keys=["key"])
+    with configured(spark, {settings.TABLE_BUCKET_BYTES.name: 20_000}):
+        stored.upsert(frame(spark, SCHEMA, [(7, "old")]), batch_id=0)
+        stored.upsert(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"), batch_id=1)
+        stored.upsert(frame(spark, SCHEMA, [(7, "new")]), batch_id=2)
+    one = stored.read(only=frame(spark, "key LONG", [(7,)]))
+    assert tuples(one) == [(7, "new")] and len(buckets_read(one)) == 1
+    assert len(buckets_read(stored.read())) > 4 and stored.read().count() == 5000 and stored.last_batch() == 2
+
+    before = set(stored.read().inputFiles())
+    merged = stored.merge(frame(spark, SCHEMA, [(7, "merged")])).read()
+    assert tuples(merged.where("key = 7")) == [(7, "merged")] and merged.count() == 5000
+    assert len(set(merged.inputFiles()) - before) == 1 and "Exchange" not in physical_plan(merged)
+
+
+def test_a_read_after_a_rating_merge_is_a_plain_scan(spark, world):
+    plan = physical_plan(loading.merge_rating_files(spark, world.folder))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_a_repeated_batch_is_ignored(spark, output, monkeypatch):
     monkeypatch.setattr(table, "CHANGES_PER_MERGE", 2)
     stored = Table(spark, output, partition_by=["value"])
@@ -60,8 +87,7 @@ def test_a_version_cannot_be_written_twice(spark, output):
 
 def test_each_split_can_be_read_alone(spark, world, output):
     loading.write_rating_splits(spark, world.folder, output)
-    (folder,) = Table(spark, output).folders()
-    assert tuples(spark.read.parquet(f"{folder}/split=test").drop("bucket")) == sorted(world.split("test"))
+    assert tuples(spark.read.parquet(f"{output}/split=test").drop("bucket")) == sorted(world.split("test"))
 
 
 def test_a_saved_model_is_superseded_only_on_request(spark, data, world, output):
@@ -72,11 +98,12 @@ def test_a_saved_model_is_superseded_only_on_request(spark, data, world, output)
     assert_same_vectors(vectors(models.load_model(spark, output).users, "user_id"), world.users, tolerance=0)
 
 
-def test_an_unfinished_model_is_refused(spark, data, output):
+def test_an_unfinished_model_is_refused_and_can_be_saved_again(spark, data, output):
     with crash_before("versions"):
         models.save_model(data.model, output)
     with pytest.raises(IncompleteTableError):
         models.load_model(spark, output)
+    assert models.save_model(data.model, output) == 1
 
 
 def test_a_model_that_lost_a_file_is_refused(spark, data, output):
@@ -88,13 +115,34 @@ def test_a_model_that_lost_a_file_is_refused(spark, data, output):
 
 def test_the_item_export_is_exact_and_readable_without_spark(spark, world, output):
     assert_same_vectors(vectors(modelling.export_item_factors(spark, world.folder, output), "item_id"), world.items, 0)
-    (folder,) = Table(spark, output).folders()
-    records = [json.loads(line) for part in Path(folder).glob("*.txt") for line in part.read_text().splitlines()]
+    records = [json.loads(line) for part in Path(output).glob("*.txt") for line in part.read_text().splitlines()]
     assert_same_vectors({record["item_id"]: record["features"] for record in records}, world.items, 0)
     with pytest.raises(FileExistsError):
         modelling.export_item_factors(spark, world.folder, output)
 
 
+def test_an_export_can_be_rerun_and_overwritten_and_loses_no_file(spark, data, world, output):
+    with crash_before("_SUCCESS"):
+        models.export_item_vectors(data.model.items, output)
+    with pytest.raises(IncompleteTableError):
+        models.read_item_export(spark, output)
+    models.export_item_vectors(data.model.items, output)
+    assert spark.read.text(output).count() == len(world.items)
+
+    Path(output, "notes").touch()
+    earlier = {part.name for part in Path(output).rglob("*.txt")}
+    models.export_item_vectors(data.model.items.where("item_id = 1"), output, overwrite=True)
+    assert spark.read.text(output).count() == 1 and Path(output, "notes").exists()
+    assert {part.name for part in Path(output, "_superseded").rglob("*.txt")} == earlier
+
+
+def test_only_scratch_tables_can_be_released(spark, data):
+    own = scratch.materialize(spark.range(3))
+    for rows, stays in ((data.catalog, True), (own.select("id"), True), (own, False)):
+        scratch.release(rows)
+        assert files.exists(spark, rows.inputFiles()[0]) == stays
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     outer = scratch.materialize(spark.range(3))
     with scratch.scope(spark):

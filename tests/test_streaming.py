@@ -7,15 +7,16 @@ import pytest
 
 from tastemill.operators.als import AlsParams
 from tastemill.operators.recommend import recommend
-from tastemill.plans import live
+from tastemill.plans import live, sql
 from tastemill.sources.dataset import SCHEMAS
 from tastemill.sources.models import ModelRegistry
 from tastemill.sources.text import stream_lines
+from tastemill.streaming.base import wait_for_arrivals
 from tastemill.streaming.hits import HitTracker, requests_and_ratings
 from tastemill.streaming.ingest import RatingFileLoader
 from tastemill.streaming.monitoring import ErrorMonitor
 from tastemill.streaming.retraining import Retrainer
-from tastemill.streaming.serving import RequestServer
+from tastemill.streaming.serving import LiveServer, RequestServer, requests_and_events
 from tastemill.streaming.trending import TrendingItems
 from tastemill.streaming.user_vectors import FreshUserVectors
 from tastemill.streaming.votes import CurrentRatings, ItemTotals
@@ -76,6 +77,15 @@ def test_a_late_event_neither_overwrites_nor_revives(spark, output, deliver):
     assert tuples(job.result()) == [(1, 10, 4.0, 1)]
 
 
+@pytest.mark.parametrize("n_first", [2, 3])
+def test_a_huge_vote_that_is_withdrawn_leaves_no_trace(spark, data, output, deliver, n_first):
+    events = [(n, user, 1, stars, START, START) for n, (user, stars) in enumerate([(1, 4.0), (2, 1e17), (2, None)])]
+    job = ItemTotals(spark, output, data.catalog)
+    for batch in filter(None, (events[:n_first], events[n_first:])):
+        job.catch_up(deliver("rating_feed", batch))
+    assert tuples(job.result().drop("title")) == [(1, 1, 4.0)]
+
+
 def test_trending_items(spark, world, output, run_disturbed):
     charts = run_disturbed(TrendingItems(spark, output), "charts")
     assert_same_rows(charts.toArrow(), query(world.folder, live.STREAM_TRENDING_ITEMS_SQL))
@@ -138,18 +148,18 @@ def test_each_file_is_loaded_once(spark, tmp_path, output):
 
 def test_a_running_server_switches_to_the_better_model(spark, data, world, output, deliver):
     registry = ModelRegistry(spark, f"{output}/registry").bootstrap(data.model)
-    server = RequestServer(spark, f"{output}/server")
-    params = AlsParams(3, 0.05, 4)
-    retrainer = Retrainer(spark, f"{output}/trainer", registry, server, data.ratings, data.catalog, params)
-    serving = server.start(deliver("rec_requests", [(1, 2, START)]), interval="200 milliseconds")
+    server = LiveServer(spark, f"{output}/server", registry, data.ratings, data.catalog)
+    retrainer = Retrainer(spark, f"{output}/trainer", server, data.ratings, AlsParams(3, 0.05, 4))
+    streams = deliver("rec_requests", [(1, 2, START)]), deliver("rating_feed", [])
+    serving = server.start(requests_and_events(*streams), interval="200 milliseconds")
     try:
-        serving.processAllAvailable()
+        wait_for_arrivals(serving)
         events = deliver("rating_feed", world.tables["rating_feed"])
-        with crash_before("offers/versions"):
+        with crash_before("vectors/versions"):
             retrainer.catch_up(events)
         retrainer.catch_up(events)
         deliver("rec_requests", [(2, 2, START + dt.timedelta(days=30))])
-        serving.processAllAvailable()
+        wait_for_arrivals(serving)
     finally:
         serving.stop()
 
@@ -163,21 +173,29 @@ def test_a_running_server_switches_to_the_better_model(spark, data, world, outpu
 
 def test_small_batches_add_up_to_a_retraining(spark, data, output, deliver):
     registry = ModelRegistry(spark, f"{output}/registry").bootstrap(data.model)
-    inputs = registry, RequestServer(spark, f"{output}/server"), data.ratings, data.catalog
-    retrainer = Retrainer(spark, f"{output}/trainer", *inputs, AlsParams(2, 10.0, 1), min_events=10)
+    server = LiveServer(spark, f"{output}/server", registry, data.ratings, data.catalog)
+    retrainer = Retrainer(spark, f"{output}/trainer", server, data.ratings, AlsParams(2, 10.0, 1), min_events=10)
     for first, n_decisions in ((0, 1), (5, 2)):
         retrainer.catch_up(deliver("rating_feed", [(n, 2, 1, 4.0, START, START) for n in range(first, first + 5)]))
         assert registry.decisions().count() == n_decisions
-    assert registry.version_in_service() == 1
+    assert registry.version_in_service() == 1 and server.vectors.version() == 1
 
 
 def test_the_retraining_backfill_answers_with_the_version_that_it_names(spark, world, output):
     answers = live.stream_retrain_and_swap(spark, world.folder, output)
     registry = ModelRegistry(spark, f"{output}/registry")
-    assert tuples(answers.select("model_version").distinct()) == [(1,), (2,)]
+    promoted = tuples(registry.decisions().where("promoted").select("candidate_version"))
+    assert tuples(answers.select("model_version").distinct()) == promoted and promoted[:2] == [(1,), (2,)]
     assert answers.count() == answers.select("request_id", "rec_rank").distinct().count()
-    for version in (1, 2):
+    for (version,) in promoted:
         given = answers.where(f"model_version = {version}").drop("model_version")
         assert tuples(registry.load(version).score(given.drop("score"))) == tuples(given)
     contests = registry.decisions().where("candidate_version > 1").collect()
     assert len(contests) == 2 and all(row.promoted == (row.new_rmse < row.stored_rmse) for row in contests)
+
+    asked_at = {request: moment for request, _, moment in world.tables["rec_requests"]}
+    received = query(world.folder, f"WITH {sql.LIVE} SELECT user_id, item_id, min(received_at) FROM live GROUP BY ALL")
+    first_rated = {(user, item): moment for user, item, moment in zip(*received.to_pydict().values())}
+    first_rated |= dict.fromkeys((row[:2] for row in world.ratings), dt.datetime.min)
+    for row in answers.collect():
+        assert asked_at[row.request_id] < first_rated.get((row.user_id, row.item_id), dt.datetime.max)

@@ -54,7 +54,7 @@ def test_load_reads_a_folder_and_quarantines_lines_unchanged(spark, write, tmp_p
     loaded = ingest.load_ratings(spark, str(tmp_path / "in"), output, LineFormat(separator="|"))
     assert tuples(loaded) == [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, 6, 1.5, 8)]
     rejected = ingest.quarantine(spark, str(tmp_path / "in"), output).read()
-    assert tuples(rejected.drop("source")) == [("a b+c.dat", "field_count", " bad|line ")]
+    assert tuples(rejected.drop("source", "delivery")) == [("a b+c.dat", "field_count", " bad|line ")]
 
 
 @pytest.mark.parametrize(("load", "table"), [(ingest.load_ratings, "ratings"), (ingest.load_catalog, "catalog")])
@@ -105,6 +105,30 @@ def test_rating_merge_survives_a_crash_and_repeats(spark, write, output):
         assert tuples(ingest.quarantine(spark, source, output).read().select("line")) == [(line,)]
 
 
+def test_two_deliveries_at_one_path_both_stay_in_quarantine(spark, write, output):
+    for content in ("1::1::1::10\nbroken\n", "2::1::1::10\nalso broken\n", "1::1::1::10\nbroken\n"):
+        source = write("today.dat", content)
+        ingest.merge_ratings(spark, source, output)
+    assert tuples(ingest.quarantine(spark, source, output).read().select("line")) == [("also broken",), ("broken",)]
+
+
+@pytest.mark.parametrize(
+    ("source", "hidden"), [("", ["_b.dat", ".c.dat"]), ("*.dat", ["_b.dat"]), ("_b.dat", ["_b.dat"])]
+)
+def test_files_that_spark_skips_are_reported(spark, tmp_path, output, source, hidden):
+    inbox = tmp_path / "inbox"
+    (inbox / "more").mkdir(parents=True)
+    for name in ("a.dat", "_b.dat", "more/.c.dat", "_SUCCESS"):
+        (inbox / name).write_text("1::2::3::4\n")
+    (inbox / "_empty.dat").touch()
+    with pytest.raises(text.MalformedLineError, match=r"_b\.dat"):
+        ingest.load_ratings(spark, str(inbox / source), output, LineFormat(strict=True))
+    ingest.load_ratings(spark, str(inbox / source), output)
+    reported = tuples(ingest.quarantine(spark, str(inbox / source), output).read().select("file_name", "reason"))
+    assert [path.rpartition("/")[2] for path, _ in reported] == hidden
+    assert {reason for _, reason in reported} == {"hidden_file"}
+
+
 def test_a_first_merge_starts_from_the_loaded_ratings(spark, write, output):
     ingest.load_ratings(spark, write("old.dat", "1::1::2::10\n1::1::3::11\n1::2::3::11\n"), output)
     merged = ingest.merge_ratings(spark, write("new.dat", "1::2::5::12\n"), output)

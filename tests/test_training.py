@@ -1,6 +1,7 @@
 """Fitting, compared with brute force from the same start, and with Spark's own estimator."""
 
 import datetime as dt
+import math
 from collections import Counter
 
 import numpy as np
@@ -16,6 +17,7 @@ from tastemill.operators.biases import fit_biases
 from tastemill.operators.ratings import sample_users
 from tastemill.plans import modelling
 from tastemill.session import configured
+from tastemill.sources import files, scratch
 from tastemill.sources.models import load_model
 from tests import brute_force
 from tests.brute_force import ITEM, USER
@@ -27,6 +29,7 @@ from tests.support import (
     vectors,
     vectors_from_elements,
 )
+from tests.world import SHARED_ACCOUNT
 
 QUICK = AlsParams(rank=3, reg_param=0.1, max_iter=2)
 
@@ -233,3 +236,35 @@ def test_the_user_sample_is_a_tenth_rounded_up_whatever_the_partitioning(spark,
 def test_unusable_parameters_are_refused(bad):
     with pytest.raises(ValueError):
         AlsParams(**bad)
+
+
+def test_the_learning_curve_judges_all_fits_on_the_same_ratings(spark, world, start):
+    def covered(train):
+        users, items = ({row[side] for row in train} for side in (USER, ITEM))
+        return [row for row in world.ratings if math.fmod(row[3], 100) >= 80 and row[0] in users and row[1] in items]
+
+    trains = {cut: [row for row in world.ratings if math.fmod(row[3], 100) < cut] for cut in (20, 40, 60, 80)}
+    curve = tuples(modelling.als_learning_curve(spark, world.folder))
+    for row, (cut, train) in zip(curve, trains.items(), strict=True):
+        errors = brute_force.held_out_figures(train, covered(trains[20]), *brute_force.fit(train, start, AlsParams()))
+        assert row == pytest.approx((cut, len(train), len(covered(train)), *errors))
+
+
+def test_training_without_the_shared_account(spark, world, start):
+    train, test = world.split("train"), [row for row in world.split("test") if row[0] != SHARED_ACCOUNT]
+    rest = [row for row in train if row[0] != SHARED_ACCOUNT]
+    with_it, (users, items) = (brute_force.fit(rows, start, AlsParams()) for rows in (train, rest))
+    n_scored, without_it, baseline = brute_force.held_out_figures(rest, test, users, items)
+    error = brute_force.rmse(brute_force.errors([row for row in test if row[0] in users and row[1] in items], *with_it))
+    n_lost = len(brute_force.errors(test, *with_it)) - n_scored
+    expected = (1, len(train) - len(rest), n_scored, n_lost, error, without_it, baseline, error - without_it)
+    assert tuples(modelling.train_without_shared_accounts(spark, world.folder)) == [pytest.approx(expected)]
+
+
+def test_the_shuffle_path_keeps_no_table_per_iteration(spark, data):
+    def tables_left(max_iter):
+        with configured(spark, {settings.MAX_BROADCAST_VALUES.name: 0}), scratch.scope(spark):
+            als.train(data.ratings, AlsParams(1, 0.1, max_iter))
+            return len(files.children(spark, scratch.new_path(spark, "any").rpartition("/")[0]))
+
+    assert tables_left(4) == tables_left(2)
