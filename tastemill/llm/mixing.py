@@ -98,7 +98,8 @@ def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = DEFAULT_RECIPE) ->
     )
     sources = materialize(_targets(sizes, weights, recipe))
     sizes = sizes.drop("source")
-    filled = _slots(sources, recipe).join(_blocks(sizes, recipe), ["source_id", "block"])
+    # The planner sizes the slots by the few rows that they are drawn from, and would broadcast them.
+    filled = _slots(sources, recipe).hint("merge").join(_blocks(sizes, recipe), ["source_id", "block"])
     pieces = filled.withColumn("length", F.least("length", F.col("n_words") - F.col("offset"))).where("length > 0")
     return Mix(sizes, sources, pieces.drop("n_words"))
 
