@@ -69,8 +69,8 @@ class EfficiencyTest:
         rest = PUBLIC_VALUE.sub("", match[0]).strip("+/_-")
         if len(rest) < self.min_length or _is_name(rest):
             return False
-        n_tokens = sum(map(len, encode(rest[start : start + STRETCH] for start in range(0, len(rest), STRETCH))))
-        return len(rest) < self.max_chars_per_token * n_tokens
+        ids, _ = encode([rest[start : start + STRETCH] for start in range(0, len(rest), STRETCH)])
+        return len(rest) < self.max_chars_per_token * len(ids)
 
 
 def secret_spans(text: Column, test: EfficiencyTest) -> Column:

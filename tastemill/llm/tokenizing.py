@@ -5,9 +5,9 @@ The file is read where the job is planned and travels with the tasks, so executo
 
 import base64
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,15 +15,18 @@ import pyarrow as pa
 import tiktoken
 import tokenizers
 
-from tastemill.llm.buffers import binary, bounds_of, expand_ranges, pretoken_bounds, utf8
+from tastemill.llm.buffers import binary, bounds_of, pretoken_bounds, utf8
 
 # How text is split before the merges of a byte-level rank file are applied.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Most distinct pre-tokens whose ids a task remembers, and most bytes that they may have together.
 MAX_REMEMBERED = 1 << 20
 MAX_REMEMBERED_BYTES = 16 << 20
+# Words go to the tokenizers library this many at a time, with a noncharacter between them.
+WORDS_PER_CALL, SEPARATOR = 256, "\uffff"
 
-Encode = Callable[[Iterable[str]], Iterator[list[int]]]
+# From texts to all their ids end to end, and the number of ids of each.
+Encode = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -50,17 +53,7 @@ class Vocabulary:
 
     def load(self) -> Encode:
         """A function from texts to their ids, to which no special token is added."""
-        if self.is_rank_file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
-            encoding = tiktoken.Encoding("ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            return lambda texts: map(encoding.encode_ordinary, texts)
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
-        return lambda texts: (
-            encoded.ids
-            for some in batched(texts, 256)
-            for encoded in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        )
+        return _rank_encoder(self.content) if self.is_rank_file else _library_encoder(self.content, self.by_word)
 
 
 class DocumentEncoder:
@@ -76,24 +69,61 @@ class DocumentEncoder:
         data, text_bounds = utf8(texts)
         word_bounds = pretoken_bounds(data, text_bounds) if self._by_word else np.unique(text_bounds)
         codes = self._remember(binary(data, word_bounds))
-        lengths = self._lengths[codes]
-        ids = self._ids[expand_ranges(bounds_of(self._lengths)[codes], lengths)]
-        bounds = bounds_of(lengths)[np.searchsorted(word_bounds, text_bounds)]
-        return binary(np.insert(ids, bounds[1:], self._end), bounds + np.arange(len(bounds)))
+        id_bytes, byte_bounds = utf8(self._ids.take(codes))
+        bounds = byte_bounds[np.searchsorted(word_bounds, text_bounds)] // self._end.itemsize
+        return binary(np.insert(id_bytes.view(self._end.dtype), bounds[1:], self._end), bounds + np.arange(len(bounds)))
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
+    def _remember(self, words: pa.Array) -> pa.Array:
         """Encode those of ``words`` that are new, and give each word's place among the remembered ones."""
         if len(self._words) > MAX_REMEMBERED or self._words.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids, lengths = self._encode(coded.dictionary[n_known:].cast(pa.large_string()).to_numpy(zero_copy_only=False))
+        if ids.max(initial=0) > np.iinfo(self._end.dtype).max:
+            raise ValueError(f"the id {ids.max()} does not fit {self._end.itemsize} bytes")
         self._words = coded.dictionary
-        new = list(self._encode(self._words[n_known:].cast(pa.large_string()).to_numpy(zero_copy_only=False)))
-        self._lengths = np.append(self._lengths, np.fromiter(map(len, new), np.int64))
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(new), self._end.dtype))
-        return coded.indices.to_numpy()[n_known:]
+        self._ids = pa.concat_arrays([self._ids, binary(ids.astype(self._end.dtype), bounds_of(lengths))])
+        return coded.indices[n_known:]
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._lengths = np.zeros(0, np.int64)
-        self._ids = self._end[:0]
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+
+def _rank_encoder(content: bytes) -> Encode:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    encoding = tiktoken.Encoding("ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: _end_to_end(map(encoding.encode_ordinary, texts))
+
+
+def _library_encoder(content: bytes, by_word: bool) -> Encode:
+    """The library cuts at added tokens before all else, so words that are joined by one are encoded apart."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    plain, joining = (tokenizers.Tokenizer.from_buffer(content) for _ in range(2))
+    for tokenizer in (plain, joining):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+    joining.add_special_tokens([SEPARATOR])
+    separator_id = joining.token_to_id(SEPARATOR)
+
+    def encode_some(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        if by_word:
+            (joined,) = joining.encode_batch_fast([SEPARATOR.join(texts) + SEPARATOR], add_special_tokens=False)
+            ids = np.array(joined.ids, dtype=np.uint32)
+            if len(ends := np.flatnonzero(ids == separator_id)) == len(texts):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return _end_to_end(one.ids for one in plain.encode_batch_fast(list(texts), add_special_tokens=False))
+
+    def encode(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = zip(_end_to_end([]), *map(encode_some, batched(texts, WORDS_PER_CALL)), strict=True)
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    return encode
+
+
+def _end_to_end(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [], []
+    for own in encoded:
+        ids += own
+        lengths.append(len(own))
+    return np.array(ids, dtype=np.uint32), np.array(lengths, dtype=np.int64)

@@ -1,12 +1,17 @@
 """Small corpora, made up for the tests."""
 
+import base64
 import random
 import re
 import string
 from collections import Counter
+from pathlib import Path
 
+import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from tastemill.llm.tokenizing import RANK_FILE_PATTERN, vocabulary_path
 from tests.support import frame
 
 SCHEMA = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
@@ -24,6 +29,17 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def whole_text_encoder(name):
+    """A function from a text to its ids, straight from the vocabulary's own library."""
+    if name.endswith(".json"):
+        tokenizer = Tokenizer.from_file(vocabulary_path(name))
+        return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+    lines = map(bytes.split, Path(vocabulary_path(name)).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    encoding = tiktoken.Encoding(name, pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: encoding.encode_ordinary(text or "")
+
+
 def prose(seed, n_words, line_words=12):
     chance = random.Random(seed)
     words = ["".join(chance.choices(SYLLABLES, k=chance.randint(1, 3))) for _ in range(n_words)]

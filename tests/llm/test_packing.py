@@ -1,3 +1,4 @@
+import base64
 import zlib
 from collections import Counter, defaultdict
 
@@ -6,37 +7,36 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from tastemill.llm import plans, tokenizing
 from tastemill.llm.packing import Layout, assemble, pack
 from tastemill.llm.tokenizing import DocumentEncoder, Vocabulary, vocabulary_path
-from tests.llm.samples import documents
+from tests.llm.samples import documents, whole_text_encoder
 from tests.support import physical_plan
 
-FRAGMENTS = [*"aZs1.,'! \n\r\té́ \u0085 　  Σß😀", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZs1.,'! \n\r\té́\xa0\x85 　  ￿Σß😀", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"])
 def test_encoding_each_word_once_equals_encoding_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED", 40)
     vocabulary = Vocabulary.read(vocabulary_path(name))
-    by_word, whole = DocumentEncoder(vocabulary, 7, 2), vocabulary.load()
+    by_word, whole = DocumentEncoder(vocabulary, 7, 2), whole_text_encoder(name)
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
     def compare(texts):
         encoded = [np.frombuffer(ids, "<u2").tolist() for ids in by_word(pa.array(texts, pa.string())).to_pylist()]
-        assert encoded == [[*ids, 7] for ids in whole(text or "" for text in texts)]
+        assert encoded == [[*whole(text), 7] for text in texts]
 
     compare()
 
 
 def test_every_id_lies_in_exactly_one_piece_and_sequences_are_full(spark, folder, rows, strategy):
-    tokenizer = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
+    whole = whole_text_encoder("word_bpe_49k.json")
     candidates = defaultdict(list)
     for doc_id, text, *_ in rows:
-        candidates[doc_id].append(np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4"))
+        candidates[doc_id].append(np.array([*whole(text), 1], "<u4"))
     pieces = sorted(plans.pack_documents(spark, folder).collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
     position, seen = 0, Counter()
@@ -65,6 +65,9 @@ def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, n_words, la
     assert np.frombuffer(second.ids, "<u2").tolist() == (last if len(last) == 4 else [7] * 8)
 
 
-def test_an_end_id_must_fit_its_width():
+def test_ids_must_fit_their_width():
+    ranks = b"".join(base64.b64encode(bytes([byte])) + b" %d\n" % (70_000 + byte) for byte in range(256))
+    with pytest.raises(ValueError):
+        DocumentEncoder(Vocabulary(ranks, is_rank_file=True), 0, 2)(pa.array(["a"]))
     with pytest.raises(ValueError):
         Layout(end_id=70_000, id_bytes=2)

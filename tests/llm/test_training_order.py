@@ -10,6 +10,7 @@ from tastemill.llm.packing import Layout
 from tastemill.llm.permutation import permute
 from tastemill.llm.tokenizing import Vocabulary, vocabulary_path
 from tastemill.llm.training_order import read_manifest, read_sequences, write_shards
+from tests.llm.samples import whole_text_encoder
 from tests.support import SimulatedCrash
 
 LAYOUT = Layout(end_id=50256, length=128, id_bytes=2)
@@ -50,7 +51,8 @@ def test_shards_hold_every_document_once_and_can_be_read_from_any_slot(docs, row
     assert (stream[manifest.n_tokens :] == LAYOUT.end_id).all()
     ends = np.flatnonzero(stream[: manifest.n_tokens] == LAYOUT.end_id)
     read_back = Counter(tuple(ids[:-1]) for ids in np.split(stream, ends + 1)[:-1])
-    assert read_back == Counter(map(tuple, vocabulary.load()(text or "" for _, text, *_ in rows)))
+    whole = whole_text_encoder("byte_bpe_50k.tiktoken")
+    assert read_back == Counter(tuple(whole(text)) for _, text, *_ in rows)
     assert {doc_id for entry in index for doc_id in entry.doc_ids} == {row[0] for row in rows}
     for slot in (1, 100, 257, len(sequences), 10**6):
         assert np.array_equal(list(read_sequences(path, slot)), sequences[slot:])
