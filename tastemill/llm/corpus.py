@@ -36,7 +36,8 @@ def doc_key(*more: str) -> Column:
 
     As a struct it is never null, and joins take its null fields as equal.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text(), *more).alias("hash"))
+    # This is the key's type when read back from a table too. Any other would cost a join one more shuffle.
+    return F.struct("doc_id", F.xxhash64(whole_text(), *more)).cast("STRUCT<doc_id: LONG, hash: LONG>")
 
 
 def rows_by_key(docs: DataFrame, *more: str) -> DataFrame:

@@ -3,12 +3,12 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tastemill.llm import plans
+from tastemill.session import configured
 from tests.llm.samples import documents, prose, words_of
-from tests.support import physical_plan
+from tests.support import physical_plan, written_plans
 
 PLANS = [
     function
@@ -23,16 +23,17 @@ def test_an_empty_table_gives_an_empty_result(spark, empty_folder, plan):
 
 
 @pytest.mark.parametrize("plan", [plans.delete_repeated_lines, plans.find_exact_duplicates])
-def test_deduplication_of_lines_and_texts_runs_no_python(spark, folder, plan, monkeypatch):
-    written, parquet = [], DataFrameWriter.parquet
+def test_deduplication_of_lines_and_texts_runs_no_python(spark, folder, plan):
+    with written_plans() as written:
+        result = plan(spark, folder)
+    assert written and not re.search("Python|Arrow|Pandas|RDD|Cartesian", "".join([*written, physical_plan(result)]))
 
-    def record(writer, *arguments, **options):
-        written.append(physical_plan(writer._df))
-        parquet(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    result = plan(spark, folder)
-    assert written and not re.search("Python|Arrow|Pandas|RDD|Cartesian", "".join([*written, physical_plan(result)]))
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:4])
+def test_a_stage_shuffles_the_texts_only_once(spark, docs, folder, name, stage):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        above_the_texts = physical_plan(stage(spark, docs, folder)).partition("FileScan")[0]
+    assert "WindowGroupLimit" in above_the_texts and above_the_texts.count("Exchange") == 1
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
