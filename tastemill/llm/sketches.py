@@ -8,7 +8,7 @@ and needs no order: tasks, groups and yesterday's stored sketches merge alike, a
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -19,7 +19,7 @@ ZERO_BUCKET = math.floor(math.log(SMALLEST, GROWTH)) - 1
 
 
 def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One sketch of the non-negative column ``value`` per group, as rows of (keys, bucket, count). Nulls are left out."""
+    """One sketch of the non-negative column ``value`` per group, as (keys, bucket, count). Nulls are left out."""
     bucket = F.when(F.col(value) > SMALLEST, F.ceil(F.log(GROWTH, value))).otherwise(ZERO_BUCKET)
     return rows.where(F.isnotnull(value)).groupBy(*keys, bucket.alias("bucket")).count()
 
@@ -31,12 +31,21 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], levels: dict[str, float]) -> DataFrame:
     """Per group of ``keys``: n, its number of values, and a column for each ``name: level`` of ``levels``."""
-    group = Window.partitionBy(*keys)
-    ranked = merge(sketches, keys).withColumns(
-        {"rank": F.sum("count").over(group.orderBy("bucket")), "n": F.sum("count").over(group)}
-    )
-    middle = F.when(F.col("bucket") > ZERO_BUCKET, F.pow(F.lit(GROWTH), "bucket") * 2 / (GROWTH + 1)).otherwise(0.0)
-    return ranked.groupBy(*keys).agg(
-        F.max("n").alias("n"),
-        *(F.min(F.when(F.col("rank") >= level * F.col("n"), middle)).alias(name) for name, level in levels.items()),
+    packed = merge(sketches, keys).groupBy(*keys).agg(
+        F.sum("count").alias("n"), F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
     )
+    return packed.select(*keys, "n", *(_value_at(level * F.col("n")).alias(name) for name, level in levels.items()))
+
+
+def _value_at(rank: Column) -> Column:
+    """The middle of the first of the sorted ``buckets`` at which their running count reaches ``rank``."""
+
+    def step(reached: Column, following: Column) -> Column:
+        advanced = following.withField("count", reached["count"] + following["count"])
+        return F.when(reached["count"] < F.greatest(rank, F.lit(1)), advanced).otherwise(reached)
+
+    def middle(reached: Column) -> Column:
+        upper_end = F.pow(F.lit(GROWTH), reached["bucket"])
+        return F.when(reached["bucket"] > ZERO_BUCKET, upper_end * 2 / (GROWTH + 1)).otherwise(0.0)
+
+    return F.aggregate("buckets", F.struct(F.lit(0), F.lit(0)).cast("STRUCT<bucket: LONG, count: LONG>"), step, middle)
