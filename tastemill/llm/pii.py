@@ -6,6 +6,7 @@ addresses that are spelled out. It is fitted on a bounded sample, then reads eve
 every text where it lies. No text is shuffled.
 """
 
+import math
 import random
 import re
 from collections.abc import Iterator, Sequence
@@ -71,6 +72,8 @@ NOTATIONS = {
 }
 TRAINING_WINDOW = 96
 
+Excerpt = tuple[str, list[Span]]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -160,10 +163,10 @@ def _added_spans(tagger: Tagger, texts: Sequence[str], known: list[Found]) -> li
     ]
 
 
-def _excerpts(docs: DataFrame, labels: Column, kinds: Sequence[str], training: Training) -> list[tuple[str, list[Span]]]:
-    """From each chosen document, one excerpt around the first span of each kind and one from anywhere."""
-    length = 3 * TRAINING_WINDOW // 2
-    one_in = max(1, -(-docs.count() // training.max_documents))
+def _excerpts(docs: DataFrame, labels: Column, kinds: Sequence[str], training: Training) -> list[Excerpt]:
+    """From each chosen document an excerpt around the first span of each kind, and from some one from anywhere."""
+    length, n_docs = 3 * TRAINING_WINDOW // 2, docs.count()
+    one_in = max(1, -(-n_docs // training.max_documents))
     chosen = docs.where(F.xxhash64("doc_id", F.lit(training.seed)) % one_in == 0)
     labelled = shared_out(chosen).select(whole_text().alias("text"), labels.alias("spans"))
 
@@ -173,20 +176,24 @@ def _excerpts(docs: DataFrame, labels: Column, kinds: Sequence[str], training: T
     def first_start(kind: str) -> Column:
         return F.array_min(F.filter("spans", lambda span: span["kind"] == kind)["start"])
 
-    anywhere = anchor("", F.pmod(F.xxhash64("text"), F.length("text") + 1))
+    gives_background = F.hash("text") % max(1, n_docs // one_in // training.max_excerpts) == 0
+    anywhere = anchor("", F.when(gives_background, F.pmod(F.xxhash64("text"), F.length("text") + 1)))
     anchors = F.inline(F.array(anywhere, *(anchor(kind, first_start(kind)) for kind in kinds)))
     begin = F.greatest(F.col("position") - length // 2 + 10, F.lit(0))
     inside = F.filter("spans", lambda span: (span["end"] > begin) & (span["start"] < begin + length))
     excerpts = (
         labelled.select("text", "spans", anchors)
         .where("position IS NOT NULL")
-        .select("kind", begin.alias("begin"), F.substring("text", begin + 1, length).alias("text"), inside.alias("spans"))
+        .withColumns({"begin": begin, "text": F.substring("text", begin + 1, length), "spans": inside})
+        .distinct()
+        .withColumn("draw", F.xxhash64("text", "begin", "spans"))
     )
-    order = [F.xxhash64("text", "begin", "spans")]
-    rows = top_k(excerpts, "kind", order, training.max_excerpts, "place").collect()
+    n_lanes = math.isqrt(training.max_excerpts)
+    lanes = excerpts.withColumn("lane", F.struct("kind", F.pmod("draw", F.lit(n_lanes))))
+    rows = top_k(lanes, "lane", ["draw"], training.max_excerpts // n_lanes, "place").collect()
     return [
         (row.text, [(s.kind, s.start - row.begin, s.end - row.begin) for s in row.spans or [] if s.kind in kinds])
-        for row in sorted(rows, key=lambda row: (row.kind, row.place))
+        for row in sorted(rows, key=lambda row: (row.kind, row.draw))
     ]
 
 
