@@ -5,6 +5,8 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from tastemill.functions.arrays import bounds_of, portions
+
 # Text that a task works on at a time. Its index arrays take some tens of times as much memory.
 SLICE_BYTES = 2 << 20
 
@@ -36,11 +38,9 @@ def binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
 
-def slice_ranges(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+def slice_ranges(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Ranges of rows that hold about ``size`` bytes each. No text is cut."""
-    _, bounds = utf8(texts)
-    starts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return portions(np.diff(utf8(texts)[1]), size)
 
 
 def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -50,21 +50,6 @@ def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.
             yield texts[rows].fill_null("")
 
 
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of consecutive stretches begins, and where the last ends."""
-    bounds = np.zeros(len(lengths) + 1, dtype=np.int64)
-    np.cumsum(lengths, out=bounds[1:])
-    return bounds
-
-
-def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of all ranges (start, length), end to end."""
-    bounds = bounds_of(lengths)
-    positions = np.repeat(starts - bounds[:-1], lengths)
-    positions += np.arange(bounds[-1])
-    return positions
-
-
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between each two neighbouring ``bounds``."""
     return np.diff(bounds_of(values)[bounds])

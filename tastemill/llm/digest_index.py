@@ -87,5 +87,12 @@ class DigestIndex:
         """Add a delivery as ``add`` does, and return its kept rows unchanged, with all their columns."""
         return keep_documents(docs, self.add(docs).where("kept"))
 
+    def compacted(self, path: str, n_buckets: int | None = None) -> "DigestIndex":
+        """A copy in the new folder ``path`` with one sorted file per bucket, in place of one for each delivery."""
+        files.require_unused(self.spark, path, overwrite=False)
+        copy = DigestIndex(self.spark, path, n_buckets or self.n_buckets)
+        self.entries().repartition(copy.n_buckets, "digest").write.insertInto(copy._table)
+        return copy
+
     def _merge(self, digests: DataFrame, how: str) -> DataFrame:
         return digests.repartition(self.n_buckets, "digest").join(self.entries().hint("merge"), "digest", how)

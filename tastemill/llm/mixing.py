@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import to_numpy
-from tastemill.llm.buffers import expand_ranges
+from tastemill.functions.arrays import expand_ranges, to_numpy
 from tastemill.llm.corpus import WORD, computed_once, doc_key, rows_by_key, shared_out, whole_text
 from tastemill.llm.permutation import permute
 from tastemill.operators.frames import shuffle_partitions
@@ -28,7 +27,7 @@ from tastemill.operators.joins import lookup
 from tastemill.operators.windows import running_totals
 from tastemill.sources.scratch import materialize
 
-# Shards are drawn in volumes of this many. Each volume owes an equal part of every source, so one task can draw it alone.
+# Shards are drawn in volumes of this many. Each owes an equal part of every source, so one task can draw it alone.
 VOLUME_SHARDS = 64
 SLOTS = "shard LONG, slot LONG, source_id LONG, epoch LONG, block LONG, n_words LONG"
 

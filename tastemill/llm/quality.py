@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tastemill.functions.arrays import list_entries, to_numpy
-from tastemill.llm.buffers import IS_SPACE, binary, bounds_of, byte_set, slices, utf8
+from tastemill.functions.arrays import bounds_of, list_entries, to_numpy
+from tastemill.llm.buffers import IS_SPACE, binary, byte_set, slices, utf8
 from tastemill.llm.corpus import WORD, shared_out, whole_text
 from tastemill.llm.sketches import quantiles, sketch
 from tastemill.operators.joins import lookup, lookup_summary

@@ -20,10 +20,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tastemill.functions.arrays import list_entries, run_starts, to_numpy
-from tastemill.llm.buffers import begins_run, bounds_of, expand_ranges, whole_runs
+from tastemill.functions.arrays import expand_ranges, list_entries, portions, to_numpy
+from tastemill.llm.buffers import begins_run, whole_runs
 from tastemill.llm.components import EDGES, component_roots, stars
-from tastemill.llm.corpus import WORD, computed_once, doc_key, fold_ascii, keep_documents, shared_out, sliding, whole_text
+from tastemill.llm.corpus import (
+    WORD,
+    computed_once,
+    doc_key,
+    fold_ascii,
+    keep_documents,
+    shared_out,
+    sliding,
+    whole_text,
+)
 from tastemill.operators.frames import local_frame
 from tastemill.operators.joins import lookup, lookup_summary, measured
 from tastemill.operators.windows import top_k
@@ -60,8 +69,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         )
 
     hashes = computed_once(F.regexp_extract_all(fold_ascii(whole_text()), F.lit(WORD), 0), shingle_hashes)
-    fingerprint = F.arrow_udf(_majority_bits, LongType())(hashes)
-    return shared_out(docs.select("doc_id", "text")).select(doc_key().alias("doc_key"), fingerprint.alias("fingerprint"))
+    fingerprint = F.arrow_udf(_majority_bits, LongType())(hashes).alias("fingerprint")
+    return shared_out(docs.select("doc_id", "text")).select(doc_key().alias("doc_key"), fingerprint)
 
 
 def links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
@@ -73,7 +82,8 @@ def links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
     distinct = materialize(prints.select("fingerprint").distinct())
-    placed = lookup_summary(at_anchors(distinct, max_distance), _crowded_anchors(distinct, max_distance), "anchor", "left")
+    crowded = _crowded_anchors(distinct, max_distance)
+    placed = lookup_summary(at_anchors(distinct, max_distance), crowded, "anchor", "left")
     n_tiles = F.coalesce("n_tiles", F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint", "anchor"), n_tiles), F.col("other")
     cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1))).select(
@@ -155,7 +165,7 @@ def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[p
         cells = np.cumsum(begins)[homes] - 1
         sizes = np.diff(bounds)[cells]
         high = low = prints[:0]
-        for some in np.split(np.arange(len(homes)), run_starts(bounds_of(sizes)[:-1] // COMPARED_PAIRS)[1:]):
+        for some in portions(sizes, COMPARED_PAIRS):
             hosts = np.repeat(prints[homes[some]], sizes[some])
             guests = prints[expand_ranges(bounds[cells[some]], sizes[some])]
             is_near = (np.bitwise_count((hosts ^ guests).view(np.uint64)) <= max_distance) & (hosts != guests)

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
-from tastemill.functions.arrays import to_numpy
-from tastemill.llm.buffers import bounds_of
+from tastemill.functions.arrays import bounds_of, to_numpy
 
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 SPANS = from_arrow_type(pa.list_(SPAN))
@@ -65,7 +64,8 @@ def report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Flatten (doc_id, spans) to a count per base kind, a digest of the base spans, and all spans as text."""
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in SPAN.names))), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     spans = F.col("spans")
     base = of_kinds(spans, base_kinds)

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tastemill.llm.buffers import bounds_of, expand_ranges
+from tastemill.functions.arrays import bounds_of, expand_ranges
 from tastemill.llm.spans import Found
 from tastemill.llm.tagger import PADDING, Tagger, symbols_of
 

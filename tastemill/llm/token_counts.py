@@ -18,17 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tastemill.functions.arrays import to_numpy
-from tastemill.llm.buffers import (
-    SLICE_BYTES,
-    binary,
-    bounds_of,
-    expand_ranges,
-    pretoken_bounds,
-    slices,
-    sums_between,
-    utf8,
-)
+from tastemill.functions.arrays import bounds_of, expand_ranges, to_numpy
+from tastemill.llm.buffers import SLICE_BYTES, binary, pretoken_bounds, slices, sums_between, utf8
 from tastemill.llm.corpus import shared_out, whole_text
 
 # A path's cost is one integer: its negative log-probability in units of 1 / SCALE, and below that its
@@ -44,7 +35,7 @@ COUNTS = pa.struct({"n_pretokens": pa.int64(), "n_tokens": pa.int64(), "log_prob
 
 @dataclass(frozen=True)
 class Unigrams:
-    """A vocabulary as a trie over bytes. ``edges`` holds 256 * state + byte in order, and edge i leads to state i + 1."""
+    """A vocabulary as a trie over bytes. ``edges`` holds 256 * state + byte in order; edge i leads to state i + 1."""
 
     edges: np.ndarray
     costs: np.ndarray

@@ -15,7 +15,8 @@ import pyarrow as pa
 import tiktoken
 import tokenizers
 
-from tastemill.llm.buffers import binary, bounds_of, pretoken_bounds, utf8
+from tastemill.functions.arrays import bounds_of
+from tastemill.llm.buffers import binary, pretoken_bounds, utf8
 
 # How text is split before the merges of a byte-level rank file are applied.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -6,7 +6,7 @@ stride: slot s lies in shard s // shard_sequences, at byte (s % shard_sequences)
 
     manifest.json      the layout, the key, the totals and a checksum of the corpus; written first
     shard-000000.bin   each appears whole or not at all
-    index-0/           Parquet: slot, shard, byte_offset, sequence_id, n_tokens, ids_crc32, doc_ids, doc_starts
+    index/             a table: slot, shard, byte_offset, sequence_id, n_tokens, ids_crc32, doc_ids, doc_starts
 """
 
 import json
@@ -32,6 +32,7 @@ from tastemill.llm.tokenizing import Vocabulary
 from tastemill.operators.frames import shuffle_partitions
 from tastemill.session import configured
 from tastemill.sources import files, scratch
+from tastemill.sources.table import Table
 
 INDEX_SCHEMA = (
     "slot LONG, shard LONG, byte_offset LONG, sequence_id LONG, n_tokens LONG, ids_crc32 LONG, "
@@ -100,12 +101,12 @@ def write_shards(
 
         pieces = _with_slots(cut(stream, layout), manifest)
         per_pass = max(1, math.ceil(manifest.n_shards / passes))
-        indexes = {first: f"{path}/index-{first // per_pass}" for first in range(0, manifest.n_shards or 1, per_pass)}
-        for first, index in indexes.items():
-            if not files.exists(spark, f"{index}/_SUCCESS"):
+        index = Table(spark, f"{path}/index")
+        for number, first in enumerate(range(0, manifest.n_shards or 1, per_pass)):
+            if number > index.last_batch():
                 with configured(spark, FREE_SHUFFLE_AFTER_EACH_JOB):
-                    _write_range(pieces, range(first, first + per_pass), manifest, uri).write.parquet(index, "append")
-    return spark.read.schema(INDEX_SCHEMA).parquet(*map(files.literal, indexes.values()))
+                    index.append(_write_range(pieces, range(first, first + per_pass), manifest, uri), number)
+    return index.read()
 
 
 def read_manifest(path: str) -> Manifest:

@@ -67,7 +67,7 @@ def odd_rows():
         (32, " \t\r\n\v\f ", "en", None),
         (33, "one", None, "src1"),
         (34, "Two words", "en", "Zürich"),
-        (35, "ÉCOLE école 😀   ß\x00 İ 漢字\r\n\n  x, y. <|endoftext|> it's", "fr", "😀"),
+        (35, "ÉCOLE\u00a0école 😀 \u2003 ß\x00 İ 漢字\r\n\n  x, y. <|endoftext|> it's", "fr", "😀"),
         (36, plain[3][1].upper(), "en", "src2"),
         (37, plain[3][1], "en", None),
         (38, plain[23][1] + " end", "de", "src3"),

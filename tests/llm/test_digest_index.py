@@ -44,6 +44,9 @@ def test_later_deliveries_are_held_against_earlier_ones_and_can_be_repeated(spar
             (9, 2, 1, False),
         ]
         assert reopened.entries().count() == 5
+    copy = reopened.compacted(str(tmp_path / "copy"), 1)
+    assert verdicts(copy, second) == verdicts(reopened, second)
+    assert len(list(tmp_path.glob("copy/entries/*.parquet"))) == 1
     with pytest.raises(ValueError, match="3 buckets"):
         DigestIndex(spark, path, 4)
 

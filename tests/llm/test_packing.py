@@ -14,7 +14,7 @@ from tastemill.llm.tokenizing import DocumentEncoder, Vocabulary, vocabulary_pat
 from tests.llm.samples import documents, whole_text_encoder
 from tests.support import physical_plan
 
-FRAGMENTS = [*"aZs1.,'! \n\r\té́\xa0\x85 　  ￿Σß😀", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZs1.,'! \n\r\té\u0301\xa0\x85\u2003\u3000\u1680\u205f\uffffΣß😀", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"])

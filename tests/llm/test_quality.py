@@ -35,7 +35,7 @@ def test_counts_on_odd_rows(spark, folder, rows, strategy):
 
 def test_counts_on_texts_full_of_repeats_and_odd_spacing(spark):
     chance = random.Random(0)
-    parts = ["a", "b", "é#", "😀", " ", " ", " ", "\n", "\n", "\r", "\t", " ", "a b a "]
+    parts = ["a", "b", "é#", "😀", " ", " ", " ", "\n", "\n", "\r", "\t", "\u00a0", "a b a "]
     rows = [(n, "".join(chance.choices(parts, k=chance.randrange(60)))) for n in range(400)]
     assert tuples(quality.judge(documents(spark, rows)).select(*BASE)) == [base_counts(*row) for row in rows]
 
@@ -43,7 +43,8 @@ def test_counts_on_texts_full_of_repeats_and_odd_spacing(spark):
 def test_the_same_text_is_junk_in_one_source_and_normal_in_another(spark, strategy):
     rows = [(n, prose(n, 90), "en", "news") for n in range(200)]
     rows += [(n, with_symbols(n), "en", "forum") for n in range(200, 230)]
-    rows += [(1000 + n, with_symbols(5), *group) for n, group in enumerate([("en", "news"), ("en", "new"), (None, None)])]
+    groups = [("en", "news"), ("en", "newcomer"), (None, None)]
+    rows += [(1000 + n, with_symbols(5), *group) for n, group in enumerate(groups)]
     docs, rules = documents(spark, rows), quality.Rules(min_group=20)
     rejected = quality.judge(docs, rules).where("NOT kept").select("doc_id", "outliers")
     assert tuples(rejected) == [(1000, ["symbols"]), (1001, ["symbols"]), (1002, ["symbols"])]

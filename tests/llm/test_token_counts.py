@@ -56,4 +56,5 @@ def test_counts_equal_those_of_a_library_unigram_tokenizer(spark, log_probs):
     library = Tokenizer(models.Unigram([("<unk>", -99.0), *log_probs.items()], unk_id=0))
     texts = [prose(n, 200, line_words=200) + " Überraschung, déjà vu:  1234 miles." for n in range(20)]
     counts = count_tokens(documents(spark, list(enumerate(texts))), Unigrams.of(log_probs))
-    assert tuples(counts.select("doc_id", "n_tokens")) == [(n, len(library.encode(f" {t}"))) for n, t in enumerate(texts)]
+    expected = [(n, len(library.encode(f" {text}"))) for n, text in enumerate(texts)]
+    assert tuples(counts.select("doc_id", "n_tokens")) == expected
