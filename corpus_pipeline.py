@@ -7,7 +7,7 @@ repeated ids, and an empty table pass through every stage; the operators say wit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.llm import mixing, plans, quality, simhash
+from tastemill.llm import cli, mixing, plans, quality, simhash
 from tastemill.llm.corpus import read_documents
 from tastemill.llm.digest_index import DigestIndex
 from tastemill.sources import scratch
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and return one boundary record per piece."""
-    return plans.boundary_records(docs)
+    """Pack every row, repeats included, and return each piece with its boundary record and its ids."""
+    return plans.packed_pieces(docs)
 
 
 STAGES = [
@@ -56,3 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(job=run)

@@ -5,6 +5,9 @@ names. A plan that writes takes ``output``, and without one writes to scratch sp
 state a result, a ``*_SQL`` constant does so for DuckDB, and the tests compare the two.
 """
 
+import inspect
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +95,7 @@ FROM digests WINDOW copies AS (PARTITION BY digest)
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and return the boundary record of every piece."""
-    return boundary_records(read_documents(spark, data_dir), tokenizer_dir)
+    return packed_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def count_unigram_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -101,8 +104,14 @@ def count_unigram_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return token_counts.count_tokens(read_documents(spark, data_dir), model)
 
 
-def boundary_records(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs`` with the production settings; each piece carries a checksum in place of its ids."""
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs`` with the production settings. Each piece has its boundary record, its ids and their checksum."""
     pieces = packing.pack(docs, Vocabulary.read(vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)), PACKING_LAYOUT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "doc_offset")
+    record = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select(*record, "doc_offset", "ids")
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan by name: the functions of this module that take a data folder."""
+    own = (value for value in globals().values() if inspect.isfunction(value) and value.__module__ == __name__)
+    return {function.__name__: function for function in own if "data_dir" in inspect.signature(function).parameters}

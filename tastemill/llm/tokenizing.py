@@ -5,9 +5,10 @@ The file is read where the job is planned and travels with the tasks, so executo
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,8 @@ from tastemill.llm.buffers import binary, pretoken_bounds, utf8
 
 # How text is split before the merges of a byte-level rank file are applied.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A longer run of white space is encoded in parts of this length, since tiktoken fails on a million.
+MAX_SPACE_RUN = 100_000
 # Most distinct pre-tokens whose ids a task remembers, and most bytes that they may have together.
 MAX_REMEMBERED = 1 << 20
 MAX_REMEMBERED_BYTES = 16 << 20
@@ -94,7 +97,15 @@ class DocumentEncoder:
 def _rank_encoder(content: bytes) -> Encode:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda texts: _end_to_end(map(encoding.encode_ordinary, texts))
+
+    def encode_one(text: str) -> list[int]:
+        if len(text) <= MAX_SPACE_RUN:
+            return encoding.encode_ordinary(text)
+        cuts = (at for run in re.finditer(r"\s+", text) for at in range(*run.span(), MAX_SPACE_RUN)[1:])
+        parts = (text[start:stop] for start, stop in pairwise([0, *cuts, len(text)]))
+        return list(chain.from_iterable(map(encoding.encode_ordinary, parts)))
+
+    return lambda texts: _end_to_end(map(encode_one, texts))
 
 
 def _library_encoder(content: bytes, by_word: bool) -> Encode:

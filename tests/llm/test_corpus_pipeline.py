@@ -1,23 +1,17 @@
-import inspect
 import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from tastemill.llm import plans
+from tastemill.llm import cli, plans
+from tastemill.llm.training_order import read_sequences
 from tastemill.session import configured
 from tests.llm.samples import documents, prose, words_of
 from tests.support import physical_plan, written_plans
 
-PLANS = [
-    function
-    for _, function in inspect.getmembers(plans, inspect.isfunction)
-    if function.__module__ == plans.__name__ and "data_dir" in inspect.signature(function).parameters
-]
 
-
-@pytest.mark.parametrize("plan", [*PLANS, corpus_pipeline.run], ids=lambda plan: plan.__name__)
+@pytest.mark.parametrize("plan", [*plans.all_plans().values(), corpus_pipeline.run], ids=lambda plan: plan.__name__)
 def test_an_empty_table_gives_an_empty_result(spark, empty_folder, plan):
     assert plan(spark, empty_folder).collect() == []
 
@@ -60,3 +54,11 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
 
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == ids[3]
+
+
+def test_the_command_line_runs_a_plan_once(spark, folder, output):
+    arguments = ["write_training_shards", "--data", folder, "--output", output]
+    cli.main(arguments)
+    assert spark.read.parquet(f"{output}/result").count() == len(list(read_sequences(f"{output}/job"))) > 0
+    with pytest.raises(SystemExit):
+        cli.main(arguments)

@@ -32,6 +32,13 @@ def test_encoding_each_word_once_equals_encoding_whole_texts(name, monkeypatch):
     compare()
 
 
+def test_a_run_of_white_space_may_be_longer_than_tiktoken_allows():
+    encoder = DocumentEncoder(Vocabulary.read(vocabulary_path("byte_bpe_50k.tiktoken")), 7, 2)
+    (ids,) = encoder(pa.array(["a" + " " * 1_200_001 + "b"])).to_pylist()
+    first, blank, last = whole_text_encoder("byte_bpe_50k.tiktoken")("a  b")
+    assert np.frombuffer(ids, "<u2").tolist() == [first, *[blank] * 1_200_000, last, 7]
+
+
 def test_every_id_lies_in_exactly_one_piece_and_sequences_are_full(spark, folder, rows, strategy):
     whole = whole_text_encoder("word_bpe_49k.json")
     candidates = defaultdict(list)
