@@ -19,10 +19,11 @@ def shortlisted_products(
 
     ``barred`` lists the (query, target) positions to leave out. Winners thin out along a shortlist
     that suits a query. Where they do not, as when it has ruled out the best targets, its shortlist
-    doubles, if need be up to all targets. A query at cosine c from its taste sees at least 1 - c of them.
+    doubles, if need be up to all targets. The further a query is from its taste, the longer its first
+    shortlist: at cosine c it holds the share 1 / c - 1 of the targets, so all of them from 60 degrees on.
     """
     cosines = queries @ tastes.T / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), np.finfo(float).tiny)
-    nearest, shortest = cosines.argmax(axis=1), (1 - cosines.max(axis=1).clip(0)) * len(targets)
+    nearest, shortest = cosines.argmax(axis=1), (1 / cosines.max(axis=1).clip(0.5) - 1) * len(targets)
     for taste in np.unique(nearest):
         appeal, pending = targets @ tastes[taste], np.flatnonzero(nearest == taste)
         own_bars = np.flatnonzero(nearest[barred[0]] == taste)
