@@ -75,7 +75,8 @@ def write_shards(
 
     The shards are written in ``passes`` jobs, so the executors' disks hold only that share of the
     tokens at a time. Running a stopped job again skips the passes that it finished. A folder that
-    was begun with other documents or parameters is an error. PyArrow must be able to write to ``path``.
+    holds anything else, or shards of other documents or parameters, is an error. PyArrow must be able
+    to write to ``path``.
 
     A null or empty text is the end id alone, a long one fills many sequences, and rows with null or
     repeated ids are all written. The one sequence that is not full is padded with the end id. An
@@ -86,6 +87,9 @@ def write_shards(
     spark = docs.sparkSession
     system, location = files.resolve(spark, path)
     uri = system.makeQualified(location).toUri().toASCIIString()
+    names = files.children(spark, path)
+    if "manifest.json" not in names and not all(name.endswith(".draft") for name in names):
+        raise FileExistsError(f"{path} holds files that are not shards")
     with scratch.scope(spark):
         stream = token_stream(docs, vocabulary, layout)
         totals = stream.agg(
@@ -94,7 +98,7 @@ def write_shards(
         ).fillna(0)
         plan = {"key": key, "shard_sequences": shard_sequences, "passes": passes}
         manifest = Manifest(**asdict(layout), **plan, **totals.first().asDict())
-        if not files.exists(spark, f"{path}/manifest.json"):
+        if "manifest.json" not in names:
             files.create_text(spark, f"{path}/manifest.json", json.dumps(asdict(manifest), indent=2))
         elif read_manifest(uri) != manifest:
             raise FileExistsError(f"{path} holds shards of other documents or parameters")

@@ -76,3 +76,5 @@ def test_a_stopped_job_goes_on_and_other_input_is_refused(docs, vocabulary, outp
     assert checksums == list(map(zlib.crc32, read_sequences(output)))
     with pytest.raises(FileExistsError):
         write_shards(docs.where("doc_id != 3"), vocabulary, LAYOUT, output, shard_sequences=100)
+    with pytest.raises(FileExistsError):
+        write_shards(docs, vocabulary, LAYOUT, f"{output}/index")
