@@ -131,13 +131,15 @@ def read_sequences(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def _with_slots(pieces: DataFrame, manifest: Manifest) -> DataFrame:
-    @F.arrow_udf("long")
-    def slot_of(sequence_ids: pa.Array) -> pa.Array:
-        return pa.array(permute(to_numpy(sequence_ids), manifest.n_sequences, manifest.key))
+    """Not a scalar UDF, which the planner would put ahead of the cut, where each piece still has its whole document."""
 
-    # Marked so that the planner does not evaluate it a second time for the filter of each pass.
-    slot = slot_of.asNondeterministic()("sequence_id")
-    return pieces.select(slot.alias("slot"), "sequence_id", "offset", "doc_id", "ids")
+    def add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            slots = permute(to_numpy(rows["sequence_id"]), manifest.n_sequences, manifest.key)
+            yield rows.append_column("slot", pa.array(slots))
+
+    schema = "sequence_id LONG, offset LONG, doc_id LONG, ids BINARY, slot LONG"
+    return pieces.select("sequence_id", "offset", "doc_id", "ids").mapInArrow(add_slots, schema)
 
 
 def _write_range(pieces: DataFrame, shards: range, manifest: Manifest, uri: str) -> DataFrame:

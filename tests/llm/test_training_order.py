@@ -10,7 +10,7 @@ from tastemill.llm.packing import Layout
 from tastemill.llm.permutation import permute
 from tastemill.llm.tokenizing import Vocabulary, vocabulary_path
 from tastemill.llm.training_order import read_manifest, read_sequences, write_shards
-from tests.llm.samples import whole_text_encoder
+from tests.llm.samples import documents, whole_text_encoder
 from tests.support import SimulatedCrash
 
 LAYOUT = Layout(end_id=50256, length=128, id_bytes=2)
@@ -78,3 +78,8 @@ def test_a_stopped_job_goes_on_and_other_input_is_refused(docs, vocabulary, outp
         write_shards(docs.where("doc_id != 3"), vocabulary, LAYOUT, output, shard_sequences=100)
     with pytest.raises(FileExistsError):
         write_shards(docs, vocabulary, LAYOUT, f"{output}/index")
+
+
+def test_the_pieces_of_a_huge_document_do_not_each_carry_all_of_it(spark, vocabulary, output):
+    index = write_shards(documents(spark, [(1, " a" * 1_279_999)]), vocabulary, LAYOUT, output)
+    assert index.where("n_tokens = 128").count() == index.count() == 10_000
