@@ -1,5 +1,7 @@
 """Conversions between Arrow columns and NumPy arrays inside tasks."""
 
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -75,3 +77,26 @@ def earlier_copies(matrix: np.ndarray) -> np.ndarray:
     copies = np.empty(len(rows), dtype=np.int64)
     copies[order] = places_in_runs(rows[order])
     return copies
+
+
+def begins_run(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """For each row, whether its ``keys`` differ from those of the row before."""
+    begins = np.arange(len(rows)) == 0
+    for values in (rows[key].to_numpy() for key in keys):
+        begins[1:] |= values[1:] != values[:-1]
+    return begins
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_rows: int = 1) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``keys``, in batches of about ``min_rows`` or more that never part equal keys."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= min_rows:
+            rows = pa.concat_batches(held)
+            last_run = int(np.flatnonzero(begins_run(rows, keys))[-1])
+            held = [rows[last_run:]]
+            if last_run:
+                yield rows[:last_run]
+    if held:
+        yield pa.concat_batches(held)

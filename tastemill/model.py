@@ -62,7 +62,8 @@ class FactorModel:
 class ModelSet:
     """Several models in one pair of tables, so that one pair of joins scores them all.
 
-    Column ``vectors`` holds one vector per model, null where that model does not know the id.
+    Column ``vectors`` holds one vector per model, null where that model does not know the id,
+    and ``n_ratings`` counts the id's rows among the ratings that were handed to training.
     ``items_fit_broadcast`` says that the item vectors have been counted and are within the limit.
     """
 

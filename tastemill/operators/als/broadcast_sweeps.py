@@ -14,10 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tastemill import settings
-from tastemill.functions.arrays import from_matrices, list_entries, to_matrix, to_numpy
+from tastemill.functions.arrays import from_matrices, portions, to_matrix, to_numpy, whole_runs
 from tastemill.functions.least_squares import gram_moments, n_moments, solve, sum_moments
 from tastemill.operators.als.params import Track
 from tastemill.operators.frames import task_count
@@ -26,15 +25,17 @@ from tastemill.sources.scratch import materialize
 States = list[tuple[Track, np.ndarray]]
 Block = dict[str, np.ndarray]
 
-# A block's arrays: its users' ids, and per cell the user's and the item's position and the weights.
+# A block's arrays: its users' ids and ratings, and per cell the user's and the item's position and the weights.
 # Cells are ordered by user, and ``by_item`` is the permutation that orders them by item.
-BLOCK_ARRAYS = {"user_ids": np.int64, "user": np.int32, "item": np.int32, "by_item": np.int32, "weights": np.float64}
+BLOCK_ARRAYS = {"user_ids": "i8", "n_ratings": "i8", "user": "i4", "item": "i4", "by_item": "i4", "weights": "f8"}
 # Cells per block, unless one user has more: few enough to stay in the processor's cache.
 BLOCK_CELLS = 1 << 15
 # Every task sends sums for all items, so it should have at least this many ratings per item.
 MIN_TASK_RATINGS_PER_ITEM = 20
 # The fewest and the most item sums that one reducing task should add up.
 REDUCER_SUMS = (500_000, 16_000_000)
+# Up to this many sums (8 MB) are fetched and solved at once, which is quicker than starting a second stage.
+FETCHED_SUMS = 1 << 20
 
 
 class BroadcastSweeps:
@@ -50,10 +51,8 @@ class BroadcastSweeps:
         item_ids = self._spark.sparkContext.broadcast(to_numpy(self._start["item_id"]))
         self._blocks = (
             cells.repartition(self._n_tasks, "user_id")
-            .groupBy("user_id")
-            .agg(F.collect_list(F.struct("item_id", "weights")).alias("cells"))
-            .sortWithinPartitions("user_id")
-            .mapInArrow(lambda users: _pack(users, item_ids.value), ", ".join(f"{n} BINARY" for n in BLOCK_ARRAYS))
+            .sortWithinPartitions("user_id", "item_id")
+            .mapInArrow(lambda rows: _pack(rows, item_ids.value), ", ".join(f"{n} BINARY" for n in BLOCK_ARRAYS))
             .persist()
         )
 
@@ -65,17 +64,17 @@ class BroadcastSweeps:
         if not n_items:
             return [items for _, items in states]
         n_sums = self._n_tasks * n_items * sum(n_moments(track.rank) for track in tracks)
-        n_shards = min(task_count(self._spark, n_sums, *REDUCER_SUMS), n_items)
+        n_shards = min(task_count(self._spark, n_sums, *REDUCER_SUMS), n_items) if n_sums > FETCHED_SUMS else 1
         shared = self._spark.sparkContext.broadcast([items for _, items in states])
-        solved = (
-            self._blocks.mapInArrow(
-                lambda blocks: _sum_for_items(blocks, list(zip(tracks, shared.value)), background, n_shards),
-                "shard INT, task INT, moments BINARY",
-            )
-            .repartitionById(n_shards, "shard")
-            .mapInArrow(lambda sums: _solve_items(sums, tracks), "shard INT, vectors BINARY")
-            .toArrow()
+        sums = self._blocks.mapInArrow(
+            lambda blocks: _sum_for_items(blocks, list(zip(tracks, shared.value)), background, n_shards),
+            "shard INT, task INT, moments BINARY",
         )
+        if n_sums > FETCHED_SUMS:
+            by_shard = sums.repartitionById(n_shards, "shard")
+            solved = by_shard.mapInArrow(lambda own: _solve_items(own, tracks), "shard INT, vectors BINARY").toArrow()
+        else:
+            solved = pa.Table.from_batches(_solve_items(sums.toArrow().to_batches(), tracks))
         shared.destroy()
         ranks = [track.rank for track in tracks]
         vectors = np.frombuffer(b"".join(solved.sort_by("shard")["vectors"].to_pylist())).reshape(n_items, sum(ranks))
@@ -91,14 +90,17 @@ class BroadcastSweeps:
         def user_rows(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _unpack(blocks):
                 solved = [_solve_users(block, *state, background) for state in zip(tracks, shared.value)]
-                yield pa.record_batch({"user_id": block["user_ids"], "vectors": from_matrices(solved)})
+                columns = [block["user_ids"], block["n_ratings"], from_matrices(solved)]
+                yield pa.record_batch(columns, ["user_id", "n_ratings", "vectors"])
 
-        users = materialize(self._blocks.mapInArrow(user_rows, "user_id BIGINT, vectors ARRAY<ARRAY<DOUBLE>>"))
+        schema = "user_id BIGINT, n_ratings BIGINT, vectors ARRAY<ARRAY<DOUBLE>>"
+        users = materialize(self._blocks.mapInArrow(user_rows, schema))
         shared.destroy()
         return users
 
     def items(self, states: States) -> DataFrame:
-        rows = pa.table({"item_id": self._start["item_id"], "vectors": from_matrices([items for _, items in states])})
+        vectors = from_matrices([items for _, items in states])
+        rows = self._start.select(["item_id", "n_ratings"]).append_column("vectors", vectors)
         return materialize(self._spark.createDataFrame(rows.combine_chunks()))
 
     def close(self) -> None:
@@ -106,19 +108,19 @@ class BroadcastSweeps:
 
 
 def _pack(batches: Iterable[pa.RecordBatch], item_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cells_so_far = np.cumsum(to_numpy(pc.list_value_length(batch["cells"])))
-        _, starts, sizes = np.unique(cells_so_far // BLOCK_CELLS, return_index=True, return_counts=True)
-        for users in map(batch.slice, starts, sizes):
-            user, cells = list_entries(users["cells"])
-            item = np.searchsorted(item_ids, to_numpy(cells.field("item_id")))
-            order = np.lexsort((item, user))
+    for batch in whole_runs(batches, ["user_id"], 4 * BLOCK_CELLS):
+        user_ids, starts, sizes = np.unique(to_numpy(batch["user_id"]), return_index=True, return_counts=True)
+        n_ratings = np.add.reduceat(to_numpy(batch["n_ratings"]), starts)
+        for users in portions(sizes, BLOCK_CELLS):
+            cells = batch.slice(starts[users.start], sizes[users].sum())
+            item = np.searchsorted(item_ids, to_numpy(cells["item_id"]))
             block = {
-                "user_ids": to_numpy(users["user_id"]),
-                "user": user,
-                "item": item[order],
-                "by_item": np.argsort(item[order], kind="stable"),
-                "weights": to_matrix(cells.field("weights"), -1)[order].T,
+                "user_ids": user_ids[users],
+                "n_ratings": n_ratings[users],
+                "user": np.repeat(np.arange(len(sizes[users])), sizes[users]),
+                "item": item,
+                "by_item": np.argsort(item, kind="stable"),
+                "weights": to_matrix(cells["weights"], -1).T,
             }
             yield pa.record_batch({name: [block[name].astype(kind).tobytes()] for name, kind in BLOCK_ARRAYS.items()})
 

@@ -37,10 +37,10 @@ class ShuffleSweeps:
         release(items)
 
     def users(self, states: States) -> DataFrame:
-        return _side_by_side("user_id", [self._solve("user_id", track, items) for track, items in states])
+        return self._side_by_side("user_id", [self._solve("user_id", track, items) for track, items in states])
 
     def items(self, states: States) -> DataFrame:
-        return _side_by_side("item_id", [items for _, items in states])
+        return self._side_by_side("item_id", [items for _, items in states])
 
     def close(self) -> None:
         release(self._cells)
@@ -58,9 +58,9 @@ class ShuffleSweeps:
             )
         return materialize(solve_moments(moments, track.rank, track.reg_param).select(owner, "features"))
 
-
-def _side_by_side(key: str, factors: list[DataFrame]) -> DataFrame:
-    numbered = reduce(DataFrame.unionByName, (side.withColumn("model", F.lit(n)) for n, side in enumerate(factors)))
-    by_model = F.map_from_entries(F.collect_list(F.struct("model", "features")))
-    vectors = F.array(*(F.col("by_model")[n] for n in range(len(factors))))
-    return materialize(numbered.groupBy(key).agg(by_model.alias("by_model")).select(key, vectors.alias("vectors")))
+    def _side_by_side(self, key: str, factors: list[DataFrame]) -> DataFrame:
+        numbered = reduce(DataFrame.unionByName, (side.withColumn("model", F.lit(n)) for n, side in enumerate(factors)))
+        by_model = F.map_from_entries(F.collect_list(F.struct("model", "features"))).alias("by_model")
+        counts = self._cells.groupBy(key).agg(F.sum("n_ratings").alias("n_ratings"))
+        vectors = F.array(*(F.col("by_model")[n] for n in range(len(factors)))).alias("vectors")
+        return materialize(numbered.groupBy(key).agg(by_model).join(counts, key).select(key, "n_ratings", vectors))

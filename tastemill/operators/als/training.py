@@ -63,7 +63,7 @@ def train_implicit(
     # Divided by the extra confidence, the equations are those of one rating per pair plus a
     # background of zeros, so the count still says how many pairs there are.
     extra = confidence - 1
-    pairs = interactions.select("user_id", "item_id").distinct()
+    pairs = interactions.groupBy("user_id", "item_id").agg(F.count("*").alias("n_ratings"))
     cells = pairs.withColumn("weights", F.array(F.lit(1.0), F.lit(confidence / extra)))
     stop = (Track(params.rank, params.reg_param / extra, 0), params.max_iter)
     return _fit(cells, _seeded_items(interactions, [params], seed), [stop], background=1 / extra).model(0)
@@ -134,7 +134,8 @@ def _explicit_cells(ratings: DataFrame, subsets: Sequence[Column]) -> DataFrame:
     weights = (
         F.sum(F.when(subset, value).otherwise(0.0)) for subset in subsets for value in (F.lit(1.0), F.col("rating"))
     )
-    return ratings.groupBy("user_id", "item_id").agg(F.array(*weights).alias("weights"))
+    pairs = ratings.groupBy("user_id", "item_id")
+    return pairs.agg(F.count("*").alias("n_ratings"), F.array(*weights).alias("weights"))
 
 
 def _rated_items(ratings: DataFrame) -> DataFrame:

@@ -162,10 +162,10 @@ def convergence_curve(ratings: DataFrame, params: AlsParams = AlsParams(max_iter
         )
     )
     user_vectors, item_vectors = (
-        side.join(train.groupBy(key).count(), key).select("count", F.posexplode("vectors").alias("model", "vector"))
-        for key, side in (("user_id", models.users), ("item_id", models.items))
+        side.select("n_ratings", F.posexplode("vectors").alias("model", "vector"))
+        for side in (models.users, models.items)
     )
-    penalty = params.reg_param * F.sum(F.col("count") * dot("vector", "vector", params.rank))
+    penalty = params.reg_param * F.sum(F.col("n_ratings") * dot("vector", "vector", params.rank))
     penalties = user_vectors.unionByName(item_vectors).groupBy("model").agg(penalty.alias("penalty"))
     iterations = local_frame(ratings.sparkSession, [{"model": index} for index in range(len(stops))], "model INT")
     return iterations.join(errors.join(penalties, "model"), "model", "left").select(

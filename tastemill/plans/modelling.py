@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import in_split
 from tastemill.jobs import training
 from tastemill.jobs.promotion import challenge
-from tastemill.model import elements
+from tastemill.model import elements, stack_sides
 from tastemill.operators import als, tuning
 from tastemill.operators.audit import shared_accounts
 from tastemill.operators.biases import fit_biases
 from tastemill.operators.evaluation import flag_hits, list_churn
 from tastemill.operators.fold_in import fold_in_items
-from tastemill.operators.ratings import counts_by_side, rated
+from tastemill.operators.ratings import rated
 from tastemill.operators.recommend import REPORT_LENGTH, describe, recommend
 from tastemill.sources import models
 from tastemill.sources.dataset import Dataset
@@ -23,8 +23,8 @@ from tastemill.sources.scratch import materialize, new_path
 
 def train_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one matrix factorization on the train split, and return its user and film vectors."""
-    train = Dataset(spark, data_dir).ratings.where(in_split("train"))
-    return counts_by_side(train).join(als.train(train).both_sides(), ["side", "id"])
+    fitted = als.train_many(Dataset(spark, data_dir).ratings.where(in_split("train")), [als.AlsParams()])
+    return stack_sides(fitted.users, fitted.items).selectExpr("side", "id", "n_ratings", "vectors[0] AS features")
 
 
 def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:

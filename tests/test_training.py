@@ -50,6 +50,7 @@ def test_models_fitted_together_match_brute_force(data, world, start, strategy):
 def test_many_tasks_blocks_and_shards_give_the_same_model(spark, data, world, start, monkeypatch):
     monkeypatch.setattr(broadcast_sweeps, "BLOCK_CELLS", 50)
     monkeypatch.setattr(broadcast_sweeps, "REDUCER_SUMS", (1, 4000))
+    monkeypatch.setattr(broadcast_sweeps, "FETCHED_SUMS", 0)
     with configured(spark, {settings.TRAINING_TASK_RATINGS.name: 100}):
         assert_model(als.train(data.ratings, QUICK), *brute_force.fit(world.ratings, start, QUICK))
 
