@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastemill.functions.arrays import to_numpy
-from tastemill.llm.buffers import whole_runs
+from tastemill.functions.arrays import to_numpy, whole_runs
 from tastemill.operators.components import large_star, only_stars
 from tastemill.sources.scratch import materialize
 

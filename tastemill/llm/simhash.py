@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tastemill.functions.arrays import expand_ranges, list_entries, portions, to_numpy
-from tastemill.llm.buffers import begins_run, whole_runs
+from tastemill.functions.arrays import begins_run, expand_ranges, list_entries, portions, to_numpy, whole_runs
 from tastemill.llm.components import EDGES, component_roots, stars
 from tastemill.llm.corpus import (
     WORD,

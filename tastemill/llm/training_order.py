@@ -24,8 +24,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import run_starts, to_numpy
-from tastemill.llm.buffers import utf8, whole_runs
+from tastemill.functions.arrays import run_starts, to_numpy, whole_runs
+from tastemill.llm.buffers import utf8
 from tastemill.llm.packing import Layout, cut, token_stream
 from tastemill.llm.permutation import permute
 from tastemill.llm.tokenizing import Vocabulary
