@@ -34,8 +34,8 @@ BLOCK_CELLS = 1 << 15
 MIN_TASK_RATINGS_PER_ITEM = 20
 # The fewest and the most item sums that one reducing task should add up.
 REDUCER_SUMS = (500_000, 16_000_000)
-# Up to this many sums (8 MB) are fetched and solved at once, which is quicker than starting a second stage.
-FETCHED_SUMS = 1 << 20
+# Up to this many sums (32 MB) are fetched and solved at once, which is quicker than starting a second stage.
+FETCHED_SUMS = 1 << 22
 
 
 class BroadcastSweeps:

@@ -31,6 +31,8 @@ from tastemill.sources import files
 CHANGES_PER_MERGE = 8
 # A table is dealt into new buckets once they hold this many times their intended size.
 BUCKET_GROWTH = 4
+# Beyond this many buckets they grow in size instead, so that a table can still be listed quickly.
+MAX_BUCKETS = 1 << 16
 
 
 class IncompleteTableError(RuntimeError):
@@ -135,13 +137,12 @@ class Table:
         unchanged = _current(manifest, *self._scans(manifest, touched)).join(rows, self.keys, "left_anti")
         merged = self._write(manifest, _stamp(manifest, rows.unionByName(unchanged)))
         rest = (_without(part, touched) for part in manifest["parts"])
-        return self._commit(manifest, [*(part for part in rest if part["files"]), merged])._grow()
+        return self._commit(manifest, [*(part for part in rest if part["files"]), merged])
 
     def compact(self) -> "Table":
         """Rewrite the table as one folder, with no upserts left to resolve and as many buckets as its size needs."""
-        manifest, rows = self._next_manifest(), self.read()
-        manifest["n_buckets"] = max(manifest["n_buckets"], self._buckets_needed(manifest))
-        return self._commit(manifest, [self._write(manifest, _stamp(manifest, rows))])
+        manifest = self._rewritten(self._next_manifest())
+        return self._commit(manifest, manifest["parts"])
 
     def _change(self, rows: DataFrame, delete: Column | None, batch_id: int | None) -> "Table":
         manifest = self._next_manifest() if self.exists() else self._new_manifest(rows)
@@ -155,16 +156,16 @@ class Table:
             combined = _newest(self._scan(manifest, parts[-CHANGES_PER_MERGE:]), self.keys)
             change = self._write(manifest, combined, change["generation"] + 1)
             parts[-CHANGES_PER_MERGE:] = [change]
-        return self._commit(manifest, parts)._grow()
+        return self._commit(manifest, parts)
 
-    def _grow(self) -> "Table":
-        manifest = self._manifest()
-        is_crowded = self._buckets_needed(manifest) > BUCKET_GROWTH * manifest["n_buckets"]
-        return self.compact() if manifest["bucket_by"] and is_crowded else self
+    def _rewritten(self, manifest: dict) -> dict:
+        rows = _stamp(manifest, _current(manifest, *self._scans(manifest)))
+        manifest = manifest | {"n_buckets": max(manifest["n_buckets"], self._buckets_needed(manifest))}
+        return manifest | {"parts": [self._write(manifest, rows)]}
 
     def _buckets_needed(self, manifest: dict) -> int:
         size = sum(part["file_bytes"] * sum(part["files"].values()) for part in manifest["parts"])
-        return math.ceil(size / settings.TABLE_BUCKET_BYTES.get(self.spark))
+        return min(MAX_BUCKETS, math.ceil(size / settings.TABLE_BUCKET_BYTES.get(self.spark)))
 
     def _write(self, manifest: dict, rows: DataFrame, generation: int | None = None) -> dict:
         """Write a folder of changes of some ``generation`` or, without one, of rows that replace no others."""
@@ -217,7 +218,10 @@ class Table:
         return manifest | {"version": manifest["version"] + 1}
 
     def _commit(self, manifest: dict, parts: list[dict]) -> "Table":
-        files.create_text(self.spark, self._version_path(manifest["version"]), json.dumps(manifest | {"parts": parts}))
+        manifest = manifest | {"parts": parts}
+        if manifest["bucket_by"] and self._buckets_needed(manifest) > BUCKET_GROWTH * manifest["n_buckets"]:
+            manifest = self._rewritten(manifest)
+        files.create_text(self.spark, self._version_path(manifest["version"]), json.dumps(manifest))
         return self
 
     def _manifest(self, version: int | None = None) -> dict:
