@@ -3,7 +3,10 @@
 The best segmentation of a prefix does not depend on what follows it. So the distinct pre-tokens
 of a batch go into a trie, the Viterbi forward score is computed once per node, and the node at
 which a pre-token ends holds its token count. The trie is built and scored a level at a time, for
-all nodes of the level at once. No segmentation is ever spelled out, and nothing is shuffled.
+all nodes of the level at once. No segmentation is ever spelled out.
+
+``count_tokens`` gives counts per document and shuffles nothing. ``count_pretokens`` gives counts
+per distinct pre-token of the whole corpus, so that totals need each one scored only once.
 """
 
 from collections.abc import Iterator, Mapping
@@ -85,11 +88,9 @@ def count_tokens(docs: DataFrame, model: Unigrams) -> DataFrame:
 
     def count_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches, 4 * SLICE_BYTES):
-            data, text_bounds = utf8(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
-            bounds = _cut_long(data, pretoken_bounds(data, text_bounds))
-            coded = binary(data, bounds).dictionary_encode()
+            pretokens, firsts = _pretokens(texts)
+            coded = pretokens.dictionary_encode()
             costs = terminal_costs(coded.dictionary, model)[to_numpy(coded.indices)]
-            firsts = np.searchsorted(bounds, text_bounds)
             n_tokens = sums_between(costs % (1 << COUNT_BITS), firsts)
             log_prob = -sums_between(costs >> COUNT_BITS, firsts) / SCALE
             yield pa.StructArray.from_arrays([np.diff(firsts), n_tokens, log_prob], COUNTS.names)
@@ -98,6 +99,28 @@ def count_tokens(docs: DataFrame, model: Unigrams) -> DataFrame:
     return shared_out(docs.select("doc_id", "text")).select("doc_id", counts.alias("n")).select("doc_id", "n.*")
 
 
+def count_pretokens(docs: DataFrame, model: Unigrams) -> DataFrame:
+    """Each distinct pretoken of the corpus with its occurrences and its n_tokens; odd rows as in ``count_tokens``.
+
+    Occurrences are summed inside the tasks first, so the commonest word costs the shuffle a row per
+    task. The pre-tokens are then sorted, which brings those with a common prefix into one trie.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in slices((batch["text"] for batch in batches), 4 * SLICE_BYTES):
+            pretokens, occurrences = _pretokens(texts)[0].value_counts().flatten()
+            yield pa.record_batch({"pretoken": pretokens.cast(pa.string()), "occurrences": occurrences})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("n_tokens", terminal_costs(batch["pretoken"], model) % (1 << COUNT_BITS))
+
+    schema = "pretoken STRING, occurrences LONG"
+    tallies = shared_out(docs.select("doc_id", whole_text().alias("text"))).mapInArrow(tally, schema)
+    distinct = tallies.groupBy("pretoken").agg(F.sum("occurrences").alias("occurrences"))
+    return distinct.orderBy("pretoken").mapInArrow(score, f"{schema}, n_tokens LONG")
+
+
 def terminal_costs(pretokens: pa.Array, model: Unigrams) -> np.ndarray:
     """The cost of the best path through each pre-token.
 
@@ -141,6 +164,13 @@ def _trie_levels(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         unfinished, nodes = unfinished[~ends_here], nodes[~ends_here]
 
 
+def _pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pre-tokens of all texts, and the bounds between those of one text and the next."""
+    data, text_bounds = utf8(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
+    bounds = _cut_long(data, pretoken_bounds(data, text_bounds))
+    return binary(data, bounds), np.searchsorted(bounds, text_bounds)
+
+
 def _cut_long(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Add a bound every ``MAX_PRETOKEN_BYTES`` within a pre-token, moved back to the start of its character."""
     long = np.flatnonzero(np.diff(bounds) > MAX_PRETOKEN_BYTES)

@@ -1,6 +1,7 @@
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.samples import documents, odd_rows
+from tests.llm.samples import COLUMNS, documents, odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,9 @@ def empty_folder(spark, tmp_path_factory):
 @pytest.fixture
 def docs(spark, folder):
     return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+@pytest.fixture(scope="session")
+def sample_rows(sample_dir):
+    """The realistic documents of ``sample_dir``, in the form of ``rows``."""
+    return list(zip(*pq.read_table(f"{sample_dir}/documents.parquet", columns=COLUMNS).to_pydict().values()))

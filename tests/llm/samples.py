@@ -15,7 +15,7 @@ from tastemill.llm.tokenizing import RANK_FILE_PATTERN, vocabulary_path
 from tests.support import frame
 
 SCHEMA = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+COLUMNS = ["doc_id", "text", "lang", "source"]
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
     "row doc_key row_id kept group size count spans fingerprint digest ids part n n_words root copy cut a.b "

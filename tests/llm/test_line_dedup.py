@@ -51,3 +51,9 @@ def test_odd_rows(spark, folder, rows):
     expected += [(37, ""), (38, rows[23][1].rpartition("\n")[2] + " end")]
     cleaned = plans.delete_repeated_lines(spark, folder).select("doc_id", "text")
     assert as_multiset(cleaned.collect()) == as_multiset(expected)
+
+
+def test_the_sample_corpus(spark, sample_dir, sample_rows):
+    ids, texts, *_ = zip(*sorted(sample_rows))
+    expected = [(doc_id, *result) for doc_id, result in zip(ids, without_later_windows(texts, 3))]
+    assert tuples(plans.delete_repeated_lines(spark, sample_dir).drop("runs")) == expected

@@ -30,7 +30,7 @@ def targets_of(sizes):
         full |= above
 
 
-def test_every_source_gives_its_target(spark, folder, rows, strategy):
+def check_that_every_source_gives_its_target(spark, folder, rows):
     usage, sizes = plans.mix_sources(spark, folder).collect(), source_sizes(rows)
     targets, taken = targets_of(sizes), Counter()
     assert as_multiset(row[:3] for row in usage) == as_multiset((r[0], len(words_of(r[1])), sizes[r[3]]) for r in rows)
@@ -42,6 +42,14 @@ def test_every_source_gives_its_target(spark, folder, rows, strategy):
     assert dict(taken) == {source: round(target) for source, target in targets.items()}
 
 
+def test_every_source_gives_its_target(spark, folder, rows, strategy):
+    check_that_every_source_gives_its_target(spark, folder, rows)
+
+
+def test_the_sample_corpus(spark, sample_dir, sample_rows):
+    check_that_every_source_gives_its_target(spark, sample_dir, sample_rows)
+
+
 def test_shards_are_multinomial_and_blocks_are_full_and_never_repeat_within_an_epoch(spark):
     docs = documents(spark, [(n, prose(n, 100 + n % 50), "en", "big" if n % 6 else "small") for n in range(240)])
     weights = frame(spark, "source STRING, weight DOUBLE", [("big", 3.0), ("small", 1.0), ("absent", 9.0)])

@@ -39,7 +39,7 @@ def test_a_run_of_white_space_may_be_longer_than_tiktoken_allows():
     assert np.frombuffer(ids, "<u2").tolist() == [first, *[blank] * 1_200_000, last, 7]
 
 
-def test_every_id_lies_in_exactly_one_piece_and_sequences_are_full(spark, folder, rows, strategy):
+def check_that_every_id_lies_in_exactly_one_piece_and_sequences_are_full(spark, folder, rows):
     whole = whole_text_encoder("word_bpe_49k.json")
     candidates = defaultdict(list)
     for doc_id, text, *_ in rows:
@@ -57,6 +57,14 @@ def test_every_id_lies_in_exactly_one_piece_and_sequences_are_full(spark, folder
     assert seen == {doc_id: sum(map(len, encoded)) for doc_id, encoded in candidates.items()}
 
 
+def test_every_id_lies_in_exactly_one_piece_and_sequences_are_full(spark, folder, rows, strategy):
+    check_that_every_id_lies_in_exactly_one_piece_and_sequences_are_full(spark, folder, rows)
+
+
+def test_the_sample_corpus(spark, sample_dir, sample_rows):
+    check_that_every_id_lies_in_exactly_one_piece_and_sequences_are_full(spark, sample_dir, sample_rows)
+
+
 def test_tokens_are_not_shuffled(spark, folder):
     assert "Exchange hashpartitioning" not in physical_plan(plans.pack_documents(spark, folder))
 

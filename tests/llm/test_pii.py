@@ -135,3 +135,13 @@ def test_own_labels_teach_new_kinds_from_a_bounded_sample(spark):
     one, other = (pii.train_tagger(rows, labels, ["badge"], training) for rows in (docs, docs.repartition(3)))
     assert all(np.array_equal(one.weights[name], other.weights[name]) for name in one.weights)
     assert list(tagged_spans(one, ["In the rest ID/98765/X is on the line"])) == [(0, "badge", 12, 22)]
+
+
+def test_in_the_sample_corpus_base_spans_stay_and_only_numbers_are_added(spark, sample_dir, sample_rows):
+    texts = {doc_id: text for doc_id, text, *_ in sample_rows}
+    report = plans.tag_personal_data(spark, sample_dir).collect()
+    assert len(report) == len(texts) and any(row.n_added for row in report)
+    for row in report:
+        *counts, base_spans = base_report(row.doc_id, texts[row.doc_id])
+        assert list(row[:6]) == counts and row.spans.startswith(base_spans)
+        assert row.n_added == 0 or re.search("[0-9]{4}", texts[row.doc_id])

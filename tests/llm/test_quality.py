@@ -79,3 +79,8 @@ def test_labelled_junk_goes_and_clean_documents_stay(spark, sample_dir):
     judged = plans.judge_quality(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     shares = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert shares[1] > 0.99 and shares[0] < 0.05
+
+
+def test_counts_on_the_sample_corpus(spark, sample_dir, sample_rows):
+    expected = sorted(base_counts(*row[:2]) for row in sample_rows)
+    assert tuples(plans.judge_quality(spark, sample_dir).select(*BASE)) == expected

@@ -84,3 +84,7 @@ def test_masking_joins_overlapping_spans_and_keeps_the_rest(spark, efficiency):
     masked = secret_scan.mask_secrets(docs, efficiency)
     assert masked.columns == docs.columns
     assert tuples(masked.select("doc_id", "text")) == [(1, 'é [assign]" b [access] c'), (2, None), (3, "plain")]
+
+
+def test_the_sample_corpus_has_its_base_spans_and_no_false_alarm(spark, sample_dir, sample_rows):
+    assert tuples(plans.scan_secrets(spark, sample_dir)) == sorted((*base_report(*row[:2]), 0) for row in sample_rows)

@@ -32,17 +32,25 @@ def components(values, max_distance):
     return groups
 
 
-def test_the_plan_equals_brute_force(spark, folder, rows, strategy):
+def check_that_the_plan_equals_brute_force(spark, folder, rows):
     prints = [(doc_id, fingerprint(text)) for doc_id, text, *_ in rows]
     groups = components([value for _, value in prints], 3)
     expected = [
         (doc_id, f"{own:016x}", min((n for n, value in prints if value in groups[own] and n is not None), default=None))
         for doc_id, own in prints
     ]
-    assert (31, "0" * 16, 30) in expected
+    assert any(doc_id != component_id for doc_id, _, component_id in expected)
     assert as_multiset(plans.find_near_duplicates(spark, folder).collect()) == as_multiset(expected)
 
 
+def test_the_plan_equals_brute_force(spark, folder, rows, strategy):
+    check_that_the_plan_equals_brute_force(spark, folder, rows)
+
+
+def test_the_sample_corpus(spark, sample_dir, sample_rows):
+    check_that_the_plan_equals_brute_force(spark, sample_dir, sample_rows)
+
+
 @pytest.mark.parametrize(("max_distance", "tile_rows"), [(1, 2048), (3, 2048), (3, 8), (4, 2048)])
 def test_no_link_is_lost_in_crowds_chains_or_tiles(spark, max_distance, tile_rows):
     chance = random.Random(max_distance)

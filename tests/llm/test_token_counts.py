@@ -52,6 +52,14 @@ def test_counts_on_odd_rows_equal_those_of_whole_texts(spark, folder, rows, log_
     assert as_multiset(plans.count_unigram_tokens(spark, folder).drop("n_pretokens").collect()) == as_multiset(expected)
 
 
+def test_the_distinct_pretokens_add_up_to_the_documents(docs, log_probs):
+    model = Unigrams.of(log_probs)
+    pretokens, counts = token_counts.count_pretokens(docs, model).toPandas(), count_tokens(docs, model).toPandas()
+    assert pretokens.pretoken.is_unique and pretokens.occurrences.sum() == counts.n_pretokens.sum()
+    assert pretokens.occurrences @ pretokens.n_tokens == counts.n_tokens.sum()
+    assert token_counts.count_pretokens(docs.limit(0), model).isEmpty()
+
+
 def test_counts_equal_those_of_a_library_unigram_tokenizer(spark, log_probs):
     library = Tokenizer(models.Unigram([("<unk>", -99.0), *log_probs.items()], unk_id=0))
     texts = [prose(n, 200, line_words=200) + " Überraschung, déjà vu:  1234 miles." for n in range(20)]
