@@ -57,8 +57,8 @@ BASE_KINDS = tuple(rule.kind for rule in RULES)
 # The tagger does not tell digits apart, so a checksum in its labels would be noise.
 LABEL_RULES = tuple(replace(rule, accepts=_has_card_length) if rule.kind == "card" else rule for rule in RULES)
 TAGGED_PREFIX = "likely_"
-# What cannot be an address or a number, whatever the tagger says.
-TOO_PLAIN = re.compile(r"(?s).{,5}|[^\W\d]+\W?")
+# The least that a tagged span of each kind must contain to be reported.
+LEAST_CONTENT = {"email": r".(@|\Wat\W).", "ip": r"(\d\D?){4}", "card": r"(\d\D?){12}", "phone": r"(\d\D{,2}){7}"}
 
 # Notations in which made-up values are pasted into training windows, so that the tagger learns more than the
 # labels show. '#' is a digit, '%' one to three digits, '^' a hex digit and '*' a word. None: no personal data.
@@ -162,7 +162,7 @@ def _added_spans(tagger: Tagger, texts: Sequence[str], known: list[Found]) -> li
         (row, TAGGED_PREFIX + kind, start, end)
         for row, kind, start, end in tagged_spans(tagger, texts)
         if not is_known[bounds[row] + start : bounds[row] + end].all()
-        and not (kind in BASE_KINDS and TOO_PLAIN.fullmatch(texts[row], start, end))
+        and re.search(LEAST_CONTENT.get(kind, ""), texts[row][start:end])
     ]
 
 
