@@ -14,6 +14,7 @@ from tastemill.jobs.serving import Users, write_report
 from tastemill.jobs.training import NoUsableModelError, train_and_publish
 from tastemill.operators import tuning
 from tastemill.operators.als import AlsParams
+from tastemill.operators.approximate import RecallNotReachedError
 from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.recommend import REPORT_LENGTH
 from tastemill.plans import all_plans
@@ -32,7 +33,14 @@ from tastemill.streaming.user_vectors import FreshUserVectors
 from tastemill.streaming.votes import CurrentRatings, ItemTotals
 
 # Mistakes in the request or the input, which deserve a message and not a stack trace.
-USER_ERRORS = (FileExistsError, FileNotFoundError, IncompleteTableError, NoUsableModelError, ValueError)
+USER_ERRORS = (
+    FileExistsError,
+    FileNotFoundError,
+    IncompleteTableError,
+    NoUsableModelError,
+    RecallNotReachedError,
+    ValueError,
+)
 
 # The live jobs that read the rating feed, built from the tables at rest and an output folder.
 FEED_JOBS: dict[str, Callable[[Dataset, str], LiveJob]] = {

@@ -1,29 +1,37 @@
 """Watching a model's error and coverage on live ratings, to notice drift."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.model import FactorModel
 from tastemill.operators.evaluation import error
+from tastemill.sources.scratch import materialize
 from tastemill.streaming.base import LiveJob, add_to_sums, new_ratings
 
 
 class ErrorMonitor(LiveJob):
-    """Keeps additive figures per day of ``rated_at``, to which each event contributes once."""
+    """Keeps additive figures per day of ``rated_at``, to which each event contributes once.
+
+    The user vectors are copied into buckets at the start, so that a batch reads only those of its users.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel, late_after: str = "24 hours"):
         super().__init__(spark, folder)
         self.model = model
         self.late_after = late_after
         self.days = self.table("days", ["rated_day"])
+        self.vectors = self.table("vectors", bucket_by="user_id").replace(model.users)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return new_ratings(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("received_at") > F.col("rated_at") + F.expr(f"INTERVAL {self.late_after}")
+        model = replace(self.model, users=materialize(self.vectors.read(only=batch.select("user_id").distinct())))
         increments = (
-            self.model.score(batch, keep_unscored=True)
+            model.score(batch, keep_unscored=True)
             .groupBy(F.col("rated_at").cast("date").alias("rated_day"))
             .agg(
                 F.count("*").alias("n_events"),

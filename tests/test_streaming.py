@@ -5,9 +5,11 @@ from collections import Counter
 
 import pytest
 
+from tastemill import settings
 from tastemill.operators.als import AlsParams
 from tastemill.operators.recommend import recommend
 from tastemill.plans import live, sql
+from tastemill.session import configured
 from tastemill.sources.dataset import SCHEMAS
 from tastemill.sources.models import ModelRegistry
 from tastemill.sources.text import stream_lines
@@ -122,6 +124,13 @@ def test_every_request_is_answered_or_recorded_exactly_once(spark, data, world,
     assert tuples(handled) == sorted(row[:1] for row in world.tables["rec_requests"])
 
 
+def test_one_request_reads_one_bucket_of_offers(spark, data, output):
+    with configured(spark, {settings.TABLE_BUCKET_BYTES.name: 1000}):
+        server = RequestServer(spark, output).publish(data.model, data.ratings, data.table("rating_feed"), data.catalog)
+    offers, _ = server.offers_for(frame(spark, "user_id INT", [(2,)]))
+    assert len(offers.inputFiles()) == 1 < len(server.offers.read().inputFiles()) and offers.count() >= 20
+
+
 def test_hits(spark, data, world, output, run_disturbed):
     job = HitTracker(spark, output, recommend(data.model, data.ratings, data.catalog, k=20), data.model.users)
     outcomes = run_disturbed(job, "outcomes", ["rec_requests", "rating_feed"], requests_and_ratings)
