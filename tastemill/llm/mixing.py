@@ -177,8 +177,8 @@ def _blocks(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Every slot of every shard, with the block that fills it and the words that it takes of that block."""
     size = recipe.block_words
-    per_epoch = f"(source_size + {size - 1}) DIV {size}"
-    n_slots = F.expr(f"quota DIV source_size * ({per_epoch}) + (quota % source_size + {size - 1}) DIV {size}")
+    epoch_words, epoch_blocks = "greatest(source_size, 1)", f"(source_size + {size - 1}) DIV {size}"
+    n_slots = F.expr(f"quota DIV {epoch_words} * ({epoch_blocks}) + (quota % {epoch_words} + {size - 1}) DIV {size}")
     giving = sources.where("quota > 0").select("source_id", "source_size", "quota", n_slots.alias("n_slots"))
     n_shards = max(1, math.ceil((giving.agg(F.sum("n_slots")).first()[0] or 0) / recipe.shard_blocks))
     n_volumes = math.ceil(n_shards / VOLUME_SHARDS)
