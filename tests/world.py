@@ -5,6 +5,7 @@ All of it, including the deliberately corrupted lines, is made up for the tests.
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -103,8 +104,8 @@ def write_tables(folder, tables):
 def query(folder, statement):
     """Run DuckDB SQL over a data folder."""
     with duckdb.connect() as database:
-        for name in COLUMNS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 
