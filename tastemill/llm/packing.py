@@ -39,9 +39,13 @@ def token_stream(docs: DataFrame, vocabulary: Vocabulary, layout: Layout) -> Dat
     Every row is a document of its own, so rows with a null or repeated doc_id are all packed, and
     doc_offset tells them apart. Other columns are ignored.
     """
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+    per_worker = docs.sparkSession.sparkContext.broadcast([])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = DocumentEncoder(vocabulary, layout.end_id, layout.id_bytes), 0
+        if not per_worker.value:
+            per_worker.value.append(DocumentEncoder(vocabulary, layout.end_id, layout.id_bytes))
+        (encoder,), total = per_worker.value, 0
         for batch in batches:
             for rows in slice_ranges(batch["text"], 2 * SLICE_BYTES):
                 ids = encoder(batch["text"][rows])

@@ -13,17 +13,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 
-from tastemill.functions.arrays import bounds_of
+from tastemill.functions.arrays import bounds_of, to_numpy
 from tastemill.llm.buffers import binary, pretoken_bounds, utf8
 
 # How text is split before the merges of a byte-level rank file are applied.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A longer run of white space is encoded in parts of this length, since tiktoken fails on a million.
 MAX_SPACE_RUN = 100_000
-# Most distinct pre-tokens whose ids a task remembers, and most bytes that they may have together.
+# Most distinct pre-tokens whose ids an encoder remembers, and most bytes that they may have together.
 MAX_REMEMBERED = 1 << 20
 MAX_REMEMBERED_BYTES = 16 << 20
 # Words go to the tokenizers library this many at a time, with a noncharacter between them.
@@ -72,23 +73,27 @@ class DocumentEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = utf8(texts)
         word_bounds = pretoken_bounds(data, text_bounds) if self._by_word else np.unique(text_bounds)
-        codes = self._remember(binary(data, word_bounds))
-        id_bytes, byte_bounds = utf8(self._ids.take(codes))
+        coded = binary(data, word_bounds).dictionary_encode()
+        id_bytes, byte_bounds = utf8(self._ids_of(coded.dictionary).take(coded.indices))
         bounds = byte_bounds[np.searchsorted(word_bounds, text_bounds)] // self._end.itemsize
         return binary(np.insert(id_bytes.view(self._end.dtype), bounds[1:], self._end), bounds + np.arange(len(bounds)))
 
-    def _remember(self, words: pa.Array) -> pa.Array:
-        """Encode those of ``words`` that are new, and give each word's place among the remembered ones."""
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``. Those that are new are encoded and remembered."""
         if len(self._words) > MAX_REMEMBERED or self._words.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, lengths = self._encode(coded.dictionary[n_known:].cast(pa.large_string()).to_numpy(zero_copy_only=False))
+        matches = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[to_numpy(matches.drop_null())] = np.flatnonzero(to_numpy(matches.is_valid()))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        ids, lengths = self._encode(to_numpy(new.cast(pa.large_string())))
         if ids.max(initial=0) > np.iinfo(self._end.dtype).max:
             raise ValueError(f"the id {ids.max()} does not fit {self._end.itemsize} bytes")
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, binary(ids.astype(self._end.dtype), bounds_of(lengths))])
-        return coded.indices[n_known:]
+        new_ids = binary(ids.astype(self._end.dtype), bounds_of(lengths))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(places)
 
     def _forget(self) -> None:
         self._words = self._ids = pa.array([], pa.large_binary())
