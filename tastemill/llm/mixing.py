@@ -7,7 +7,8 @@
    No block comes twice before all have come once.
 4. Slots and blocks are joined by index.
 
-All of this works on sizes alone. A large source is as many keys as it has blocks, so it is never hot.
+All of this works on sizes alone. A large source is as many keys as it has blocks, so it is never hot,
+and the sources never meet in one task, so there may be one for every web host.
 """
 
 import math
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import expand_ranges, to_numpy
@@ -24,11 +25,13 @@ from tastemill.llm.corpus import WORD, computed_once, doc_key, rows_by_key, shar
 from tastemill.llm.permutation import permute
 from tastemill.operators.frames import shuffle_partitions
 from tastemill.operators.joins import lookup
-from tastemill.operators.windows import running_totals
+from tastemill.operators.windows import numbered, running_totals
 from tastemill.sources.scratch import materialize
 
 # Shards are drawn in volumes of this many. Each owes an equal part of every source, so one task can draw it alone.
 VOLUME_SHARDS = 64
+# Weights are summed in this type, since a sum of doubles would depend on the partitions.
+EXACT_WEIGHT = "DECIMAL(38, 18)"
 SLOTS = "shard LONG, slot LONG, source_id LONG, epoch LONG, block LONG, n_words LONG"
 
 
@@ -73,9 +76,9 @@ class Mix:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights (source, weight) that repeat ``cycle`` over the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(value) for value in cycle])[place % len(cycle)]
-    return docs.select(F.col("source").cast("string")).distinct().select("source", weight.alias("weight"))
+    sources = numbered(docs.select(F.col("source").cast("string")).distinct(), [F.asc_nulls_last("source")], "place")
+    weight = F.lit([float(value) for value in cycle])[F.col("place") % len(cycle)]
+    return sources.select("source", weight.alias("weight"))
 
 
 def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> Mix:
@@ -95,7 +98,7 @@ def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = DEFAULT_RECIPE) ->
             F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
         )
     )
-    sources = materialize(_targets(sizes, weights, recipe))
+    sources = _targets(sizes, weights, recipe)
     sizes = sizes.drop("source")
     # The planner sizes the slots by the few rows that they are drawn from, and would broadcast them.
     filled = _slots(sources, recipe).hint("merge").join(_blocks(sizes, recipe), ["source_id", "block"])
@@ -133,31 +136,38 @@ def _source_id() -> Column:
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Share the words out by weight, and share out again what a source cannot give.
-
-    Sources fill up in the order of limit over weight. Supposing that just the first k are full gives
-    a rate of words per unit of weight that is never too high, and is right for one k. The windows
-    see one row per source.
-    """
-    positive = weights.where("weight > 0").groupBy(_source_id().alias("source_id"))
-    sources = (
+    """Every source with its size, its weight and the words that it is to give."""
+    weight, limit = F.col("weight"), F.col("source_size") * recipe.max_epochs
+    positive = weights.where(weight.cast(EXACT_WEIGHT) > 0).groupBy(_source_id().alias("source_id"))
+    sources = materialize(
         sizes.groupBy("source_id", "source")
         .agg(F.sum("size").alias("source_size"))
-        .join(positive.agg(F.max("weight").cast("double").alias("weight")), "source_id", "left")
-    )
-    limit, weight = F.col("source_size") * recipe.max_epochs, F.col("weight")
-    filling = Window.orderBy(F.asc_nulls_last(limit / weight), "source_id")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    from_here = Window.orderBy(F.desc_nulls_first(limit / weight), F.desc("source_id"))
-    words_left = recipe.share * F.sum("source_size").over(everyone) - F.coalesce(F.sum(limit).over(before), F.lit(0))
-    share = F.coalesce(weight * F.max("rate").over(everyone), F.lit(0.0))
-    return (
-        sources.withColumn("rate", words_left / F.sum(weight).over(from_here))
-        .withColumn("target", F.least(limit.cast("double"), share))
-        .withColumn("quota", F.rint("target").cast("long"))
-        .drop("rate")
+        .join(positive.agg(F.max(weight).cast("double").alias("weight")), "source_id", "left")
     )
+    share = F.coalesce(weight * _words_per_weight(sources, limit, recipe.share), F.lit(0.0))
+    target = F.least(limit.cast("double"), share)
+    return sources.withColumns({"target": target, "quota": F.rint(target).cast("long")})
+
+
+def _words_per_weight(sources: DataFrame, limit: Column, share: float) -> float:
+    """Share the words out by weight, and share out again what lies above a source's ``limit``, until nothing does.
+
+    The rate only rises, and is infinite if all sources are full. Each step is one aggregate, and
+    halves the open weight or the words still to be placed, so there are few steps.
+    """
+    rate = 0.0
+    while rate < math.inf:
+        is_full = limit <= F.col("weight") * rate
+        n_words, given, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, limit).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight").cast(EXACT_WEIGHT))),
+        ).first()
+        next_rate = (share * n_words - given) / float(open_weight) if open_weight else math.inf
+        if next_rate <= rate:
+            break
+        rate = next_rate
+    return rate
 
 
 def _blocks(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -184,23 +194,29 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     n_volumes = math.ceil(n_shards / VOLUME_SHARDS)
     volume_shards = math.ceil(n_shards / n_volumes)
 
-    def slots_before(volume: str) -> Column:
-        return F.expr(f"(n_slots * ({volume}) + pmod(source_id, {n_volumes})) DIV {n_volumes}")
-
-    owed = (
-        giving.withColumn("volume", F.explode(F.sequence(F.lit(0), F.lit(n_volumes - 1))))
-        .withColumns({"first": slots_before("volume"), "stop": slots_before("volume + 1")})
-        .where("stop > first")
-    )
-
     def draw(volume: pa.Table) -> pa.Table:
         return _draw_volume(volume.sort_by("source_id"), volume_shards, recipe)
 
     # Few rows make many slots, so the planner is not left to size these tasks by their input.
     n_tasks = min(n_volumes, shuffle_partitions(sources.sparkSession))
+    owed = owed_slots(giving.repartition(n_tasks, "source_id"), n_volumes)
     return owed.repartition(n_tasks, "volume").groupBy("volume").applyInArrow(draw, SLOTS)
 
 
+def owed_slots(sources: DataFrame, n_volumes: int) -> DataFrame:
+    """Spread each source's n_slots evenly over the volumes, as rows with a volume and its slots from first to stop.
+
+    A source with fewer slots than there are volumes goes straight to those that hold one, so the
+    work is that of the rows returned and not of sources times volumes.
+    """
+    phase = f"pmod(source_id, {n_volumes})"
+    turns = F.explode(F.expr(f"sequence(0, least(n_slots, {n_volumes}) - 1)"))
+    volume = F.expr(f"if(n_slots < {n_volumes}, ((turn + 1) * {n_volumes} - {phase} - 1) DIV n_slots, turn)")
+    first, stop = (F.expr(f"(n_slots * (volume + {ahead}) + {phase}) DIV {n_volumes}") for ahead in (0, 1))
+    visits = sources.withColumn("turn", turns).withColumn("volume", volume).drop("turn")
+    return visits.withColumns({"first": first, "stop": stop})
+
+
 def _draw_volume(owed: pa.Table, n_shards: int, recipe: Recipe) -> pa.Table:
     volume = owed["volume"][0].as_py()
     random = np.random.default_rng([recipe.seed % 2**64, volume])

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from tastemill.llm import mixing, plans
 from tastemill.session import configured
 from tests.llm.samples import as_multiset, documents, prose, words_of
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples, written_plans
 
 SMALL_BLOCKS = mixing.Recipe(block_words=16, shard_blocks=8)
 
@@ -95,3 +96,34 @@ def test_a_source_without_a_weight_gives_nothing(spark):
     weights = frame(spark, "source STRING, weight DOUBLE", [("wanted", 1.0), (None, 4.0)])
     usage = mixing.mix(docs, weights).usage().select("doc_id", "target", "taken")
     assert tuples(usage) == [(1, 6.0, 6), (2, 0.0, 0), (3, 0.0, 0)]
+
+
+def test_thousands_of_sources_fill_up_in_turn_and_never_meet_in_one_window(spark, tmp_path):
+    rows = [(n, "word " * (1 + 40_000 // (n + 1) ** 2), "en", f"host{n}") for n in range(3000)]
+    documents(spark, rows, clashing=False).write.parquet(f"{tmp_path}/documents.parquet")
+    with written_plans() as written:
+        check_that_every_source_gives_its_target(spark, str(tmp_path), rows)
+    assert not re.search(r"Window \[.*(source|source_size|weight)#", "".join(written))
+
+
+def test_sources_that_cannot_fill_the_mix_give_all_that_they_may(spark):
+    docs = documents(spark, [(1, "a b c d", "en", "x"), (2, "e f", "en", "y")])
+    plan = mixing.mix(docs, mixing.cyclic_weights(docs, [0.1, 0.7]), mixing.Recipe(share=5))
+    assert tuples(plan.usage().select("doc_id", "target", "taken")) == [(1, 12.0, 12), (2, 6.0, 6)]
+    assert "Window" not in physical_plan(plan.sources)
+
+
+@pytest.mark.parametrize("n_volumes", [1, 7, 50])
+def test_slots_go_to_the_volumes_that_a_look_at_every_volume_finds(spark, n_volumes):
+    sources = [(source_id, n_slots) for source_id in (-(2**63), -3, 0, 48) for n_slots in (1, 2, 7, 49, 50, 51, 999)]
+    expected = [
+        (source_id, n_slots, volume, *((n_slots * (volume + a) + source_id % n_volumes) // n_volumes for a in (0, 1)))
+        for source_id, n_slots in sources
+        for volume in range(n_volumes)
+    ]
+    owed = mixing.owed_slots(frame(spark, "source_id LONG, n_slots LONG", sources), n_volumes)
+    assert tuples(owed) == [row for row in expected if row[4] > row[3]]
+
+
+def test_a_small_source_does_not_visit_every_volume(spark):
+    assert mixing.owed_slots(frame(spark, "source_id LONG, n_slots LONG", [(5, 3)]), 10**12).count() == 3
