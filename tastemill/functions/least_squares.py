@@ -23,16 +23,26 @@ def sum_moments(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``owners`` and their moments, from cells that are grouped by owner.
 
-    A cell has one column in ``vectors`` and stands for ``counts`` ratings that sum to ``totals``.
+    A cell has one row in ``vectors`` and stands for ``counts`` ratings, at least one, that sum to
+    ``totals``. Owners with about as many cells are padded with zeros to one length, so that a single
+    stacked matrix product serves them all.
     """
-    starts = run_starts(owners)
-    weighted = vectors * counts
-    terms = [(weighted[row], vectors[column]) for row, column in triangle(len(vectors))]
-    terms += [(element, totals) for element in vectors] + [(counts, 1.0)]
-    sums, product = np.empty((len(terms), len(starts))), np.empty(len(owners))
-    for total, factors in zip(sums, terms):
-        np.add.reduceat(np.multiply(*factors, out=product), starts, out=total)
-    return owners[starts], sums.T
+    starts, rank = run_starts(owners), vectors.shape[1]
+    sizes, scale = np.diff(starts, append=len(owners)), np.sqrt(counts)
+    cells = np.zeros((len(owners) + 1, rank + 1))
+    cells[:-1, :rank], cells[:-1, rank] = vectors * scale[:, None], totals / scale
+    terms = triangle(rank) + [(row, rank) for row in range(rank)]
+    positions = [row * (rank + 1) + column for row, column in terms]
+
+    sums = np.empty((len(starts), n_moments(rank)))
+    sums[:, -1] = np.add.reduceat(counts, starts)
+    size_classes = np.ceil(2 * np.log2(sizes))
+    for size_class in np.unique(size_classes):
+        members = np.flatnonzero(size_classes == size_class)
+        places = np.arange(sizes[members].max())
+        stack = cells.take(np.where(places < sizes[members, None], starts[members, None] + places, -1), axis=0)
+        sums[members, :-1] = (stack[:, :, :rank].mT @ stack).reshape(len(members), -1).take(positions, axis=1)
+    return owners[starts], sums
 
 
 def gram_moments(vectors: np.ndarray) -> np.ndarray:

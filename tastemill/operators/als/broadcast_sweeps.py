@@ -138,7 +138,7 @@ def _block_moments(block: Block, owner: str, fixed: np.ndarray, subset: int) ->
         other, cells = "item", np.flatnonzero(counts)
     else:
         other, cells = "user", block["by_item"][counts[block["by_item"]] > 0]
-    return sum_moments(block[owner][cells], fixed.T.take(block[other][cells], axis=1), counts[cells], totals[cells])
+    return sum_moments(block[owner][cells], fixed.take(block[other][cells], axis=0), counts[cells], totals[cells])
 
 
 def _solve_users(block: Block, track: Track, items: np.ndarray, background: float) -> np.ndarray:
