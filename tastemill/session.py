@@ -13,6 +13,8 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
+            # By default every sort and aggregate of a few rows would first clear a page of up to 64 MB.
+            .config("spark.buffer.pageSize", "2m")
             .config("spark.python.sql.dataFrameDebugging.enabled", False)
             .config("spark.ui.enabled", False)
             .config("spark.ui.showConsoleProgress", False)

@@ -14,7 +14,6 @@ from tests.world import World
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "2",
-        "spark.buffer.pageSize": "2m",
         # A zone with daylight saving and an odd offset shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
