@@ -49,6 +49,8 @@ TILE_ROWS = Setting("spark.tastemill.simhashTileRows", 2_048)
 SAMPLED_ROWS_PER_TILE = 64
 # Comparisons that a task holds in memory at a time.
 COMPARED_PAIRS = 1 << 20
+# Shingle hashes and counters that a task holds at a time when it counts their votes.
+COUNTED_VOTES = 1 << 18
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -68,7 +70,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         )
 
     hashes = computed_once(F.regexp_extract_all(fold_ascii(whole_text()), F.lit(WORD), 0), shingle_hashes)
-    fingerprint = F.arrow_udf(_majority_bits, LongType())(hashes).alias("fingerprint")
+    fingerprint = F.arrow_udf(_fingerprint_batches, LongType())(hashes).alias("fingerprint")
     return shared_out(docs.select("doc_id", "text")).select(doc_key().alias("doc_key"), fingerprint)
 
 
@@ -172,6 +174,12 @@ def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[p
         yield pa.record_batch([high, low], ["high", "low"])
 
 
+def _fingerprint_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for hash_lists in batches:
+        for rows in portions(to_numpy(hash_lists.value_lengths()) + 256, COUNTED_VOTES):
+            yield _majority_bits(hash_lists[rows])
+
+
 def _majority_bits(hash_lists: pa.Array) -> pa.Array:
     """Count how often each value of each byte occurs in a list; the votes for the byte's bits follow from that."""
     rows, hashes = list_entries(hash_lists)
