@@ -67,7 +67,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     position = F.struct("doc_key", "first_line")
     sources = windows.groupBy("content").agg(F.min(position).alias("source"), F.count("*").alias("count"))
     matches = lookup(windows, measured(sources.where("count > 1").drop("count")), "content")
-    later = matches.where(position != F.col("source"))
+    # Repeats of one row share a doc_key, and must not all reach the task that chains its windows.
+    later = matches.where(position != F.col("source")).drop("content").distinct()
 
     downwards = Window.partitionBy("doc_key").orderBy("ordinal")
     is_apart = F.col("ordinal") > F.lag("ordinal").over(downwards) + min_lines

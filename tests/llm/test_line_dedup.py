@@ -3,9 +3,9 @@ import random
 import pytest
 
 from tastemill.llm import plans
-from tastemill.llm.line_dedup import delete_repeated_runs, fingerprints
+from tastemill.llm.line_dedup import delete_repeated_runs, fingerprints, repeated_runs
 from tests.llm.samples import as_multiset, documents, prose, words_of
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 
 def without_later_windows(texts, min_lines):
@@ -46,6 +46,14 @@ def test_only_a_share_of_the_lines_are_fingerprints(spark):
     assert fingerprints(docs, 7).count() == pytest.approx(2000 * 2 / 8, rel=0.1)
 
 
+def test_the_repeats_of_a_row_are_reduced_before_their_runs_are_chained(spark):
+    docs = documents(spark, [(1, "a\nb\nc\nd"), *[(2, "x\na\nb\nc\nd")] * 3000])
+    cleaned = delete_repeated_runs(docs).select("doc_id", "text", "n_deleted")
+    assert as_multiset(cleaned.collect()) == {(1, "a\nb\nc\nd", 0): 1, (2, "x", 4): 3000}
+    below_the_window = physical_plan(repeated_runs(docs)).rpartition("Window")[2]
+    assert "Aggregate" in below_the_window.partition("Join")[0]
+
+
 def test_odd_rows(spark, folder, rows):
     expected = [(doc_id, text or "") for doc_id, text, *_ in rows if doc_id not in (37, 38)]
     expected += [(37, ""), (38, rows[23][1].rpartition("\n")[2] + " end")]
