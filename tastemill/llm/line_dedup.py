@@ -1,7 +1,8 @@
 """Removal of runs of lines that the corpus has already shown, by winnowing, with DataFrame functions only.
 
-1. Select: in every window of ``min_lines`` line hashes the minimum is a fingerprint (Schleimer,
-   Wilkerson and Aiken, 2003). Equal windows select equal lines, so no repeated run is missed.
+1. Select: in every window of line hashes the minimum is a fingerprint (Schleimer, Wilkerson and
+   Aiken, 2003). A window is ``min_lines`` lines, or fewer that hold at least ``min_words`` words, as
+   a line may be a whole paragraph. Equal windows select equal lines, so no repeated run is missed.
 2. Join: only the positions whose fingerprint has another position go on.
 3. Extend: each grows to the left and to the right, into every window that selected it, and is
    matched with the earliest position that grows alike. Matches that touch merge into maximal runs.
@@ -19,18 +20,20 @@ from tastemill.operators.joins import is_small, lookup, measured, restrict
 from tastemill.sources.scratch import materialize
 
 
-def fingerprints(docs: DataFrame, min_lines: int) -> DataFrame:
+def fingerprints(docs: DataFrame, min_lines: int, min_words: int | None = None) -> DataFrame:
     """The selected lines: doc_key, ordinal (among the lines that have a word), fingerprint and their surroundings.
 
     ``hashes`` and ``numbers`` describe the lines from ``min_lines - 1`` before to as many after.
-    The fingerprint is the rightmost minimum of the ``left`` lines before it and the ``right`` after it.
+    ``windows`` are those whose rightmost minimum is the fingerprint, each as its width and the number
+    of its lines before the fingerprint. Without ``min_words``, all of them have ``min_lines`` lines.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
     reach = min_lines - 1
 
     def describe(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(WORD), F.struct(F.xxhash64(line).alias("hash"), number.alias("number")))
+        n_words = F.regexp_count(line, F.lit(WORD)).alias("n_words")
+        return F.when(line.rlike(WORD), F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), n_words))
 
     lines = F.array_compact(F.transform(F.split(whole_text(), "\n"), describe))
     hashed = shared_out(docs.select("doc_id", "text")).select(doc_key().alias("doc_key"), lines.alias("lines"))
@@ -41,26 +44,41 @@ def fingerprints(docs: DataFrame, min_lines: int) -> DataFrame:
     neighbours = [F.col("around")[str(shift)] for shift in range(2 * reach + 1)]
     hashes = [line["hash"] for line in neighbours]
     own = hashes[reach]
-    return positions.select(
+    left = _leading_true([other >= own for other in reversed(hashes[:reach])])
+    right = _leading_true([other > own for other in hashes[reach + 1 :]])
+
+    def is_window(width: int, before: int) -> Column:
+        is_minimum = (F.col("left") >= before) & (F.col("right") >= width - 1 - before)
+        if width == min_lines:
+            return is_minimum
+        return is_minimum & (sum(line["n_words"] for line in neighbours[reach - before :][:width]) >= min_words)
+
+    widths = [min_lines] if min_words is None else range(1, min_lines + 1)
+    windows = [
+        F.when(is_window(width, before), F.struct(F.lit(width).alias("width"), F.lit(before).alias("before")))
+        for width in widths
+        for before in range(width)
+    ]
+    selected = positions.withColumns({"left": left, "right": right}).where(F.isnotnull(F.coalesce(*windows)))
+    return selected.select(
         "doc_key",
         "ordinal",
         own.alias("fingerprint"),
-        _leading_true([other >= own for other in reversed(hashes[:reach])]).alias("left"),
-        _leading_true([other > own for other in hashes[reach + 1 :]]).alias("right"),
+        F.array_compact(F.array(*windows)).alias("windows"),
         F.array(*hashes).alias("hashes"),
         F.array(*(line["number"] for line in neighbours)).alias("numbers"),
-    ).where(F.col("left") + F.col("right") >= reach)
+    )
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """The maximal runs of lines that lie in windows of ``min_lines`` lines which also occur earlier.
+def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int | None = 51) -> DataFrame:
+    """The maximal runs of lines in windows of ``min_lines`` lines or ``min_words`` words which also occur earlier.
 
     Earlier means in a document with a smaller id, null first, or higher up in the same one. Lines
     are compared by a 64-bit hash of all their bytes; those without a word are passed over. Columns:
     doc_key, first_line and last_line (from 0, inclusive), and source_doc_id and source_line, where
-    the run's first window first occurs.
+    the widest window at the run's start first occurs.
     """
-    selected = materialize(fingerprints(docs, min_lines))
+    selected = materialize(fingerprints(docs, min_lines, min_words))
     shared = measured(selected.groupBy("fingerprint").count().where("count > 1"))
     windows = materialize(_extend(restrict(selected, shared, "fingerprint"), min_lines))
 
@@ -70,19 +88,21 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     # Repeats of one row share a doc_key, and must not all reach the task that chains its windows.
     later = matches.where(position != F.col("source")).drop("content").distinct()
 
-    downwards = Window.partitionBy("doc_key").orderBy("ordinal")
-    is_apart = F.col("ordinal") > F.lag("ordinal").over(downwards) + min_lines
+    widest_first = F.struct("ordinal", -F.col("width"))
+    downwards = Window.partitionBy("doc_key").orderBy("ordinal", F.desc("width"))
+    above = downwards.rowsBetween(Window.unboundedPreceding, -1)
+    is_apart = F.col("ordinal") > F.max(F.col("ordinal") + F.col("width")).over(above)
     numbered = later.withColumn("apart", is_apart).withColumn("run", F.count_if("apart").over(downwards))
     runs = numbered.groupBy("doc_key", "run").agg(
         F.min("first_line").alias("first_line"),
         F.max("last_line").alias("last_line"),
-        F.min_by("source.doc_key.doc_id", "ordinal").alias("source_doc_id"),
-        F.min_by("source.first_line", "ordinal").alias("source_line"),
+        F.min_by("source.doc_key.doc_id", widest_first).alias("source_doc_id"),
+        F.min_by("source.first_line", widest_first).alias("source_line"),
     )
     return runs.drop("run")
 
 
-def delete_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int | None = 51) -> DataFrame:
     """For each row: doc_id, the text without its ``repeated_runs``, n_lines, n_deleted and the runs.
 
     Blank lines inside a run go with it, and the first occurrence of any line always stays. A null
@@ -90,8 +110,8 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     result; different texts with one id are ordered by their hash. Other columns are ignored.
     """
     run = F.struct("first_line", "last_line", "source_doc_id", "source_line")
-    found = repeated_runs(docs, min_lines).groupBy("doc_key").agg(F.sort_array(F.collect_list(run)).alias("runs"))
-    found = materialize(found)
+    found = repeated_runs(docs, min_lines, min_words)
+    found = materialize(found.groupBy("doc_key").agg(F.sort_array(F.collect_list(run)).alias("runs")))
     # A hash join spares the texts a sort.
     marked = docs.select(doc_key().alias("doc_key"), whole_text().alias("text")).join(
         found if is_small(found) else found.hint("shuffle_hash"), "doc_key", "left"
@@ -109,15 +129,15 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
 def _extend(positions: DataFrame, min_lines: int) -> DataFrame:
     """Grow each fingerprint both ways into the windows of which it is the minimum."""
-    lines_before = F.explode(F.sequence(min_lines - 1 - F.col("right"), F.col("left")))
-    first = min_lines - F.col("before")
-    content = F.struct("fingerprint", F.xxhash64(F.slice("hashes", first, min_lines)).alias("lines"))
-    return positions.withColumn("before", lines_before).select(
+    first, width = min_lines - F.col("before"), F.col("width")
+    content = F.struct("fingerprint", F.xxhash64(F.slice("hashes", first, width)).alias("lines"))
+    return positions.select("*", F.inline("windows")).select(
         content.alias("content"),
         "doc_key",
         (F.col("ordinal") - F.col("before")).alias("ordinal"),
+        "width",
         F.element_at("numbers", first).alias("first_line"),
-        F.element_at("numbers", first + min_lines - 1).alias("last_line"),
+        F.element_at("numbers", first + width - 1).alias("last_line"),
     )
 
 

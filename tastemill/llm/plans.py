@@ -20,7 +20,7 @@ from tastemill.sources import scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
-MIN_REPEATED_LINES = 3
+MIN_REPEATED_LINES, MIN_REPEATED_WORDS = 3, 51
 PACKING_VOCABULARY, PACKING_LAYOUT = "word_bpe_49k.json", packing.Layout(end_id=1, length=2048, id_bytes=4)
 SHARD_VOCABULARY, SHARD_LAYOUT = "byte_bpe_50k.tiktoken", packing.Layout(end_id=50256, length=2048, id_bytes=2)
 SECRET_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -69,8 +69,8 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every text without the runs of three or more lines that occur earlier in the corpus."""
-    cleaned = line_dedup.delete_repeated_runs(read_documents(spark, data_dir), MIN_REPEATED_LINES)
+    """Return every text without the runs of three or more lines, or of over 50 words, that occur earlier."""
+    cleaned = line_dedup.delete_repeated_runs(read_documents(spark, data_dir), MIN_REPEATED_LINES, MIN_REPEATED_WORDS)
     ranges = F.transform("runs", lambda run: F.concat_ws("-", run["first_line"], run["last_line"]))
     return cleaned.withColumn("runs", F.array_join(ranges, ","))
 

@@ -8,17 +8,18 @@ from tests.llm.samples import as_multiset, documents, prose, words_of
 from tests.support import physical_plan, tuples
 
 
-def without_later_windows(texts, min_lines):
+def without_later_windows(texts, min_lines, min_words=51):
     """Look at every window of every text in turn."""
     seen = set()
     for text in texts:
         lines = (text or "").split("\n")
         numbers, deleted = [n for n, line in enumerate(lines) if words_of(line)], set()
-        for window in zip(*(numbers[shift:] for shift in range(min_lines))):
-            content = tuple(lines[n] for n in window)
-            if content in seen:
-                deleted.update(window)
-            seen.add(content)
+        for width in range(1, min_lines + 1):
+            for window in zip(*(numbers[shift:] for shift in range(width))):
+                content = tuple(lines[n] for n in window)
+                if content in seen and (width == min_lines or len(words_of(" ".join(content))) >= min_words):
+                    deleted.update(window)
+                seen.add(content)
         for above, below in zip(numbers, numbers[1:]):
             if {above, below} <= deleted:
                 deleted.update(range(above, below))
@@ -34,6 +35,31 @@ def test_winnowing_finds_what_a_look_at_every_window_finds(spark, strategy, min_
     assert tuples(cleaned) == [(n, *result) for n, result in enumerate(without_later_windows(texts, min_lines))]
 
 
+@pytest.mark.parametrize("min_lines", [3, 4])
+def test_wordy_windows_of_every_width_are_found_and_chained(spark, strategy, min_lines):
+    chance = random.Random(min_lines)
+    lines = [*(prose(n, 1 + n % 7) for n in range(14)), "", " \t"]
+    texts = ["\n".join(chance.choices(lines, k=chance.randrange(20))) for _ in range(80)]
+    cleaned = delete_repeated_runs(documents(spark, list(enumerate(texts))), min_lines, 7).drop("runs")
+    assert tuples(cleaned) == [(n, *result) for n, result in enumerate(without_later_windows(texts, min_lines, 7))]
+
+
+def test_passages_of_one_or_two_lines_go_if_they_have_over_fifty_words(spark):
+    long, fifty, half, other_half, rest = (prose(seed, n, n) for seed, n in enumerate([51, 50, 25, 25, 26]))
+    original = f"title\n{long}\na\n{fifty}\nb\n{half}\n{rest}\nc\n{half}\n{other_half}"
+    too_short = f"{fifty}\nx\n{half}\n{other_half}"
+    cases = [
+        (original, original, []),
+        (long, "", [(0, 0, 0, 1)]),
+        (f"top\n{half}\n\n{rest}\nend", "top\nend", [(1, 3, 0, 5)]),
+        (f"title\n{long}\nnew", "new", [(0, 1, 0, 0)]),
+        (too_short, too_short, []),
+    ]
+    cleaned = delete_repeated_runs(documents(spark, [(n, case[0]) for n, case in enumerate(cases)]))
+    results = [(row.text, list(map(tuple, row.runs))) for row in cleaned.orderBy("doc_id").collect()]
+    assert results == [case[1:] for case in cases]
+
+
 def test_a_match_is_extended_both_ways_and_names_its_source(spark):
     docs = documents(spark, [(7, "x\na\nb\n\nc\nd\ne\ny\na\nb"), (2, "top\na\nb\nc\nd\ne"), (1, "c")])
     results = {row.doc_id: row for row in delete_repeated_runs(docs).collect()}
