@@ -3,7 +3,8 @@
 The best segmentation of a prefix does not depend on what follows it. So the distinct pre-tokens
 of a batch go into a trie, the Viterbi forward score is computed once per node, and the node at
 which a pre-token ends holds its token count. The trie is built and scored a level at a time, for
-all nodes of the level at once. No segmentation is ever spelled out.
+all nodes of the level at once. A very long pre-token would have levels to itself, and is scored
+alone by the same recurrence. No segmentation is ever spelled out.
 
 ``count_tokens`` gives counts per document and shuffles nothing. ``count_pretokens`` gives counts
 per distinct pre-token of the whole corpus, so that totals need each one scored only once.
@@ -31,8 +32,8 @@ SCALE, COUNT_BITS = 1 << 20, 16
 NO_PIECE = 1 << 61
 # How much less likely, in nats, a raw byte is than the rarest piece.
 BYTE_PENALTY = 10.0
-# A longer stretch without a word boundary becomes several pre-tokens, which bounds the depth of the trie.
-MAX_PRETOKEN_BYTES = 4096
+# A pre-token of more bytes is scored outside the trie, as its cost may not fit 64 bits.
+MAX_TRIE_DEPTH = 4096
 COUNTS = pa.struct({"n_pretokens": pa.int64(), "n_tokens": pa.int64(), "log_prob": pa.float64()})
 
 
@@ -90,10 +91,9 @@ def count_tokens(docs: DataFrame, model: Unigrams) -> DataFrame:
         for texts in slices(batches, 4 * SLICE_BYTES):
             pretokens, firsts = _pretokens(texts)
             coded = pretokens.dictionary_encode()
-            costs = terminal_costs(coded.dictionary, model)[to_numpy(coded.indices)]
-            n_tokens = sums_between(costs % (1 << COUNT_BITS), firsts)
-            log_prob = -sums_between(costs >> COUNT_BITS, firsts) / SCALE
-            yield pa.StructArray.from_arrays([np.diff(firsts), n_tokens, log_prob], COUNTS.names)
+            paths, codes = best_paths(coded.dictionary, model), to_numpy(coded.indices)
+            surprisal, n_tokens = (sums_between(values[codes], firsts) for values in paths)
+            yield pa.StructArray.from_arrays([np.diff(firsts), n_tokens, -surprisal / SCALE], COUNTS.names)
 
     counts = F.arrow_udf(count_batches, from_arrow_type(COUNTS))(whole_text())
     return shared_out(docs.select("doc_id", "text")).select("doc_id", counts.alias("n")).select("doc_id", "n.*")
@@ -113,7 +113,7 @@ def count_pretokens(docs: DataFrame, model: Unigrams) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("n_tokens", terminal_costs(batch["pretoken"], model) % (1 << COUNT_BITS))
+            yield batch.append_column("n_tokens", best_paths(batch["pretoken"], model)[1])
 
     schema = "pretoken STRING, occurrences LONG"
     tallies = shared_out(docs.select("doc_id", whole_text().alias("text"))).mapInArrow(tally, schema)
@@ -121,8 +121,21 @@ def count_pretokens(docs: DataFrame, model: Unigrams) -> DataFrame:
     return distinct.orderBy("pretoken").mapInArrow(score, f"{schema}, n_tokens LONG")
 
 
+def best_paths(pretokens: pa.Array, model: Unigrams) -> tuple[np.ndarray, np.ndarray]:
+    """For pre-tokens of any length, the best path's negative log-probability times ``SCALE``, and its token count."""
+    data, bounds = utf8(pretokens)
+    is_long = np.diff(bounds) > MAX_TRIE_DEPTH
+    costs = np.zeros(len(pretokens), dtype=np.int64)
+    costs[~is_long] = terminal_costs(pretokens.filter(~is_long), model)
+    surprisals, n_tokens = np.divmod(costs, 1 << COUNT_BITS)
+    if is_long.any():
+        long = (data[bounds[row] : bounds[row + 1]].tobytes() for row in np.flatnonzero(is_long))
+        surprisals[is_long], n_tokens[is_long] = zip(*_long_paths(long, model))
+    return surprisals, n_tokens
+
+
 def terminal_costs(pretokens: pa.Array, model: Unigrams) -> np.ndarray:
-    """The cost of the best path through each pre-token.
+    """The cost of the best path through each pre-token, of up to ``MAX_TRIE_DEPTH`` bytes.
 
     Besides its forward score, a node has its open matches: the pieces that have begun on the way to
     it, each as a state of the vocabulary and the score at which it began. Children inherit them.
@@ -149,6 +162,30 @@ def terminal_costs(pretokens: pa.Array, model: Unigrams) -> np.ndarray:
     return result
 
 
+def _long_paths(pretokens: Iterator[bytes], model: Unigrams) -> Iterator[tuple[int, int]]:
+    """The recurrence of ``terminal_costs`` along one pre-token at a time, in integers that cannot overflow."""
+    unit = 1 << 32
+
+    def widened(cost: int) -> int:
+        return (cost >> COUNT_BITS) * unit + 1
+
+    next_state = dict(zip(model.edges.tolist(), count(1))).get
+    costs = [None if cost == NO_PIECE else widened(cost) for cost in model.costs.tolist()]
+    byte_cost = widened(model.byte_cost)
+    for pretoken in pretokens:
+        score, matches = 0, []
+        for byte in pretoken:
+            matches.append((0, score))
+            inherited, matches = matches, []
+            score += byte_cost
+            for state, entry_score in inherited:
+                if state := next_state(256 * state + byte):
+                    matches.append((state, entry_score))
+                    if (cost := costs[state]) is not None and entry_score + cost < score:
+                        score = entry_score + cost
+        yield divmod(score, unit)
+
+
 def _trie_levels(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per depth: its nodes in order, as 256 * parent + byte; the words that end there; and their nodes."""
     data, bounds = utf8(words)
@@ -167,19 +204,9 @@ def _trie_levels(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
 def _pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pre-tokens of all texts, and the bounds between those of one text and the next."""
     data, text_bounds = utf8(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
-    bounds = _cut_long(data, pretoken_bounds(data, text_bounds))
+    bounds = pretoken_bounds(data, text_bounds)
     return binary(data, bounds), np.searchsorted(bounds, text_bounds)
 
 
-def _cut_long(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Add a bound every ``MAX_PRETOKEN_BYTES`` within a pre-token, moved back to the start of its character."""
-    long = np.flatnonzero(np.diff(bounds) > MAX_PRETOKEN_BYTES)
-    n_cuts = (bounds[long + 1] - bounds[long] - 1) // MAX_PRETOKEN_BYTES
-    cuts = np.repeat(bounds[long], n_cuts) + MAX_PRETOKEN_BYTES * expand_ranges(np.ones_like(long), n_cuts)
-    while (is_inside := data[cuts] >> 6 == 0b10).any():
-        cuts -= is_inside
-    return np.insert(bounds, np.repeat(long + 1, n_cuts), cuts)
-
-
 def _cost(log_probs: np.ndarray | float) -> np.ndarray:
     return (np.rint(-SCALE * np.asarray(log_probs)).astype(np.int64) << COUNT_BITS) + 1

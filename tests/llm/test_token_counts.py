@@ -45,13 +45,26 @@ def test_sharing_prefixes_changes_no_score(log_probs, words):
 
 def test_counts_on_odd_rows_equal_those_of_whole_texts(spark, folder, rows, log_probs):
     segment = viterbi(log_probs)
-    *ordinary, (last_id, one_long_word, *_) = rows
-    expected = [(doc_id, *segment(f" {text}" if text else "")) for doc_id, text, *_ in ordinary]
-    stretches = [segment(f" {one_long_word}"[start : start + 4096]) for start in (0, 4096, 8192)]
-    expected.append((last_id, *map(sum, zip(*stretches))))
+    expected = [(doc_id, *segment(f" {text}" if text else "")) for doc_id, text, *_ in rows]
     assert as_multiset(plans.count_unigram_tokens(spark, folder).drop("n_pretokens").collect()) == as_multiset(expected)
 
 
+def test_a_long_pretoken_is_segmented_as_a_whole(spark, log_probs):
+    texts = ["information" * 1000, "漢字かな" * 900, "\U00010330" * 20_000, *("x" * n for n in (4095, 4096, 4097))]
+    docs, model, segment = documents(spark, list(enumerate(texts))), Unigrams.of(log_probs), viterbi(log_probs)
+    expected = [(n, 1, *segment(f" {text}")) for n, text in enumerate(texts)]
+    assert expected[2][2] > 1 << COUNT_BITS
+    assert tuples(count_tokens(docs, model)) == expected
+    pretokens = [(f" {text}", 1, row[2]) for text, row in zip(texts, expected)]
+    assert as_multiset(token_counts.count_pretokens(docs, model).collect()) == as_multiset(pretokens)
+
+
+def test_the_cost_of_megabytes_without_a_blank_does_not_overflow():
+    n_bytes = 4_000_000
+    surprisals, n_tokens = token_counts.best_paths(pa.array(["b" * n_bytes, "aa"]), Unigrams.of({"a": -30.0}))
+    assert surprisals.tolist() == [40 * n_bytes * SCALE, 60 * SCALE] and n_tokens.tolist() == [n_bytes, 2]
+
+
 def test_the_distinct_pretokens_add_up_to_the_documents(docs, log_probs):
     model = Unigrams.of(log_probs)
     pretokens, counts = token_counts.count_pretokens(docs, model).toPandas(), count_tokens(docs, model).toPandas()
