@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tastemill.functions.arrays import bounds_of, list_entries, to_numpy
 from tastemill.llm.buffers import IS_SPACE, binary, byte_set, slices, utf8
 from tastemill.llm.corpus import WORD, shared_out, whole_text
-from tastemill.llm.sketches import quantiles, sketch
+from tastemill.llm.sketches import pack, quantile, sketch, trim
 from tastemill.operators.joins import lookup, lookup_summary
 from tastemill.sources.scratch import materialize
 
@@ -29,11 +29,16 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. ``min_spread`` keeps the fences open where nearly all documents have one value."""
+    """A ratio of two counts.
+
+    ``junk_spread`` sets how far from a narrow bulk a value is junk even if it is common.
+    ``min_spread`` is the last resort that keeps the fences open where all documents have one value.
+    """
 
     numerator: str
     denominator: str
-    min_spread: float
+    junk_spread: float
+    min_spread: float = 0.02
     may_be_too_low: bool = False
 
     def value(self) -> Column:
@@ -44,7 +49,8 @@ SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.6, may_be_too_low=True),
     "symbols": Signal("n_symbols", "n_words", 0.03),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.15),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.15),
+    # The smallest repeat covers six words, which is 0.12 of the shortest document.
+    "repeated_words": Signal("n_repeat_words", "n_words", 0.15, min_spread=0.04),
     "capitals": Signal("n_capitals", "word_chars", 0.06),
     "digits": Signal("n_digits", "word_chars", 0.08),
 }
@@ -55,8 +61,15 @@ class Rules:
     """The base rules, which keep hopeless documents out of the sketches, and how fences are set.
 
     The bulk of a signal lies between its quantiles ``tail`` and ``1 - tail``, so junk does not move
-    it while it is rarer than ``tail``. The fences stand ``reach`` times its width outside it. A
-    group of under ``min_group`` documents uses the merged sketch of its language, or else of all.
+    it while it is rarer than ``tail``. A group of under ``min_group`` documents uses the merged
+    sketch of its language, or else of all.
+
+    Most signals are zero throughout the bulk, so the fences follow its tails. Values that are further
+    from it than ``reach`` times its width and than ``reach`` times the signal's ``junk_spread`` are
+    always outside. The tails are the other values, without the outermost ``far_tail`` of them and at
+    least ``strays``, so that no document sets its own fence. A group that is too small to show so
+    rare a value gets tails as long as those of its language, or else of all, if its own are shorter.
+    The fences stand ``reach`` times the bulk's width beyond the tails, with ``min_spread`` as least width.
     """
 
     min_words: int = 50
@@ -64,6 +77,8 @@ class Rules:
     tail: float = 0.2
     reach: float = 3.0
     min_group: int = 100
+    far_tail: float = 0.001
+    strays: int = 2
 
     def base_failed(self) -> Column:
         repeats = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
@@ -95,17 +110,23 @@ def fences(sketches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     widths = [F.col("group"), _group("group.lang", None), _group(None, None)]
     pools = F.array(*(F.struct(F.lit(level).alias("level"), of.alias("of")) for level, of in enumerate(widths)))
     pooled = materialize(sketches).withColumn("pool", F.explode(pools))
-    bulks = quantiles(pooled, ["pool", "signal"], {"low": rules.tail, "high": 1 - rules.tail})
-    usable = materialize(bulks.where((F.col("n") >= rules.min_group) | (F.col("pool.level") == len(widths) - 1)))
-    choices = lookup(pooled.select("group", "pool").distinct(), usable, "pool", fan_out=len(SIGNALS))
+    packed, is_widest = pack(pooled, ["pool", "signal"]), F.col("pool.level") == len(widths) - 1
+    usable = packed.where((F.col("n") >= rules.min_group) | is_widest)
+    usable = usable.withColumn("shows_tails", (F.col("n") * rules.far_tail >= rules.strays) | is_widest)
+    shapes = materialize(_shapes(usable, rules))
+    choices = lookup(pooled.select("group", "pool").distinct(), shapes, "pool", fan_out=len(SIGNALS))
     chosen = choices.groupBy("group", "signal").agg(
-        F.min("pool.level").alias("level"), *(F.min_by(end, "pool.level").alias(end) for end in ("low", "high"))
+        F.min("pool.level").alias("level"),
+        F.min_by("shape", "pool.level").alias("own"),
+        F.min_by("shape", F.when(F.col("shows_tails"), F.col("pool.level"))).alias("wider"),
     )
-    floors = F.create_map(*(F.lit(part) for name, signal in SIGNALS.items() for part in (name, signal.min_spread)))
-    margin = rules.reach * F.greatest(F.col("high") - F.col("low"), floors[F.col("signal")])
+    own, wider = F.col("own"), F.col("wider")
+    margin = rules.reach * F.greatest(own["high"] - own["low"], _of_signal("min_spread"))
+    lowest = F.greatest(own["low"] - F.greatest(own["below"], wider["below"]) - margin, own["floor"])
+    highest = F.least(own["high"] + F.greatest(own["above"], wider["above"]) + margin, own["ceiling"])
     is_two_sided = F.col("signal").isin([name for name, signal in SIGNALS.items() if signal.may_be_too_low])
-    lowest = F.when(is_two_sided, F.col("low") - margin).otherwise(0.0)
-    return chosen.select("group", "signal", "level", lowest.alias("lowest"), (F.col("high") + margin).alias("highest"))
+    lowest = F.when(is_two_sided, lowest).otherwise(0.0)
+    return chosen.select("group", "signal", "level", lowest.alias("lowest"), highest.alias("highest"))
 
 
 def judge(docs: DataFrame, rules: Rules = DEFAULT_RULES, history: DataFrame | None = None) -> DataFrame:
@@ -147,6 +168,23 @@ def _judged(docs: DataFrame, carried: Column, rules: Rules, history: DataFrame |
     )
 
 
+def _shapes(packed: DataFrame, rules: Rules) -> DataFrame:
+    """Each sketch's shape: its bulk (low, high), where junk begins (floor, ceiling) and its tails (below, above)."""
+    low, high = F.col("low"), F.col("high")
+    distance = rules.reach * F.greatest(high - low, _of_signal("junk_spread"))
+    bulks = packed.withColumns({"low": quantile(rules.tail), "high": quantile(1 - rules.tail)})
+    bounded = bulks.withColumns({"floor": low - distance, "ceiling": high + distance})
+    far = F.greatest(F.lit(rules.far_tail), rules.strays / F.col("n"))
+    below, above = (F.greatest(length, F.lit(0.0)) for length in (low - quantile(far), quantile(1 - far) - high))
+    shape = F.struct("low", "high", "floor", "ceiling", below.alias("below"), above.alias("above"))
+    return trim(bounded, F.col("floor"), F.col("ceiling")).select("pool", "signal", "shows_tails", shape.alias("shape"))
+
+
+def _of_signal(field: str) -> Column:
+    values = F.create_map(*(F.lit(part) for name, signal in SIGNALS.items() for part in (name, getattr(signal, field))))
+    return values[F.col("signal")]
+
+
 def _group(lang: str | None, source: str | None) -> Column:
     columns = {"lang": lang, "source": source}
     return F.struct(*((F.col(of) if of else F.lit(None)).cast("string").alias(name) for name, of in columns.items()))

@@ -20,8 +20,7 @@ ZERO_BUCKET = math.floor(math.log(SMALLEST, GROWTH)) - 1
 
 def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One sketch of the non-negative column ``value`` per group, as (keys, bucket, count). Nulls are left out."""
-    bucket = F.when(F.col(value) > SMALLEST, F.ceil(F.log(GROWTH, value))).otherwise(ZERO_BUCKET)
-    return rows.where(F.isnotnull(value)).groupBy(*keys, bucket.alias("bucket")).count()
+    return rows.where(F.isnotnull(value)).groupBy(*keys, _bucket(F.col(value)).alias("bucket")).count()
 
 
 def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,10 +30,30 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], levels: dict[str, float]) -> DataFrame:
     """Per group of ``keys``: n, its number of values, and a column for each ``name: level`` of ``levels``."""
-    packed = merge(sketches, keys).groupBy(*keys).agg(
+    return pack(sketches, keys).select(*keys, "n", *(quantile(level).alias(name) for name, level in levels.items()))
+
+
+def pack(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group of ``keys``: n, its number of values, and its buckets in order."""
+    return merge(sketches, keys).groupBy(*keys).agg(
         F.sum("count").alias("n"), F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
     )
-    return packed.select(*keys, "n", *(_value_at(level * F.col("n")).alias(name) for name, level in levels.items()))
+
+
+def quantile(level: float | Column) -> Column:
+    """A quantile of a packed sketch."""
+    return _value_at(level * F.col("n"))
+
+
+def trim(packed: DataFrame, lowest: Column, highest: Column) -> DataFrame:
+    """Packed sketches with only the buckets from that of ``lowest`` to that of ``highest``, and n to match."""
+    inside = F.filter("buckets", lambda one: one["bucket"].between(_bucket(lowest), _bucket(highest)))
+    n = F.aggregate("buckets", F.lit(0).cast("long"), lambda total, one: total + one["count"])
+    return packed.withColumn("buckets", inside).withColumn("n", n)
+
+
+def _bucket(value: Column) -> Column:
+    return F.when(value > SMALLEST, F.ceil(F.log(GROWTH, value))).otherwise(ZERO_BUCKET)
 
 
 def _value_at(rank: Column) -> Column:

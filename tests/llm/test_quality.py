@@ -27,6 +27,16 @@ def with_symbols(seed):
     return prose(seed, 90).replace(" ", " # ", 25 + seed % 10)
 
 
+def with_digits(seed, n_numbers):
+    numbers = random.Random(seed).sample(range(10_000, 100_000), n_numbers)
+    return " ".join([prose(seed, 90), *map(str, numbers)])
+
+
+def with_duplicate_lines(seed):
+    """Four of its ten lines repeat an earlier one."""
+    return prose(seed, 90, line_words=18).replace("\n", "\nmore\n") + "\nmore"
+
+
 def test_counts_on_odd_rows(spark, folder, rows, strategy):
     judged = plans.judge_quality(spark, folder).select(*BASE, "kept").collect()
     assert as_multiset(row[:-1] for row in judged) == as_multiset(base_counts(*row[:2]) for row in rows)
@@ -50,6 +60,22 @@ def test_the_same_text_is_junk_in_one_source_and_normal_in_another(spark, strate
     assert tuples(rejected) == [(1000, ["symbols"]), (1001, ["symbols"]), (1002, ["symbols"])]
 
 
+def test_fences_follow_the_tail_of_a_source_whose_bulk_is_zero(spark):
+    rows = [(n, prose(n, 90), "en", ("news", "sport")[n % 2]) for n in range(4000)]
+    rows += [(n, with_digits(n, 21), "en", "sport") for n in range(4000, 4100)]
+    rows += [(n, with_duplicate_lines(n), "en", "sport") for n in range(4100, 4200)]
+    rows += [(5000, with_digits(4000, 21), "en", "news"), (5001, with_duplicate_lines(4100), "en", "news")]
+    rejected = quality.judge(documents(spark, rows)).where("NOT kept").select("doc_id", "outliers")
+    assert tuples(rejected) == [(5000, ["digits"]), (5001, ["duplicate_lines"])]
+
+
+def test_neither_a_stray_nor_common_junk_opens_the_fence_of_a_small_source(spark):
+    rows = [(n, with_symbols(n) if n < 20 else prose(n, 90)) for n in range(200)]
+    rows += [(200, with_digits(200, 21)), (201, with_duplicate_lines(201))]
+    rejected = quality.judge(documents(spark, rows)).where("NOT kept").select("doc_id", "outliers")
+    assert tuples(rejected) == [*((n, ["symbols"]) for n in range(20)), (200, ["digits"]), (201, ["duplicate_lines"])]
+
+
 def test_stored_sketches_carry_over_to_a_later_delivery(spark):
     earlier = documents(spark, [(n, prose(n, 90)) for n in range(120)])
     history = quality.signal_sketches(quality.measure(earlier, F.col("doc_id")))
