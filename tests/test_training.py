@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.recommendation import ALS
 
 from tastemill import settings
@@ -50,11 +51,22 @@ def test_models_fitted_together_match_brute_force(data, world, start, strategy):
 def test_many_tasks_blocks_and_shards_give_the_same_model(spark, data, world, start, monkeypatch):
     monkeypatch.setattr(broadcast_sweeps, "BLOCK_CELLS", 50)
     monkeypatch.setattr(broadcast_sweeps, "REDUCER_SUMS", (1, 4000))
-    monkeypatch.setattr(broadcast_sweeps, "FETCHED_SUMS", 0)
     with configured(spark, {settings.TRAINING_TASK_RATINGS.name: 100}):
         assert_model(als.train(data.ratings, QUICK), *brute_force.fit(world.ratings, start, QUICK))
 
 
+def test_even_a_small_model_is_solved_in_tasks(data, world, start, monkeypatch):
+    solve = broadcast_sweeps.solve
+
+    def solve_in_task(*arguments):
+        if TaskContext.get() is None:
+            raise AssertionError("solved outside a task")
+        return solve(*arguments)
+
+    monkeypatch.setattr(broadcast_sweeps, "solve", solve_in_task)
+    assert_model(als.train(data.ratings, QUICK), *brute_force.fit(world.ratings, start, QUICK))
+
+
 def test_training_survives_the_loss_of_its_cache(spark, data, world, start, monkeypatch):
     advance = broadcast_sweeps.BroadcastSweeps.advance
 
