@@ -36,6 +36,11 @@ def list_entries(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(lists)), sizes), pc.list_flatten(lists)
 
 
+def narrowed(positions: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up, in the smallest type that holds them all."""
+    return positions.astype(np.min_scalar_type(positions.max(initial=0)))
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches begins, and where the last ends."""
     bounds = np.zeros(len(lengths) + 1, dtype=np.int64)

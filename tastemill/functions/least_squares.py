@@ -5,9 +5,15 @@ rating × v, and the number of ratings, where v is the fixed vector on a rating'
 Moments add up, so any split of one user's or item's ratings among tasks gives the same vector.
 """
 
+import itertools
+from typing import NamedTuple
+
 import numpy as np
 
-from tastemill.functions.arrays import run_starts
+from tastemill.functions.arrays import bounds_of, expand_ranges, narrowed, run_starts
+
+# Cells per matrix product, unless one owner has more: few enough to stay in the processor's cache.
+STACK_CELLS = 1 << 12
 
 
 def triangle(rank: int) -> list[tuple[int, int]]:
@@ -18,31 +24,90 @@ def n_moments(rank: int) -> int:
     return rank * (rank + 1) // 2 + rank + 1
 
 
+class Stacks(NamedTuple):
+    """Cells as ``stack_cells`` lays them out, in a few bytes each, for summing their moments many times.
+
+    Owners with about as many cells are padded to one number of slots, so that a single stacked matrix
+    product serves them all. Per slot, ``rows`` names a vector, from 1, ``target_codes`` names one of the
+    ``targets``, and each of ``subsets`` has a bit. The ``scaled`` slots stand for several ratings.
+    ``edges`` holds each stack's first owner, first slot and first scaled slot.
+    """
+
+    owners: np.ndarray
+    counts: list[np.ndarray]
+    rows: np.ndarray
+    subsets: list[np.ndarray]
+    targets: np.ndarray
+    target_codes: np.ndarray
+    scaled: np.ndarray
+    scales: np.ndarray
+    edges: np.ndarray
+
+    def moments(self, vectors: np.ndarray, subset: int = 0) -> np.ndarray:
+        """One row for each of ``owners``, from its cells in ``subset``."""
+        rank = vectors.shape[1]
+        # Row 0 is the zeros that padding and cells outside the subset get.
+        padded = np.zeros((len(vectors) + 1, rank + 1))
+        padded[1:, :rank] = vectors
+        rows = self.rows * np.unpackbits(self.subsets[subset], count=len(self.rows))
+        products = np.empty((len(self.owners), rank, rank + 1))
+        for (first, start, low), (last, stop, high) in itertools.pairwise(self.edges.tolist()):
+            stack = padded.take(rows[start:stop], axis=0)
+            if low < high:
+                stack[self.scaled[low:high] - start] *= self.scales[low:high, None]
+            stack[:, rank] = self.targets.take(self.target_codes[start:stop])
+            stack = stack.reshape(last - first, -1, rank + 1)
+            np.matmul(stack[:, :, :rank].mT, stack, out=products[first:last])
+        terms = triangle(rank) + [(row, rank) for row in range(rank)]
+        positions = [row * (rank + 1) + column for row, column in terms]
+        sums = products.reshape(-1, rank * (rank + 1)).take([*positions, 0], axis=1)
+        sums[:, -1] = self.counts[subset]
+        return sums
+
+
+def stack_cells(
+    owners: np.ndarray, others: np.ndarray, counts: np.ndarray, totals: np.ndarray, subsets: np.ndarray
+) -> Stacks:
+    """Lay out cells that are grouped by owner.
+
+    A cell names the row of its vector in ``others`` and stands for ``counts`` ratings, at least one,
+    that sum to ``totals``. Each row of ``subsets`` flags some of the cells.
+    """
+    starts = run_starts(owners)
+    sizes = np.diff(starts, append=len(owners))
+    by_size = np.argsort(sizes, kind="stable")
+    owner_counts = [np.add.reduceat(counts * flags, starts)[by_size] for flags in subsets]
+    starts, sizes = starts[by_size], sizes[by_size]
+
+    firsts = run_starts(np.ceil(4 * np.log2(sizes)) + bounds_of(sizes)[:-1] // STACK_CELLS)
+    edges = np.append(firsts, len(sizes))
+    slot_bounds = bounds_of(np.repeat(sizes[edges[1:] - 1], np.diff(edges)))
+    cells = np.full(slot_bounds[-1], -1)
+    cells[expand_ranges(slot_bounds[:-1], sizes)] = expand_ranges(starts, sizes)
+
+    is_filled, scales = cells >= 0, np.sqrt(counts[cells])
+    scaled, targets = np.flatnonzero((scales != 1) & is_filled), totals[cells] / scales
+    distinct_targets = np.unique(targets)
+    return Stacks(
+        owners=owners[starts],
+        counts=owner_counts,
+        rows=narrowed(others[cells].astype(np.int64) + 1),
+        subsets=[np.packbits(flags[cells] & is_filled) for flags in subsets],
+        targets=distinct_targets,
+        target_codes=narrowed(np.searchsorted(distinct_targets, targets)),
+        scaled=scaled,
+        scales=scales[scaled],
+        edges=np.column_stack([edges, slot_bounds[edges], np.searchsorted(scaled, slot_bounds[edges])]),
+    )
+
+
 def sum_moments(
     owners: np.ndarray, vectors: np.ndarray, counts: np.ndarray, totals: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``owners`` and their moments, from cells that are grouped by owner.
-
-    A cell has one row in ``vectors`` and stands for ``counts`` ratings, at least one, that sum to
-    ``totals``. Owners with about as many cells are padded with zeros to one length, so that a single
-    stacked matrix product serves them all.
-    """
-    starts, rank = run_starts(owners), vectors.shape[1]
-    sizes, scale = np.diff(starts, append=len(owners)), np.sqrt(counts)
-    cells = np.zeros((len(owners) + 1, rank + 1))
-    cells[:-1, :rank], cells[:-1, rank] = vectors * scale[:, None], totals / scale
-    terms = triangle(rank) + [(row, rank) for row in range(rank)]
-    positions = [row * (rank + 1) + column for row, column in terms]
-
-    sums = np.empty((len(starts), n_moments(rank)))
-    sums[:, -1] = np.add.reduceat(counts, starts)
-    size_classes = np.ceil(2 * np.log2(sizes))
-    for size_class in np.unique(size_classes):
-        members = np.flatnonzero(size_classes == size_class)
-        places = np.arange(sizes[members].max())
-        stack = cells.take(np.where(places < sizes[members, None], starts[members, None] + places, -1), axis=0)
-        sums[members, :-1] = (stack[:, :, :rank].mT @ stack).reshape(len(members), -1).take(positions, axis=1)
-    return owners[starts], sums
+    """The distinct ``owners`` in order and their moments, from grouped cells that each have a row in ``vectors``."""
+    stacks = stack_cells(owners, np.arange(len(owners)), counts, totals, np.ones((1, len(owners)), dtype=bool))
+    order = np.argsort(stacks.owners)
+    return stacks.owners[order], stacks.moments(vectors)[order]
 
 
 def gram_moments(vectors: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ That estimator does not suit this data. It rejects ids beyond 32 bits and cannot
 vectors. It has no row weights, so all repeated ratings of a shared account end up in one task.
 And it takes separate passes over the data for every model of a grid.
 
-Here repeats are first reduced to weighted (user, item) cells, and all models advance together:
+Here such repeats are first reduced to weighted (user, item) cells, and all models advance together:
 
 - ``broadcast_sweeps`` keeps the cells in place and sends out the item vectors, if those pass a
   size check;

@@ -3,11 +3,14 @@
 The cells are partitioned by user once and cached as packed blocks. In an iteration each task
 receives the item vectors, solves its own users and sums up what they contribute to each item.
 Only these sums are shuffled, and user vectors leave their task only after the last iteration.
-A user has at most one cell per item, so the check on the number of items bounds every user's
+The repeats of busy users come merged, so the check on the number of items bounds every user's
 share of a task too. The cache keeps its lineage, and a lost block is rebuilt from the input.
 """
 
+import pickle
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +19,34 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tastemill import settings
-from tastemill.functions.arrays import from_matrices, portions, to_matrix, to_numpy, whole_runs
-from tastemill.functions.least_squares import gram_moments, n_moments, solve, sum_moments
-from tastemill.operators.als.params import Track
-from tastemill.operators.frames import task_count
+from tastemill.functions.arrays import from_matrices, narrowed, portions, run_starts, to_matrix, to_numpy, whole_runs
+from tastemill.functions.least_squares import Stacks, gram_moments, n_moments, solve, stack_cells
+from tastemill.operators.als.params import SUBSET_PREFIX, Track
+from tastemill.operators.frames import task_count, whole_waves
+from tastemill.session import configured
 from tastemill.sources.scratch import materialize
 
 States = list[tuple[Track, np.ndarray]]
-Block = dict[str, np.ndarray]
 
-# A block's arrays: its users' ids and ratings, and per cell the user's and the item's position and the weights.
-# Cells are ordered by user, and ``by_item`` is the permutation that orders them by item.
-BLOCK_ARRAYS = {"user_ids": "i8", "n_ratings": "i8", "user": "i4", "item": "i4", "by_item": "i4", "weights": "f8"}
-# Cells per block, unless one user has more: few enough to stay in the processor's cache.
-BLOCK_CELLS = 1 << 15
+# About this many cells make a block, unless one user has more: enough that most items have several.
+BLOCK_CELLS = 1 << 18
+# A user's moments take as much room as about this many cells, which limits the users in a block.
+CELLS_PER_USER = 16
+# About this many bytes of blocks reach a Python worker at once. Spark's default would hand it dozens.
+BATCH_BYTES = 2 << 20
 # Every task sends sums for all items, so it should have at least this many ratings per item.
 MIN_TASK_RATINGS_PER_ITEM = 20
 # The fewest and the most item sums that one reducing task should add up.
-REDUCER_SUMS = (500_000, 16_000_000)
+REDUCER_SUMS = (500_000, 4_000_000)
+
+
+class Block(NamedTuple):
+    """All cells of some users, once by user and once by item. Both name users and items by their position."""
+
+    user_ids: np.ndarray
+    n_ratings: np.ndarray
+    by_user: Stacks
+    by_item: Stacks
 
 
 class BroadcastSweeps:
@@ -45,12 +58,12 @@ class BroadcastSweeps:
         self._background = background
         n_ratings = pc.sum(start["n_ratings"], min_count=0).as_py()
         task_ratings = (MIN_TASK_RATINGS_PER_ITEM * start.num_rows + 1, settings.TRAINING_TASK_RATINGS.get(self._spark))
-        self._n_tasks = task_count(self._spark, n_ratings, *task_ratings)
+        self._n_tasks = whole_waves(self._spark, task_count(self._spark, n_ratings, *task_ratings))
         item_ids = self._spark.sparkContext.broadcast(to_numpy(self._start["item_id"]))
         self._blocks = (
             cells.repartition(self._n_tasks, "user_id")
-            .sortWithinPartitions("user_id", "item_id")
-            .mapInArrow(lambda rows: _pack(rows, item_ids.value), ", ".join(f"{n} BINARY" for n in BLOCK_ARRAYS))
+            .sortWithinPartitions("user_id")
+            .mapInArrow(lambda rows: _pack(rows, item_ids.value), "block BINARY")
             .persist()
         )
 
@@ -69,7 +82,8 @@ class BroadcastSweeps:
             "shard INT, task INT, moments BINARY",
         )
         by_shard = sums.repartitionById(n_shards, "shard")
-        solved = by_shard.mapInArrow(lambda own: _solve_items(own, tracks), "shard INT, vectors BINARY").toArrow()
+        with self._small_batches():
+            solved = by_shard.mapInArrow(lambda own: _solve_items(own, tracks), "shard INT, vectors BINARY").toArrow()
         shared.destroy()
         ranks = [track.rank for track in tracks]
         vectors = np.frombuffer(b"".join(solved.sort_by("shard")["vectors"].to_pylist())).reshape(n_items, sum(ranks))
@@ -85,11 +99,12 @@ class BroadcastSweeps:
         def user_rows(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _unpack(blocks):
                 solved = [_solve_users(block, *state, background) for state in zip(tracks, shared.value)]
-                columns = [block["user_ids"], block["n_ratings"], from_matrices(solved)]
+                columns = [block.user_ids, block.n_ratings, from_matrices(solved)]
                 yield pa.record_batch(columns, ["user_id", "n_ratings", "vectors"])
 
         schema = "user_id BIGINT, n_ratings BIGINT, vectors ARRAY<ARRAY<DOUBLE>>"
-        users = materialize(self._blocks.mapInArrow(user_rows, schema))
+        with self._small_batches():
+            users = materialize(self._blocks.mapInArrow(user_rows, schema))
         shared.destroy()
         return users
 
@@ -101,64 +116,67 @@ class BroadcastSweeps:
     def close(self) -> None:
         self._blocks.unpersist()
 
+    def _small_batches(self) -> AbstractContextManager:
+        return configured(self._spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
+
 
 def _pack(batches: Iterable[pa.RecordBatch], item_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in whole_runs(batches, ["user_id"], 4 * BLOCK_CELLS):
-        user_ids, starts, sizes = np.unique(to_numpy(batch["user_id"]), return_index=True, return_counts=True)
-        n_ratings = np.add.reduceat(to_numpy(batch["n_ratings"]), starts)
-        for users in portions(sizes, BLOCK_CELLS):
-            cells = batch.slice(starts[users.start], sizes[users].sum())
-            item = np.searchsorted(item_ids, to_numpy(cells["item_id"]))
-            block = {
-                "user_ids": user_ids[users],
-                "n_ratings": n_ratings[users],
-                "user": np.repeat(np.arange(len(sizes[users])), sizes[users]),
-                "item": item,
-                "by_item": np.argsort(item, kind="stable"),
-                "weights": to_matrix(cells["weights"], -1).T,
-            }
-            yield pa.record_batch({name: [block[name].astype(kind).tobytes()] for name, kind in BLOCK_ARRAYS.items()})
+    known_items = pa.array(item_ids)
+    for batch in whole_runs(batches, ["user_id"], BLOCK_CELLS):
+        starts = run_starts(to_numpy(batch["user_id"]))
+        sizes = np.diff(starts, append=len(batch))
+        for users in portions(sizes + CELLS_PER_USER, 2 * BLOCK_CELLS):
+            block = _block(batch.slice(starts[users.start], sizes[users].sum()), sizes[users], known_items)
+            # Plain tuples, since a worker that got this package by value cannot find its classes by name.
+            arrays = (block.user_ids, block.n_ratings, tuple(block.by_user), tuple(block.by_item))
+            yield pa.record_batch({"block": [pickle.dumps(arrays)]})
+
+
+def _block(cells: pa.RecordBatch, user_sizes: np.ndarray, item_ids: pa.Array) -> Block:
+    user = narrowed(np.arange(len(user_sizes))).repeat(user_sizes)
+    item = narrowed(to_numpy(pc.index_in(cells["item_id"], item_ids)))
+    counts, totals = to_numpy(cells["count"]), to_numpy(cells["total"])
+    subsets = np.array([to_numpy(cells[name]) for name in cells.column_names if name.startswith(SUBSET_PREFIX)])
+    # An order that owes nothing to the order of arrival makes a rerun repeat the result bit for bit.
+    values = (narrowed(np.searchsorted(np.unique(column), column)) for column in (counts, totals))
+    by_user = np.lexsort((*np.packbits(subsets, axis=0), *values, item, user))
+    by_item = by_user[np.argsort(item[by_user], kind="stable")]
+    sides = (
+        stack_cells(owner[order], other[order], counts[order], totals[order], subsets.take(order, axis=1))
+        for owner, other, order in ((user, item, by_user), (item, user, by_item))
+    )
+    starts = run_starts(user)
+    return Block(to_numpy(cells["user_id"])[starts], np.add.reduceat(to_numpy(cells["n_ratings"]), starts), *sides)
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for row in batch.to_pylist():
-            yield {name: np.frombuffer(row[name], kind) for name, kind in BLOCK_ARRAYS.items()}
-
-
-def _block_moments(block: Block, owner: str, fixed: np.ndarray, subset: int) -> tuple[np.ndarray, np.ndarray]:
-    """The moments of the block's users or items, given the ``fixed`` vectors of the other side."""
-    counts, totals = block["weights"].reshape(-1, 2, len(block["user"]))[subset]
-    if owner == "user":
-        other, cells = "item", np.flatnonzero(counts)
-    else:
-        other, cells = "user", block["by_item"][counts[block["by_item"]] > 0]
-    return sum_moments(block[owner][cells], fixed.take(block[other][cells], axis=0), counts[cells], totals[cells])
+        for block in batch["block"]:
+            user_ids, n_ratings, by_user, by_item = pickle.loads(block.as_buffer())
+            yield Block(user_ids, n_ratings, Stacks(*by_user), Stacks(*by_item))
 
 
 def _solve_users(block: Block, track: Track, items: np.ndarray, background: float) -> np.ndarray:
-    rated, moments = _block_moments(block, "user", items, track.subset)
+    moments = block.by_user.moments(items, track.subset)
     if background:
         moments += background * gram_moments(items)
-    users = np.full((len(block["user_ids"]), track.rank), np.nan)
-    users[rated] = solve(moments, track.rank, track.reg_param)
+    users = np.empty((len(block.user_ids), track.rank))
+    users[block.by_user.owners] = solve(moments, track.rank, track.reg_param)
     return users
 
 
 def _sum_for_items(
     blocks: Iterable[pa.RecordBatch], states: States, background: float, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    widths = [n_moments(track.rank) for track, _ in states]
-    sums = np.zeros((len(states[0][1]), sum(widths)))
+    sums = [np.zeros((len(items), n_moments(track.rank))) for track, items in states]
     for block in _unpack(blocks):
-        for total, (track, items) in zip(_split_columns(sums, widths), states):
+        for total, (track, items) in zip(sums, states):
             users = _solve_users(block, track, items, background)
-            rated, moments = _block_moments(block, "item", users, track.subset)
-            total[rated] += moments
+            total[block.by_item.owners] += block.by_item.moments(users, track.subset)
             if background:
                 total += background * gram_moments(users)
     task = TaskContext.get().partitionId()
-    for shard, rows in enumerate(np.array_split(sums, n_shards)):
+    for shard, rows in enumerate(np.array_split(np.hstack(sums), n_shards)):
         yield pa.record_batch({"shard": np.int32([shard]), "task": np.int32([task]), "moments": [rows.tobytes()]})
 
 

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 SEED = 42
+# With a subset's number, the name of the column that says whether a cell belongs to it.
+SUBSET_PREFIX = "in_subset_"
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.als.params import Track
+from tastemill.operators.als.params import SUBSET_PREFIX, Track
 from tastemill.operators.fold_in import OTHER_SIDE, moment_sums, moments_by, solve_moments
 from tastemill.operators.joins import hot_keys
 from tastemill.sources.scratch import materialize, release
@@ -46,8 +46,7 @@ class ShuffleSweeps:
         release(self._cells)
 
     def _solve(self, owner: str, track: Track, fixed: DataFrame) -> DataFrame:
-        count, total = (F.col("weights")[2 * track.subset + offset] for offset in (0, 1))
-        cells = self._cells.select("user_id", "item_id", count.alias("count"), total.alias("total")).where("count > 0")
+        cells = self._cells.where(f"{SUBSET_PREFIX}{track.subset}").select("user_id", "item_id", "count", "total")
         moments = moments_by(owner, cells, fixed, track.rank, self._hot[owner])
         if self._background:
             zeros = fixed.withColumns({"count": F.lit(self._background), "total": F.lit(0.0)})

@@ -12,13 +12,16 @@ from tastemill.functions.least_squares import n_moments
 from tastemill.functions.vectors import seeded_vector
 from tastemill.model import FactorModel, ModelSet, vector_length
 from tastemill.operators.als.broadcast_sweeps import BroadcastSweeps
-from tastemill.operators.als.params import SEED, AlsParams, Track
+from tastemill.operators.als.params import SEED, SUBSET_PREFIX, AlsParams, Track
 from tastemill.operators.als.shuffle_sweeps import ShuffleSweeps
 from tastemill.operators.frames import fetch_if_at_most
-from tastemill.operators.joins import restrict
+from tastemill.operators.joins import hot_keys, lookup, restrict
 
 Sweeps = BroadcastSweeps | ShuffleSweeps
 
+# Training goes over a cell about this often, so a user overloads a task with far fewer rows than in a join.
+PASSES_PER_CELL = 40
+
 
 def train(ratings: DataFrame, params: AlsParams = AlsParams(), seed: int = SEED) -> FactorModel:
     """Fit one model to explicit ratings. Exactly the users and items in ``ratings`` get vectors.
@@ -64,7 +67,8 @@ def train_implicit(
     # background of zeros, so the count still says how many pairs there are.
     extra = confidence - 1
     pairs = interactions.groupBy("user_id", "item_id").agg(F.count("*").alias("n_ratings"))
-    cells = pairs.withColumn("weights", F.array(F.lit(1.0), F.lit(confidence / extra)))
+    weights = {"count": F.lit(1.0), "total": F.lit(confidence / extra), f"{SUBSET_PREFIX}0": F.lit(True)}
+    cells = pairs.withColumns(weights)
     stop = (Track(params.rank, params.reg_param / extra, 0), params.max_iter)
     return _fit(cells, _seeded_items(interactions, [params], seed), [stop], background=1 / extra).model(0)
 
@@ -130,12 +134,19 @@ def _stop(params: AlsParams, subset: int = 0) -> tuple[Track, int]:
 
 
 def _explicit_cells(ratings: DataFrame, subsets: Sequence[Column]) -> DataFrame:
-    """One row per (user_id, item_id), whose ``weights`` are each subset's rating count and total."""
-    weights = (
-        F.sum(F.when(subset, value).otherwise(0.0)) for subset in subsets for value in (F.lit(1.0), F.col("rating"))
-    )
-    pairs = ratings.groupBy("user_id", "item_id")
-    return pairs.agg(F.count("*").alias("n_ratings"), F.array(*weights).alias("weights"))
+    """Rows that each stand for ``count`` ratings of one pair, which sum to ``total`` and lie in the same subsets.
+
+    Only the repeats of busy users are merged. For all others a shuffle would cost more than it saves.
+    """
+    flags = {f"{SUBSET_PREFIX}{index}": subset.eqNullSafe(True) for index, subset in enumerate(subsets)}
+    total = F.col("rating").cast("double").alias("total")
+    rows = ratings.withColumns(flags).select("user_id", "item_id", *flags, total)
+    busy = hot_keys(rows, "user_id", PASSES_PER_CELL)
+    single, repeated = (lookup(rows, busy, "user_id", how, hot=busy) for how in ("left_anti", "left_semi"))
+    pairs = repeated.groupBy("user_id", "item_id", *flags)
+    merged = pairs.agg(F.sum("total").alias("total"), F.count("*").alias("n_ratings"))
+    cells = single.withColumn("n_ratings", F.lit(1)).unionByName(merged)
+    return cells.withColumns({"count": F.col("n_ratings").cast("double"), "total": F.zeroifnull("total")})
 
 
 def _rated_items(ratings: DataFrame) -> DataFrame:

@@ -33,6 +33,12 @@ def task_count(spark: SparkSession, work: int, fewest: int, most: int) -> int:
     return max(1, math.ceil(work / most), min(spark.sparkContext.defaultParallelism, math.ceil(work / fewest)))
 
 
+def whole_waves(spark: SparkSession, n_tasks: int) -> int:
+    """``n_tasks`` or, if they outnumber the cores, as many more as keep every core busy to the end."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_tasks if n_tasks <= n_cores else math.ceil(n_tasks / n_cores) * n_cores
+
+
 def partitions_for(frame: DataFrame) -> int:
     """A partition count that suits the size of the tables behind ``frame``, at most the session's."""
     spark = frame.sparkSession

@@ -24,7 +24,7 @@ MAX_BROADCAST_VALUES = Setting("spark.tastemill.maxBroadcastValues", 4_000_000)
 MAX_TASK_MOMENTS = Setting("spark.tastemill.maxTaskMoments", 32_000_000)
 
 # Ratings per training task, once every core has one.
-TRAINING_TASK_RATINGS = Setting("spark.tastemill.trainingTaskRatings", 20_000_000)
+TRAINING_TASK_RATINGS = Setting("spark.tastemill.trainingTaskRatings", 4_000_000)
 
 # Vectors per side of one block when a search is too large to broadcast.
 SEARCH_BLOCK_ROWS = Setting("spark.tastemill.searchBlockRows", 50_000)
