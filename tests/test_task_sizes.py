@@ -2,6 +2,7 @@
 
 import pytest
 
+from tastemill.jobs import training
 from tastemill.operators import tuning
 from tastemill.operators.als import AlsParams, broadcast_sweeps
 
@@ -39,3 +40,8 @@ def test_a_backtest_takes_its_blocks_singly(spark, blocks_come_singly):
     ratings = made_up_ratings(spark)
     quarters = tuning.backtest(ratings, 2023, ONE_PASS).collect()
     assert sum(quarter.n_held_out for quarter in quarters) == ratings.where("ts >= 1672531200").count()
+
+
+def test_a_refit_takes_its_blocks_singly(spark, output, blocks_come_singly):
+    summary = training.tune_on_sample(made_up_ratings(spark), output, [ONE_PASS]).first()
+    assert (summary.n_sample_users, summary.n_scored) == (4, 400)
