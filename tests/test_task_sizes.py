@@ -5,6 +5,7 @@ import pytest
 from tastemill.jobs import training
 from tastemill.operators import tuning
 from tastemill.operators.als import AlsParams, broadcast_sweeps
+from tests.support import tuples
 
 ONE_PASS = AlsParams(rank=2, max_iter=1)
 RATINGS = "user_id LONG, item_id LONG, rating DOUBLE, ts LONG"
@@ -45,3 +46,16 @@ def test_a_backtest_takes_its_blocks_singly(spark, blocks_come_singly):
 def test_a_refit_takes_its_blocks_singly(spark, output, blocks_come_singly):
     summary = training.tune_on_sample(made_up_ratings(spark), output, [ONE_PASS]).first()
     assert (summary.n_sample_users, summary.n_scored) == (4, 400)
+
+
+def test_a_rating_is_cached_in_a_few_bytes_however_many_subsets_hold_it(spark, monkeypatch):
+    close, cached = broadcast_sweeps.BroadcastSweeps.close, []
+
+    def measure_and_close(sweeps):
+        cached.append(sweeps._blocks.toArrow().nbytes)
+        close(sweeps)
+
+    monkeypatch.setattr(broadcast_sweeps.BroadcastSweeps, "close", measure_and_close)
+    curve = tuning.learning_curve(made_up_ratings(spark, 50_000), params=ONE_PASS)
+    assert tuples(curve.select("n_train")) == [(10_000,), (20_000,), (30_000,), (40_000,)]
+    assert cached[0] < 12 * 50_000
