@@ -3,7 +3,7 @@
 import pytest
 
 from tastemill.jobs import training
-from tastemill.operators import tuning
+from tastemill.operators import als, tuning
 from tastemill.operators.als import AlsParams, broadcast_sweeps
 from tests.support import tuples
 
@@ -59,3 +59,18 @@ def test_a_rating_is_cached_in_a_few_bytes_however_many_subsets_hold_it(spark, m
     curve = tuning.learning_curve(made_up_ratings(spark, 50_000), params=ONE_PASS)
     assert tuples(curve.select("n_train")) == [(10_000,), (20_000,), (30_000,), (40_000,)]
     assert cached[0] < 12 * 50_000
+
+
+def test_a_warm_start_on_many_ratings_gets_small_batches(spark, monkeypatch):
+    unpack = broadcast_sweeps._unpack
+
+    def unpack_small(batches):
+        for batch in batches:
+            if batch.nbytes > 4 << 20:
+                raise AssertionError(f"{batch.nbytes} bytes at once")
+            yield from unpack([batch])
+
+    monkeypatch.setattr(broadcast_sweeps, "_unpack", unpack_small)
+    monkeypatch.setattr(broadcast_sweeps, "MIN_TASK_RATINGS_PER_ITEM", 1_000_000)
+    model = als.continue_training(made_up_ratings(spark, 1_500_000), made_up_items(spark), max_iter=1)
+    assert model.users.count() == 30_000
