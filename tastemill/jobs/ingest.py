@@ -82,7 +82,8 @@ def merge_ratings(spark: SparkSession, source: str, output: str, lines: LineForm
     winners = delivered = materialize(latest_ratings(delivered).withColumn("origin", F.lit("file")))
     if table.exists():
         precedence = F.struct("ts", (F.col("origin") == "file").alias("delivered"), "rating")
-        held = table.read(only=delivered.select(*PAIR)).select(*PAIR, precedence.alias("held"))
+        users = materialize(delivered.select("user_id").distinct())
+        held = table.read(only=users).select(*PAIR, precedence.alias("held"))
         contested = delivered.join(held, PAIR, "left")
         winners = materialize(contested.where(F.isnull("held") | (precedence > F.col("held"))).drop("held"))
     return table.merge(winners).read()

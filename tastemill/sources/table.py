@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill import settings
-from tastemill.operators.frames import input_bytes, partitions_for
+from tastemill.operators.frames import input_bytes, partitions_for, shuffle_partitions
 from tastemill.operators.joins import restrict
 from tastemill.sources import files
 
@@ -134,8 +134,9 @@ class Table:
             return self.replace(rows)
         manifest = self._next_manifest()
         touched = {bucket for (bucket,) in rows.select(_bucket(manifest)).distinct().collect()}
-        unchanged = _current(manifest, *self._scans(manifest, touched)).join(rows, self.keys, "left_anti")
-        merged = self._write(manifest, _stamp(manifest, rows.unionByName(unchanged)))
+        stored = _current(manifest, *self._scans(manifest, touched))
+        earlier = _stamp(manifest | {"version": manifest["version"] - 1}, stored)
+        merged = self._write(manifest, _stamp(manifest, rows).unionByName(earlier), newest_only=True)
         rest = (_without(part, touched) for part in manifest["parts"])
         return self._commit(manifest, [*(part for part in rest if part["files"]), merged])
 
@@ -167,13 +168,17 @@ class Table:
         size = sum(part["file_bytes"] * sum(part["files"].values()) for part in manifest["parts"])
         return min(MAX_BUCKETS, math.ceil(size / settings.TABLE_BUCKET_BYTES.get(self.spark)))
 
-    def _write(self, manifest: dict, rows: DataFrame, generation: int | None = None) -> dict:
-        """Write a folder of changes of some ``generation`` or, without one, of rows that replace no others."""
+    def _write(self, manifest: dict, rows: DataFrame, generation: int | None = None, newest_only: bool = False) -> dict:
+        """Write a folder of changes of some ``generation`` or, without one, of rows that replace no others.
+
+        ``newest_only`` drops each key's older rows, within the shuffle and the sort that buckets need anyway.
+        """
         part = {"name": uuid.uuid4().hex, "generation": generation}
         path, folders = self._part_path(part), manifest["partition_by"]
         if manifest["bucket_by"]:
             folders = ["_bucket", *folders]
-            dealt = rows.withColumn("_bucket", _bucket(manifest)).hint("rebalance", "_bucket")
+            rows = rows.withColumn("_bucket", _bucket(manifest))
+            dealt = self._newest_by_bucket(manifest, rows) if newest_only else rows.hint("rebalance", "_bucket")
             rows = dealt.sortWithinPartitions(*folders, *(manifest["keys"] or [manifest["bucket_by"]]))
         rows.write.parquet(path, partitionBy=folders or None)
         written = self.spark.read.schema(rows.schema).parquet(files.literal(path))
@@ -181,6 +186,14 @@ class Table:
         buckets = (name.split("/")[0].removeprefix("_bucket=") if manifest["bucket_by"] else "" for name in names)
         return part | {"files": Counter(buckets), "file_bytes": input_bytes(written) // max(1, len(names))}
 
+    def _newest_by_bucket(self, manifest: dict, rows: DataFrame) -> DataFrame:
+        """Each key's newest rows, with a task per bucket, or several if the buckets are over their intended size."""
+        intended_bytes = manifest["n_buckets"] * settings.TABLE_BUCKET_BYTES.get(self.spark)
+        n_pieces = min(shuffle_partitions(self.spark), input_bytes(rows) // intended_bytes + 1)
+        task = F.col("_bucket").cast("int") * n_pieces + F.pmod(F.hash(*self.keys), F.lit(n_pieces))
+        placed = rows.withColumn("_task", task).repartitionById(manifest["n_buckets"] * n_pieces, "_task")
+        return _newest(placed, ["_bucket", *self.keys, "_task"]).drop("_task")
+
     def _scans(self, manifest: dict, buckets: Collection[str] | None = None) -> list[DataFrame]:
         """The settled rows of ``buckets``, by default all, and then their upserts if there are any."""
         parts = [part for part in manifest["parts"] if buckets is None or part["files"].keys() & buckets]

@@ -2,10 +2,13 @@
 
 import pytest
 
+from tastemill import settings
 from tastemill.jobs import training
 from tastemill.operators import als, tuning
 from tastemill.operators.als import AlsParams, broadcast_sweeps
-from tests.support import tuples
+from tastemill.session import configured
+from tastemill.sources.table import Table
+from tests.support import tuples, written_plans
 
 ONE_PASS = AlsParams(rank=2, max_iter=1)
 RATINGS = "user_id LONG, item_id LONG, rating DOUBLE, ts LONG"
@@ -74,3 +77,14 @@ def test_a_warm_start_on_many_ratings_gets_small_batches(spark, monkeypatch):
     monkeypatch.setattr(broadcast_sweeps, "MIN_TASK_RATINGS_PER_ITEM", 1_000_000)
     model = als.continue_training(made_up_ratings(spark, 1_500_000), made_up_items(spark), max_iter=1)
     assert model.users.count() == 30_000
+
+
+@pytest.mark.parametrize("bucket_bytes", [20_000, 16 << 20])
+def test_a_merge_shuffles_the_stored_rows_once(spark, output, bucket_bytes):
+    stored = Table(spark, output, keys=["key"]).replace(spark.range(2000).selectExpr("id AS key", "'old' AS value"))
+    rows = spark.range(2000, 6000).selectExpr("id DIV 2 AS key", "'new' AS value")
+    limits = {"spark.sql.autoBroadcastJoinThreshold": -1, settings.TABLE_BUCKET_BYTES.name: bucket_bytes}
+    with configured(spark, limits), written_plans() as plans:
+        stored.merge(rows)
+    assert "".join(plans).count("Exchange") == 1
+    assert tuples(stored.read()) == [(key, "old") for key in range(1000)] + tuples(rows)
