@@ -46,22 +46,33 @@ def test_a_backtest_takes_its_blocks_singly(spark, blocks_come_singly):
     assert sum(quarter.n_held_out for quarter in quarters) == ratings.where("ts >= 1672531200").count()
 
 
+@pytest.fixture
+def cached_bytes(monkeypatch):
+    """The size of the blocks of each training run so far."""
+    close, sizes = broadcast_sweeps.BroadcastSweeps.close, []
+
+    def measure_and_close(sweeps):
+        sizes.append(sweeps._blocks.toArrow().nbytes)
+        close(sweeps)
+
+    monkeypatch.setattr(broadcast_sweeps.BroadcastSweeps, "close", measure_and_close)
+    return sizes
+
+
 def test_a_refit_takes_its_blocks_singly(spark, output, blocks_come_singly):
     summary = training.tune_on_sample(made_up_ratings(spark), output, [ONE_PASS]).first()
     assert (summary.n_sample_users, summary.n_scored) == (4, 400)
 
 
-def test_a_rating_is_cached_in_a_few_bytes_however_many_subsets_hold_it(spark, monkeypatch):
-    close, cached = broadcast_sweeps.BroadcastSweeps.close, []
+def test_a_publishing_run_takes_its_blocks_singly(spark, output, blocks_come_singly):
+    summary = training.train_and_publish(made_up_ratings(spark), output, [ONE_PASS]).first()
+    assert (summary.n_users, summary.n_items, summary.n_scored) == (40, 97, 400)
 
-    def measure_and_close(sweeps):
-        cached.append(sweeps._blocks.toArrow().nbytes)
-        close(sweeps)
 
-    monkeypatch.setattr(broadcast_sweeps.BroadcastSweeps, "close", measure_and_close)
+def test_a_rating_is_cached_in_a_few_bytes_however_many_subsets_hold_it(spark, cached_bytes):
     curve = tuning.learning_curve(made_up_ratings(spark, 50_000), params=ONE_PASS)
     assert tuples(curve.select("n_train")) == [(10_000,), (20_000,), (30_000,), (40_000,)]
-    assert cached[0] < 12 * 50_000
+    assert cached_bytes[0] < 12 * 50_000
 
 
 def test_a_warm_start_on_many_ratings_gets_small_batches(spark, monkeypatch):
