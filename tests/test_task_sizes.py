@@ -6,6 +6,8 @@ from tastemill import settings
 from tastemill.jobs import training
 from tastemill.operators import als, tuning
 from tastemill.operators.als import AlsParams, broadcast_sweeps
+from tastemill.operators.evaluation import list_churn
+from tastemill.operators.recommend import recommend
 from tastemill.session import configured
 from tastemill.sources.table import Table
 from tests.support import tuples, written_plans
@@ -69,6 +71,12 @@ def test_a_publishing_run_takes_its_blocks_singly(spark, output, blocks_come_sin
     assert (summary.n_users, summary.n_items, summary.n_scored) == (40, 97, 400)
 
 
+def test_lists_after_a_warm_start_come_from_single_blocks(spark, blocks_come_singly):
+    ratings, items = made_up_ratings(spark), made_up_items(spark)
+    lists = recommend(als.continue_training(ratings, items, max_iter=1), ratings, items, k=5)
+    assert tuples(list_churn(lists, lists)) == [(user, 5, 0, 0, True) for user in range(40)]
+
+
 def test_a_rating_is_cached_in_a_few_bytes_however_many_subsets_hold_it(spark, cached_bytes):
     curve = tuning.learning_curve(made_up_ratings(spark, 50_000), params=ONE_PASS)
     assert tuples(curve.select("n_train")) == [(10_000,), (20_000,), (30_000,), (40_000,)]
