@@ -61,6 +61,13 @@ def cached_bytes(monkeypatch):
     return sizes
 
 
+def test_another_fold_adds_under_a_byte_per_rating_to_each_pass(spark, cached_bytes):
+    for n_folds in (2, 10):
+        folds = tuning.cross_validate(made_up_ratings(spark, 50_000), ONE_PASS, n_folds)
+        assert [fold.n_scored for fold in folds.collect()] == [50_000 // n_folds] * n_folds
+    assert cached_bytes[1] - cached_bytes[0] < 8 * 50_000
+
+
 def test_a_refit_takes_its_blocks_singly(spark, output, blocks_come_singly):
     summary = training.tune_on_sample(made_up_ratings(spark), output, [ONE_PASS]).first()
     assert (summary.n_sample_users, summary.n_scored) == (4, 400)
