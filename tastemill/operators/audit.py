@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import INT32_RANGE, RATING_SCALE, has_plausible_time, in_split, is_complete, is_valid
 from tastemill.model import FactorModel, stack_sides
 from tastemill.operators.evaluation import fixed_rows
-from tastemill.operators.joins import lookup, measured
+from tastemill.operators.joins import grouping_tasks, in_shares, lookup, measured
 from tastemill.operators.windows import running_totals
 from tastemill.sources.scratch import materialize
 
@@ -95,7 +95,18 @@ def account_influence(ratings: DataFrame) -> DataFrame:
 
 def shared_accounts(ratings: DataFrame, min_items: int = 10, min_times: int = 3) -> DataFrame:
     """The user_id of every account that rated ``min_items`` items at ``min_times`` different times each."""
-    pairs = ratings.groupBy("user_id", "item_id").agg(F.count_distinct("ts").alias("n_times"))
+    rows = ratings.select("user_id", "item_id", "ts").where(F.isnotnull("ts"))
+    # Equal times of a pair fall into the same share, so the shares' distinct counts add up.
+    shares = in_shares(rows, "user_id", grouping_tasks(rows), F.xxhash64("item_id", "ts"))
+    by_time = Window.partitionBy("user_id", "share", "item_id").orderBy("ts")
+    pairs = (
+        shares.withColumn("nth_time", F.dense_rank().over(by_time))
+        .where(F.isnotnull("share") | (F.col("nth_time") >= min_times))
+        .groupBy("user_id", "share", "item_id")
+        .agg(F.max("nth_time").alias("n_times"))
+        .groupBy("user_id", "item_id")
+        .agg(F.sum("n_times").alias("n_times"))
+    )
     repeated = pairs.where(F.col("n_times") >= min_times).groupBy("user_id").count()
     return repeated.where(F.col("count") >= min_items).select("user_id")
 

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tastemill import settings
-from tastemill.operators.frames import shuffle_partitions
+from tastemill.operators.frames import shuffle_partitions, task_count
 from tastemill.sources.scratch import materialize
 
 # The sample that finds hot keys is sized to hold about this many rows of the smallest one.
 SAMPLED_ROWS_PER_HOT_KEY = 100
+# Grouping fewer rows than this is not worth another task.
+MIN_GROUPING_TASK_ROWS = 50_000
+# A hot key is cut into more shares than there are tasks, as hashing deals few of them out unevenly.
+SHARES_PER_TASK = 8
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -85,6 +89,23 @@ def restrict(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return lookup(facts, members.select(key), key, "left_semi")
 
 
+def grouping_tasks(facts: DataFrame) -> int:
+    """Enough tasks that each can hold a group for every one of its ``facts``, which are counted for this."""
+    spark = facts.sparkSession
+    return task_count(spark, facts.count(), MIN_GROUPING_TASK_ROWS, settings.GROUPING_TASK_ROWS.get(spark))
+
+
+def in_shares(facts: DataFrame, key: str, n_tasks: int, salt: Column) -> DataFrame:
+    """``facts`` partitioned by ``key`` and a new column ``share``, so that grouping by both and more moves no row.
+
+    The whole number ``salt`` cuts a hot key's rows into shares. Any other key stays whole, with a null share.
+    """
+    hot = hot_keys(facts, key)
+    marked = lookup(facts, hot.withColumn("_is_cut", F.lit(True)), key, "left", hot=hot)
+    share = F.when(F.col("_is_cut"), F.pmod(salt, F.lit(n_tasks * SHARES_PER_TASK))).alias("share")
+    return marked.select(*facts.columns, share).repartition(n_tasks, key, "share")
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, is_hot: Column, spent: Sequence[str] = ()
 ) -> DataFrame:

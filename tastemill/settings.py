@@ -26,6 +26,9 @@ MAX_TASK_MOMENTS = Setting("spark.tastemill.maxTaskMoments", 32_000_000)
 # Ratings per training task, once every core has one.
 TRAINING_TASK_RATINGS = Setting("spark.tastemill.trainingTaskRatings", 4_000_000)
 
+# Rows per task of an aggregate that has nearly as many groups as rows, once every core has a task.
+GROUPING_TASK_ROWS = Setting("spark.tastemill.groupingTaskRows", 1_000_000)
+
 # Vectors per side of one block when a search is too large to broadcast.
 SEARCH_BLOCK_ROWS = Setting("spark.tastemill.searchBlockRows", 50_000)
 

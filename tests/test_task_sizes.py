@@ -6,14 +6,16 @@ from tastemill import settings
 from tastemill.jobs import training
 from tastemill.operators import als, tuning
 from tastemill.operators.als import AlsParams, broadcast_sweeps
+from tastemill.operators.audit import shared_accounts
 from tastemill.operators.evaluation import list_churn
 from tastemill.operators.recommend import recommend
 from tastemill.session import configured
 from tastemill.sources.table import Table
-from tests.support import tuples, written_plans
+from tests.support import frame, physical_plan, tuples, written_plans
 
 ONE_PASS = AlsParams(rank=2, max_iter=1)
 RATINGS = "user_id LONG, item_id LONG, rating DOUBLE, ts LONG"
+SMALL_GROUPING_TASKS = {settings.GROUPING_TASK_ROWS.name: 100, settings.HOT_KEY_ROWS.name: 100}
 
 
 def made_up_ratings(spark, n_rows=2000):
@@ -90,6 +92,16 @@ def test_a_rating_is_cached_in_a_few_bytes_however_many_subsets_hold_it(spark, c
     assert cached_bytes[0] < 12 * 50_000
 
 
+def test_shared_accounts_are_counted_in_tasks_of_bounded_size(spark):
+    times = {1: range(20), 2: [1, 2] * 10, 3: range(3), 4: [1, 1, 2], None: range(3)}
+    rows = [(user, item, 3.0, ts) for user, own in times.items() for item in range(10) for ts in own]
+    with configured(spark, SMALL_GROUPING_TASKS):
+        accounts = shared_accounts(frame(spark, RATINGS, rows))
+        _, dealt, before = physical_plan(accounts).rpartition(", 5), REPARTITION_BY_NUM")
+        assert dealt and "Aggregate" not in before
+        assert tuples(accounts) == [(None,), (1,), (3,)]
+
+
 def test_a_warm_start_on_many_ratings_gets_small_batches(spark, monkeypatch):
     unpack = broadcast_sweeps._unpack
 
