@@ -14,6 +14,8 @@ from tastemill.functions.arrays import bounds_of, expand_ranges, narrowed, run_s
 
 # Cells per matrix product, unless one owner has more: few enough to stay in the processor's cache.
 STACK_CELLS = 1 << 12
+# Systems that are solved side by side, likewise.
+SYSTEMS_PER_STEP = 1500
 
 
 def triangle(rank: int) -> list[tuple[int, int]]:
@@ -119,12 +121,25 @@ def gram_moments(vectors: np.ndarray) -> np.ndarray:
 
 def solve(moments: np.ndarray, rank: int, reg_param: float) -> np.ndarray:
     """Per row, the x that minimizes squared error + reg_param × count × |x|²; NaN without ratings."""
-    position = np.zeros((rank, rank), dtype=int)
-    position[np.triu_indices(rank)] = np.arange(rank * (rank + 1) // 2)
-    rated = moments[:, -1] > 0
-    known = moments[rated]
-    systems = known[:, np.maximum(position, position.T)]
-    systems[:, np.arange(rank), np.arange(rank)] += reg_param * known[:, -1:]
     solutions = np.full((len(moments), rank), np.nan)
-    solutions[rated] = np.linalg.solve(systems, known[:, -1 - rank : -1, None])[..., 0]
+    rated = np.flatnonzero(moments[:, -1] > 0)
+    for start in range(0, len(rated), SYSTEMS_PER_STEP):
+        own = rated[start : start + SYSTEMS_PER_STEP]
+        solutions[own] = _eliminate(np.ascontiguousarray(moments[own].T), rank, reg_param).T
     return solutions
+
+
+def _eliminate(moments: np.ndarray, rank: int, reg_param: float) -> np.ndarray:
+    """Gaussian elimination, in place, of one system per column. They are positive definite and need no pivoting."""
+    *rows, right, count = np.split(moments, np.cumsum([*range(rank, 0, -1), rank]))
+    for index, row in enumerate(rows):
+        row[:1] += reg_param * count
+        factors = row[1:] / row[0]
+        for offset, factor in enumerate(factors, 1):
+            rows[index + offset] -= factor * row[offset:]
+        right[index + 1 :] -= factors * right[index]
+    for index in reversed(range(rank)):
+        for term in rows[index][1:] * right[index + 1 :]:
+            right[index] -= term
+        right[index] /= rows[index][0]
+    return right

@@ -1,8 +1,10 @@
 """What a task holds, reads and moves stays small as the ratings grow. All ratings are made up for the tests."""
 
+import numpy as np
 import pytest
 
 from tastemill import settings
+from tastemill.functions import least_squares
 from tastemill.jobs import training
 from tastemill.operators import als, tuning
 from tastemill.operators.als import AlsParams, broadcast_sweeps
@@ -117,6 +119,19 @@ def test_a_warm_start_on_many_ratings_gets_small_batches(spark, monkeypatch):
     assert model.users.count() == 30_000
 
 
+@pytest.mark.parametrize("rank", [1, 8, 12])
+def test_systems_are_solved_side_by_side(rank, monkeypatch):
+    chance = np.random.default_rng(rank)
+    vectors, ratings = chance.normal(size=(50, 4, rank)), chance.normal(size=(50, 4, 1))
+    expected = np.linalg.solve(vectors.mT @ vectors + 0.1 * 4 * np.eye(rank), vectors.mT @ ratings)[..., 0]
+    owners = np.arange(50).repeat(4)
+    _, moments = least_squares.sum_moments(owners, vectors.reshape(-1, rank), np.ones(200), ratings.ravel())
+    moments[3], expected[3] = 0, np.nan
+    monkeypatch.delattr(np.linalg, "solve")
+    monkeypatch.setattr(least_squares, "SYSTEMS_PER_STEP", 16, raising=False)
+    np.testing.assert_allclose(least_squares.solve(moments, rank, 0.1), expected, rtol=0, atol=1e-12)
+
+
 @pytest.mark.parametrize("bucket_bytes", [20_000, 16 << 20])
 def test_a_merge_shuffles_the_stored_rows_once(spark, output, bucket_bytes):
     stored = Table(spark, output, keys=["key"]).replace(spark.range(2000).selectExpr("id AS key", "'old' AS value"))
