@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.genres import genre_names
 from tastemill.functions.vectors import best_first
 from tastemill.model import FactorModel
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import grouping_tasks, in_shares, lookup
 from tastemill.operators.ratings import latest_ratings, rated_pairs
 from tastemill.operators.recommend import REPORT_LENGTH, describe, recommend
 from tastemill.operators.search import Search, top_matches
@@ -82,11 +82,17 @@ def genre_affinity(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     names = catalog.select("item_id", genre_names().alias("names"))
     # Every rating also counts under the null genre, which so gathers the user's totals in the same pass.
     with_overall = F.array_append(F.coalesce("names", F.array()), F.lit(None).cast("string"))
+    # Grouped where they are read, the ratings would leave each task holding nearly every user's genres.
+    n_tasks = grouping_tasks(ratings)
+    by_user = in_shares(ratings.select("user_id", "item_id", "rating"), "user_id", n_tasks, F.spark_partition_id())
     figures = (
-        lookup(ratings, names, "item_id", "left")
-        .select("user_id", "rating", F.explode(with_overall).alias("genre"))
+        lookup(by_user, names, "item_id", "left", profile=ratings)
+        .select("user_id", "share", "rating", F.explode(with_overall).alias("genre"))
+        .groupBy("user_id", "share", "genre")
+        .agg(F.count("*").alias("n_rows"), F.count("rating").alias("n_values"), F.sum("rating").alias("total"))
+        .repartition(n_tasks, "user_id")
         .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+        .agg(F.sum("n_rows").alias("n_ratings"), F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean_rating"))
     )
     overall_first = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("genre"))
     return figures.select(

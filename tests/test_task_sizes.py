@@ -10,6 +10,7 @@ from tastemill.operators import als, tuning
 from tastemill.operators.als import AlsParams, broadcast_sweeps
 from tastemill.operators.audit import shared_accounts
 from tastemill.operators.evaluation import list_churn
+from tastemill.operators.genres import genre_affinity
 from tastemill.operators.recommend import recommend
 from tastemill.session import configured
 from tastemill.sources.table import Table
@@ -132,6 +133,21 @@ def test_systems_are_solved_side_by_side(rank, monkeypatch):
     np.testing.assert_allclose(least_squares.solve(moments, rank, 0.1), expected, rtol=0, atol=1e-12)
 
 
+def test_genres_are_summed_in_tasks_of_bounded_size(spark):
+    catalog = frame(spark, "item_id LONG, genres STRING", [(0, "A|B"), (1, "A"), (2, None)])
+    rows = [(user, n % 4, n % 4 + 1.0, n) for user, n_rows in ((1, 400), (2, 2)) for n in range(n_rows)]
+    with configured(spark, SMALL_GROUPING_TASKS):
+        affinity = genre_affinity(frame(spark, RATINGS, rows), catalog)
+        _, dealt, before = physical_plan(affinity).rpartition(", 5), REPARTITION_BY_NUM")
+        assert dealt and "Aggregate" not in before.partition("BroadcastExchange")[0]
+        assert tuples(affinity) == [
+            (1, "A", 200, 1.5, 2.5, 0.5),
+            (1, "B", 100, 1.0, 2.5, 0.25),
+            (2, "A", 2, 1.5, 1.5, 1.0),
+            (2, "B", 1, 1.0, 1.5, 0.5),
+        ]
+
+
 @pytest.mark.parametrize("bucket_bytes", [20_000, 16 << 20])
 def test_a_merge_shuffles_the_stored_rows_once(spark, output, bucket_bytes):
     stored = Table(spark, output, keys=["key"]).replace(spark.range(2000).selectExpr("id AS key", "'old' AS value"))
