@@ -120,6 +120,23 @@ def test_a_warm_start_on_many_ratings_gets_small_batches(spark, monkeypatch):
     assert model.users.count() == 30_000
 
 
+def test_only_a_busy_account_is_merged_before_training(spark, monkeypatch):
+    begin, sizes = broadcast_sweeps.BroadcastSweeps.__init__, []
+
+    def count_and_begin(sweeps, cells, *rest):
+        sizes.append(tuples(cells.groupBy("user_id").count()))
+        begin(sweeps, cells, *rest)
+
+    monkeypatch.setattr(broadcast_sweeps.BroadcastSweeps, "__init__", count_and_begin)
+    rows = [(user, n % 3, n % 5 + 0.5, n) for user, n_rows in ((1, 90), (2, 6)) for n in range(n_rows)]
+    fitted = []
+    for hot_rows in (2_000, 1_000_000):
+        with configured(spark, {settings.HOT_KEY_ROWS.name: hot_rows}):
+            fitted.append([vector for _, vector in tuples(als.train(frame(spark, RATINGS, rows), ONE_PASS).users)])
+    assert sizes == [[(1, 3), (2, 6)], [(1, 90), (2, 6)]]
+    np.testing.assert_allclose(*fitted, rtol=0, atol=1e-9)
+
+
 @pytest.mark.parametrize("rank", [1, 8, 12])
 def test_systems_are_solved_side_by_side(rank, monkeypatch):
     chance = np.random.default_rng(rank)
