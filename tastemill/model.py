@@ -81,13 +81,22 @@ class ModelSet:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Each row once per ``model`` that knows its user and its item, with that model's ``score``."""
+        rows = self._joined(pairs).select(*pairs.columns, "_item", F.posexplode("_user").alias("model", "_u"))
+        return self._scored(rows, [*pairs.columns, "model"])
+
+    def score_assigned(self, pairs: DataFrame) -> DataFrame:
+        """As ``score``, for rows that each name the one ``model`` that is to score them."""
+        return self._scored(self._joined(pairs).withColumn("_u", F.col("_user")[F.col("model")]), pairs.columns)
+
+    def _joined(self, pairs: DataFrame) -> DataFrame:
+        return _with_vectors(pairs, self.users, self.items, "vectors", "inner", self.items_fit_broadcast)
+
+    def _scored(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         by_rank = (F.when(F.size("_u") == rank, dot("_u", "_i", rank)) for rank in sorted(set(self.ranks)))
         return (
-            _with_vectors(pairs, self.users, self.items, "vectors", "inner", self.items_fit_broadcast)
-            .select(*pairs.columns, "_item", F.posexplode("_user").alias("model", "_u"))
-            .withColumn("_i", F.col("_item")[F.col("model")])
+            rows.withColumn("_i", F.col("_item")[F.col("model")])
             .where(F.isnotnull("_u") & F.isnotnull("_i"))
-            .select(*pairs.columns, "model", F.coalesce(*by_rank).alias("score"))
+            .select(*kept, F.coalesce(*by_rank).alias("score"))
         )
 
 

@@ -34,6 +34,11 @@ BLOCK_CELLS = 1 << 18
 CELLS_PER_USER = 16
 # About this many bytes of blocks reach a Python worker at once. Spark's default would hand it dozens.
 BATCH_BYTES = 2 << 20
+# Cells are all of one width, so their number bounds a batch of them.
+BATCH_CELLS = 10_000
+BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Under any other limit Spark measures a batch anew after every row, which costs more than packing the row.
+NO_BYTE_LIMIT = 2**31 - 1
 # Every task sends sums for all items, so it should have at least this many ratings per item.
 MIN_TASK_RATINGS_PER_ITEM = 20
 # The fewest and the most item sums that one reducing task should add up.
@@ -64,8 +69,9 @@ class BroadcastSweeps:
             cells.repartition(self._n_tasks, "user_id")
             .sortWithinPartitions("user_id")
             .mapInArrow(lambda rows: _pack(rows, item_ids.value), "block BINARY")
-            .persist()
         )
+        with self._batches_of(NO_BYTE_LIMIT):
+            self._blocks.persist().count()
 
     def start(self, track: Track) -> np.ndarray:
         return to_matrix(pc.list_slice(self._start["features"], 0, track.rank), track.rank)
@@ -82,7 +88,7 @@ class BroadcastSweeps:
             "shard INT, task INT, moments BINARY",
         )
         by_shard = sums.repartitionById(n_shards, "shard")
-        with self._small_batches():
+        with self._batches_of(BATCH_BYTES):
             solved = by_shard.mapInArrow(lambda own: _solve_items(own, tracks), "shard INT, vectors BINARY").toArrow()
         shared.destroy()
         ranks = [track.rank for track in tracks]
@@ -103,7 +109,7 @@ class BroadcastSweeps:
                 yield pa.record_batch(columns, ["user_id", "n_ratings", "vectors"])
 
         schema = "user_id BIGINT, n_ratings BIGINT, vectors ARRAY<ARRAY<DOUBLE>>"
-        with self._small_batches():
+        with self._batches_of(BATCH_BYTES):
             users = materialize(self._blocks.mapInArrow(user_rows, schema))
         shared.destroy()
         return users
@@ -116,8 +122,11 @@ class BroadcastSweeps:
     def close(self) -> None:
         self._blocks.unpersist()
 
-    def _small_batches(self) -> AbstractContextManager:
-        return configured(self._spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
+    def _batches_of(self, max_bytes: int) -> AbstractContextManager:
+        limits = {"spark.sql.execution.arrow.maxBytesPerBatch": max_bytes}
+        if not 0 < int(self._spark.conf.get(BATCH_ROWS_SETTING)) <= BATCH_CELLS:
+            limits[BATCH_ROWS_SETTING] = BATCH_CELLS
+        return configured(self._spark, limits)
 
 
 def _pack(batches: Iterable[pa.RecordBatch], item_ids: np.ndarray) -> Iterator[pa.RecordBatch]:

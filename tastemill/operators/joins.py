@@ -1,13 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tastemill import settings
 from tastemill.operators.frames import shuffle_partitions, task_count
+from tastemill.session import configured
 from tastemill.sources.scratch import materialize
 
 # The sample that finds hot keys is sized to hold about this many rows of the smallest one.
@@ -16,6 +18,8 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 MIN_GROUPING_TASK_ROWS = 50_000
 # A hot key is cut into more shares than there are tasks, as hashing deals few of them out unevenly.
 SHARES_PER_TASK = 8
+# The most shuffled bytes of one side of a join that a task may hold as a hash table.
+MAX_HASHED_BYTES = 64 << 20
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -33,6 +37,11 @@ def measured(aggregate: DataFrame) -> DataFrame:
     return aggregate if is_small(aggregate) else materialize(aggregate)
 
 
+def hashed_joins(spark: SparkSession) -> AbstractContextManager:
+    """Joins that run in this block skip their sorts if, once shuffled, one side proves small in every task."""
+    return configured(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": MAX_HASHED_BYTES})
+
+
 def hot_keys(facts: DataFrame, key: str, fan_out: int = 1) -> DataFrame:
     """A table of all values of ``key``, possibly null, whose rows, times ``fan_out``, would overload one task."""
     hot_rows = max(1, settings.HOT_KEY_ROWS.get(facts.sparkSession) // fan_out)

@@ -18,7 +18,7 @@ from tastemill.model import FactorModel, ModelSet
 from tastemill.operators import als
 from tastemill.operators.als import AlsParams
 from tastemill.operators.frames import local_frame
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import hashed_joins, lookup
 from tastemill.sources.scratch import materialize
 
 # The values that a grid search tries by default.
@@ -54,20 +54,20 @@ def held_out_errors(
 
     ``held_out`` gives each model a condition on the rows that it is scored on; by default, all.
     """
-    flags = F.array(*(held_out or [F.lit(True)] * len(train_means)))
-    rows = ratings.select("user_id", "item_id", "rating", flags.alias("flags")).where(F.array_contains("flags", True))
+    columns = ["user_id", "item_id", "rating"]
+    if held_out:
+        rows = ratings.select(*columns, F.posexplode(F.array(*held_out)).alias("model", "is_held_out"))
+        scored = models.score_assigned(rows.where("is_held_out").drop("is_held_out"))
+    else:
+        scored = models.score(ratings.select(*columns))
     baseline = F.lit(list(train_means)).cast("array<double>")[F.col("model")]
-    errors = (
-        models.score(rows)
-        .where(F.col("flags")[F.col("model")])
-        .groupBy("model")
-        .agg(
-            F.count("*").alias("n_scored"),
-            rmse(F.col("score") - F.col("rating")).alias("rmse"),
-            rmse(baseline - F.col("rating")).alias("baseline_rmse"),
-        )
+    errors = scored.groupBy("model").agg(
+        F.count("*").alias("n_scored"),
+        rmse(F.col("score") - F.col("rating")).alias("rmse"),
+        rmse(baseline - F.col("rating")).alias("baseline_rmse"),
     )
-    found = {row["model"]: row.asDict() for row in errors.collect()}
+    with hashed_joins(ratings.sparkSession):
+        found = {row["model"]: row.asDict() for row in errors.collect()}
     unscored = {"n_scored": 0, "rmse": None, "baseline_rmse": None}
     return [found.get(index, unscored) for index in range(len(train_means))]
 

@@ -11,6 +11,7 @@ from tastemill.operators.als import AlsParams, broadcast_sweeps
 from tastemill.operators.audit import shared_accounts
 from tastemill.operators.evaluation import list_churn
 from tastemill.operators.genres import genre_affinity
+from tastemill.operators.joins import hashed_joins
 from tastemill.operators.recommend import recommend
 from tastemill.session import configured
 from tastemill.sources.table import Table
@@ -73,6 +74,41 @@ def test_another_fold_adds_under_a_byte_per_rating_to_each_pass(spark, cached_by
     assert cached_bytes[1] - cached_bytes[0] < 8 * 50_000
 
 
+def test_batches_of_cells_are_bounded_by_their_number_alone(spark, monkeypatch):
+    pack = broadcast_sweeps._pack
+
+    def pack_counted(batches, item_ids):
+        batches = list(batches)
+        if list(map(len, batches)) != [10_000, 2_000]:
+            raise AssertionError(f"{len(batches)} batches")
+        return pack(batches, item_ids)
+
+    monkeypatch.setattr(broadcast_sweeps, "_pack", pack_counted)
+    monkeypatch.setattr(broadcast_sweeps, "MIN_TASK_RATINGS_PER_ITEM", 1_000_000)
+    limits = {f"spark.sql.execution.arrow.max{unit}PerBatch": 50_000 for unit in ("Bytes", "Records")}
+    with configured(spark, limits):
+        folds = tuning.cross_validate(made_up_ratings(spark, 12_000), ONE_PASS)
+    assert [fold.n_scored for fold in folds.collect()] == [2_400] * 5
+
+
+def test_a_held_out_rating_meets_only_its_own_model_and_is_not_sorted(spark):
+    ratings = made_up_ratings(spark)
+    models = als.train_many(ratings, [ONE_PASS], [ratings.user_id < 30, ratings.item_id < 50])
+    expected = tuples(models.score(ratings).where("model = ts % 2"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), hashed_joins(spark):
+        scored = models.score_assigned(ratings.selectExpr("*", "int(ts % 2) AS model"))
+        assert tuples(scored) == expected and 0 < len(expected) < 2000
+    plan = physical_plan(scored).partition("Initial Plan")[0]
+    assert "ShuffledHashJoin" in plan and "Generate" not in plan and "Sort" not in plan
+
+
+def test_held_out_sets_may_overlap(spark):
+    ratings = made_up_ratings(spark)
+    models = als.train_many(ratings, [ONE_PASS, AlsParams(rank=3, max_iter=1)])
+    errors = tuning.held_out_errors(models, ratings, [2.0, 2.0], [ratings.user_id < 30, ratings.user_id >= 20])
+    assert [error["n_scored"] for error in errors] == [1500, 1000]
+
+
 def test_a_refit_takes_its_blocks_singly(spark, output, blocks_come_singly):
     summary = training.tune_on_sample(made_up_ratings(spark), output, [ONE_PASS]).first()
     assert (summary.n_sample_users, summary.n_scored) == (4, 400)
