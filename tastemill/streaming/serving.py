@@ -126,7 +126,8 @@ class LiveServer(Server):
 
     It keeps its own record of what everyone has rated, so an answer leaves out every rating that was
     received by the time of the request, whether or not a model has learnt from it yet. A batch reads
-    only its users' buckets of that record and of the user vectors.
+    only its users' buckets of that record and of the user vectors. The history is kept as one set of
+    items per user, so only the sets of those who ask are ever taken apart.
     """
 
     def __init__(
@@ -142,10 +143,10 @@ class LiveServer(Server):
         self.registry = registry
         self.catalog = catalog
         self.history, self.events, self.vectors = (
-            self.table(name, bucket_by="user_id") for name in ("history", "events", "vectors")
+            self.table(name, bucket_by="user_id") for name in ("rated_items", "events", "vectors")
         )
         if not self.history.exists():
-            self.history.replace(history.select(*PAIR).distinct())
+            self.history.replace(history.groupBy("user_id").agg(F.collect_set("item_id").alias("item_ids")))
         self.follow_registry()
 
     def follow_registry(self) -> None:
@@ -164,8 +165,8 @@ class LiveServer(Server):
         version = self.vectors.version()
         model_version = self.vectors.properties(version)["model_version"]
         model = replace(self.registry.load(model_version), users=materialize(self.vectors.read(version, only=users)))
-        history, events = materialize(self.history.read(only=users)), self.events.read(only=users)
-        return standing_offers(model, history, events, self.catalog, self.k), model_version
+        history = materialize(self.history.read(only=users).select("user_id", F.explode("item_ids").alias("item_id")))
+        return standing_offers(model, history, self.events.read(only=users), self.catalog, self.k), model_version
 
 
 def _stands_at(moment: Column) -> Column:

@@ -180,6 +180,21 @@ def test_a_running_server_switches_to_the_better_model(spark, data, world, outpu
     assert_same_rows(server.result().where("request_id = 2").select(*expected.column_names).toArrow(), expected)
 
 
+def test_a_server_keeps_one_row_of_history_per_user(spark, data, output):
+    """The history is made up for the test: one user's two best films, rated over and over, and rows with nulls."""
+    user = data.model.users.first().user_id
+    asking, pairs = frame(spark, "user_id LONG", [(user,)]), "user_id LONG, item_id LONG"
+    best = [row[2] for row in tuples(recommend(data.model, frame(spark, pairs, []), data.catalog, asking, k=5))]
+    history = frame(spark, pairs, [(user, item) for item in best[:2]] * 50 + [(user, None), (None, best[2])])
+    registry = ModelRegistry(spark, f"{output}/registry").bootstrap(data.model)
+    server = LiveServer(spark, f"{output}/server", registry, history, data.catalog, k=3)
+    assert server.history.read().count() == 2
+
+    requests = frame(spark, SCHEMAS["rec_requests"], [(1, user, START)])
+    server.apply(requests_and_events(requests, frame(spark, SCHEMAS["rating_feed"], [])), 0)
+    assert tuples(server.result().select("rec_rank", "item_id")) == list(enumerate(best[2:], 1))
+
+
 def test_small_batches_add_up_to_a_retraining(spark, data, output, deliver):
     registry = ModelRegistry(spark, f"{output}/registry").bootstrap(data.model)
     server = LiveServer(spark, f"{output}/server", registry, data.ratings, data.catalog)
